@@ -1,0 +1,72 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._path_class(str(path))
+        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(root).toString()
+
+    def _at(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted names inside a subfolder; none if it does not exist."""
+        entries = self._system.listStatus(self._at(name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make(self, name: str = "") -> None:
+        """Create a subfolder and its parents."""
+        self._system.mkdirs(self._at(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that must not exist yet."""
+        stream = self._system.create(self._at(name), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that must not be taken yet."""
+        target = self._at(new_name)
+        if self._system.exists(target) or not self._system.rename(self._at(name), target):
+            raise FileExistsError(f"cannot create {self.path}/{new_name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this run creates, and the only kind from which the library removes anything."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self, name: str = "") -> None:
+        """Delete a subfolder, or the whole folder."""
+        self._system.delete(self._at(name), True)
+
+    def remove_on_exit(self) -> None:
+        """Delete the folder when the application ends."""
+        self.make()
+        self._system.deleteOnExit(self._at(""))

@@ -1,0 +1,56 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, cuts the lineage of an iterative job, and gives the planner
+the true size of a result before it decides whether to broadcast it.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.session import runs_in_one_process
+from skyledger.sources.files import OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if not runs_in_one_process(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+class Scratch:
+    """A new private folder, removed at the end of its ``with`` block or of the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = OwnFolder(spark, shared_folder(spark), "skyledger-")
+        self._folder.remove_on_exit()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._folder.remove()
+
+    def path(self, name: str) -> str:
+        """A location inside the folder."""
+        return f"{self._folder.path}/{name}"
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, now, and return them as read from the folder."""
+        path = self.path(uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and keep them for the rest of the application."""
+    return Scratch(rows.sparkSession).hold(rows)

@@ -1,0 +1,301 @@
+"""Partitioned file tables that a stopped job cannot damage.
+
+Overwriting Parquet in place deletes the old files before the new ones are complete. Here every
+write goes to a new folder, and takes effect only when a small numbered manifest appears that says
+which folders make up each partition::
+
+    <table>/data/write=<id>/date_key=20251024/part-....parquet
+    <table>/manifests/0000000007.json
+
+So a write happens wholly or not at all, and a job can read the partitions that it is replacing.
+A table has one writer at a time. Folders of earlier runs are never deleted; ``unused_folders``
+lists those that a storage lifecycle rule may take.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from skyledger.functions.clock import date_key
+from skyledger.sources.files import Folder, OwnFolder
+
+Partition = int | tuple[int, ...]
+
+_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+
+
+@dataclass
+class _Manifest:
+    """One state of a table. Partitions go by their folder name, such as ``date_key=20251024``."""
+
+    schema: dict[str, Any]
+    version: int = 0
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    adopted: str | None = None
+    replaced_since_adoption: list[int] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+class Table:
+    """A table at ``path``.
+
+    ``partition_by`` maps folder names to non-null whole-number expressions over the table's
+    columns. They are calendar values, so the list of a table's partitions is always small.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_by: Mapping[str, Column] | None = None,
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._initial_schema = schema
+        self._is_partitioned = bool(partition_by)
+        self._partition_by = dict(partition_by or {"part": F.lit(0)})
+        self._sort_by = sort_by
+        self._format = file_format
+        self._own_writes: list[OwnFolder] = []
+        self._known_version = 0
+
+    @property
+    def version(self) -> int:
+        """The number of changes made so far; 0 for a table that does not exist."""
+        return self._manifest().version
+
+    @property
+    def schema(self) -> T.StructType:
+        """The current columns."""
+        return T.StructType.fromJson(self._manifest().schema)
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What the writers recorded together with their data."""
+        return self._manifest().notes
+
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        manifest = self._manifest()
+        if not manifest.version:
+            self._commit(manifest)
+
+    def adopt(self, source: str) -> None:
+        """Create the table, unless it exists, as a copy of the Parquet data at ``source``.
+
+        Nothing is copied until a partition changes, and the source is only ever read.
+        """
+        if len(self._partition_by) > 1:
+            raise ValueError("only a table with at most one partition column can adopt data")
+        manifest = self._manifest()
+        if not manifest.version:
+            manifest.adopted = Folder(self.spark, source).path
+            self._commit(manifest)
+
+    def add_column(self, name: str, data_type: T.DataType) -> None:
+        """Add a nullable column, unless it exists. Files written before read it as null."""
+        manifest = self._manifest()
+        schema = T.StructType.fromJson(manifest.schema)
+        if name not in schema.names:
+            manifest.schema = schema.add(name, data_type).jsonValue()
+            self._commit(manifest)
+
+    def is_empty(self) -> bool:
+        """Whether the table has no data files."""
+        manifest = self._manifest()
+        return not manifest.writes and not manifest.adopted
+
+    def written_partitions(self) -> list[Partition]:
+        """The partitions for which the table holds files of its own."""
+        return sorted(
+            _partition(int(level.partition("=")[2]) for level in name.split("/"))
+            for name in self._manifest().writes
+        )
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions to which ``rows`` belong."""
+        if not self._is_partitioned:
+            return [0]
+        values = rows.select(*self._partition_by.values()).distinct().collect()
+        return sorted(_partition(row) for row in values)
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as of now. Later writes do not affect it."""
+        manifest = self._manifest()
+        schema = T.StructType.fromJson(manifest.schema)
+        wanted = None if partitions is None else set(partitions)
+        names = manifest.writes if wanted is None else map(self._folder_name, sorted(wanted))
+        rows = self._scan(
+            [f"{write}/{name}" for name in names for write in manifest.writes.get(name, [])], schema
+        )
+        if not manifest.adopted:
+            return rows
+        (partition,) = self._partition_by.values()
+        replaced = manifest.replaced_since_adoption
+        if wanted is None:
+            is_current = ~partition.isin(replaced)
+        else:
+            is_current = partition.isin(sorted(wanted.difference(replaced)))
+        adopted = self.spark.read.schema(schema).parquet(manifest.adopted)
+        return rows.unionByName(adopted.where(is_current).select(*schema.names))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        previous = self._manifest()
+        manifest = _Manifest(previous.schema, previous.version)
+        self._write(rows, manifest)
+        self._commit(manifest)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition], **notes: Any) -> None:
+        """Make ``rows`` the whole content of ``partitions``, and leave the others alone."""
+        manifest = self._manifest()
+        partitions = set(partitions)
+        names = set(map(self._folder_name, partitions))
+        manifest.writes = {name: ids for name, ids in manifest.writes.items() if name not in names}
+        written = {folder.partition("/")[2] for folder in self._write(rows, manifest)}
+        if written - names:
+            raise ValueError(f"rows lie outside the partitions to replace: {sorted(written - names)}")
+        if manifest.adopted:
+            manifest.replaced_since_adoption = sorted(
+                partitions.union(manifest.replaced_since_adoption)
+            )
+        manifest.notes = notes
+        self._commit(manifest)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, and return them as read back."""
+        manifest = self._manifest()
+        folders = self._write(rows, manifest)
+        if folders or not manifest.version:
+            manifest.notes = {}
+            self._commit(manifest)
+        return self._scan(folders, T.StructType.fromJson(manifest.schema))
+
+    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``keys`` are not stored in their partition."""
+        if self.is_empty():
+            return rows
+        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
+
+    def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add and return the rows with new ``keys``. ``rows`` must hold each key once."""
+        return self.append(self.absent(rows, keys))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows``, each in place of the row with the same ``keys`` in its partition."""
+        if self.is_empty():
+            self.append(rows)
+        elif partitions := self.partitions_of(rows):
+            kept = self.read(partitions).join(rows, list(keys), "left_anti")
+            self.replace(kept.unionByName(rows.select(*kept.columns)), partitions)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that are no longer part of the table. Ask while no job is writing."""
+        writes = self._manifest().writes
+        return [
+            f"{self._folder.path}/data/{write}/{name}"
+            for write in self._folder.names("data")
+            for name in self._partition_folders(write)
+            if write not in writes.get(name, [])
+        ]
+
+    def discard_own_unused(self) -> None:
+        """Delete the unused folders that this very object wrote. Earlier reads become invalid."""
+        writes = self._manifest().writes
+        for write in self._own_writes:
+            for name in self._partition_folders(write.name):
+                if write.name not in writes.get(name, []):
+                    write.remove(name)
+
+    def _write(self, rows: DataFrame, manifest: _Manifest) -> list[str]:
+        """Write ``rows`` to a new folder, enter it in ``manifest`` and list its subfolders."""
+        write = OwnFolder(self.spark, f"{self._folder.path}/data", "write=w")
+        levels = list(self._partition_by)
+        rows = rows.select(*T.StructType.fromJson(manifest.schema).names)
+        rows = rows.withColumns(self._partition_by)
+        if self._is_partitioned:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self._sort_by)
+        rows.write.save(write.path, self._format, partitionBy=levels, **_OPTIONS[self._format])
+        self._own_writes.append(write)
+        names = self._partition_folders(write.name)
+        for name in names:
+            manifest.writes.setdefault(name, []).append(write.name)
+        return [f"{write.name}/{name}" for name in names]
+
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        data = f"{self._folder.path}/data"
+        paths = [f"{data}/{folder}" for folder in folders]
+        options = {"basePath": data, **_OPTIONS[self._format]}
+        return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
+
+    def _partition_folders(self, write: str) -> list[str]:
+        folders = [""]
+        for level in self._partition_by:
+            folders = [
+                f"{parent}/{name}"
+                for parent in folders
+                for name in self._folder.names(f"data/{write}{parent}")
+                if name.startswith(f"{level}=")
+            ]
+        return [folder[1:] for folder in folders]
+
+    def _folder_name(self, partition: Partition) -> str:
+        values = partition if isinstance(partition, tuple) else (partition,)
+        levels = zip(self._partition_by, values, strict=True)
+        return "/".join(f"{level}={value}" for level, value in levels)
+
+    def _manifest(self) -> _Manifest:
+        if not self._known_version:
+            names = self._folder.names("manifests")
+            self._known_version = max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
+        while self._folder.has(_manifest_name(self._known_version + 1)):
+            self._known_version += 1
+        if not self._known_version:
+            return _Manifest(self._initial_schema.jsonValue())
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(self._known_version))))
+
+    def _commit(self, manifest: _Manifest) -> None:
+        manifest.version += 1
+        draft = f"manifests/{uuid.uuid4().hex}.draft"
+        self._folder.write_text(draft, json.dumps(asdict(manifest)))
+        self._folder.rename(draft, _manifest_name(manifest.version))
+
+
+def daily_table(
+    spark: SparkSession, path: str, schema: T.StructType, instant: str, file_format: str = "parquet"
+) -> Table:
+    """A table split by the UTC date of its column ``instant``."""
+    return Table(spark, path, schema, {"day": date_key(instant)}, file_format=file_format)
+
+
+def keep_rows(
+    rows: DataFrame, path: str, keys: Sequence[str], instant: str = "fetched_at"
+) -> Table:
+    """Add ``rows``, once per ``keys``, to the daily table at ``path``."""
+    table = daily_table(rows.sparkSession, path, rows.schema, instant)
+    table.insert_absent(rows, keys)
+    return table
+
+
+def _partition(values: Iterable[int]) -> Partition:
+    levels = tuple(values)
+    return levels if len(levels) > 1 else levels[0]
+
+
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:010d}.json"
