@@ -34,7 +34,7 @@ def is_wall_clock(text: Column) -> Column:
     return text.isNotNull() & text.rlike(_TO_MINUTE + r"\z") & _written_date(text).isNotNull()
 
 
-def wall_clock_seconds(text: Column) -> Column:
+def wall_clock_seconds(text: Column | str) -> Column:
     """A wall-clock text as seconds since 1970-01-01T00:00 on the same clock."""
     return F.unix_seconds(F.concat(text, F.lit(":00Z")).try_cast("timestamp"))
 

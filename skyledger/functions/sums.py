@@ -46,7 +46,7 @@ def _quotient(numerator: Column, denominator: Column) -> Column:
 
 
 class Sums:
-    """Count and floating-point sum of ``value``, kept in columns whose names start with ``name``."""
+    """Count and floating-point sum of ``value``, in columns whose names start with ``name``."""
 
     def __init__(self, name: str, value: Column | None = None):
         self.name = name
@@ -131,15 +131,19 @@ class ExactSums(Sums):
         """The sum in millionths; null without readings or with one too large to add exactly."""
         return F.when(self._part("outsize").isNull(), self._part("millionths"))
 
+    def _total_over(self, divisor: Column) -> Column:
+        """One division of two whole numbers, so that equal ratios give the very same double."""
+        exact = F.coalesce(self._part("millionths").cast("double"), F.lit(0.0))
+        outsize = F.coalesce(self._part("outsize"), F.lit(0.0))
+        return F.when(self.count > 0, exact / (divisor * float(MILLION)) + outsize / divisor)
+
     @cached_property
     def total(self) -> Column:
-        exact, outsize = self._part("millionths").cast("double") / MILLION, self._part("outsize")
-        return F.coalesce(exact + outsize, exact, outsize)
+        return self._total_over(F.lit(1))
 
     @cached_property
     def mean(self) -> Column:
-        exact = F.try_divide(self.exact_total.cast("double"), self.count * float(MILLION))
-        return F.coalesce(exact, F.try_divide(self.total, self.count))
+        return self._total_over(self.count)
 
     def rounded_total(self, places: int) -> Column:
         """The sum, with halves rounded away from zero."""
@@ -165,11 +169,9 @@ class ExactSums(Sums):
     def mean_order(self) -> Column:
         """A value that sorts and compares like the exact mean; null without readings."""
         remainder = (self.exact_total % self.count).cast("decimal(25,12)")
-        order = F.struct(
-            F.coalesce(_quotient(self.exact_total, self.count), self.mean * MILLION).alias("coarse"),
-            (remainder / self.count.cast("decimal(13,0)")).alias("fine"),
-        )
-        return F.when(self.count > 0, order)
+        coarse = F.coalesce(_quotient(self.exact_total, self.count), self.mean * MILLION)
+        fine = remainder / self.count.cast("decimal(13,0)")
+        return F.when(self.count > 0, F.struct(coarse.alias("coarse"), fine.alias("fine")))
 
 
 class Spread(ExactSums):

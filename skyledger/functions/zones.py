@@ -29,10 +29,11 @@ def is_iana_zone(spark: SparkSession, column: str) -> Column:
     return F.expr(f"`{column}` IN ({', '.join(map(repr, sorted(names)))})")
 
 
-def jvm_zone(name: Column) -> Column:
-    """The name under which Spark knows an IANA zone."""
-    aliases = F.create_map(*(F.lit(text) for pair in _UNLISTED_NAMES.items() for text in pair))
-    return F.coalesce(F.try_element_at(aliases, name), name)
+def jvm_zone(spark: SparkSession, column: str) -> Column:
+    """The name under which Spark knows the column's IANA zone; null if it is not one."""
+    pairs = ", ".join(repr(name) for pair in _UNLISTED_NAMES.items() for name in pair)
+    known_as = F.expr(f"coalesce(try_element_at(map({pairs}), `{column}`), `{column}`)")
+    return F.when(is_iana_zone(spark, column), known_as)
 
 
 def offset_at(utc_seconds: Column, zone: Column) -> Column:
@@ -52,6 +53,14 @@ def wall_clock_offset(wall_seconds: Column, zone: Column) -> Column:
     return offset_at(wall_seconds - next_day, zone)
 
 
+def steady_offset(first_wall_seconds: Column, last_wall_seconds: Column, zone: Column) -> Column:
+    """The one offset of all wall-clock times in a span of up to two days; null if it may vary."""
+    before = offset_at(first_wall_seconds - DAY_SECONDS, zone)
+    after = offset_at(last_wall_seconds + DAY_SECONDS, zone)
+    is_short = last_wall_seconds - first_wall_seconds <= 2 * DAY_SECONDS
+    return F.when(is_short & (before == after), before)
+
+
 def offset_text(offset_seconds: Column) -> Column:
     """An offset as ``+0545`` or ``-0330``."""
     minutes = F.floor(F.abs(offset_seconds) / 60)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR_MICROS, micros_between
 from skyledger.functions.keys import has_key
-from skyledger.functions.values import plausible
-from skyledger.operators.quality import instant_of
+from skyledger.operators.quality import with_instant
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import TEMPERATURE
 from skyledger.sources.scratch import materialize
@@ -28,9 +27,10 @@ class Bias(NamedTuple):
 
 
 def _fetches(staged: DataFrame) -> DataFrame:
-    lead = micros_between("fetched_at", instant_of(staged)) / HOUR_MICROS
+    lead = micros_between("fetched_at", "timestamp_utc") / HOUR_MICROS
+    is_plausible = F.col("temperature_c").between(TEMPERATURE.low, TEMPERATURE.high)
     return (
-        staged.where(has_key() & plausible(TEMPERATURE).isNotNull())
+        with_instant(staged.where(has_key() & is_plausible))
         .select("metric_id", "fetched_at", "row_id", lead.alias("lead"), "temperature_c")
         .where(F.col("lead").isNotNull())
         .distinct()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from skyledger.functions.keys import metric_id
 from skyledger.operators.skew import lookup_join, with_presence
 from skyledger.operators.spans import find_gaps
 from skyledger.operators.star import Star
-from skyledger.schemas import CITY_ATTRIBUTES
+from skyledger.schemas import CITY_ATTRIBUTES, TABLE_KEYS
 from skyledger.sources.scratch import materialize
 
 
@@ -32,29 +33,45 @@ def orphan_facts(star: Star) -> DataFrame:
     return _orphans(star.facts.select("metric_id", "city_id", "date_key"), star)
 
 
+def repeated_keys(table: DataFrame, key: str = "metric_id") -> DataFrame:
+    """The values of ``key`` that a table holds more than once, with their count ``cnt``."""
+    return table.groupBy(key).agg(F.count("*").alias("cnt")).where(F.col("cnt") > 1)
+
+
+def row_counts(star: Star) -> DataFrame:
+    """The ``row_count`` of each table ``tbl``, which Parquet footers answer without a scan."""
+    counts = (
+        table.agg(F.lit(name).alias("tbl"), F.count("*").alias("row_count"))
+        for name, table in star.tables().items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def verify_tables(star: Star) -> DataFrame:
-    """Per table: ``row_count``, ``duplicate_keys``, and the ``unmatched_rows`` that join nothing."""
+    """Per table: ``row_count``, ``duplicate_keys``, and ``unmatched_rows`` that join nothing."""
     city_days = materialize(star.facts.groupBy("city_id", "date_key").count())
 
     def unused(dimension: DataFrame, key: str) -> DataFrame:
-        rows = dimension.join(city_days.select(key).distinct(), key, "left_anti")
-        return rows.select(F.lit(1).alias("count"))
-
-    def figures(name: str, table: DataFrame, key: str, unmatched: DataFrame) -> DataFrame:
-        keys = table.groupBy(key).agg(F.count("*").alias("rows")).select("rows")
-        return keys.unionByName(unmatched.select("count"), allowMissingColumns=True).agg(
-            F.lit(name).alias("tbl"),
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-            F.count_if(F.col("rows") > 1).alias("duplicate_keys"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("unmatched_rows"),
-        )
+        return dimension.join(city_days.select(key).distinct(), key, "left_anti").select(F.lit(1))
 
-    tables = (
-        figures("dim_date", star.dim_date, "date_key", unused(star.dim_date, "date_key")),
-        figures("dim_city", star.dim_city, "city_id", unused(star.dim_city, "city_id")),
-        figures("fact_weather_metrics", star.facts, "metric_id", _orphans(city_days, star)),
-    )
-    return reduce(DataFrame.unionByName, tables)
+    unmatched = {
+        "dim_date": unused(star.dim_date, "date_key"),
+        "dim_city": unused(star.dim_city, "city_id"),
+        "fact_weather_metrics": _orphans(city_days, star).select("count"),
+    }
+    parts = [row_counts(star)]
+    for name, table in star.tables().items():
+        repeated = repeated_keys(table, TABLE_KEYS[name])
+        parts.append(repeated.select(F.lit(name), F.lit(1)).toDF("tbl", "duplicate_keys"))
+        parts.append(unmatched[name].select(F.lit(name), "*").toDF("tbl", "unmatched_rows"))
+    return totals_by_table(parts)
+
+
+def totals_by_table(parts: Iterable[DataFrame]) -> DataFrame:
+    """Add up frames that each hold ``tbl`` and some figures, to one row per table."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    figures = (name for name in rows.columns if name != "tbl")
+    return rows.groupBy("tbl").agg(*(F.sum(name).alias(name) for name in figures)).fillna(0)
 
 
 def key_audit(facts: DataFrame) -> DataFrame:
@@ -84,7 +101,7 @@ def key_audit(facts: DataFrame) -> DataFrame:
 
 def coverage_gaps(facts: DataFrame) -> DataFrame:
     """The holes in each city's hourly series, with the number of ``missing_hours`` in each."""
-    times = facts.select("city_id", "timestamp_utc", "timestamp_utc").toDF("city_id", "start", "end")
+    times = facts.withColumns({"start": F.col("timestamp_utc"), "end": F.col("timestamp_utc")})
     inside = clock.micros_between("last_before", "first_after") - 1
     return find_gaps(times, ["city_id"], timedelta(hours=1)).withColumn(
         "missing_hours", F.call_function("div", inside, F.lit(clock.HOUR_MICROS))

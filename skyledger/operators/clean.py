@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock, zones
 from skyledger.functions.keys import metric_id, origin
 from skyledger.functions.values import nan_to_null
+from skyledger.operators.columns import with_column_once
 from skyledger.schemas import CITY_COLUMNS, METRICS, Metric
 
 
@@ -29,7 +30,7 @@ def with_rejection(payloads: DataFrame) -> DataFrame:
         .when(first_bad >= 0, "bad_time")
     )
     return (
-        payloads.withColumn("reason", reason)
+        with_column_once(payloads, "reason", reason)
         .withColumn("bad_index", F.when(F.col("reason") == "bad_time", first_bad.cast("int")))
         .withColumn("bad_value", F.get("hourly.time", F.col("bad_index")))
     )
@@ -67,26 +68,34 @@ def explode_hours(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> D
     )
 
 
-def with_instants(hours: DataFrame) -> DataFrame:
-    """Add ``wall_seconds``, ``offset_seconds`` and ``timestamp_utc`` of ``local_time``.
+def with_zone(payloads: DataFrame) -> DataFrame:
+    """Add ``zone`` and ``steady_offset`` to acceptable payloads, for ``with_instants`` to use.
 
-    The column ``zone`` says where the clock hangs.
+    Most payloads are nowhere near a clock change, and need no zone lookup for each of their hours.
     """
-    wall, offset = F.col("wall_seconds"), F.col("offset_seconds")
+    first = clock.wall_clock_seconds(F.array_min("hourly.time"))
+    last = clock.wall_clock_seconds(F.array_max("hourly.time"))
+    zoned = payloads.withColumn("zone", zones.jvm_zone(payloads.sparkSession, "timezone"))
+    return with_column_once(zoned, "steady_offset", zones.steady_offset(first, last, F.col("zone")))
+
+
+def with_instants(hours: DataFrame) -> DataFrame:
+    """Add the ``wall_seconds``, ``offset_seconds`` and ``timestamp_utc`` of each ``local_time``."""
+    wall = F.col("wall_seconds")
+    offset = F.coalesce("steady_offset", zones.wall_clock_offset(wall, F.col("zone")))
     return (
-        hours.withColumn("wall_seconds", clock.wall_clock_seconds(F.col("local_time")))
-        .withColumn("offset_seconds", zones.wall_clock_offset(wall, F.col("zone")))
-        .withColumn("timestamp_utc", F.timestamp_seconds(wall - offset))
+        hours.transform(with_column_once, "wall_seconds", clock.wall_clock_seconds("local_time"))
+        .transform(with_column_once, "offset_seconds", offset)
+        .withColumn("timestamp_utc", F.timestamp_seconds(wall - F.col("offset_seconds")))
     )
 
 
 def flatten(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The observations in payloads that are known to be acceptable; see ``clean``."""
-    zoned = payloads.withColumn("zone", zones.jvm_zone(F.col("timezone")))
     # The local text keeps the wall clock as it was sent, even a time that the zone skipped.
     local_text = F.concat("local_time", F.lit(":00"), zones.offset_text(F.col("offset_seconds")))
     return (
-        with_instants(explode_hours(zoned, metrics))
+        with_instants(explode_hours(with_zone(payloads), metrics))
         .withColumns(
             {
                 "metric_id": metric_id("city_id", "timestamp_utc"),
@@ -94,7 +103,7 @@ def flatten(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFra
                 "timestamp_local": local_text,
             }
         )
-        .drop("zone", "local_time", "wall_seconds", "offset_seconds")
+        .drop("zone", "steady_offset", "local_time", "wall_seconds", "offset_seconds")
     )
 
 

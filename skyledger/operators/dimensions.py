@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of_key
+from skyledger.operators.columns import with_column_once
 from skyledger.schemas import CITY_ATTRIBUTES, FACT_COLUMNS
 
 
@@ -20,8 +21,8 @@ def date_dimension(observations: DataFrame) -> DataFrame:
     return (
         observations.select("date_key")
         .distinct()
-        # A filter would be pushed below the distinct, and parse the key of every observation.
-        .withColumn("full_date", F.explode(F.array_compact(F.array(date_of_key(F.col("date_key"))))))
+        .transform(with_column_once, "full_date", date_of_key(F.col("date_key")))
+        .where(day.isNotNull())
         .withColumns(
             {
                 "year": F.year(day),

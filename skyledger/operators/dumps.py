@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from skyledger.functions.clock import iso_text, parse_utc_text
 from skyledger.functions.documents import has_unreadable_value, parse_object_list, typed_hourly
 from skyledger.operators.clean import explode_hours
 from skyledger.operators.skew import lookup_join, spread_documents
-from skyledger.schemas import CITY_COLUMNS
+from skyledger.schemas import CITY_COLUMNS, METRICS, Metric
 
 _NAME_PATTERN = r"\Aweather_raw_(\d{4}-\d\d-\d\d)_(\d\d)(\d\d)(\d\d)\.json\z"
 _PAYLOAD_FIELDS = ", ".join([*(f"{name} string" for name in CITY_COLUMNS), "hourly variant"])
@@ -27,18 +29,18 @@ def dump_time(file_name: Column) -> Column:
     return F.when(file_name.rlike(_NAME_PATTERN), parse_utc_text(text))
 
 
-def typed_payloads(payloads: DataFrame) -> DataFrame:
+def typed_payloads(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """Give the variant ``hourly`` its types, and add ``read_error`` where a value has none."""
     hourly = F.col("hourly")
     return payloads.withColumns(
         {
-            "read_error": F.when(has_unreadable_value(hourly), "unreadable_value"),
-            "hourly": typed_hourly(hourly),
+            "read_error": F.when(has_unreadable_value(hourly, metrics), "unreadable_value"),
+            "hourly": typed_hourly(hourly, metrics),
         }
     )
 
 
-def parse_dumps(files: DataFrame) -> DataFrame:
+def parse_dumps(files: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """One row per payload of each dump among ``files``, which have a name and a ``content``.
 
     ``read_error`` is null, or ``unreadable_value``, or ``unreadable_content`` on the single row
@@ -47,7 +49,7 @@ def parse_dumps(files: DataFrame) -> DataFrame:
     dumps = (
         files.select("file_name", dump_time(F.col("file_name")).alias("fetched_at"), "content")
         .where(F.col("fetched_at").isNotNull())
-        .transform(spread_documents)
+        .transform(spread_documents, "file_name")
         .withColumn("content", parse_object_list(F.col("content"), _PAYLOAD_FIELDS))
         .withColumn("is_damaged", F.col("content").isNull())
     )
@@ -58,7 +60,8 @@ def parse_dumps(files: DataFrame) -> DataFrame:
         .withColumns({name: F.col("payload")[name] for name in (*CITY_COLUMNS, "hourly")})
     )
     error = F.when(F.col("is_damaged"), "unreadable_content").otherwise(F.col("read_error"))
-    return typed_payloads(payloads).withColumn("read_error", error).drop("payload", "is_damaged")
+    typed = typed_payloads(payloads, metrics)
+    return typed.withColumn("read_error", error).drop("payload", "is_damaged")
 
 
 def unreadable_dumps(payloads: DataFrame) -> DataFrame:

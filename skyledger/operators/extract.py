@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import hourly_times, parse_object
 from skyledger.operators.dumps import dump_name, typed_payloads
 from skyledger.operators.skew import lookup_join, spread_documents
-from skyledger.schemas import ARCHIVED_PAYLOADS, CITY_COLUMNS
+from skyledger.schemas import ARCHIVED_PAYLOADS, CITY_COLUMNS, METRICS, Metric
 from skyledger.sources.service import RETRIED_STATUSES, Service
 
 _REQUEST = ("run_id", "city_id")
@@ -73,7 +75,8 @@ def summarize_runs(requests: DataFrame) -> DataFrame:
     """Per run: ``run_at``, its registered ``cities``, and ``extract_error`` if any failed."""
     is_registered = F.col("outcome") != "unknown_city"
     status = F.concat(F.lit("with status "), F.col("http_status").cast("string"))
-    error = F.concat_ws(" ", F.lit("request for city"), "city_id", F.lit("ended as"), "outcome", status)
+    ending = F.format_string("request for city %s ended as %s", "city_id", "outcome")
+    error = F.concat_ws(" ", ending, status)
     return requests.groupBy("run_id").agg(
         F.min("run_at").alias("run_at"),
         F.count_if(is_registered).alias("cities"),
@@ -103,6 +106,7 @@ def with_hour_count(archived: DataFrame) -> DataFrame:
     return archived.withColumn("hour_count", hours).drop("body")
 
 
-def parse_archived(archived: DataFrame) -> DataFrame:
+def parse_archived(archived: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """Archive records as payloads with a typed ``hourly`` and a ``read_error``."""
-    return typed_payloads(spread_documents(archived).withColumn("hourly", _hourly()).drop("body"))
+    documents = spread_documents(archived, *_REQUEST)
+    return typed_payloads(documents.withColumn("hourly", _hourly()).drop("body"), metrics)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.sums import MILLION, ExactSums, Sums, rounded_ratio
 from skyledger.functions.values import finite
 from skyledger.operators.ordered import with_dense_rank
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Slicers, Star
 
 CURRENT, PREVIOUS = ExactSums("current"), ExactSums("previous")
@@ -89,10 +90,10 @@ def _windowed_mean(
     )
 
 
-def relative_change() -> Column:
-    """``CURRENT`` against ``PREVIOUS`` as a fraction; 0 if the previous mean is 0 or missing."""
-    change = F.try_divide(CURRENT.mean - PREVIOUS.mean, F.abs(PREVIOUS.mean))
-    return F.when(CURRENT.count > 0, F.coalesce(change, F.lit(0.0)))
+def relative_change(current: Sums = CURRENT, previous: Sums = PREVIOUS) -> Column:
+    """One mean against another, as a fraction; 0 if the previous mean is 0 or missing."""
+    change = F.try_divide(current.mean - previous.mean, F.abs(previous.mean))
+    return F.when(current.count > 0, F.coalesce(change, F.lit(0.0)))
 
 
 def _change_values() -> list[Column]:
@@ -142,6 +143,19 @@ def month_over_month(
     return _monthly_sums(star, measure, by, slicers).select(*by, "year", "month", *_change_values())
 
 
+def change_by_month_name(
+    star: Star, measure: str, by: Sequence[str] = (), slicers: Slicers = Slicers()
+) -> DataFrame:
+    """Like ``month_over_month`` with the years pooled: all Januaries against their Decembers."""
+    names = star.dim_date.select("month", "month_name").distinct()
+    pooled = (
+        _monthly_sums(star, measure, by, slicers)
+        .groupBy(*by, "month")
+        .agg(*CURRENT.of_sums(), *PREVIOUS.of_sums())
+    )
+    return lookup_join(pooled, names, "month").select(*by, "month", "month_name", *_change_values())
+
+
 def month_to_date_change(
     star: Star, measure: str, by: Sequence[str] = (), slicers: Slicers = Slicers()
 ) -> DataFrame:

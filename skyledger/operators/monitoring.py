@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock, zones
-from skyledger.operators.clean import accepted, with_instants
+from skyledger.operators.clean import accepted, with_instants, with_zone
 from skyledger.operators.ordered import with_previous, with_running_total
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import METRICS, Metric
@@ -37,20 +37,19 @@ def fetch_reliability(responses: DataFrame) -> DataFrame:
         *(F.count_if(test).alias(kind) for kind, test in kinds.items()),
         F.avg("elapsed_ms").alias("avg_elapsed_ms"),
     )
-    slow = exact_percentile(attempts, ["hour_utc"], "elapsed_ms", 95)
-    return hours.join(slow.withColumnRenamed("elapsed_ms", "p95_elapsed_ms"), "hour_utc", "left")
+    return hours.join(_slow_response_times(attempts), "hour_utc", "left")
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], column: str, percent: int) -> DataFrame:
-    """Per group, the least value with at least ``percent`` of the values at or below it."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
-    totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
-    running = with_running_total(counts, keys, [column], F.col("count"), "so_far")
+def _slow_response_times(attempts: DataFrame) -> DataFrame:
+    """The exact 95th percentile of each hour, from a count of each distinct response time."""
+    counts = attempts.dropna(subset="elapsed_ms").groupBy("hour_utc", "elapsed_ms").count()
+    totals = counts.groupBy("hour_utc").agg(F.sum("count").alias("total"))
+    running = with_running_total(counts, ["hour_utc"], ["elapsed_ms"], F.col("count"), "so_far")
     return (
-        lookup_join(running, totals, keys)
-        .where(F.col("so_far") * 100 >= F.col("total") * percent)
-        .groupBy(*keys)
-        .agg(F.min(column).alias(column))
+        lookup_join(running, totals, "hour_utc")
+        .where(F.col("so_far") * 100 >= F.col("total") * 95)
+        .groupBy("hour_utc")
+        .agg(F.min("elapsed_ms").alias("p95_elapsed_ms"))
     )
 
 
@@ -104,11 +103,9 @@ def clock_changes(payloads: DataFrame) -> DataFrame:
 
     ``collides`` says that another hour of the payload has the same instant, and so the same key.
     """
-    hours = accepted(payloads).select(
-        "payload_id",
-        "city_id",
-        "timezone",
-        zones.jvm_zone(F.col("timezone")).alias("zone"),
+    near_a_change = with_zone(accepted(payloads)).where(F.col("steady_offset").isNull())
+    hours = near_a_change.select(
+        *("payload_id", "city_id", "timezone", "zone", "steady_offset"),
         F.col("hourly.time").alias("times"),
         F.posexplode("hourly.time").alias("hour_index", "local_time"),
     )

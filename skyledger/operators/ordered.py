@@ -67,7 +67,10 @@ def with_dense_rank(rows: DataFrame, keys: Sequence[str], value: Column, name: s
     rows = materialize(rows.withColumn("_value", value))
     values = rows.where(F.col("_value").isNotNull()).select(*keys, "_value").distinct()
     ranks = with_running_total(values, keys, [F.desc("_value")], F.lit(1), name)
-    return lookup_join(rows, ranks, [*keys, "_value"], "left").drop("_value")
+    # Inside a struct null equals null, so a group whose key is null finds its ranks too.
+    place = F.struct(*keys, "_value").alias("_place")
+    ranked = lookup_join(rows.select("*", place), ranks.select(place, name), "_place", "left")
+    return ranked.drop("_place", "_value")
 
 
 def _window(keys: Sequence[str], order: Sequence[str | Column]):

@@ -13,18 +13,20 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions import clock
 from skyledger.functions.keys import has_key
 from skyledger.functions.values import is_outside
+from skyledger.operators.columns import with_column_once
 from skyledger.operators.skew import lookup_join, with_presence
 from skyledger.schemas import (
     FACT_ATTRIBUTES,
     FACT_COLUMNS,
     FACTS,
     INSTANT,
-    MEASURES,
     METRICS,
+    STAGED,
     TEMPERATURE,
 )
 
@@ -50,6 +52,7 @@ _REPORT_LINES = {
 }
 
 DATE_KEY_RANGE = (20200101, 20351231)
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
 class QualityGateError(ValueError):
@@ -93,6 +96,11 @@ def instant_of(observations: DataFrame) -> Column:
     return column if is_parsed else clock.parse_utc_text(column)
 
 
+def with_instant(observations: DataFrame) -> DataFrame:
+    """The rows with ``instant_of`` in place of ``timestamp_utc``."""
+    return with_column_once(observations, "timestamp_utc", instant_of(observations))
+
+
 def run_checks(
     observations: DataFrame,
     registry: DataFrame,
@@ -241,14 +249,19 @@ def duplicate_keys(observations: DataFrame) -> DataFrame:
 
 
 def conform_to_facts(observations: DataFrame) -> DataFrame:
-    """Give the numeric fact columns their types, or raise ``SchemaError``. Extra columns stay."""
-    missing = [name for name in FACT_COLUMNS if name not in observations.columns]
-    if missing:
+    """Give the fact columns their types, or raise ``SchemaError``. Extra columns stay.
+
+    ``timestamp_utc`` may be text or an instant; how well-formed the text is, is not a type error.
+    """
+    types = {column.name: column.dataType for column in observations.schema}
+    if missing := [name for name in FACT_COLUMNS if name not in types]:
         raise SchemaError(f"missing fact columns: {', '.join(missing)}")
+    if nested := [name for name in FACT_COLUMNS if isinstance(types[name], _NESTED_TYPES)]:
+        raise SchemaError(f"fact columns that do not hold single values: {', '.join(nested)}")
     converted = {
         name: F.col(name).try_cast(FACTS[name].dataType)
-        for name in ("date_key", *MEASURES)
-        if observations.schema[name].dataType != FACTS[name].dataType
+        for name in FACT_COLUMNS
+        if types[name] not in (FACTS[name].dataType, STAGED[name].dataType)
     }
     if not converted:
         return observations
@@ -296,5 +309,6 @@ def with_broken_rules(
     return (
         with_presence(observations, registry, "city_id", "_is_known")
         .withColumn("_instant", instant_of(observations))
-        .select(*observations.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
+        .transform(with_column_once, "reasons", reasons)
+        .select(*observations.columns, F.nullif("reasons", F.lit("")).alias("reasons"))
     )

@@ -21,7 +21,7 @@ MONTHS = (
 
 
 def overview(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
-    """Record count, mean temperature and humidity per city name, and a total that is always there."""
+    """Record count, mean temperature and humidity per city name, and always a total."""
     sums = measures.base_sums()
     names = star.sliced(slicers).aggregate(["city_name"], *sums)
     total = names.agg(*regrouped(*sums)).withColumn("is_total", F.lit(True))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import has_key, origin
 from skyledger.functions.values import nan_to_null
 from skyledger.operators.ordered import with_previous
-from skyledger.operators.quality import instant_of
+from skyledger.operators.quality import instant_of, with_instant
+from skyledger.operators.skew import fits_broadcast
 from skyledger.schemas import FACT_ATTRIBUTES, MEASURES
 
 
@@ -33,8 +34,8 @@ def is_loadable(staged: DataFrame) -> Column:
 
 def loadable(staged: DataFrame) -> DataFrame:
     """The loadable staged rows as observations: with an ``origin``, and the time as an instant."""
-    rows = with_origin(staged.where(is_loadable(staged)))
-    return rows.withColumn("timestamp_utc", instant_of(staged))
+    parsed = with_instant(staged)
+    return with_origin(parsed.where(is_loadable(parsed)))
 
 
 def collapse(observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -104,13 +105,12 @@ def _differences(one: str, other: str) -> Column:
 
 def change_feed(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """The staged rows that would insert a key or change one of its measures, if loaded in order."""
-    rows = staged.where(is_loadable(staged)).select(
-        "row_id", "metric_id", "fetched_at", _measures().alias("new")
-    )
+    rows = loadable(staged).select("row_id", "metric_id", "fetched_at", _measures().alias("new"))
+    stored = facts.select("metric_id", _measures().alias("new"))
+    if fits_broadcast(staged):
+        keys = staged.select("metric_id").distinct()
+        stored = stored.join(F.broadcast(keys), "metric_id", "left_semi")
     # A stored fact has no fetch time, so it sorts first and is the predecessor of its key's rows.
-    stored = facts.select("metric_id", _measures().alias("new")).join(
-        rows.select("metric_id").distinct(), "metric_id", "left_semi"
-    )
     history = rows.unionByName(stored, allowMissingColumns=True)
     is_insert = F.col("old").isNull()
     return (

@@ -27,16 +27,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def spread_documents(documents: DataFrame) -> DataFrame:
-    """Deal a small file of documents out to all cores, as each row takes long to unpack.
+def spread_documents(documents: DataFrame, *ids: str) -> DataFrame:
+    """Deal a small file of documents out to all cores by their ``ids``, as each is slow to unpack.
 
     An input of more than one scan split is parallel already, and is not shuffled.
     """
-    if documents.isStreaming:
-        return documents
     if estimated_bytes(documents) > _sql_settings(documents).filesMaxPartitionBytes():
         return documents
-    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism)
+    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, *ids)
 
 
 def _sql_settings(rows: DataFrame):

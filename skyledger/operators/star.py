@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sums import Sums
 from skyledger.operators.skew import lookup_join
-from skyledger.schemas import CITY_ATTRIBUTES
+from skyledger.schemas import CITY_ATTRIBUTES, TABLE_KEYS
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,11 @@ class Slicers:
 
     def has_city(self) -> Column:
         """Whether a row with the city dimension's columns is selected."""
-        choices = {"city_id": self.city_ids, "city_name": self.city_names, "country": self.countries}
+        choices = {
+            "city_id": self.city_ids,
+            "city_name": self.city_names,
+            "country": self.countries,
+        }
         selected = F.lit(True)
         for column, values in choices.items():
             if values is not None:
@@ -59,6 +63,10 @@ class Star:
     dim_city: DataFrame
     dim_date: DataFrame
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The three tables by their warehouse names, dimensions first."""
+        return dict(zip(TABLE_KEYS, (self.dim_date, self.dim_city, self.facts)))
+
     def sliced(self, slicers: Slicers) -> Star:
         """The star under ``slicers``. Bounds on the fact's own keys let its scan skip files."""
         facts, dates = self.facts, self.dim_date.where(slicers.has_date())

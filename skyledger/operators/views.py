@@ -25,9 +25,7 @@ LATEST_SNAPSHOT_VIEW = "vw_latest_city_snapshot"
 def register_views(star: Star, today: date | None = None) -> None:
     """Offer the three tables and the three views to ``spark.sql``."""
     relations = {
-        "fact_weather_metrics": star.facts,
-        "dim_city": star.dim_city,
-        "dim_date": star.dim_date,
+        **star.tables(),
         DAILY_SUMMARY_VIEW: daily_city_summary(star),
         RECENT_TREND_VIEW: recent_trend(star, today),
         LATEST_SNAPSHOT_VIEW: latest_city_snapshot(star),
@@ -65,7 +63,7 @@ def daily_city_summary(star: Star) -> DataFrame:
 
 
 def recent_trend(star: Star, today: date | None = None, days: int = 7) -> DataFrame:
-    """The readings from ``days`` UTC dates before ``today`` on, forecasts included, newest first."""
+    """The readings since ``days`` UTC dates before ``today``, forecasts included, newest first."""
     first_day = (today or clock.as_utc().date()) - timedelta(days=days)
     is_recent = F.col("timestamp_utc") >= clock.as_utc(datetime.combine(first_day, time()))
     shown = ("city_name", "country", "temperature_c", "relative_humidity", "wind_speed_kmh")

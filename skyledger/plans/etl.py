@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import origin
 from skyledger.operators.dimensions import rows_offered
 from skyledger.operators.extract import parse_archived
-from skyledger.operators.quality import Limits
 from skyledger.plans.extraction import Extraction, extract_complete_runs
-from skyledger.plans.vetting import Vetted, vet_batches
+from skyledger.plans.vetting import LoadRules, Vetted, vet_batches
 from skyledger.sources.archive import RETENTION_DAYS, expire_payloads, payload_archive
 from skyledger.sources.datasets import read_table
 from skyledger.sources.scratch import Scratch
@@ -54,14 +53,14 @@ def load_responses(
     warehouse_dir: str,
     now: datetime | None = None,
     retention_days: int = RETENTION_DAYS,
-    limits: Limits = Limits(),
+    rules: LoadRules = LoadRules(),
 ) -> EtlResult:
     """Run the job on a response log. ``run_log`` and ``alerts`` are kept in ``warehouse_dir``."""
     spark = responses.sparkSession
     archive = payload_archive(spark, archive_dir)
     with Scratch(spark) as scratch:
         extraction = extract_complete_runs(responses, registry, scratch, archive)
-        vetted = _vet_runs(extraction, registry, scratch, limits)
+        vetted = _vet_runs(extraction, registry, scratch, rules)
         observations = vetted.observations.withColumn("origin", origin("run_id"))
         Warehouse(spark, warehouse_dir).load(observations)
         result = _record_runs(extraction, vetted, warehouse_dir, scratch)
@@ -69,22 +68,25 @@ def load_responses(
 
 
 def rehearse(
-    responses: DataFrame, registry: DataFrame, log_dir: str, limits: Limits = Limits()
+    responses: DataFrame, registry: DataFrame, log_dir: str, rules: LoadRules = LoadRules()
 ) -> EtlResult:
     """Write the run log and alerts that the job would write, but archive and load nothing."""
     with Scratch(responses.sparkSession) as scratch:
         extraction = extract_complete_runs(responses, registry, scratch)
-        vetted = _vet_runs(extraction, registry, scratch, limits)
+        vetted = _vet_runs(extraction, registry, scratch, rules)
         return _record_runs(extraction, vetted, log_dir, scratch)
 
 
 def _vet_runs(
-    extraction: Extraction, registry: DataFrame, scratch: Scratch, limits: Limits
+    extraction: Extraction, registry: DataFrame, scratch: Scratch, rules: LoadRules
 ) -> Vetted:
-    return vet_batches(parse_archived(extraction.payloads), "run_id", registry, scratch, limits)
+    payloads = parse_archived(extraction.payloads, rules.metrics)
+    return vet_batches(payloads, "run_id", registry, scratch, rules)
 
 
-def _record_runs(extraction: Extraction, vetted: Vetted, folder: str, scratch: Scratch) -> EtlResult:
+def _record_runs(
+    extraction: Extraction, vetted: Vetted, folder: str, scratch: Scratch
+) -> EtlResult:
     offered = ("fact_rows", "date_rows", "city_rows")
     failed_early = F.when(F.col("extract_error").isNotNull(), "extract_failed")
     runs = scratch.hold(

@@ -19,7 +19,7 @@ _CITY_DAY = ("city_id", "date_key")
 
 def write_by_date(facts: DataFrame, path: str) -> Table:
     """Write ``facts`` split by ``date_key``, and sorted by city and time within each file."""
-    by_date = {"date_key": F.col("date_key")}
+    by_date = {"date_key": "date_key"}
     table = Table(facts.sparkSession, path, facts.schema, by_date, ("city_id", "timestamp_utc"))
     table.overwrite(facts)
     return table
@@ -34,7 +34,7 @@ def publish_report_model(star: Star, path: str, month: tuple[int, int] | None =
         last_day = calendar.monthrange(*month)[1]
         star = star.sliced(Slicers(start=date(*month, 1), end=date(*month, last_day)))
     rows = star.joined()
-    by_month = {"year": F.col("year"), "month": F.col("month")}
+    by_month = {"year": "year", "month": "month"}
     table = Table(rows.sparkSession, path, rows.schema, by_month, ("date_key", "city_id"))
     if month:
         table.replace(rows, [month])
@@ -50,7 +50,7 @@ def summarize_days(facts: DataFrame) -> DataFrame:
 
 def summary_table(summary: DataFrame, path: str) -> Table:
     """A table for rows like those of ``summary``. They are few, so it is split by month."""
-    by_month = {"month_key": F.expr("date_key div 100")}
+    by_month = {"month_key": "date_key div 100"}
     return Table(summary.sparkSession, path, summary.schema, by_month, ("date_key", "city_id"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import origin
 from skyledger.operators import dumps
 from skyledger.operators.extract import parse_archived
-from skyledger.plans.vetting import vet_batches
+from skyledger.plans.vetting import LoadRules, vet_batches
 from skyledger.sources.scratch import Scratch, materialize
 from skyledger.sources.table import keep_rows
 from skyledger.sources.warehouse import Warehouse
@@ -21,21 +21,27 @@ def read_dumps(files: DataFrame, unreadable_path: str) -> DataFrame:
     return dumps.readable_hours(payloads)
 
 
-def load_dumps(files: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_dumps(
+    files: DataFrame, registry: DataFrame, warehouse: Warehouse, rules: LoadRules = LoadRules()
+) -> DataFrame:
     """Load each sound dump among ``files``; returns the warehouse's list of ``voided_dumps``.
 
     The origins of a fact name the file that first held its key and the one that gave its measures.
     """
     with Scratch(warehouse.spark) as scratch:
-        vetted = vet_batches(dumps.parse_dumps(files), "file_name", registry, scratch)
+        payloads = dumps.parse_dumps(files, rules.metrics)
+        vetted = vet_batches(payloads, "file_name", registry, scratch, rules)
         warehouse.load(vetted.observations.withColumn("origin", origin(file_name="file_name")))
         voided = vetted.failures.withColumn("fetched_at", dumps.dump_time(F.col("file_name")))
         return keep_rows(voided, f"{warehouse.path}/voided_dumps", ["file_name"]).read()
 
 
-def load_archived_runs(archived: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_archived_runs(
+    archived: DataFrame, registry: DataFrame, warehouse: Warehouse, rules: LoadRules = LoadRules()
+) -> DataFrame:
     """Load each sound run of the main job's own archive again; returns the voided runs."""
     with Scratch(warehouse.spark) as scratch:
-        vetted = vet_batches(parse_archived(archived), "run_id", registry, scratch)
+        payloads = parse_archived(archived, rules.metrics)
+        vetted = vet_batches(payloads, "run_id", registry, scratch, rules)
         warehouse.load(vetted.observations.withColumn("origin", origin("run_id")))
         return materialize(vetted.failures)

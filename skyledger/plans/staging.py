@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of_key
 from skyledger.operators import quality, revisions
+from skyledger.operators.audits import row_counts, totals_by_table
 from skyledger.operators.dimensions import rows_offered
 from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
@@ -16,7 +15,11 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table, keep_rows
 from skyledger.sources.warehouse import Warehouse
 
-_OFFERS = {"dim_date": "date_rows", "dim_city": "city_rows", "fact_weather_metrics": "fact_rows"}
+_OFFERED_TO = {
+    "date_rows": "dim_date",
+    "city_rows": "dim_city",
+    "fact_rows": "fact_weather_metrics",
+}
 
 
 def _set_aside(rows: DataFrame, warehouse: Warehouse) -> None:
@@ -51,25 +54,14 @@ def load_checked_runs(
     _set_aside(passed.where(~fits), warehouse)
     observations = materialize(revisions.loadable(passed.where(fits)))
 
-    before = {name: table.read() for name, table in warehouse.tables.items()}
+    before = row_counts(warehouse.star()).toDF("tbl", "rows_before")
     warehouse.load(observations)
-    offers = rows_offered(observations, ["run_id"]).select(
-        F.explode(F.map_from_arrays(F.lit(list(_OFFERS)), F.array(*_OFFERS.values())))
-    )
-    figures = [offers.toDF("tbl", "rows_offered")]
-    for name, table in warehouse.tables.items():
-        for figure, rows in (("rows_before", before[name]), ("rows_after", table.read())):
-            figures.append(rows.agg(F.lit(name).alias("tbl"), F.count("*").alias(figure)))
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), figures)
-        .groupBy("tbl")
-        .agg(
-            F.sum("rows_before").alias("rows_before"),
-            F.coalesce(F.sum("rows_offered"), F.lit(0)).alias("rows_offered"),
-            (F.sum("rows_after") - F.sum("rows_before")).alias("rows_inserted"),
-            F.sum("rows_after").alias("rows_after"),
-        )
-    )
+    after = row_counts(warehouse.star()).toDF("tbl", "rows_after")
+    offers = rows_offered(observations, ["run_id"]).withColumnsRenamed(_OFFERED_TO)
+    offered = offers.unpivot([], list(_OFFERED_TO.values()), "tbl", "rows_offered")
+    inserted = (F.col("rows_after") - F.col("rows_before")).alias("rows_inserted")
+    figures = totals_by_table([before, offered, after])
+    return figures.select("tbl", "rows_before", "rows_offered", inserted, "rows_after")
 
 
 def split_good_from_bad(

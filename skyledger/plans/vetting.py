@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,13 +12,26 @@ from pyspark.sql import functions as F
 from skyledger.operators import clean, quality
 from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
+from skyledger.schemas import METRICS, Metric
 from skyledger.sources.scratch import Scratch
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """Which metrics a load reads from its payloads, and the bounds of its checks.
+
+    A metric beyond the usual five is stored once ``add_metric`` has given the facts its column.
+    """
+
+    metrics: Sequence[Metric] = METRICS
+    limits: Limits = Limits()
+
+
 class Vetted(NamedTuple):
     """The batches that must not load, and the observations of all the others.
 
-    A failure has ``outcome`` (``clean_failed`` or ``check_failed``), ``failed_check`` and ``error``.
+    A failure has an ``outcome``, which is ``clean_failed`` or ``check_failed``, the name of its
+    ``failed_check`` if any, and an ``error`` text.
     """
 
     failures: DataFrame
@@ -24,12 +39,16 @@ class Vetted(NamedTuple):
 
 
 def vet_batches(
-    payloads: DataFrame, batch: str, registry: DataFrame, scratch: Scratch, limits: Limits = Limits()
+    payloads: DataFrame,
+    batch: str,
+    registry: DataFrame,
+    scratch: Scratch,
+    rules: LoadRules = LoadRules(),
 ) -> Vetted:
     """Void each ``batch`` that has a ``read_error``, a rejected payload or a failed check."""
     payloads = scratch.hold(clean.with_rejection(payloads))
     fault = F.coalesce("read_error", "reason")
-    observations = scratch.hold(clean.flatten(payloads.where(fault.isNull())))
+    observations = scratch.hold(clean.flatten(payloads.where(fault.isNull()), rules.metrics))
 
     unclean = payloads.where(fault.isNotNull()).select(
         batch,
@@ -37,7 +56,7 @@ def vet_batches(
         F.concat_ws(" in the payload of city ", fault, "city_id").alias("error"),
     )
     unsound = (
-        quality.run_checks(observations, registry, [batch], limits=limits)
+        quality.run_checks(observations, registry, [batch], limits=rules.limits)
         .where(~F.col("passed"))
         .select(
             batch,

@@ -1,6 +1,6 @@
 WITH flagged AS (
-    SELECT *, timestamp_utc > lag(timestamp_utc) OVER (PARTITION BY city_id, side ORDER BY timestamp_utc)
-                              + INTERVAL 1 HOUR AS follows_pause
+    SELECT *, lag(timestamp_utc) OVER (PARTITION BY city_id, side ORDER BY timestamp_utc) AS prior,
+           timestamp_utc > prior + INTERVAL 1 HOUR AS follows_pause
     FROM ${reading_sides}
     WHERE side <> 0
 ),

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import reports
+from skyledger.operators import anomalies, cards, measures, reports
 from skyledger.operators.star import Slicers
 from skyledger.queries.common import FRESHNESS_CLOCK, REPORT_COUNTRIES, REPORT_DATE
 from skyledger.sources.datasets import read_star
@@ -19,11 +19,28 @@ def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, seven-day and year-to-date means, monthly change and flagged cities, for all cities."""
+    """Daily, seven-day and year-to-date means, monthly change and flag counts, over all cities."""
     slicers = Slicers(start=date(2024, 12, 15), end=REPORT_DATE)
     return reports.temperature_trend(read_star(spark, data_dir), slicers)
 
 
+def report_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend page's column chart: the monthly change by month name, with the years pooled."""
+    return measures.change_by_month_name(read_star(spark, data_dir), "temperature_c")
+
+
+def report_daily_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend page's table: temperature and anomaly flag by city name and date."""
+    star, flags = read_star(spark, data_dir), anomalies.TEMPERATURE_FLAGS
+    days = anomalies.daily_flags(star, "temperature_c", flags, ["city_name"])
+    return days.select("city_name", "full_date", days["mean"].alias("avg_temperature"), "flag")
+
+
+def report_measure_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seventeen measures for every city name, over the report's month so far."""
+    return cards.measure_cards(read_star(spark, data_dir), REPORT_DATE.replace(day=1), REPORT_DATE)
+
+
 def report_city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city name's temperature, precipitation and anomaly flag over three recent days."""
     slicers = Slicers(start=date(2025, 10, 21), end=date(2025, 10, 23))

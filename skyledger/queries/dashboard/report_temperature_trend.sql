@@ -3,7 +3,9 @@ WITH days AS (
     FROM ${star_facts}
     GROUP BY ALL
 ),
-months AS (SELECT month_no, sum(temp6) / (count(temp) * 1e6) AS mean FROM ${star_facts} GROUP BY ALL),
+months AS (
+    SELECT month_no, sum(temp6) / (count(temp) * 1e6) AS mean FROM ${star_facts} GROUP BY ALL
+),
 flags AS (
     SELECT full_date, count(*) FILTER (flag = '🔴 High Spike') AS high_cities,
            count(*) FILTER (flag = '🔵 Low Drop') AS low_cities
@@ -11,8 +13,8 @@ flags AS (
     GROUP BY full_date
 )
 SELECT d.full_date, d.total / d.n AS avg_temperature,
-       (SELECT sum(total) / sum(n) FROM days WHERE full_date BETWEEN d.full_date - 6 AND d.full_date)
-           AS moving_avg_7d,
+       (SELECT sum(total) / sum(n) FROM days
+        WHERE full_date BETWEEN d.full_date - 6 AND d.full_date) AS moving_avg_7d,
        (SELECT sum(total) / sum(n) FROM days WHERE year = d.year AND full_date <= d.full_date)
            AS avg_temp_ytd,
        CASE WHEN c.mean IS NULL THEN NULL

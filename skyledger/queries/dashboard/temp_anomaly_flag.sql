@@ -1,4 +1,5 @@
 WITH readings AS (SELECT city_id AS subject, full_date AS period, temp6 AS value FROM ${star_facts})
-SELECT subject AS city_id, period AS full_date, mean AS avg_temperature, baseline_avg, baseline_stddev,
+SELECT subject AS city_id, period AS full_date, mean AS avg_temperature, baseline_avg,
+       baseline_stddev,
        ['🔵 Low Drop', '✅ Normal', '🔴 High Spike'][side + 2] AS flag
 FROM ${period_sides}

@@ -11,6 +11,7 @@ figures AS (
     LEFT JOIN months p ON p.city_id = c.city_id AND p.month_no = c.month_no - 1
 )
 SELECT city_id, year, month, (tenths * 0.1) || '°C' AS avg_temp_display,
-       if(n = 0, NULL, if(per_mille >= 0, '▲ ', '▼ ') || (round(abs(per_mille))::BIGINT * 0.1) || '%')
+       if(n = 0, NULL, if(per_mille >= 0, '▲ ', '▼ ')
+           || (round(abs(per_mille))::BIGINT * 0.1) || '%')
            AS mom_temp_display
 FROM figures

@@ -1,6 +1,8 @@
 WITH payloads AS (SELECT * FROM forecast_payloads WHERE hourly.uv_index IS NOT NULL),
 latest AS (
-    SELECT metric_id, if(isnan(hourly.uv_index[hour_index + 1]), NULL, hourly.uv_index[hour_index + 1]) AS uv_index
+    SELECT metric_id,
+           if(isnan(hourly.uv_index[hour_index + 1]), NULL, hourly.uv_index[hour_index + 1])
+               AS uv_index
     FROM ${cleaned_hours}
     QUALIFY row_number() OVER (
         PARTITION BY metric_id ORDER BY fetched_at DESC, payload_id DESC, hour_index DESC) = 1

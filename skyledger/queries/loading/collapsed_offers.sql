@@ -1,5 +1,6 @@
 -- Per key of the enclosing `offers`: the attributes of its first `turn`, the measures of its last.
-SELECT metric_id, first_value(city_id) OVER key AS city_id, first_value(date_key) OVER key AS date_key,
+SELECT metric_id, first_value(city_id) OVER key AS city_id,
+       first_value(date_key) OVER key AS date_key,
        first_value(instant) OVER key AS timestamp_utc,
        first_value(timestamp_local) OVER key AS timestamp_local,
        temperature_c, relative_humidity, precipitation_mm, wind_speed_kmh, surface_pressure_hpa,

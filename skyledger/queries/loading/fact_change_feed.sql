@@ -7,8 +7,9 @@ WITH steps AS (
     FROM ${loadable_rows} s
     LEFT JOIN (
         SELECT metric_id,
-               [if(isnan(v), NULL, v) FOR v IN [temperature_c, relative_humidity, precipitation_mm,
-                                           wind_speed_kmh, surface_pressure_hpa]] AS stored_values
+               [if(isnan(v), NULL, v)
+                FOR v IN [temperature_c, relative_humidity, precipitation_mm,
+                          wind_speed_kmh, surface_pressure_hpa]] AS stored_values
         FROM fact_weather_metrics
     ) f ON f.metric_id = s.metric_id
 )

@@ -3,7 +3,8 @@ WITH observations AS (
     FROM ${parsed_staged}
 ),
 lines(check_name, column_name, place) AS (
-    VALUES ('key_null', 'metric_id', 1), ('key_empty', 'metric_id', 2), ('key_unique', 'metric_id', 3),
+    VALUES ('key_null', 'metric_id', 1), ('key_empty', 'metric_id', 2),
+           ('key_unique', 'metric_id', 3),
            ('known_cities', 'city_id', 4), ('temperature_range', 'temperature_c', 5),
            ('forecast_horizon', 'timestamp_utc', 6), ('precipitation', 'precipitation_mm', 7)
 ),

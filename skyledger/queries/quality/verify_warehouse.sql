@@ -1,7 +1,8 @@
 SELECT 'dim_date' AS tbl, count(*) AS row_count,
        (SELECT count(*) FROM (SELECT 1 FROM dim_date GROUP BY date_key HAVING count(*) > 1))
            AS duplicate_keys,
-       count(*) FILTER (date_key NOT IN (SELECT date_key FROM fact_weather_metrics)) AS unmatched_rows
+       count(*) FILTER (date_key NOT IN (SELECT date_key FROM fact_weather_metrics))
+           AS unmatched_rows
 FROM dim_date
 UNION ALL
 SELECT 'dim_city', count(*),

@@ -17,9 +17,13 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_payloads")
 
 
+def _spread_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_documents(_payloads(spark, data_dir), "payload_id")
+
+
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hour of every acceptable payload, with its keys and its UTC and local time."""
-    return clean.clean(spread_documents(_payloads(spark, data_dir))).select(
+    return clean.clean(_spread_payloads(spark, data_dir)).select(
         *("payload_id", "hour_index", "fetched_at", "metric_id", *CITY_COLUMNS, "date_key"),
         utc_text("timestamp_utc").alias("timestamp_utc"),
         *("timestamp_local", *MEASURES),
@@ -42,7 +46,7 @@ def payload_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload hours that daylight saving skips or repeats, and which of them share a key."""
-    return monitoring.clock_changes(spread_documents(_payloads(spark, data_dir)))
+    return monitoring.clock_changes(_spread_payloads(spark, data_dir))
 
 
 def redundant_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +56,6 @@ def redundant_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_raw_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and date, how many raw hours the warehouse lacks or holds with other values."""
-    observations = clean.clean(spread_documents(_payloads(spark, data_dir)))
+    observations = clean.clean(_spread_payloads(spark, data_dir))
     facts = read_table(spark, data_dir, "fact_weather_metrics")
     return revisions.reconcile(clean.with_payload_origin(observations), facts)

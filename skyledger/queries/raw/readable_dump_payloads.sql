@@ -1,7 +1,8 @@
 -- The payloads of the dumps that are a JSON array of objects without an unreadable value.
 WITH dumps AS (
     SELECT file_name,
-           timezone('UTC', try_strptime(file_name, 'weather_raw_%Y-%m-%d_%H%M%S.json')) AS fetched_at,
+           timezone('UTC', try_strptime(file_name, 'weather_raw_%Y-%m-%d_%H%M%S.json'))
+               AS fetched_at,
            try_cast(content AS JSON) -> '$[*]' AS elements
     FROM archive_files
     WHERE regexp_full_match(file_name, 'weather_raw_\d{4}-\d\d-\d\d_\d{6}\.json')

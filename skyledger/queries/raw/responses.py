@@ -29,7 +29,7 @@ def fetch_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive one payload per city of every run in which no request failed, and list the archive."""
+    """Archive the payloads of every run in which no request failed, and list the archive."""
     responses = read_table(spark, data_dir, "forecast_responses")
     registry = read_table(spark, data_dir, "city_registry")
     archive = payload_archive(spark, output_path(spark, "archive"))

@@ -20,7 +20,8 @@ coerced AS (
 )
 SELECT * EXCLUDE (times, lists, numbers, texts),
        {time: times, temperature_2m: numbers[1], relative_humidity_2m: numbers[2],
-        precipitation: numbers[3], wind_speed_10m: numbers[4], surface_pressure: numbers[5]} AS hourly,
+        precipitation: numbers[3], wind_speed_10m: numbers[4],
+        surface_pressure: numbers[5]} AS hourly,
        len([t FOR t IN texts
             IF NOT regexp_full_match(t, 'NaN| *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')]) > 0
            AS unreadable

@@ -8,10 +8,12 @@ WITH RECURSIVE survivors(city_id, value, pass) AS (
         FROM survivors
         WINDOW city AS (PARTITION BY city_id)
     )
-    WHERE pass < 5 AND (value * n - total) * (value * n - total) <= 4 * (n * squares - total * total)
+    WHERE pass < 5
+      AND (value * n - total) * (value * n - total) <= 4 * (n * squares - total * total)
 ),
 passes AS (
-    SELECT city_id, pass, count(*) AS n, avg(value / 1e6) AS mean, stddev_pop(value / 1e6) AS deviation
+    SELECT city_id, pass, count(*) AS n, avg(value / 1e6) AS mean,
+           stddev_pop(value / 1e6) AS deviation
     FROM survivors
     GROUP BY city_id, pass
 )

@@ -5,7 +5,8 @@ WITH fetches AS (
 )
 SELECT city_id, min(run_at) AS first_run_at, max(run_at) AS last_run_at, count(*) AS fetches
 FROM (
-    SELECT *, count(*) FILTER (follows_outage) OVER (PARTITION BY city_id ORDER BY run_at) AS outages
+    SELECT *,
+           count(*) FILTER (follows_outage) OVER (PARTITION BY city_id ORDER BY run_at) AS outages
     FROM fetches
 )
 GROUP BY city_id, outages

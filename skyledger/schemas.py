@@ -33,6 +33,7 @@ CITY_ATTRIBUTES = ("city_name", "country", "timezone")
 CITY_COLUMNS = ("city_id", *CITY_ATTRIBUTES)
 FACT_ATTRIBUTES = ("city_id", "date_key", "timestamp_utc", "timestamp_local")
 FACT_COLUMNS = ("metric_id", *FACT_ATTRIBUTES, *MEASURES)
+TABLE_KEYS = {"dim_date": "date_key", "dim_city": "city_id", "fact_weather_metrics": "metric_id"}
 
 TEXT = T.StringType()
 INT = T.IntegerType()

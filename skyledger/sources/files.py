@@ -65,6 +65,7 @@ class OwnFolder(Folder):
     def remove(self, name: str = "") -> None:
         """Delete a subfolder, or the whole folder."""
         self._system.delete(self._at(name), True)
+        self._system.cancelDeleteOnExit(self._at(name))
 
     def remove_on_exit(self) -> None:
         """Delete the folder when the application ends."""

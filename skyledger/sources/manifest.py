@@ -1,0 +1,52 @@
+"""The small numbered file that says which folders make up a stored table."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import types as T
+
+from skyledger.sources.files import Folder
+
+
+@dataclass
+class Manifest:
+    """One state of a table. ``writes`` lists the folders that hold each partition's files."""
+
+    columns: dict[str, Any]
+    layout: dict[str, Any]
+    version: int = 0
+    writes: dict[str, list[str]] = field(default_factory=dict)
+    adopted: str | None = None
+    replaced_since_adoption: list[int] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def schema(self) -> T.StructType:
+        """The table's columns."""
+        return T.StructType.fromJson(self.columns)
+
+    @classmethod
+    def latest(cls, folder: Folder, known_version: int = 0) -> Manifest | None:
+        """The newest manifest, if any. Knowing an earlier version saves listing them all."""
+        version = known_version
+        if not version:
+            names = (name.removesuffix(".json") for name in folder.names("manifests"))
+            version = max((int(name) for name in names if name.isdigit()), default=0)
+        while folder.has(_file_name(version + 1)):
+            version += 1
+        return cls(**json.loads(folder.read_text(_file_name(version)))) if version else None
+
+    def commit(self, folder: Folder) -> None:
+        """Make this the next version. The file appears complete or not at all."""
+        self.version += 1
+        draft = f"manifests/{uuid.uuid4().hex}.draft"
+        folder.write_text(draft, json.dumps(asdict(self)))
+        folder.rename(draft, _file_name(self.version))
+
+
+def _file_name(version: int) -> str:
+    return f"manifests/{version:010d}.json"

@@ -9,45 +9,30 @@ which folders make up each partition::
 
 So a write happens wholly or not at all, and a job can read the partitions that it is replacing.
 A table has one writer at a time. Folders of earlier runs are never deleted; ``unused_folders``
-lists those that a storage lifecycle rule may take.
+lists those that the owner of the storage may remove.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.clock import date_key
 from skyledger.sources.files import Folder, OwnFolder
+from skyledger.sources.manifest import Manifest
 
 Partition = int | tuple[int, ...]
 
 _OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
 
-@dataclass
-class _Manifest:
-    """One state of a table. Partitions go by their folder name, such as ``date_key=20251024``."""
-
-    schema: dict[str, Any]
-    version: int = 0
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    adopted: str | None = None
-    replaced_since_adoption: list[int] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 class Table:
     """A table at ``path``.
 
-    ``partition_by`` maps folder names to non-null whole-number expressions over the table's
+    ``partition_by`` maps folder names to non-null whole-number SQL expressions over the table's
     columns. They are calendar values, so the list of a table's partitions is always small.
     """
 
@@ -56,20 +41,29 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: T.StructType,
-        partition_by: Mapping[str, Column] | None = None,
+        partition_by: Mapping[str, str] | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._initial_schema = schema
+        self._layout = dict(partition_by=partition_by, sort_by=sort_by, file_format=file_format)
         self._is_partitioned = bool(partition_by)
-        self._partition_by = dict(partition_by or {"part": F.lit(0)})
+        self._levels = {name: F.expr(sql) for name, sql in (partition_by or {"part": "0"}).items()}
         self._sort_by = sort_by
         self._format = file_format
         self._own_writes: list[OwnFolder] = []
         self._known_version = 0
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """The existing table at ``path``, whatever its columns and layout."""
+        manifest = Manifest.latest(Folder(spark, path))
+        if manifest is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        return cls(spark, path, manifest.schema, **manifest.layout)
+
     @property
     def version(self) -> int:
         """The number of changes made so far; 0 for a table that does not exist."""
@@ -78,7 +72,7 @@ class Table:
     @property
     def schema(self) -> T.StructType:
         """The current columns."""
-        return T.StructType.fromJson(self._manifest().schema)
+        return self._manifest().schema
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -89,27 +83,26 @@ class Table:
         """Create the table, empty, unless it exists."""
         manifest = self._manifest()
         if not manifest.version:
-            self._commit(manifest)
+            manifest.commit(self._folder)
 
     def adopt(self, source: str) -> None:
         """Create the table, unless it exists, as a copy of the Parquet data at ``source``.
 
         Nothing is copied until a partition changes, and the source is only ever read.
         """
-        if len(self._partition_by) > 1:
+        if len(self._levels) > 1:
             raise ValueError("only a table with at most one partition column can adopt data")
         manifest = self._manifest()
         if not manifest.version:
             manifest.adopted = Folder(self.spark, source).path
-            self._commit(manifest)
+            manifest.commit(self._folder)
 
     def add_column(self, name: str, data_type: T.DataType) -> None:
         """Add a nullable column, unless it exists. Files written before read it as null."""
         manifest = self._manifest()
-        schema = T.StructType.fromJson(manifest.schema)
-        if name not in schema.names:
-            manifest.schema = schema.add(name, data_type).jsonValue()
-            self._commit(manifest)
+        if name not in manifest.schema.names:
+            manifest.columns = manifest.schema.add(name, data_type).jsonValue()
+            manifest.commit(self._folder)
 
     def is_empty(self) -> bool:
         """Whether the table has no data files."""
@@ -127,13 +120,13 @@ class Table:
         """The partitions to which ``rows`` belong."""
         if not self._is_partitioned:
             return [0]
-        values = rows.select(*self._partition_by.values()).distinct().collect()
+        values = rows.select(*self._levels.values()).distinct().collect()
         return sorted(_partition(row) for row in values)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now. Later writes do not affect it."""
         manifest = self._manifest()
-        schema = T.StructType.fromJson(manifest.schema)
+        schema = manifest.schema
         wanted = None if partitions is None else set(partitions)
         names = manifest.writes if wanted is None else map(self._folder_name, sorted(wanted))
         rows = self._scan(
@@ -141,7 +134,7 @@ class Table:
         )
         if not manifest.adopted:
             return rows
-        (partition,) = self._partition_by.values()
+        (partition,) = self._levels.values()
         replaced = manifest.replaced_since_adoption
         if wanted is None:
             is_current = ~partition.isin(replaced)
@@ -153,9 +146,9 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         previous = self._manifest()
-        manifest = _Manifest(previous.schema, previous.version)
+        manifest = Manifest(previous.columns, previous.layout, previous.version)
         self._write(rows, manifest)
-        self._commit(manifest)
+        manifest.commit(self._folder)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition], **notes: Any) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others alone."""
@@ -164,14 +157,14 @@ class Table:
         names = set(map(self._folder_name, partitions))
         manifest.writes = {name: ids for name, ids in manifest.writes.items() if name not in names}
         written = {folder.partition("/")[2] for folder in self._write(rows, manifest)}
-        if written - names:
-            raise ValueError(f"rows lie outside the partitions to replace: {sorted(written - names)}")
+        if strays := sorted(written - names):
+            raise ValueError(f"rows lie outside the partitions to replace: {strays}")
         if manifest.adopted:
             manifest.replaced_since_adoption = sorted(
                 partitions.union(manifest.replaced_since_adoption)
             )
         manifest.notes = notes
-        self._commit(manifest)
+        manifest.commit(self._folder)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as read back."""
@@ -179,8 +172,8 @@ class Table:
         folders = self._write(rows, manifest)
         if folders or not manifest.version:
             manifest.notes = {}
-            self._commit(manifest)
-        return self._scan(folders, T.StructType.fromJson(manifest.schema))
+            manifest.commit(self._folder)
+        return self._scan(folders, manifest.schema)
 
     def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys`` are not stored in their partition."""
@@ -201,7 +194,7 @@ class Table:
             self.replace(kept.unionByName(rows.select(*kept.columns)), partitions)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that are no longer part of the table. Ask while no job is writing."""
+        """The data folders that are no longer part of the table. Ask while no job is writing it."""
         writes = self._manifest().writes
         return [
             f"{self._folder.path}/data/{write}/{name}"
@@ -213,17 +206,21 @@ class Table:
     def discard_own_unused(self) -> None:
         """Delete the unused folders that this very object wrote. Earlier reads become invalid."""
         writes = self._manifest().writes
+        in_use = {write for listed in writes.values() for write in listed}
         for write in self._own_writes:
+            if write.name not in in_use:
+                write.remove()
             for name in self._partition_folders(write.name):
                 if write.name not in writes.get(name, []):
                     write.remove(name)
+        self._own_writes = [write for write in self._own_writes if write.name in in_use]
 
-    def _write(self, rows: DataFrame, manifest: _Manifest) -> list[str]:
+    def _write(self, rows: DataFrame, manifest: Manifest) -> list[str]:
         """Write ``rows`` to a new folder, enter it in ``manifest`` and list its subfolders."""
         write = OwnFolder(self.spark, f"{self._folder.path}/data", "write=w")
-        levels = list(self._partition_by)
-        rows = rows.select(*T.StructType.fromJson(manifest.schema).names)
-        rows = rows.withColumns(self._partition_by)
+        levels = list(self._levels)
+        rows = rows.select(*manifest.schema.names)
+        rows = rows.withColumns(self._levels)
         if self._is_partitioned:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self._sort_by)
@@ -236,8 +233,8 @@ class Table:
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            # The limit tells the planner that there are no rows, and spares it joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         data = f"{self._folder.path}/data"
         paths = [f"{data}/{folder}" for folder in folders]
         options = {"basePath": data, **_OPTIONS[self._format]}
@@ -245,7 +242,7 @@ class Table:
 
     def _partition_folders(self, write: str) -> list[str]:
         folders = [""]
-        for level in self._partition_by:
+        for level in self._levels:
             folders = [
                 f"{parent}/{name}"
                 for parent in folders
@@ -256,31 +253,23 @@ class Table:
 
     def _folder_name(self, partition: Partition) -> str:
         values = partition if isinstance(partition, tuple) else (partition,)
-        levels = zip(self._partition_by, values, strict=True)
+        levels = zip(self._levels, values, strict=True)
         return "/".join(f"{level}={value}" for level, value in levels)
 
-    def _manifest(self) -> _Manifest:
-        if not self._known_version:
-            names = self._folder.names("manifests")
-            self._known_version = max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
-        while self._folder.has(_manifest_name(self._known_version + 1)):
-            self._known_version += 1
-        if not self._known_version:
-            return _Manifest(self._initial_schema.jsonValue())
-        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(self._known_version))))
-
-    def _commit(self, manifest: _Manifest) -> None:
-        manifest.version += 1
-        draft = f"manifests/{uuid.uuid4().hex}.draft"
-        self._folder.write_text(draft, json.dumps(asdict(manifest)))
-        self._folder.rename(draft, _manifest_name(manifest.version))
+    def _manifest(self) -> Manifest:
+        manifest = Manifest.latest(self._folder, self._known_version)
+        manifest = manifest or Manifest(self._initial_schema.jsonValue(), self._layout)
+        self._known_version = manifest.version
+        return manifest
 
 
 def daily_table(
     spark: SparkSession, path: str, schema: T.StructType, instant: str, file_format: str = "parquet"
 ) -> Table:
     """A table split by the UTC date of its column ``instant``."""
-    return Table(spark, path, schema, {"day": date_key(instant)}, file_format=file_format)
+    date = f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+    by_day = {"day": f"year({date}) * 10000L + month({date}) * 100 + day({date})"}
+    return Table(spark, path, schema, by_day, file_format=file_format)
 
 
 def keep_rows(
@@ -295,7 +284,3 @@ def keep_rows(
 def _partition(values: Iterable[int]) -> Partition:
     levels = tuple(values)
     return levels if len(levels) > 1 else levels[0]
-
-
-def _manifest_name(version: int) -> str:
-    return f"manifests/{version:010d}.json"

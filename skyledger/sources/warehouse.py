@@ -30,7 +30,7 @@ class Warehouse:
             spark,
             f"{path}/fact_weather_metrics",
             STORED_FACTS,
-            partition_by={"date_key": F.col("date_key")},
+            partition_by={"date_key": "date_key"},
             sort_by=("city_id", "timestamp_utc"),
         )
         self.tables = {

@@ -16,7 +16,7 @@ from skyledger.functions import clock
 from skyledger.functions.keys import has_key
 from skyledger.functions.values import nan_to_null, plausible
 from skyledger.operators import anomalies, revisions
-from skyledger.operators.quality import Limits, instant_of, is_negative_precipitation
+from skyledger.operators.quality import Limits, is_negative_precipitation, with_instant
 from skyledger.operators.skew import lookup_join, with_presence
 from skyledger.operators.spans import merge_spans
 from skyledger.plans.marts import summarize_days, summary_table
@@ -24,7 +24,7 @@ from skyledger.schemas import DOUBLE, INSTANT, LONG, MEASURES, ORIGIN, TEMPERATU
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.table import Table, daily_table
 
-_MEASURE_TYPES = dict.fromkeys(MEASURES, DOUBLE)
+_MEASURES = dict.fromkeys(MEASURES, DOUBLE)
 
 
 class DailySummaryBoard:
@@ -33,8 +33,8 @@ class DailySummaryBoard:
     _KEYS = ("city_id", "date_key", "metric_id")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = struct(city_id=TEXT, date_key=LONG, metric_id=TEXT, origin=ORIGIN, **_MEASURE_TYPES)
-        self._hours = Table(spark, f"{path}/hours", schema, {"date_key": F.col("date_key")})
+        schema = struct(city_id=TEXT, date_key=LONG, metric_id=TEXT, origin=ORIGIN, **_MEASURES)
+        self._hours = Table(spark, f"{path}/hours", schema, {"date_key": "date_key"})
         self.table = summary_table(summarize_days(self._hours.read([])), f"{path}/summary")
 
     def follow(self, staged: DataFrame) -> DataStreamWriter:
@@ -48,6 +48,7 @@ class DailySummaryBoard:
         stored = self._hours.read(dates)
         offered = stored.unionByName(batch.select(*stored.columns))
         self._hours.replace(revisions.latest(offered, self._KEYS, MEASURES), dates)
+        self._hours.discard_own_unused()
         with Scratch(self.table.spark) as scratch:
             days = scratch.hold(summarize_days(self._hours.read(dates)))
             self.table.upsert(days, ["city_id", "date_key"])
@@ -60,7 +61,7 @@ class SnapshotBoard:
         self._names = registry.select("city_id", "city_name")
         self._limits = limits
         schema = struct(
-            city_id=TEXT, city_name=TEXT, timestamp_utc=INSTANT, fetched_at=INSTANT, **_MEASURE_TYPES
+            city_id=TEXT, city_name=TEXT, timestamp_utc=INSTANT, fetched_at=INSTANT, **_MEASURES
         )
         self.table = Table(registry.sparkSession, path, schema)
 
@@ -69,7 +70,7 @@ class SnapshotBoard:
         measures = (nan_to_null(name).alias(name) for name in MEASURES)
         reading = F.struct("timestamp_utc", "fetched_at", "row_id", *measures)
         furthest = (
-            staged.withColumn("timestamp_utc", instant_of(staged))
+            with_instant(staged)
             .where(~self._limits.is_beyond_horizon(F.col("timestamp_utc"), F.col("fetched_at")))
             .groupBy("city_id")
             .agg(F.max(reading).alias("reading"))
@@ -140,11 +141,7 @@ class AnomalyAlerts:
 
     def follow(self, staged: DataFrame) -> DataStreamWriter:
         """The job that appends to ``table``."""
-        readings = staged.select(
-            "city_id",
-            instant_of(staged).alias("timestamp_utc"),
-            plausible(TEMPERATURE).alias("value"),
-        )
+        readings = staged.select("city_id", "timestamp_utc", plausible(TEMPERATURE).alias("value"))
         return readings.writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, batch: DataFrame, _: int) -> None:
@@ -152,7 +149,9 @@ class AnomalyAlerts:
         alerts = (
             lookup_join(batch, self._bands.read(), "city_id")
             .withColumn("direction", direction)
-            .dropna(subset=["direction", "timestamp_utc"])
+            .where(F.col("direction").isNotNull())
+            .transform(with_instant)
+            .where(F.col("timestamp_utc").isNotNull())
             .select(*self._SCHEMA.names)
             .distinct()
         )

@@ -13,14 +13,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators import clean
 from skyledger.operators.skew import spread_documents
 from skyledger.plans.replay import load_dumps
+from skyledger.plans.vetting import LoadRules
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.table import keep_rows
 from skyledger.sources.warehouse import Warehouse
 
 
-def ingest_dumps(files: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_dumps(
+    files: DataFrame, registry: DataFrame, warehouse: Warehouse, rules: LoadRules = LoadRules()
+) -> DataStreamWriter:
     """Clean and check each arriving dump, and load it whole or list it in ``voided_dumps``."""
-    return files.writeStream.foreachBatch(lambda batch, _: load_dumps(batch, registry, warehouse))
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        load_dumps(batch, registry, warehouse, rules)
+
+    return files.writeStream.foreachBatch(take_in)
 
 
 def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -28,7 +35,7 @@ def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     def take_in(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            judged = scratch.hold(clean.with_rejection(spread_documents(batch)))
+            judged = scratch.hold(clean.with_rejection(spread_documents(batch, "payload_id")))
             is_rejected = F.col("reason").isNotNull()
             quarantine = f"{warehouse.path}/rejected_payloads"
             keep_rows(judged.where(is_rejected), quarantine, ["payload_id"])
