@@ -26,7 +26,7 @@ def as_utc(moment: datetime | None = None) -> datetime:
 
 def parse_utc_text(text: Column) -> Column:
     """The instant of exactly ``2024-06-15T09:00:00Z``; null for any other form."""
-    return F.when(text.rlike(_TO_SECOND + r"Z\z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(_TO_SECOND + r"Z\z"), text.try_cast("timestamp_ltz"))
 
 
 def is_wall_clock(text: Column) -> Column:
@@ -36,7 +36,7 @@ def is_wall_clock(text: Column) -> Column:
 
 def wall_clock_seconds(text: Column | str) -> Column:
     """A wall-clock text as seconds since 1970-01-01T00:00 on the same clock."""
-    return F.unix_seconds(F.concat(text, F.lit(":00Z")).try_cast("timestamp"))
+    return F.unix_seconds(F.concat(text, F.lit(":00Z")).try_cast("timestamp_ltz"))
 
 
 def local_date(text: Column) -> Column:

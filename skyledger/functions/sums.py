@@ -12,28 +12,24 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000
-SIGMAS = 2
 
 # Below this size, a trillion readings and their squares add up without overflow. Larger values
 # are sensor sentinels rather than weather; they still count, but in floating point.
 _EXACT_BELOW = 1e7
+# Scaled by this, the square of any such value is still a finite double.
+_SHRINK = 2.0**-520
 _WHOLE_NUMBER = "decimal(38,0)"
 
 
-def millionths(value: Column) -> Column:
-    """A value as a whole number of millionths, halves rounded away from zero."""
-    return F.coalesce(_exact_millionths(value), value * MILLION)
+def six_places(value: Column) -> Column:
+    """A value as a decimal of six places, halves rounded away from zero."""
+    return F.coalesce(_millionths(value) / MILLION, value)
 
 
-def _exact_millionths(value: Column) -> Column:
+def _millionths(value: Column) -> Column:
     return F.when(F.abs(value) < _EXACT_BELOW, (value * MILLION + F.signum(value) / 2).cast("long"))
 
 
-def round_reading(value: Column, places: int) -> Column:
-    """Round a value that is taken as a decimal of six places, halves away from zero."""
-    return F.round(F.coalesce(_exact_millionths(value) / MILLION, value), places)
-
-
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The whole number nearest to a ratio of whole numbers, halves away from zero."""
     raised, step = F.abs(numerator) * 2 + denominator, denominator * 2
@@ -115,7 +111,7 @@ class ExactSums(Sums):
 
     def _aggregates(self) -> dict[str, Column]:
         # Two long sums are several times faster than one decimal sum, and as safe from overflow.
-        exact = _exact_millionths(self._value)
+        exact = _millionths(self._value)
         units = self._sum(_quotient(exact, F.lit(MILLION))).cast(_WHOLE_NUMBER)
         return {
             "count": self._sum(self._value.isNotNull().cast("long")),
@@ -145,21 +141,11 @@ class ExactSums(Sums):
     def mean(self) -> Column:
         return self._total_over(self.count)
 
-    def rounded_total(self, places: int) -> Column:
-        """The sum, with halves rounded away from zero."""
-        return self._rounded(F.lit(1), self.total, places)
-
     def rounded_mean(self, places: int) -> Column:
-        """The mean, with halves rounded away from zero."""
-        return self._rounded(self.count, self.mean, places)
-
-    def _rounded(self, divisor: Column, approximation: Column, places: int) -> Column:
-        step = divisor.cast("long") * 10 ** (6 - places)
-        total = self.exact_total
-        steps = _quotient(total * 2 + F.when(total < 0, -step).otherwise(step), step * 2)
-        return F.when(total.isNotNull(), steps / 10**places).otherwise(
-            F.round(approximation, places)
-        )
+        """The mean to fewer than six places, with exact halves rounded away from zero."""
+        # Cutting the mean off after six places leaves it on the same side of every half.
+        cut_off = _quotient(self.exact_total, self.count) / MILLION
+        return F.round(F.coalesce(cut_off, self.mean), places)
 
     def total_order(self) -> Column:
         """A value that sorts and compares like the exact sum; null without readings."""
@@ -175,18 +161,14 @@ class ExactSums(Sums):
 
 
 class Spread(ExactSums):
-    """Exact sums that also give the population standard deviation and the two-sigma test.
-
-    The test has to be exact: the odd one out among five readings lies precisely two deviations
-    from their mean, and floating point would put it on either side.
-    """
+    """Exact sums that also give the population standard deviation, free of cancellation."""
 
     def _aggregates(self) -> dict[str, Column]:
-        exact = _exact_millionths(self._value).cast("decimal(14,0)")
+        exact = _millionths(self._value).cast("decimal(14,0)")
         return {
             **super()._aggregates(),
             "squares": self._sum(exact * exact),
-            "outsize_squares": self._sum(self._outsize_value() ** 2),
+            "outsize_squares": self._sum((self._outsize_value() * _SHRINK) ** 2),
         }
 
     def _part_names(self) -> tuple[str, ...]:
@@ -200,41 +182,16 @@ class Spread(ExactSums):
         centred_squares = squares - _quotient(total, count) * (total + remainder)
         exact = centred_squares.cast("double") / count - (remainder.cast("double") / count) ** 2
 
-        small_squares = F.coalesce(squares.cast("double") / MILLION**2, F.lit(0.0))
-        mean_square = (small_squares + self._part("outsize_squares")) / count
-        rough = mean_square - self.mean**2
-        is_more_than_noise = rough > mean_square * 1e-13
+        small_squares = squares.cast("double") / MILLION**2 * _SHRINK * _SHRINK
+        mean_square = (F.zeroifnull(small_squares) + self._part("outsize_squares")) / count
+        rough = mean_square - (self.mean * _SHRINK) ** 2
         return (
             F.when(total.isNotNull(), F.sqrt(exact) / MILLION)
-            .when(count > 0, F.when(is_more_than_noise, F.sqrt(rough)).otherwise(0.0))
+            .when(rough > mean_square * self.noise, F.sqrt(rough) / _SHRINK)
+            .when(count > 0, 0.0)
         )
 
-    def side_of(self, part: ExactSums) -> Column:
-        """Where the mean of ``part`` of these readings lies: 1 above the band, -1 below, else 0."""
-        gap = part.mean - self.mean
-        is_far = (self.stddev > 0) & (F.abs(gap) > SIGMAS * self.stddev)
-        rough = (F.signum(gap) * is_far.cast("int")).cast("int")
-        return F.coalesce(self._exact_side(part.exact_total, part.count), rough)
-
-    def band(self) -> tuple[Column, Column]:
-        """The least and the greatest reading inside the band, both in millionths."""
-        return self._edge(-1), self._edge(1)
-
-    def _edge(self, side: int) -> Column:
-        nearest = F.rint((self.mean + side * SIGMAS * self.stddev) * MILLION)
-        nearest_side = self._exact_side(nearest.try_cast(_WHOLE_NUMBER), F.lit(1))
-        return (
-            F.when(nearest_side == side, nearest - side)
-            .when(self.exact_total.isNull(), nearest + side * F.abs(nearest) * 1e-13)
-            .otherwise(nearest)
-        )
-
-    def _exact_side(self, total: Column, count: Column) -> Column:
-        """The two-sigma test of ``total / count`` in whole numbers; null beyond 38 digits."""
-        times, minus = F.try_multiply, F.try_subtract
-        gap = minus(times(total, self.count), times(self.exact_total, count))
-        scatter = minus(
-            times(self._part("squares"), self.count), times(self.exact_total, self.exact_total)
-        )
-        is_far = times(gap, gap) > times(times(scatter, count * SIGMAS), count * SIGMAS)
-        return (F.signum(gap) * is_far.cast("int")).cast("int")
+    @cached_property
+    def noise(self) -> Column:
+        """A bound on the relative rounding error of ``mean`` and ``stddev``."""
+        return F.when(self._part("outsize").isNull(), 1e-14).otherwise(1e-11)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.sums import Spread, millionths
+from skyledger.functions.sums import Spread, six_places
 from skyledger.functions.values import finite
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.spans import merge_spans
@@ -25,7 +25,10 @@ TEMPERATURE_FLAGS = {1: "🔴 High Spike", 0: "✅ Normal", -1: "🔵 Low Drop"}
 HUMIDITY_FLAGS = {1: "🔴 High", 0: "✅ Normal", -1: "✅ Normal"}
 
 DIRECTIONS = {1: "high", -1: "low"}
+SIGMAS = 2
 BASELINE = Spread("baseline")
+BASELINE_COLUMNS = ("baseline_avg", "baseline_stddev")
+_BAND = ("band_low", "band_high")
 
 
 def label(side: Column, texts: Mapping[int, str]) -> Column:
@@ -34,16 +37,28 @@ def label(side: Column, texts: Mapping[int, str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), side)
 
 
-def baseline_values() -> list[Column]:
-    """``baseline_avg`` and ``baseline_stddev`` of a row that holds the ``BASELINE`` sums."""
-    return [BASELINE.mean.alias("baseline_avg"), BASELINE.stddev.alias("baseline_stddev")]
+def with_band(rows: DataFrame, baseline: Spread = BASELINE) -> DataFrame:
+    """Add ``baseline_avg``, ``baseline_stddev``, ``band_low`` and ``band_high`` from sums.
 
+    The band is wider by a few rounding errors. The odd one out among five readings lies exactly
+    two deviations from their mean, and must not be flagged by chance.
+    """
+    mean, deviation = F.col("baseline_avg"), F.col("baseline_stddev")
+    reach = SIGMAS * deviation + (F.abs(mean) + deviation) * baseline.noise
+    return rows.withColumns(
+        {"baseline_avg": baseline.mean, "baseline_stddev": baseline.stddev}
+    ).withColumns({"band_low": mean - reach, "band_high": mean + reach})
+
+
+def side_of(value: Column) -> Column:
+    """Where a value lies in a row that has a band: 1 above it, -1 below it, else 0."""
+    return (value > F.col("band_high")).cast("int") - (value < F.col("band_low")).cast("int")
 
-def with_baseline(periods: DataFrame, sums: Spread, by: Sequence[str]) -> DataFrame:
-    """Add each group's ``BASELINE`` over all its periods, and the ``side`` of each period."""
-    whole_group = Window.partitionBy(*by)
-    with_sums = periods.select("*", *BASELINE.of_sums(sums, over=whole_group))
-    return with_sums.withColumn("side", BASELINE.side_of(sums))
+
+def with_sides(periods: DataFrame, sums: Spread, by: Sequence[str]) -> DataFrame:
+    """Add each group's band over all its periods, and the ``side`` of each period's mean."""
+    whole_group = BASELINE.of_sums(sums, over=Window.partitionBy(*by))
+    return with_band(periods.select("*", *whole_group)).withColumn("side", side_of(sums.mean))
 
 
 def daily_flags(
@@ -58,27 +73,17 @@ def daily_flags(
     days = star.sliced(slicers.over_all_dates()).aggregate([*by, "full_date"], daily)
     flag = label(F.col("side"), flags).alias("flag")
     return (
-        with_baseline(days, daily, by)
+        with_sides(days, daily, by)
         .where(slicers.has_date())
-        .select(*by, "full_date", daily.mean.alias("mean"), *baseline_values(), flag)
+        .select(*by, "full_date", daily.mean.alias("mean"), *BASELINE_COLUMNS, flag)
     )
 
 
-def _band_values() -> list[Column]:
-    low, high = BASELINE.band()
-    return [*baseline_values(), low.alias("band_low"), high.alias("band_high")]
-
-
 def city_bands(facts: DataFrame, measure: str = "temperature_c") -> DataFrame:
-    """Each city's baseline and the edges of its band, for ``reading_side`` to compare with."""
+    """Each city's baseline and band over all its facts."""
     sums = Spread(BASELINE.name, finite(measure))
-    return facts.groupBy("city_id").agg(*sums.of_readings()).select("city_id", *_band_values())
-
-
-def reading_side(value: Column) -> Column:
-    """Where a reading lies, given its row of ``city_bands``: 1 above, -1 below, else 0."""
-    exact = millionths(value)
-    return (exact > F.col("band_high")).cast("int") - (exact < F.col("band_low")).cast("int")
+    cities = with_band(facts.groupBy("city_id").agg(*sums.of_readings()))
+    return cities.select("city_id", *BASELINE_COLUMNS, *_BAND)
 
 
 def _sided_temperatures(star: Star, slicers: Slicers) -> DataFrame:
@@ -86,7 +91,7 @@ def _sided_temperatures(star: Star, slicers: Slicers) -> DataFrame:
     names = history.dim_city.select("city_id", "city_name")
     bands = materialize(city_bands(history.with_dates()).join(names, "city_id"))
     readings = lookup_join(star.sliced(slicers).with_dates(), bands, "city_id")
-    return readings.withColumn("side", reading_side(finite("temperature_c")))
+    return readings.withColumn("side", side_of(six_places(finite("temperature_c"))))
 
 
 def reading_flags(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
@@ -128,27 +133,27 @@ def clipped_baseline(
     counts, and only for the cities that still have an outlier.
     """
     value = F.col("value")
-    counts = materialize(
-        facts.groupBy("city_id", finite(measure).alias("value")).count().where(value.isNotNull())
-    )
+    counts = facts.groupBy("city_id", six_places(finite(measure)).alias("value")).count()
+    counts = materialize(counts.where(value.isNotNull()))
     sums = Spread(BASELINE.name, value, weight=F.col("count"))
     aggregates = [*sums.of_readings(), F.min(value).alias("least"), F.max(value).alias("greatest")]
-    values = ["least", "greatest", sums.count.alias("kept"), *_band_values()]
-    has_outlier = (reading_side(F.col("least")) != 0) | (reading_side(F.col("greatest")) != 0)
-    # A band may widen as its mean moves. Values that were removed must not come back.
-    narrowed = {
-        "band_low": F.greatest("band_low", millionths(F.col("least"))),
-        "band_high": F.least("band_high", millionths(F.col("greatest"))),
-    }
-
-    states, kept = [], counts
+    findings = [
+        sums.count.alias("kept"),
+        F.expr("least < band_low OR greatest > band_high").alias("has_outlier"),
+        # A band may reach further as its mean moves. Values that were removed must not come back.
+        F.greatest("band_low", "least").alias("band_low"),
+        F.least("band_high", "greatest").alias("band_high"),
+    ]
+
+    states, kept, is_inside = [], counts, side_of(value) == 0
     for passes in range(most_passes + 1):
-        state = materialize(kept.groupBy("city_id").agg(*aggregates).select("city_id", *values))
+        cities = with_band(kept.groupBy("city_id").agg(*aggregates), sums)
+        state = materialize(cities.select("city_id", *BASELINE_COLUMNS, *findings))
         states.append(state.withColumn("passes", F.lit(passes)))
-        bands = state.where(has_outlier).withColumns(narrowed).select("city_id", *narrowed)
+        bands = state.where("has_outlier").select("city_id", *_BAND)
         if passes == most_passes or bands.isEmpty():
             break
-        kept = lookup_join(counts, bands, "city_id").where(reading_side(value) == 0)
+        kept = lookup_join(counts, bands, "city_id").where(is_inside)
 
     return (
         reduce(DataFrame.unionByName, states)

@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 from skyledger.functions.sums import ExactSums, Spread, Sums
 from skyledger.functions.values import finite
 from skyledger.operators import measures
-from skyledger.operators.anomalies import HUMIDITY_FLAGS, TEMPERATURE_FLAGS, label
+from skyledger.operators.anomalies import (
+    HUMIDITY_FLAGS,
+    TEMPERATURE_FLAGS,
+    label,
+    side_of,
+    with_band,
+)
 from skyledger.operators.ordered import with_dense_rank
 from skyledger.operators.star import Slicers, Star
 
 
-def measure_cards(star: Star, start: date, end: date) -> DataFrame:
-    """Every measure for each city name that has facts from ``start`` through ``end``.
+def measure_cards(star: Star, chosen: Slicers = Slicers()) -> DataFrame:
+    """Every measure for each chosen city name that has facts in the chosen dates.
 
-    Periods to date and moving means end on ``end``. Changes compare the range with the same range
-    one month earlier, and flags compare it with all dates.
+    Periods to date and moving means end with the range, or else on the last stored date. Changes
+    compare the range with the same range one month earlier, flags compare it with all dates, and
+    ranks are among all names.
     """
-    chosen = Slicers(start=start, end=end)
+    end = chosen.end or star.dim_date.agg(F.max("full_date")).first()[0] or date.today()
     earlier = measures.one_month_earlier(chosen)
 
     def within(dates: Slicers, kind: type[Sums], name: str, column: str) -> Sums:
@@ -58,8 +65,13 @@ def measure_cards(star: Star, start: date, end: date) -> DataFrame:
     )
     return (
         names.where(records.count > 0)
+        .transform(with_band, usual_temperature)
+        .withColumn("temp_flag", label(side_of(temperature.mean), TEMPERATURE_FLAGS))
+        .transform(with_band, usual_humidity)
+        .withColumn("humidity_flag", label(side_of(humidity.mean), HUMIDITY_FLAGS))
         .transform(with_dense_rank, [], temperature.mean_order(), "temp_rank")
         .transform(with_dense_rank, [], rain.total_order(), "rain_rank")
+        .transform(measures.of_chosen_names, star, chosen)
         .select(
             "city_name",
             records.count.alias("total_records"),
@@ -70,10 +82,7 @@ def measure_cards(star: Star, start: date, end: date) -> DataFrame:
             *(period.mean.alias(period.name) for period in periods),
             measures.relative_change(temperature, earlier_temperature).alias("mom_temp_change"),
             measures.relative_change(humidity, earlier_humidity).alias("mom_humidity_change"),
-            label(usual_temperature.side_of(temperature), TEMPERATURE_FLAGS).alias("temp_flag"),
-            label(usual_humidity.side_of(humidity), HUMIDITY_FLAGS).alias("humidity_flag"),
-            "temp_rank",
-            "rain_rank",
+            *("temp_flag", "humidity_flag", "temp_rank", "rain_rank"),
             *measures.temperature_labels(),
         )
     )

@@ -46,10 +46,13 @@ def accepted(payloads: DataFrame) -> DataFrame:
     return with_rejection(payloads).where(F.col("reason").isNull()).select(*payloads.columns)
 
 
-def explode_hours(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+def explode_hours(
+    payloads: DataFrame, metrics: Sequence[Metric] = METRICS, outer: bool = False
+) -> DataFrame:
     """One row per element of ``hourly.time``: ``hour_index``, ``local_time`` and the measures.
 
     Lists are matched by position. Absent values and NaN become null; surplus values are dropped.
+    With ``outer``, a payload without hours leaves one row of nulls.
     """
     times = F.col("hourly.time")
     lists = (
@@ -59,7 +62,8 @@ def explode_hours(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> D
         for metric in metrics
     )
     kept = [name for name in payloads.columns if name != "hourly"]
-    hours = F.posexplode(F.arrays_zip(times.alias("local_time"), *lists))
+    explode = F.posexplode_outer if outer else F.posexplode
+    hours = explode(F.arrays_zip(times.alias("local_time"), *lists))
     return payloads.select(*kept, hours.alias("hour_index", "hour")).select(
         *kept,
         "hour_index",
@@ -90,12 +94,14 @@ def with_instants(hours: DataFrame) -> DataFrame:
     )
 
 
-def flatten(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+def flatten(
+    payloads: DataFrame, metrics: Sequence[Metric] = METRICS, outer: bool = False
+) -> DataFrame:
     """The observations in payloads that are known to be acceptable; see ``clean``."""
     # The local text keeps the wall clock as it was sent, even a time that the zone skipped.
     local_text = F.concat("local_time", F.lit(":00"), zones.offset_text(F.col("offset_seconds")))
     return (
-        with_instants(explode_hours(with_zone(payloads), metrics))
+        with_instants(explode_hours(with_zone(payloads), metrics, outer))
         .withColumns(
             {
                 "metric_id": metric_id("city_id", "timestamp_utc"),

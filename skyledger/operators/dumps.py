@@ -30,21 +30,22 @@ def dump_time(file_name: Column) -> Column:
 
 
 def typed_payloads(payloads: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """Give the variant ``hourly`` its types, and add ``read_error`` where a value has none."""
+    """Give the variant ``hourly`` its types, and turn ``is_damaged`` into a ``read_error``.
+
+    The error is null, ``unreadable_content``, or ``unreadable_value`` for text that is no number.
+    """
     hourly = F.col("hourly")
-    return payloads.withColumns(
-        {
-            "read_error": F.when(has_unreadable_value(hourly, metrics), "unreadable_value"),
-            "hourly": typed_hourly(hourly, metrics),
-        }
+    error = F.when(F.col("is_damaged"), "unreadable_content").when(
+        has_unreadable_value(hourly, metrics), "unreadable_value"
     )
+    typed = payloads.withColumns({"read_error": error, "hourly": typed_hourly(hourly, metrics)})
+    return typed.drop("is_damaged")
 
 
 def parse_dumps(files: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """One row per payload of each dump among ``files``, which have a name and a ``content``.
 
-    ``read_error`` is null, or ``unreadable_value``, or ``unreadable_content`` on the single row
-    that stands for a dump which is no complete JSON array of objects.
+    A dump that is no complete JSON array of objects gives a single row with its ``read_error``.
     """
     dumps = (
         files.select("file_name", dump_time(F.col("file_name")).alias("fetched_at"), "content")
@@ -59,9 +60,7 @@ def parse_dumps(files: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFr
         .where(F.col("is_damaged") | F.col("payload_index").isNotNull())
         .withColumns({name: F.col("payload")[name] for name in (*CITY_COLUMNS, "hourly")})
     )
-    error = F.when(F.col("is_damaged"), "unreadable_content").otherwise(F.col("read_error"))
-    typed = typed_payloads(payloads, metrics)
-    return typed.withColumn("read_error", error).drop("payload", "is_damaged")
+    return typed_payloads(payloads.drop("payload"), metrics)
 
 
 def unreadable_dumps(payloads: DataFrame) -> DataFrame:

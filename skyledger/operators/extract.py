@@ -96,17 +96,21 @@ def of_complete_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup_join(rows, failed, "run_id", "left_anti")
 
 
-def _hourly() -> Column:
-    return parse_object(F.col("body"), "hourly variant")["hourly"]
+def _parsed_body() -> Column:
+    return parse_object(F.col("body"), "hourly variant")
 
 
 def with_hour_count(archived: DataFrame) -> DataFrame:
     """Replace the ``body`` of archive records with the number of hours in it."""
-    hours = F.coalesce(F.array_size(hourly_times(_hourly())), F.lit(0))
+    hours = F.coalesce(F.array_size(hourly_times(_parsed_body()["hourly"])), F.lit(0))
     return archived.withColumn("hour_count", hours).drop("body")
 
 
 def parse_archived(archived: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """Archive records as payloads with a typed ``hourly`` and a ``read_error``."""
-    documents = spread_documents(archived, *_REQUEST)
-    return typed_payloads(documents.withColumn("hourly", _hourly()).drop("body"), metrics)
+    documents = (
+        spread_documents(archived, *_REQUEST)
+        .withColumn("body", _parsed_body())
+        .withColumns({"is_damaged": F.col("body").isNull(), "hourly": F.col("body.hourly")})
+    )
+    return typed_payloads(documents.drop("body"), metrics)

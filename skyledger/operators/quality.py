@@ -5,7 +5,7 @@ Checks count violations and never drop or repair a row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -51,6 +51,7 @@ _REPORT_LINES = {
     "negative_precipitation": ("precipitation", "precipitation_mm"),
 }
 
+# The first and last date key that the declared fact schema allows.
 DATE_KEY_RANGE = (20200101, 20351231)
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
@@ -135,7 +136,7 @@ def run_checks(
         name: F.coalesce(F.sum(name), F.lit(0)) for name in (*row_tests, "unknown_cities", "keys")
     }
     totals["duplicate_keys"] = totals["row_count"] - totals["keys"]
-    first_failure = F.coalesce(*(F.when(_fails(check), check) for check in CHECKS))
+    first_failure = _first_failure(CHECKS)
     return (
         per_city.unionByName(per_key, allowMissingColumns=True)
         .groupBy(*by)
@@ -144,18 +145,22 @@ def run_checks(
     )
 
 
+def _first_failure(checks: Iterable[str]) -> Column:
+    return F.coalesce(*(F.when(_fails(check), check) for check in checks))
+
+
 def _fails(check: str) -> Column:
     return reduce(or_, (F.col(count) > 0 for count in CHECKS[check]))
 
 
-def failure_text() -> Column:
-    """For a row of ``run_checks``, its first failure in words; null if it passed."""
+def failure_text(checks: Iterable[str] = CHECKS) -> Column:
+    """For a row of ``run_checks``, the first of ``checks`` that failed, in words; else null."""
 
     def text(check: str) -> Column:
         counts = ", ".join(f"{count}=%d" for count in CHECKS[check])
         return F.format_string(f"check {check} failed: {counts}", *CHECKS[check])
 
-    return F.coalesce(*(F.when(_fails(check), text(check)) for check in CHECKS))
+    return F.coalesce(*(F.when(_fails(check), text(check)) for check in checks))
 
 
 def enforce_gate(
@@ -163,13 +168,26 @@ def enforce_gate(
     registry: DataFrame,
     now: datetime | None = None,
     limits: Limits = Limits(),
+    checks: Sequence[str] = tuple(CHECKS),
 ) -> DataFrame:
-    """Return one batch as it is, or raise ``QualityGateError`` for its first failed check."""
-    verdict = run_checks(observations, registry, now=now, limits=limits)
-    check, detail = verdict.select("first_failure", failure_text()).first()
-    if check:
-        raise QualityGateError(check, detail)
-    return observations
+    """Return one batch as it is, or raise ``QualityGateError`` for the first failed of ``checks``.
+
+    For unknown cities and impossible temperatures, the error shows up to five of the values.
+    """
+    counts = run_checks(observations, registry, now=now, limits=limits)
+    check, detail = counts.select(_first_failure(checks), failure_text(checks)).first()
+    if check is None:
+        return observations
+    if check == "known_cities":
+        ids = observations.select("city_id").distinct()
+        detail += _examples(ids.join(registry, "city_id", "left_anti"))
+    elif check == "temperature_range":
+        detail += _examples(observations.where(limits.is_bad_temperature()).select("temperature_c"))
+    raise QualityGateError(check, detail)
+
+
+def _examples(offenders: DataFrame) -> str:
+    return f", such as {[value for (value,) in offenders.take(5)]}"
 
 
 def quality_report(

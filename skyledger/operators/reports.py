@@ -43,7 +43,7 @@ def temperature_trend(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
     calendar = ("full_date", "year", "month")
     city_days = star.sliced(slicers.over_all_dates()).aggregate(["city_id", *calendar], city_day)
     days = (
-        anomalies.with_baseline(city_days, city_day, ["city_id"])
+        anomalies.with_sides(city_days, city_day, ["city_id"])
         .groupBy(*calendar)
         .agg(
             *day.of_sums(city_day),
@@ -84,12 +84,13 @@ def city_comparison(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
         star.sliced(slicers.over_all_dates())
         .aggregate(["city_name"], chosen_facts, temperature, rain, baseline)
         .where(chosen_facts.count > 0)
+        .transform(anomalies.with_band)
         .select(
             "city_name",
             temperature.mean.alias("avg_temperature"),
             rain.total.alias("total_precipitation"),
-            *anomalies.baseline_values(),
-            anomalies.label(BASELINE.side_of(temperature), TEMPERATURE_FLAGS).alias("flag"),
+            *anomalies.BASELINE_COLUMNS,
+            anomalies.label(anomalies.side_of(temperature.mean), TEMPERATURE_FLAGS).alias("flag"),
         )
     )
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.sums import ExactSums, Sums, round_reading
+from skyledger.functions.sums import ExactSums, six_places
 from skyledger.functions.values import finite
 from skyledger.operators.skew import lookup_join
-from skyledger.operators.star import Star, regrouped
+from skyledger.operators.star import Star
 from skyledger.schemas import CITY_ATTRIBUTES, CITY_COLUMNS, MEASURES
 from skyledger.sources.scratch import materialize
 
@@ -52,10 +52,10 @@ def daily_city_summary(star: Star) -> DataFrame:
             *CITY_COLUMNS,
             "hourly_record_count",
             sums["temperature_c"].rounded_mean(2).alias("avg_temp_c"),
-            round_reading(F.col("warmest"), 2).alias("max_temp_c"),
-            round_reading(F.col("coldest"), 2).alias("min_temp_c"),
+            F.round(six_places(F.col("warmest")), 2).alias("max_temp_c"),
+            F.round(six_places(F.col("coldest")), 2).alias("min_temp_c"),
             sums["relative_humidity"].rounded_mean(2).alias("avg_humidity_pct"),
-            sums["precipitation_mm"].rounded_total(2).alias("total_precipitation_mm"),
+            F.round(sums["precipitation_mm"].total, 2).alias("total_precipitation_mm"),
             sums["wind_speed_kmh"].rounded_mean(2).alias("avg_wind_speed_kmh"),
             sums["surface_pressure_hpa"].rounded_mean(2).alias("avg_pressure_hpa"),
         )
@@ -124,21 +124,15 @@ def local_hour_profile(star: Star, by: Sequence[str] = ("country",)) -> DataFram
     """The typical day: mean weather and the share of rainy readings for each local hour."""
     local = F.col("timestamp_local")
     hour = F.when(clock.local_date(local).isNotNull(), local.substr(12, 2).cast("int"))
-    means = (
-        Sums("avg_temperature", finite("temperature_c")),
-        Sums("avg_humidity", finite("relative_humidity")),
-        Sums("avg_wind_speed", finite("wind_speed_kmh")),
-        Sums("rain_share", (finite("precipitation_mm") > 0).cast("double")),
-    )
     return (
-        star.facts.groupBy("city_id", hour.alias("local_hour"))
+        star.with_cities(*(name for name in by if name != "city_id"))
+        .groupBy(*by, hour.alias("local_hour"))
         .agg(
             F.count("*").alias("total_records"),
-            *(part for measure in means for part in measure.of_readings()),
+            F.avg(finite("temperature_c")).alias("avg_temperature"),
+            F.avg(finite("relative_humidity")).alias("avg_humidity"),
+            F.avg(finite("wind_speed_kmh")).alias("avg_wind_speed"),
+            F.avg((finite("precipitation_mm") > 0).cast("int")).alias("rain_share"),
         )
         .where(F.col("local_hour").isNotNull())
-        .join(star.dim_city, "city_id")
-        .groupBy(*by, "local_hour")
-        .agg(*regrouped(*means))
-        .select(*by, "local_hour", "total_records", *(sums.mean.alias(sums.name) for sums in means))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import clean, quality
 from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
-from skyledger.schemas import METRICS, Metric
+from skyledger.schemas import CITY_COLUMNS, METRICS, Metric
 from skyledger.sources.scratch import Scratch
 
 
@@ -46,11 +46,18 @@ def vet_batches(
     rules: LoadRules = LoadRules(),
 ) -> Vetted:
     """Void each ``batch`` that has a ``read_error``, a rejected payload or a failed check."""
-    payloads = scratch.hold(clean.with_rejection(payloads))
-    fault = F.coalesce("read_error", "reason")
-    observations = scratch.hold(clean.flatten(payloads.where(fault.isNull()), rules.metrics))
+    # The JSON is parsed once: a faulty payload loses its hours and leaves one row with its fault.
+    fault = F.col("fault")
+    judged = (
+        clean.with_rejection(payloads)
+        .withColumn("fault", F.coalesce("read_error", "reason"))
+        .withColumn("hourly", F.when(fault.isNull(), F.col("hourly")))
+        .select(batch, "fault", "fetched_at", *CITY_COLUMNS, "hourly")
+    )
+    rows = scratch.hold(clean.flatten(judged, rules.metrics, outer=True))
+    observations = rows.where(F.col("hour_index").isNotNull()).drop("fault")
 
-    unclean = payloads.where(fault.isNotNull()).select(
+    unclean = rows.where(fault.isNotNull()).select(
         batch,
         F.lit("clean_failed").alias("outcome"),
         F.concat_ws(" in the payload of city ", fault, "city_id").alias("error"),

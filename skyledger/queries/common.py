@@ -1,11 +1,17 @@
-"""What the queries share: private output locations, and the clocks that make results repeatable."""
+"""What the queries share: private output locations, and their default clocks and slicers.
+
+The defaults are fixed so that a query gives the same answer whenever it runs. Each query that uses
+one also takes it as a parameter.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from skyledger.operators.star import Slicers
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import Warehouse
 
@@ -15,7 +21,12 @@ FRESHNESS_CLOCK = datetime(2025, 10, 25, 12, tzinfo=timezone.utc)
 BACKTEST_SPLIT = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 REPORT_DATE = date(2025, 10, 24)
-REPORT_COUNTRIES = ("Avrenland", "Brelmark")
+HOME_COUNTRIES = Slicers(countries=("Avrenland", "Brelmark"))
+HOME_COUNTRIES_LATELY = replace(HOME_COUNTRIES, start=date(2025, 9, 15), end=REPORT_DATE)
+MONTH_SO_FAR = Slicers(start=REPORT_DATE.replace(day=1), end=REPORT_DATE)
+SINCE_JULY = Slicers(start=date(2025, 7, 1), end=REPORT_DATE)
+SINCE_LAST_DECEMBER = Slicers(start=date(2024, 12, 15), end=REPORT_DATE)
+LAST_THREE_DAYS = Slicers(start=date(2025, 10, 21), end=date(2025, 10, 23))
 
 
 def output_path(spark: SparkSession, name: str) -> str:

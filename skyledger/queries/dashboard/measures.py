@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import anomalies, measures
 from skyledger.operators.star import Slicers
-from skyledger.queries.common import REPORT_COUNTRIES, REPORT_DATE
+from skyledger.queries.common import HOME_COUNTRIES, MONTH_SO_FAR, SINCE_JULY
 from skyledger.sources.datasets import read_star
 
 
-def base_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, mean temperature, humidity and wind, and total precipitation per city and month."""
-    return measures.base_measures(read_star(spark, data_dir), ["city_id", "year", "month"])
+def base_measures(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("city_id", "year", "month"),
+    slicers: Slicers = Slicers(),
+) -> DataFrame:
+    """Records, mean temperature, humidity and wind, and total precipitation per group."""
+    return measures.base_measures(read_star(spark, data_dir), by, slicers)
 
 
 def avg_temp_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +77,10 @@ def humidity_anomaly_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumnRenamed("mean", "avg_humidity")
 
 
-def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading from July up to the report date, flagged against its city's all-time norm."""
-    slicers = Slicers(start=date(2025, 7, 1), end=REPORT_DATE)
+def reading_anomalies(
+    spark: SparkSession, data_dir: str, slicers: Slicers = SINCE_JULY
+) -> DataFrame:
+    """Every reading within the slicers, flagged against its city's all-time norm."""
     return anomalies.reading_flags(read_star(spark, data_dir), slicers)
 
 
@@ -83,16 +89,19 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.episodes(read_star(spark, data_dir))
 
 
-def city_temp_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All city names by their mean temperature in the report's month so far, hottest first."""
-    slicers = Slicers(start=REPORT_DATE.replace(day=1), end=REPORT_DATE)
+def city_temp_rank(
+    spark: SparkSession, data_dir: str, slicers: Slicers = MONTH_SO_FAR
+) -> DataFrame:
+    """All city names by their mean temperature within the chosen dates, hottest first."""
     ranks = measures.rank_by_mean(read_star(spark, data_dir), "temperature_c", slicers=slicers)
     return ranks.withColumnsRenamed({"value": "avg_temperature", "rank": "temp_rank"})
 
 
-def city_rain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the report's city names rank among all names by each month's precipitation."""
-    star, slicers = read_star(spark, data_dir), Slicers(countries=REPORT_COUNTRIES)
+def city_rain_rank(
+    spark: SparkSession, data_dir: str, slicers: Slicers = HOME_COUNTRIES
+) -> DataFrame:
+    """Where the chosen city names rank among all names by each month's precipitation."""
+    star = read_star(spark, data_dir)
     ranks = measures.rank_by_total(star, "precipitation_mm", ["year", "month"], slicers)
     return ranks.withColumnsRenamed({"value": "total_precipitation", "rank": "rain_rank"})
 

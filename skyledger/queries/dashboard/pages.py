@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import anomalies, cards, measures, reports
 from skyledger.operators.star import Slicers
-from skyledger.queries.common import FRESHNESS_CLOCK, REPORT_COUNTRIES, REPORT_DATE
+from skyledger.queries import common
 from skyledger.sources.datasets import read_star
 
 
-def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_overview(
+    spark: SparkSession, data_dir: str, slicers: Slicers = common.HOME_COUNTRIES_LATELY
+) -> DataFrame:
     """Record count, mean temperature and humidity under the slicers, overall and per city name."""
-    slicers = Slicers(countries=REPORT_COUNTRIES, start=date(2025, 9, 15), end=REPORT_DATE)
     return reports.overview(read_star(spark, data_dir), slicers)
 
 
-def report_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_temperature_trend(
+    spark: SparkSession, data_dir: str, slicers: Slicers = common.SINCE_LAST_DECEMBER
+) -> DataFrame:
     """Daily, seven-day and year-to-date means, monthly change and flag counts, over all cities."""
-    slicers = Slicers(start=date(2024, 12, 15), end=REPORT_DATE)
     return reports.temperature_trend(read_star(spark, data_dir), slicers)
 
 
@@ -36,14 +38,17 @@ def report_daily_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("city_name", "full_date", days["mean"].alias("avg_temperature"), "flag")
 
 
-def report_measure_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All seventeen measures for every city name, over the report's month so far."""
-    return cards.measure_cards(read_star(spark, data_dir), REPORT_DATE.replace(day=1), REPORT_DATE)
+def report_measure_cards(
+    spark: SparkSession, data_dir: str, slicers: Slicers = common.MONTH_SO_FAR
+) -> DataFrame:
+    """All seventeen measures for every city name, under the slicers."""
+    return cards.measure_cards(read_star(spark, data_dir), slicers)
 
 
-def report_city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city name's temperature, precipitation and anomaly flag over three recent days."""
-    slicers = Slicers(start=date(2025, 10, 21), end=date(2025, 10, 23))
+def report_city_comparison(
+    spark: SparkSession, data_dir: str, slicers: Slicers = common.LAST_THREE_DAYS
+) -> DataFrame:
+    """Each city name's temperature, precipitation and anomaly flag within the chosen dates."""
     return reports.city_comparison(read_star(spark, data_dir), slicers)
 
 
@@ -52,9 +57,11 @@ def report_city_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.city_month_matrix(read_star(spark, data_dir))
 
 
-def report_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_freshness(
+    spark: SparkSession, data_dir: str, now: datetime = common.FRESHNESS_CLOCK
+) -> DataFrame:
     """The latest stored hour and a two-hour stale flag, overall and per city."""
-    return reports.freshness(read_star(spark, data_dir), FRESHNESS_CLOCK)
+    return reports.freshness(read_star(spark, data_dir), now)
 
 
 def calendar_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import views
 from skyledger.operators.dimensions import fact_columns
 from skyledger.operators.star import Slicers
-from skyledger.queries.common import REPORT_COUNTRIES, REPORT_DATE
+from skyledger.queries.common import HOME_COUNTRIES_LATELY, REPORT_DATE
 from skyledger.sources.datasets import read_star, read_table
 
 
@@ -24,9 +24,9 @@ def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offered_as(views.DAILY_SUMMARY_VIEW, summary)
 
 
-def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_trend(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """The past week's readings and all forecast hours; in SQL, ``vw_last7days_temp_trend``."""
-    trend = views.recent_trend(read_star(spark, data_dir), REPORT_DATE)
+    trend = views.recent_trend(read_star(spark, data_dir), today)
     return _offered_as(views.RECENT_TREND_VIEW, trend)
 
 
@@ -41,9 +41,10 @@ def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.latest_records(read_star(spark, data_dir))
 
 
-def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of the report's countries from mid-September up to the report date."""
-    slicers = Slicers(countries=REPORT_COUNTRIES, start=date(2025, 9, 15), end=REPORT_DATE)
+def slice_facts(
+    spark: SparkSession, data_dir: str, slicers: Slicers = HOME_COUNTRIES_LATELY
+) -> DataFrame:
+    """The facts of the chosen cities within the chosen dates."""
     chosen = read_star(spark, data_dir).sliced(slicers).joined()
     return fact_columns(chosen, "city_name", "full_date")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from skyledger.queries.common import RETENTION_CLOCK, empty_warehouse, output_pa
 from skyledger.sources.datasets import read_table
 
 
-def hourly_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_etl_run(
+    spark: SparkSession, data_dir: str, now: datetime = RETENTION_CLOCK
+) -> DataFrame:
     """Run the main job over all recorded runs, and return the fact table that it leaves."""
     warehouse = warehouse_copy(spark, data_dir)
-    etl.run_etl(spark, data_dir, output_path(spark, "archive"), warehouse.path, RETENTION_CLOCK)
+    etl.run_etl(spark, data_dir, output_path(spark, "archive"), warehouse.path, now)
     return fact_columns(warehouse.facts.read())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import quality
@@ -23,10 +25,12 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_checks(_staged(spark, data_dir), _registry(spark, data_dir), ["run_id"])
 
 
-def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mandatory checks on all staged rows as one batch, against a fixed clock."""
+def batch_quality_report(
+    spark: SparkSession, data_dir: str, now: datetime = QUALITY_CLOCK
+) -> DataFrame:
+    """The mandatory checks on all staged rows as one batch, against the clock ``now``."""
     staged, registry = _staged(spark, data_dir), _registry(spark, data_dir)
-    return quality.quality_report(staged, registry, QUALITY_CLOCK)
+    return quality.quality_report(staged, registry, now)
 
 
 def unknown_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,14 @@ def read_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prune_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_raw_archive(
+    spark: SparkSession, data_dir: str, now: datetime = RETENTION_CLOCK
+) -> DataFrame:
     """Apply the 30-day retention to a copy of the raw files, and say of each if it is gone."""
     files = read_table(spark, data_dir, "archive_files")
     archive = file_archive(spark, output_path(spark, "archive"))
     archive.overwrite(files)
-    expire_files(archive, RETENTION_CLOCK)
+    expire_files(archive, now)
     kept = archive.read().select("file_name", F.lit(True).alias("is_kept"))
     size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("long")
     return (

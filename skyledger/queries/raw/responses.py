@@ -14,14 +14,17 @@ from skyledger.sources.scratch import Scratch
 from skyledger.sources.service import Service, fetch_responses
 
 
-def fetch_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_live_forecasts(
+    spark: SparkSession, data_dir: str, service: Service | None = None
+) -> DataFrame:
     """Ask the live service for two forecast days of every registry city.
 
     Returns each city's outcome and, where it is ``ok``, the forecast as ``body``. If the service
     cannot be reached, every outcome is ``exhausted``.
     """
     registry = read_table(spark, data_dir, "city_registry")
-    responses = fetch_responses(registry, Service(url=spark.conf.get(SERVICE_URL, Service.url)))
+    service = service or Service(url=spark.conf.get(SERVICE_URL, Service.url))
+    responses = fetch_responses(registry, service)
     requests = extract.with_retry_counts(extract.decide_requests(responses, registry), responses)
     return requests.select(
         "city_id", "city_name", "country", "timezone", "outcome", "http_status", "retried", "body"

@@ -15,6 +15,7 @@ SERVICE_URL = "spark.skyledger.service.url"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,14 +23,18 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The default starts one task to list each partition folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A load compiles more classes than the default 100, and a stream would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session tuned for the library. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("skyledger").config(map={**_DEFAULTS, **settings})
+    builder = SparkSession.builder.appName("skyledger").config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

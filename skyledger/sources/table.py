@@ -225,8 +225,11 @@ class Table:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self._sort_by)
         rows.write.save(write.path, self._format, partitionBy=levels, **_OPTIONS[self._format])
-        self._own_writes.append(write)
         names = self._partition_folders(write.name)
+        if not names:
+            write.remove()
+            return []
+        self._own_writes.append(write)
         for name in names:
             manifest.writes.setdefault(name, []).append(write.name)
         return [f"{write.name}/{name}" for name in names]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import date_key
 from skyledger.functions.keys import metric_id
 from skyledger.operators import dimensions, revisions
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Star
 from skyledger.schemas import DIM_CITY, DIM_DATE, DOUBLE, STORED_FACTS
 from skyledger.sources.datasets import table_path
@@ -70,7 +71,8 @@ class Warehouse:
     def insert_cities(self, observations: DataFrame) -> DataFrame:
         """Add and return the named cities that are not stored yet. Stored ones never change."""
         named = observations.where(F.col("city_name").isNotNull())
-        return self.dim_city.insert_absent(dimensions.city_dimension(named), ["city_id"])
+        new = lookup_join(named, self.dim_city.read().select("city_id"), "city_id", "left_anti")
+        return self.dim_city.append(dimensions.city_dimension(new))
 
     def merge_facts(self, observations: DataFrame) -> list[int]:
         """Insert new keys and revise the measures of known ones; returns the rewritten dates."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions import clock
 from skyledger.functions.keys import has_key
+from skyledger.functions.sums import six_places
 from skyledger.functions.values import nan_to_null, plausible
 from skyledger.operators import anomalies, revisions
 from skyledger.operators.quality import Limits, is_negative_precipitation, with_instant
@@ -145,10 +146,10 @@ class AnomalyAlerts:
         return readings.writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, batch: DataFrame, _: int) -> None:
-        direction = anomalies.label(anomalies.reading_side(F.col("value")), anomalies.DIRECTIONS)
+        side = anomalies.side_of(six_places(F.col("value")))
         alerts = (
             lookup_join(batch, self._bands.read(), "city_id")
-            .withColumn("direction", direction)
+            .withColumn("direction", anomalies.label(side, anomalies.DIRECTIONS))
             .where(F.col("direction").isNotNull())
             .transform(with_instant)
             .where(F.col("timestamp_utc").isNotNull())

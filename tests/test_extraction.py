@@ -13,9 +13,11 @@ import pandas as pd
 
 from skyledger.operators import extract
 from skyledger.plans.extraction import extract_complete_runs, extract_each_city
+from skyledger.queries.raw.responses import fetch_live_forecasts
 from skyledger.schemas import RESPONSES
 from skyledger.sources import service
 from skyledger.sources.archive import payload_archive
+from skyledger.sources.datasets import read_table
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.service import Service, fetch_responses
 from skyledger.sources.table import Table
@@ -65,6 +67,16 @@ def test_executors_fetch_every_city_and_retry_passing_faults(spark):
     }
 
 
+def test_the_live_query_returns_a_forecast_for_every_registry_city(spark, sample_dir):
+    made_up_service = Service(transport=lambda url, timeout: (200, json.dumps({"url": url})))
+    rows = fetch_live_forecasts(spark, sample_dir, made_up_service)
+    places = tuples(read_table(spark, sample_dir, "city_registry").drop("city_name", "country"))
+    assert tuples(rows, "city_id", "outcome", "body") == [
+        (city_id, "ok", json.dumps({"url": made_up_service.address(*place)}))
+        for city_id, *place in places
+    ]
+
+
 def test_the_pause_doubles_before_each_retry(monkeypatch):
     pauses = []
     monkeypatch.setattr(service.time, "sleep", pauses.append)

@@ -109,7 +109,7 @@ def test_a_cut_month_is_compared_with_the_same_days_before(spark, last_day, prev
     by_day = measures.month_to_date_change(data, "temperature_c", slicers=april)
     assert tuples(by_month, "previous_avg") == [(previous,)]
     assert tuples(by_day, "full_date", "previous_avg")[-1] == (april.end, previous)
-    card = cards.measure_cards(data, april.start, april.end).first()
+    card = cards.measure_cards(data, april).first()
     assert card.mom_temp_change == (5.0 - previous) / previous
 
 
@@ -129,7 +129,7 @@ def test_a_reading_exactly_two_deviations_away_is_normal(spark):
         "constant sentinel": [99999999.9] * 7,
         "on the edge": [0.1] * 4 + [0.8],
         "over": [0.1] * 5 + [0.100001],
-        "sentinel": [0.1] * 5 + [9.97e36],
+        "sentinel": [0.1] * 5 + [9.97e300],
         "under": [0.1] * 5 + [0.099999],
     }
     facts = [row for name, ts in series.items() for row in days(name, "2024-06-01", *ts)]

@@ -43,9 +43,9 @@ def test_the_gate_hands_on_a_sound_batch_untouched(spark, change):
         ({"metric_id": None}, "key_present", "null_keys=1"),
         ({"metric_id": ""}, "key_present", "empty_keys=1"),
         ({"metric_id": key_of("LON", NOON)}, "key_unique", "duplicate_keys=1"),
-        ({"city_id": "nyc"}, "known_cities", "unknown_cities=1"),
+        ({"city_id": "nyc"}, "known_cities", "unknown_cities=1.*nyc"),
         ({"city_id": None}, "known_cities", "unknown_cities=1"),
-        ({"temperature_c": 60.1}, "temperature_range", "bad_temperatures=1"),
+        ({"temperature_c": 60.1}, "temperature_range", "bad_temperatures=1.*60.1"),
         ({"temperature_c": -math.inf}, "temperature_range", "bad_temperatures=1"),
         ({"fetched_at": utc("2024-06-12T11:59:59.999")}, "forecast_horizon", "beyond_horizon=1"),
         ({"precipitation_mm": -0.1}, "precipitation", "negative_precipitation=1"),
@@ -65,6 +65,13 @@ def test_the_bounds_and_the_clock_can_be_chosen(spark):
         quality.enforce_gate(batch(spark), registry(spark), now=utc("2024-06-01"))
 
 
+def test_checks_can_be_enforced_one_by_one(spark):
+    rows = batch(spark, metric_id=None, precipitation_mm=-1.0)
+    assert quality.enforce_gate(rows, registry(spark), checks=["known_cities"]) is rows
+    with pytest.raises(QualityGateError, match="precipitation"):
+        quality.enforce_gate(rows, registry(spark), checks=["precipitation"])
+
+
 def test_rows_without_a_fetch_time_are_checked_against_the_present(spark):
     rows = batch(spark, timestamp_utc="2999-01-01T00:00:00Z").drop("fetched_at")
     with pytest.raises(QualityGateError, match="beyond_horizon=1"):
