@@ -13,6 +13,7 @@ from skyledger.functions.clock import as_utc
 from skyledger.operators.audits import verify_tables
 from skyledger.operators.views import register_views
 from skyledger.plans import etl, replay
+from skyledger.plans.vetting import LoadRules
 from skyledger.queries.catalog import all_queries
 from skyledger.session import build_session
 from skyledger.sources.archive import RETENTION_DAYS
@@ -37,8 +38,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fetch all cities now, and archive, check and load the run. Fails if the run is voided."""
     registry, now = read_registry(spark, options.registry), as_utc()
     responses = fetch_responses(registry, Service(url=options.service_url), now)
+    places = options.archive, options.warehouse
     result = etl.load_responses(
-        responses, registry, options.archive, options.warehouse, now, options.retention_days
+        responses, registry, *places, now, options.retention_days, _rules(options)
     )
     this_run = result.run_log.where(F.col("run_at") == now)
     this_run.show(truncate=False, vertical=True)
@@ -48,13 +50,14 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a folder of JSON dumps into the warehouse, and show the dumps that were voided."""
     files, registry = read_raw_folder(spark, options.dumps), read_registry(spark, options.registry)
-    return _deliver(replay.load_dumps(files, registry, _warehouse(spark, options)), options)
+    voided = replay.load_dumps(files, registry, _warehouse(spark, options), _rules(options))
+    return _deliver(voided, options)
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the JSON dumps that have landed in a folder since the last call."""
     warehouse, registry = _warehouse(spark, options), read_registry(spark, options.registry)
-    job = ingest_dumps(watch_raw_folder(spark, options.dumps), registry, warehouse)
+    job = ingest_dumps(watch_raw_folder(spark, options.dumps), registry, warehouse, _rules(options))
     catch_up(job, f"{warehouse.path}/ingest_progress")
     return 0
 
@@ -82,6 +85,10 @@ def unused(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _rules(options: argparse.Namespace) -> LoadRules:
+    return LoadRules(merge_colliding_hours=options.merge_colliding_hours)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
@@ -110,6 +117,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if "registry" in locations:
+            command.add_argument(
+                "--merge-colliding-hours",
+                action="store_true",
+                help="keep the later of two hours that a clock change gives the same key",
+            )
         if has_rows:
             command.add_argument("--rows", type=int, default=20, help="how many rows to show")
             command.add_argument("--output", help="write all rows to this new Parquet folder")

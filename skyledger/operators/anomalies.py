@@ -111,7 +111,7 @@ def episodes(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
         F.col("timestamp_utc").alias("start"),
         F.col("timestamp_utc").alias("end"),
         F.lit(1).alias("readings"),
-        (F.col("temperature_c") * F.col("side")).alias("intensity"),
+        (six_places(F.col("temperature_c")) * F.col("side")).alias("intensity"),
     )
     totals = {"readings": F.sum, "intensity": F.max}
     return merge_spans(hours, ["city_id", "side"], timedelta(hours=1), totals).select(

@@ -21,10 +21,14 @@ class LoadRules:
     """Which metrics a load reads from its payloads, and the bounds of its checks.
 
     A metric beyond the usual five is stored once ``add_metric`` has given the facts its column.
+
+    A payload that spans a clock change can hold two hours with the same key, which voids its
+    batch. With ``merge_colliding_hours``, the later of the two is kept instead.
     """
 
     metrics: Sequence[Metric] = METRICS
     limits: Limits = Limits()
+    merge_colliding_hours: bool = False
 
 
 class Vetted(NamedTuple):
@@ -56,6 +60,8 @@ def vet_batches(
     )
     rows = scratch.hold(clean.flatten(judged, rules.metrics, outer=True))
     observations = rows.where(F.col("hour_index").isNotNull()).drop("fault")
+    if rules.merge_colliding_hours:
+        observations = scratch.hold(_last_of_each_key(observations, batch))
 
     unclean = rows.where(fault.isNotNull()).select(
         batch,
@@ -81,3 +87,9 @@ def vet_batches(
         .select(batch, "failure.*")
     )
     return Vetted(failures, lookup_join(observations, failures.select(batch), batch, "left_anti"))
+
+
+def _last_of_each_key(observations: DataFrame, batch: str) -> DataFrame:
+    others = observations.drop(batch, "metric_id", "hour_index").columns
+    last = F.max(F.struct("hour_index", *others)).alias("last")
+    return observations.groupBy(batch, "metric_id").agg(last).select(batch, "metric_id", "last.*")

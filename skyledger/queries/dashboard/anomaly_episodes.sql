@@ -11,6 +11,6 @@ numbered AS (
 )
 SELECT city_id, if(side > 0, 'high', 'low') AS direction, min(timestamp_utc) AS start_utc,
        max(timestamp_utc) AS end_utc, count(*) AS readings,
-       if(side > 0, max(temp), min(temp)) AS peak_temp_c
+       if(side > 0, max(temp6), min(temp6)) / 1e6 AS peak_temp_c
 FROM numbered
 GROUP BY city_id, side, episode

@@ -10,7 +10,7 @@ from skyledger.functions.keys import metric_id
 from skyledger.operators import dimensions, revisions
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Star
-from skyledger.schemas import DIM_CITY, DIM_DATE, DOUBLE, STORED_FACTS
+from skyledger.schemas import DIM_CITY, DIM_DATE, DOUBLE, LONG, STORED_FACTS, TEXT, struct
 from skyledger.sources.datasets import table_path
 from skyledger.sources.scratch import Scratch
 from skyledger.sources.table import Table
@@ -83,13 +83,16 @@ class Warehouse:
         ]
         with Scratch(self.spark) as scratch:
             offered = scratch.hold(revisions.collapse(observations, measures))
-            own_dates = offered.groupBy("date_key").agg(F.bool_or(_is_misfiled())).collect()
-            own_misfiled = {date for date, is_misfiled in own_dates if is_misfiled}
-            other_dates, misfiled = self._locate(offered, anywhere=bool(own_misfiled))
-            dates = sorted(other_dates.union(date for date, _ in own_dates))
-            if dates:
-                merged = revisions.merge(self.facts.read(dates), offered)
-                self.facts.replace(merged, dates, misfiled_dates=sorted(misfiled | own_misfiled))
+            own_dates = dict(offered.groupBy("date_key").agg(F.bool_or(_is_misfiled())).collect())
+            if not own_dates:
+                return []
+            # A regular key follows from its hour and so fixes its date. A stored fact with that
+            # key is in the offer's own partition or is misfiled, and the history need not be read.
+            is_regular = not any(own_dates.values())
+            elsewhere = self._misfiled_facts() if is_regular else self.facts.read()
+            dates = sorted({*own_dates, *self._dates_with_keys(elsewhere, offered)})
+            merged = revisions.merge(self.facts.read(dates), offered)
+            self.facts.replace(merged, dates, misfiled_are_listed=is_regular)
         return dates
 
     def backfill(self, column: str, observations: DataFrame) -> None:
@@ -98,35 +101,21 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             latest = revisions.latest(observations, ["metric_id"], [column])
             values = scratch.hold(latest.select("metric_id", F.struct(column).alias("new")))
-            dates, misfiled = self._locate(values, anywhere=True)
+            dates = self._dates_with_keys(self.facts.read(), values)
             value = F.when(F.col("new").isNull(), F.col(column)).otherwise(F.col("new")[column])
             filled = self.facts.read(dates).join(values, "metric_id", "left")
-            self.facts.replace(
-                filled.withColumn(column, value), dates, misfiled_dates=sorted(misfiled)
-            )
-
-    def _locate(self, offered: DataFrame, anywhere: bool) -> tuple[set[int], set[int]]:
-        """Search for stored facts with the offered keys; returns their dates and the misfiled ones.
-
-        A regular key is derived from its hour and so fixes its date: a stored fact with that key
-        is in the offer's own partition, unless it is misfiled. The table notes which dates hold
-        misfiled facts, so a regular load searches only those and never reads the history.
-        """
-        noted = self.facts.notes.get("misfiled_dates")
-        if self.facts.is_empty() or (noted == [] and not anywhere):
-            return set(), set()
-        found = (
-            self.facts.read(None if anywhere else noted)
-            .select("metric_id", "date_key", _is_misfiled().alias("is_misfiled"))
-            .join(offered.select("metric_id", F.lit(True).alias("is_offered")), "metric_id", "left")
-            .groupBy("date_key")
-            .agg(F.bool_or("is_offered"), F.bool_or("is_misfiled"))
-            .collect()
-        )
-        return (
-            {date for date, is_offered, _ in found if is_offered},
-            {date for date, _, is_misfiled in found if is_misfiled},
-        )
+            self.facts.replace(filled.withColumn(column, value), dates, **self.facts.notes)
+
+    def _dates_with_keys(self, facts: DataFrame, keyed: DataFrame) -> list[int]:
+        return self.facts.partitions_of(facts.join(keyed, "metric_id", "left_semi"))
+
+    def _misfiled_facts(self) -> DataFrame:
+        """The keys and dates of the misfiled facts, listed anew only after an irregular write."""
+        columns = struct(metric_id=TEXT, date_key=LONG)
+        listed = Table(self.spark, f"{self.path}/misfiled_facts", columns)
+        if not self.facts.notes.get("misfiled_are_listed"):
+            listed.overwrite(self.facts.read().where(_is_misfiled()))
+        return listed.read()
 
 
 def _is_misfiled() -> Column:

@@ -72,6 +72,16 @@ def test_old_payloads_expire_after_they_were_loaded(warehouse):
     assert warehouse.facts.read().count() == 2
 
 
+def test_hours_that_collide_at_a_clock_change_void_a_run_unless_they_may_merge(warehouse):
+    spring = hourly(wall_clocks("2024-03-10T01:00", 3), temperature_2m=[1.0, 2.0, 3.0])
+    rows = [response(1, 1, "NYC", spring)]
+    result, _ = run(warehouse, rows)
+    assert tuples(result.run_log, "failed_check") == [("key_unique",)]
+    result, _ = run(warehouse, rows, rules=LoadRules(merge_colliding_hours=True))
+    assert tuples(result.run_log, "outcome") == [("loaded",)]
+    assert tuples(warehouse.facts.read(), "temperature_c") == [(1.0,), (3.0,)]
+
+
 def test_a_new_metric_is_backfilled_and_then_loaded_like_the_others(spark, warehouse):
     def uv_by_hour():
         return [uv for _, uv in tuples(warehouse.facts.read(), "timestamp_utc", "uv_index")]
