@@ -58,6 +58,8 @@ def parse_dumps(files: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFr
     payloads = (
         dumps.select("file_name", "fetched_at", "is_damaged", elements)
         .where(F.col("is_damaged") | F.col("payload_index").isNotNull())
+        # One dump may hold a large share of all payloads; only splitting it is left to one task.
+        .repartition("file_name", "payload_index")
         .withColumns({name: F.col("payload")[name] for name in (*CITY_COLUMNS, "hourly")})
     )
     return typed_payloads(payloads.drop("payload"), metrics)
@@ -72,7 +74,7 @@ def unreadable_dumps(payloads: DataFrame) -> DataFrame:
     )
 
 
-def readable_hours(payloads: DataFrame) -> DataFrame:
-    """One row per hour, as written, of all dumps but the unreadable ones."""
-    unreadable = unreadable_dumps(payloads).select("file_name")
-    return explode_hours(lookup_join(payloads, unreadable, "file_name", "left_anti"))
+def readable_hours(payloads: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """One row per hour, as written, of all dumps but the ``unreadable`` ones."""
+    readable = lookup_join(payloads, unreadable.select("file_name"), "file_name", "left_anti")
+    return explode_hours(readable)

@@ -76,7 +76,7 @@ def _placed(registry: DataFrame, within_km: float) -> DataFrame:
 
 def _linked_cells(points: DataFrame) -> DataFrame:
     """The pairs of cells ``(a, b)`` that hold two points within reach of each other."""
-    pairs = materialize(_judged(_neighbouring_cells(_boxes(points, 0))))
+    pairs = materialize(_measured(_neighbouring_cells(_boxes(points, 0))))
     links = [pairs.where("linked").select("a", "b")]
     for level in range(1, _DEEPEST_LEVEL + 1):
         undecided = pairs.join(links[-1], ["a", "b"], "left_anti")
@@ -87,7 +87,7 @@ def _linked_cells(points: DataFrame) -> DataFrame:
         inside = lookup_join(parents, open_boxes.distinct(), "parent", "left_semi")
         parts = materialize(_boxes(inside, level))
         finer = undecided.join(parts.toDF("box_a", "one"), "box_a")
-        pairs = materialize(_judged(finer.join(parts.toDF("box_b", "other"), "box_b")))
+        pairs = materialize(_measured(finer.join(parts.toDF("box_b", "other"), "box_b")))
         links.append(pairs.where("linked").select("a", "b").distinct())
     return reduce(DataFrame.union, links)
 
@@ -120,7 +120,7 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     return visitors.join(residents, list(_AXES)).where(F.col("one.cell") < F.col("other.cell"))
 
 
-def _judged(pairs: DataFrame) -> DataFrame:
+def _measured(pairs: DataFrame) -> DataFrame:
     """The pairs of boxes that may hold a link, marked ``linked`` where their two points do."""
     one, other = F.col("one"), F.col("other")
     between_points = [one.point[axis] - other.point[axis] for axis in _AXES]

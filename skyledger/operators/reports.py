@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
@@ -24,15 +24,25 @@ def overview(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
     """Record count, mean temperature and humidity per city name, and always a total."""
     sums = measures.base_sums()
     names = star.sliced(slicers).aggregate(["city_name"], *sums)
-    total = names.agg(*regrouped(*sums)).withColumn("is_total", F.lit(True))
     return (
-        names.withColumn("is_total", F.lit(False))
-        .unionByName(total, allowMissingColumns=True)
+        _with_total(names, "city_name", F.lit(True), *regrouped(*sums))
         .select("is_total", "city_name", *measures.base_values())
         .drop("total_precipitation", "avg_wind_speed")
     )
 
 
+def _with_total(rows: DataFrame, key: str, is_listed: Column, *aggregates: Column) -> DataFrame:
+    """A row for each listed ``key``, and one over all rows that is there even if they are none."""
+    shown_as = F.when(is_listed, F.lit([False, True])).otherwise(F.lit([True]))
+    empty_total = rows.sparkSession.range(1).select(F.lit(True).alias("is_total"))
+    return (
+        rows.withColumn("is_total", F.explode(shown_as))
+        .unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("is_total", F.when(~F.col("is_total"), F.col(key)).alias(key))
+        .agg(*aggregates)
+    )
+
+
 def temperature_trend(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
     """Per date, over all chosen cities: means, the monthly change and how many cities are flagged.
 
@@ -113,20 +123,11 @@ def freshness(star: Star, now: datetime | None = None, stale_after_hours: float
     per_city = star.facts.groupBy("city_id").agg(
         F.count("*").alias("total_records"), F.max("timestamp_utc").alias("latest_utc")
     )
-    cities = star.dim_city.select("city_id").join(per_city, "city_id", "left")
-    total = per_city.agg(*regrouped(), F.max("latest_utc").alias("latest_utc"))
+    cities = per_city.join(star.dim_city.withColumn("is_listed", F.lit(True)), "city_id", "full")
+    latest = F.max("latest_utc").alias("latest_utc")
     age = clock.micros_between("latest_utc", F.lit(clock.as_utc(now))) / clock.HOUR_MICROS
-    return (
-        cities.withColumn("is_total", F.lit(False))
-        .unionByName(total.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
-        .select(
-            "is_total",
-            "city_id",
-            F.coalesce("total_records", F.lit(0)).alias("total_records"),
-            "latest_utc",
-            age.alias("age_hours"),
-            F.coalesce(age > stale_after_hours, F.lit(True)).alias("is_stale"),
-        )
+    return _with_total(cities, "city_id", F.col("is_listed"), *regrouped(), latest).withColumns(
+        {"age_hours": age, "is_stale": F.coalesce(age > stale_after_hours, F.lit(True))}
     )
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock
 from skyledger.functions.sums import ExactSums, six_places
 from skyledger.functions.values import finite
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.columns import with_column_once
+from skyledger.operators.skew import fits_broadcast, lookup_join
 from skyledger.operators.star import Star
 from skyledger.schemas import CITY_ATTRIBUTES, CITY_COLUMNS, MEASURES
-from skyledger.sources.scratch import materialize
 
 DAILY_SUMMARY_VIEW = "vw_daily_city_summary"
 RECENT_TREND_VIEW = "vw_last7days_temp_trend"
@@ -83,8 +83,18 @@ def latest_city_snapshot(star: Star) -> DataFrame:
         .agg(F.max("timestamp_utc").alias("timestamp_utc"))
         .join(star.dim_city, "city_id")
     )
+    if fits_broadcast(star.dim_city):
+        candidates, latest_hours = star.facts, F.broadcast(latest_hours)
+    else:
+        # Each scan task passes on only the newest of its own rows of a city.
+        newest_first = Window.partitionBy("city_id", "task").orderBy(F.desc("timestamp_utc"))
+        candidates = (
+            star.facts.withColumn("task", F.spark_partition_id())
+            .withColumn("place", F.rank().over(newest_first))
+            .where(F.col("place") == 1)
+        )
     shown = ("temperature_c", "relative_humidity", "precipitation_mm", "wind_speed_kmh")
-    return lookup_join(star.facts, materialize(latest_hours), ["city_id", "timestamp_utc"]).select(
+    return candidates.join(latest_hours, ["city_id", "timestamp_utc"]).select(
         *CITY_ATTRIBUTES, "timestamp_utc", "timestamp_local", *shown
     )
 
@@ -115,18 +125,20 @@ def day_weather() -> list[Column]:
 
 def local_day_summary(facts: DataFrame) -> DataFrame:
     """The weather of each city by its own calendar day. Facts need a well-formed local time."""
-    local_date = clock.local_date(F.col("timestamp_local")).alias("local_date")
-    days = facts.groupBy("city_id", local_date).agg(*day_weather())
-    return days.where(F.col("local_date").isNotNull())
+    return _with_local_date(facts).groupBy("city_id", "local_date").agg(*day_weather())
+
+
+def _with_local_date(facts: DataFrame) -> DataFrame:
+    dated = with_column_once(facts, "local_date", clock.local_date(F.col("timestamp_local")))
+    return dated.where(F.col("local_date").isNotNull())
 
 
 def local_hour_profile(star: Star, by: Sequence[str] = ("country",)) -> DataFrame:
     """The typical day: mean weather and the share of rainy readings for each local hour."""
-    local = F.col("timestamp_local")
-    hour = F.when(clock.local_date(local).isNotNull(), local.substr(12, 2).cast("int"))
     return (
         star.with_cities(*(name for name in by if name != "city_id"))
-        .groupBy(*by, hour.alias("local_hour"))
+        .transform(_with_local_date)
+        .groupBy(*by, F.substring("timestamp_local", 12, 2).cast("int").alias("local_hour"))
         .agg(
             F.count("*").alias("total_records"),
             F.avg(finite("temperature_c")).alias("avg_temperature"),
@@ -134,5 +146,4 @@ def local_hour_profile(star: Star, by: Sequence[str] = ("country",)) -> DataFram
             F.avg(finite("wind_speed_kmh")).alias("avg_wind_speed"),
             F.avg((finite("precipitation_mm") > 0).cast("int")).alias("rain_share"),
         )
-        .where(F.col("local_hour").isNotNull())
     )

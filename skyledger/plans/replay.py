@@ -17,8 +17,9 @@ from skyledger.sources.warehouse import Warehouse
 def read_dumps(files: DataFrame, unreadable_path: str) -> DataFrame:
     """The hours in the dumps among ``files``. Unreadable dumps are listed at the given path."""
     payloads = materialize(dumps.parse_dumps(files))
-    keep_rows(dumps.unreadable_dumps(payloads), unreadable_path, ["file_name"])
-    return dumps.readable_hours(payloads)
+    unreadable = materialize(dumps.unreadable_dumps(payloads))
+    keep_rows(unreadable, unreadable_path, ["file_name"])
+    return dumps.readable_hours(payloads, unreadable)
 
 
 def load_dumps(

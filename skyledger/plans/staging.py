@@ -72,9 +72,9 @@ def split_good_from_bad(
     limits: Limits = Limits(),
 ) -> tuple[Table, Table]:
     """Put each distinct row in the accepted table or, with its ``reasons``, in the quarantine."""
-    judged = quality.with_broken_rules(staged, registry, limits)
-    good = judged.where(F.col("reasons").isNull()).drop("reasons")
-    bad = judged.where(F.col("reasons").isNotNull())
+    marked = quality.with_broken_rules(staged, registry, limits)
+    good = marked.where(F.col("reasons").isNull()).drop("reasons")
+    bad = marked.where(F.col("reasons").isNotNull())
     return (
         keep_rows(good.distinct(), accepted_path, ["row_id"]),
         keep_rows(bad.distinct(), quarantine_path, ["row_id"]),

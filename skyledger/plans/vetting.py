@@ -52,13 +52,13 @@ def vet_batches(
     """Void each ``batch`` that has a ``read_error``, a rejected payload or a failed check."""
     # The JSON is parsed once: a faulty payload loses its hours and leaves one row with its fault.
     fault = F.col("fault")
-    judged = (
+    marked = (
         clean.with_rejection(payloads)
         .withColumn("fault", F.coalesce("read_error", "reason"))
         .withColumn("hourly", F.when(fault.isNull(), F.col("hourly")))
         .select(batch, "fault", "fetched_at", *CITY_COLUMNS, "hourly")
     )
-    rows = scratch.hold(clean.flatten(judged, rules.metrics, outer=True))
+    rows = scratch.hold(clean.flatten(marked, rules.metrics, outer=True))
     observations = rows.where(F.col("hour_index").isNotNull()).drop("fault")
     if rules.merge_colliding_hours:
         observations = scratch.hold(_last_of_each_key(observations, batch))

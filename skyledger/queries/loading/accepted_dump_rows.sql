@@ -4,4 +4,4 @@ observations AS MATERIALIZED ${cleaned_hours}
 SELECT *, {fetched_at: fetched_at, file_name: file_name} AS turn
 FROM observations
 WHERE batch IN (SELECT batch FROM ${batch_checks} WHERE passed)
-  AND batch NOT IN (SELECT batch FROM ${judged_payloads} WHERE reason IS NOT NULL)
+  AND batch NOT IN (SELECT batch FROM ${screened_payloads} WHERE reason IS NOT NULL)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT DISTINCT row_id, run_id, metric_id, s.city_id,
            concat_ws(',',
                CASE WHEN coalesce(metric_id, '') = '' THEN 'key' END,
@@ -13,4 +13,4 @@ WITH judged AS (
     FROM ${parsed_staged} s
     LEFT JOIN city_registry c ON c.city_id = s.city_id
 )
-SELECT * FROM judged WHERE reasons <> ''
+SELECT * FROM marked WHERE reasons <> ''

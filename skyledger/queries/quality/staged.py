@@ -21,7 +21,10 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six mandatory checks for every run: their counts, the first failure and the verdict."""
+    """The six mandatory checks for every run: their counts, the first failure and the verdict.
+
+    To stop a job at a failing batch instead, call ``operators.quality.enforce_gate``.
+    """
     return quality.run_checks(_staged(spark, data_dir), _registry(spark, data_dir), ["run_id"])
 
 

@@ -1,5 +1,5 @@
 -- The observations in those of the enclosing `payloads` that can be cleaned.
-WITH listed AS MATERIALIZED (SELECT * FROM ${judged_payloads} WHERE reason IS NULL)
+WITH listed AS MATERIALIZED (SELECT * FROM ${screened_payloads} WHERE reason IS NULL)
 SELECT *,
        strptime(local_time, '%Y-%m-%dT%H:%M') AS wall,
        timezone(timezone, wall) AS instant,

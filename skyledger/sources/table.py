@@ -144,9 +144,9 @@ class Table:
         return rows.unionByName(adopted.where(is_current).select(*schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows``, with their columns, the whole content of the table."""
         previous = self._manifest()
-        manifest = Manifest(previous.columns, previous.layout, previous.version)
+        manifest = Manifest(rows.schema.jsonValue(), previous.layout, previous.version)
         self._write(rows, manifest)
         manifest.commit(self._folder)
 
@@ -236,8 +236,9 @@ class Table:
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
+            no_row = F.lit(None).cast(schema).alias("row")
             # The limit tells the planner that there are no rows, and spares it joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.range(0).select(no_row).select("row.*").limit(0)
         data = f"{self._folder.path}/data"
         paths = [f"{data}/{folder}" for folder in folders]
         options = {"basePath": data, **_OPTIONS[self._format]}

@@ -114,7 +114,7 @@ class Warehouse:
         columns = struct(metric_id=TEXT, date_key=LONG)
         listed = Table(self.spark, f"{self.path}/misfiled_facts", columns)
         if not self.facts.notes.get("misfiled_are_listed"):
-            listed.overwrite(self.facts.read().where(_is_misfiled()))
+            listed.overwrite(self.facts.read().where(_is_misfiled()).select(*columns.names))
         return listed.read()
 
 

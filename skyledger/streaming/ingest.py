@@ -35,11 +35,11 @@ def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     def take_in(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            judged = scratch.hold(clean.with_rejection(spread_documents(batch, "payload_id")))
+            marked = scratch.hold(clean.with_rejection(spread_documents(batch, "payload_id")))
             is_rejected = F.col("reason").isNotNull()
             quarantine = f"{warehouse.path}/rejected_payloads"
-            keep_rows(judged.where(is_rejected), quarantine, ["payload_id"])
-            observations = clean.flatten(judged.where(~is_rejected))
+            keep_rows(marked.where(is_rejected), quarantine, ["payload_id"])
+            observations = clean.flatten(marked.where(~is_rejected))
             warehouse.merge_facts(clean.with_payload_origin(observations))
 
     return payloads.writeStream.foreachBatch(take_in)

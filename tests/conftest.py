@@ -1,8 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -42,35 +41,31 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
+@pytest.fixture
+def change_setting(spark) -> Iterator[Callable[[str, str], None]]:
+    """A function that changes a session setting until the end of the test."""
+    previous = {}
+
+    def change(name: str, value: str) -> None:
+        previous.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
-def as_if_huge(spark) -> Iterator[None]:
+def as_if_huge(change_setting) -> None:
     """Send small inputs down the paths meant for huge ones: no broadcasts, and many hot keys."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_KEY_ROWS: "5",
-    }
-    with settings(spark, values):
-        yield
+    change_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    change_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    change_setting(HOT_KEY_ROWS, "5")
 
 
 @pytest.fixture
-def away_from_utc(spark) -> Iterator[None]:
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        yield
+def away_from_utc(change_setting) -> None:
+    change_setting("spark.sql.session.timeZone", "America/New_York")

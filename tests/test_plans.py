@@ -9,9 +9,10 @@ import pytest
 
 from skyledger.operators import clean, dumps
 from skyledger.operators.star import Slicers, Star
+from skyledger.operators.views import register_views
 from skyledger.plans.marts import write_by_date
 from skyledger.queries.catalog import all_queries
-from skyledger.sources.datasets import read_table
+from skyledger.sources.datasets import read_star, read_table
 from tests.builders import fact, star
 
 QUERIES = all_queries()
@@ -49,6 +50,10 @@ def test_nothing_is_broadcast_unchecked_paired_or_sent_to_python(
         ("moving_avg_temp_7d", 2),
         ("temp_anomaly_flag", 2),
         ("report_city_comparison", 2),
+        ("report_overview", 3),
+        ("report_freshness", 3),
+        ("report_temperature_trend", 4),
+        ("local_hour_profile", 1),
         ("orphan_facts", 0),
         ("latest_records", 0),
         ("slice_facts", 0),
@@ -62,6 +67,14 @@ def test_facts_are_read_once_and_shuffled_no_more_than_needed(
     assert shuffles(plan) <= most_shuffles
 
 
+def test_offering_the_views_reads_no_data(spark, sample_dir):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "offering views")
+    register_views(read_star(spark, sample_dir))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not tracker.getJobIdsForGroup("offering views")
+
+
 def test_a_measure_reads_only_its_own_columns(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["avg_temp_ytd"](spark, sample_dir))
     assert "ReadSchema: struct<city_id:string,date_key:bigint,temperature_c:double>" in plan
