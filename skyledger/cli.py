@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import as_utc
 from skyledger.operators.audits import verify_tables
+from skyledger.operators.star import Slicers
 from skyledger.operators.views import register_views
 from skyledger.plans import etl, replay
 from skyledger.plans.vetting import LoadRules
 from skyledger.queries.catalog import all_queries
-from skyledger.session import build_session
+from skyledger.session import JDBC_URL, build_session
 from skyledger.sources.archive import RETENTION_DAYS
+from skyledger.sources.database import SqlWarehouse
 from skyledger.sources.datasets import read_raw_folder, read_registry
 from skyledger.sources.service import Service, fetch_responses
-from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
+from skyledger.storage.table import Table
 from skyledger.streaming.feeds import catch_up, watch_raw_folder
 from skyledger.streaming.ingest import ingest_dumps
 
@@ -73,6 +75,13 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(spark.sql(options.statement), options)
 
 
+def publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring a SQL database up to date with the warehouse."""
+    star = _existing_warehouse(spark, options).star().sliced(Slicers(start=options.since))
+    SqlWarehouse(spark, options.url or spark.conf.get(JDBC_URL)).publish(star, revise_facts=True)
+    return 0
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one of the ready-made queries on a data folder."""
     return _deliver(all_queries()[options.name](spark, options.data), options)
@@ -137,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     asking = add(sql, "warehouse", has_rows=True)
     asking.add_argument("statement")
     asking.add_argument("--today", type=date.fromisoformat, help="the date that the views assume")
+    publishing = add(publish, "warehouse")
+    publishing.add_argument("--url", help=f"a JDBC URL, in place of the setting {JDBC_URL}")
+    publishing.add_argument("--since", type=date.fromisoformat, help="leave earlier dates out")
     add(query, "data", has_rows=True).add_argument("name", choices=all_queries(), metavar="name")
     add(unused, "table")
     return parser

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.values import plausible
 from skyledger.operators.ordered import with_running_total
 from skyledger.schemas import HUMIDITY, TEMPERATURE, WIND
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 FEATURES = {"avg_temperature": TEMPERATURE, "avg_humidity": HUMIDITY, "avg_wind_speed": WIND}
 

@@ -16,7 +16,7 @@ from skyledger.functions.keys import has_key
 from skyledger.operators.quality import with_instant
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import TEMPERATURE
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 
 class Bias(NamedTuple):

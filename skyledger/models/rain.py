@@ -15,7 +15,7 @@ from skyledger.functions.clock import HOUR_MICROS, as_utc
 from skyledger.functions.values import finite, plausible
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import HUMIDITY, WIND
-from skyledger.sources.scratch import Scratch
+from skyledger.storage.scratch import Scratch
 
 _INPUTS = ("precipitation_mm", "relative_humidity", "wind_speed_kmh")
 

@@ -18,7 +18,7 @@ from skyledger.functions.values import finite
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.spans import merge_spans
 from skyledger.operators.star import Slicers, Star
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 # The dashboard's text for a value above, within and below the band. Dry air is never flagged.
 TEMPERATURE_FLAGS = {1: "🔴 High Spike", 0: "✅ Normal", -1: "🔵 Low Drop"}

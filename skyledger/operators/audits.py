@@ -15,7 +15,7 @@ from skyledger.operators.skew import lookup_join, with_presence
 from skyledger.operators.spans import find_gaps
 from skyledger.operators.star import Star
 from skyledger.schemas import CITY_ATTRIBUTES, TABLE_KEYS
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 
 def _orphans(rows: DataFrame, star: Star) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import lookup_join
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

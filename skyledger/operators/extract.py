@@ -11,18 +11,19 @@ from skyledger.functions.documents import hourly_times, parse_object
 from skyledger.operators.dumps import dump_name, typed_payloads
 from skyledger.operators.skew import lookup_join, spread_documents
 from skyledger.schemas import ARCHIVED_PAYLOADS, CITY_COLUMNS, METRICS, Metric
-from skyledger.sources.service import RETRIED_STATUSES, Service
 
-_REQUEST = ("run_id", "city_id")
+# Throttling and passing server faults. A request that gets no answer is retried as well.
+RETRIED_STATUSES = (429, 500, 502, 503, 504)
+RETRIES = 3
+
+REQUEST_KEY = ("run_id", "city_id")
 
 
 def _is_retried() -> Column:
     return F.col("http_status").isNull() | F.col("http_status").isin(*RETRIED_STATUSES)
 
 
-def decide_requests(
-    responses: DataFrame, registry: DataFrame, retries: int = Service.retries
-) -> DataFrame:
+def decide_requests(responses: DataFrame, registry: DataFrame, retries: int = RETRIES) -> DataFrame:
     """One row per run and city, with its deciding response, registry fields and ``outcome``.
 
     The first response that is not retried decides. The outcome is ``unknown_city``, ``exhausted``
@@ -33,9 +34,9 @@ def decide_requests(
         "attempt", "response_id", "http_status", F.col("run_at").alias("fetched_at"), "body"
     )
     decided = (
-        responses.groupBy(*_REQUEST)
+        responses.groupBy(*REQUEST_KEY)
         .agg(F.min("run_at").alias("run_at"), F.min(F.when(decides, response)).alias("response"))
-        .select(*_REQUEST, "run_at", "response.*")
+        .select(*REQUEST_KEY, "run_at", "response.*")
     )
     cities = registry.select(*CITY_COLUMNS, F.lit(True).alias("is_registered"))
     outcome = (
@@ -50,25 +51,25 @@ def decide_requests(
 
 
 def with_retry_counts(
-    requests: DataFrame, responses: DataFrame, retries: int = Service.retries
+    requests: DataFrame, responses: DataFrame, retries: int = RETRIES
 ) -> DataFrame:
     """Add ``retried``: the responses before the deciding one, or all if none decides."""
     retried = (
         responses.where((F.col("attempt") <= retries + 1) & _is_retried())
-        .select(*_REQUEST, "attempt", "response_id")
+        .select(*REQUEST_KEY, "attempt", "response_id")
         .distinct()
     )
     turn = F.struct("attempt", "response_id")
     decisions = requests.where(F.col("response_id").isNotNull()).select(
-        *_REQUEST, turn.alias("deciding_turn")
+        *REQUEST_KEY, turn.alias("deciding_turn")
     )
     counts = (
-        lookup_join(retried, decisions, _REQUEST, "left")
+        lookup_join(retried, decisions, REQUEST_KEY, "left")
         .where(F.col("deciding_turn").isNull() | (turn < F.col("deciding_turn")))
-        .groupBy(*_REQUEST)
+        .groupBy(*REQUEST_KEY)
         .agg(F.count("*").alias("retried"))
     )
-    return requests.join(counts, list(_REQUEST), "left").fillna(0, "retried")
+    return requests.join(counts, list(REQUEST_KEY), "left").fillna(0, "retried")
 
 
 def summarize_runs(requests: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def with_hour_count(archived: DataFrame) -> DataFrame:
 def parse_archived(archived: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """Archive records as payloads with a typed ``hourly`` and a ``read_error``."""
     documents = (
-        spread_documents(archived, *_REQUEST)
+        spread_documents(archived, *REQUEST_KEY)
         .withColumn("body", _parsed_body())
         .withColumns({"is_damaged": F.col("body").isNull(), "hourly": F.col("body.hourly")})
     )

@@ -12,7 +12,7 @@ from skyledger.operators.clean import accepted, with_instants, with_zone
 from skyledger.operators.ordered import with_previous, with_running_total
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import METRICS, Metric
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 
 def fetch_reliability(responses: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import find_hot_keys, lookup_join
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 
 def with_previous(

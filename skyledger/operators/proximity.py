@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import lookup_join
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 EARTH_RADIUS_KM = 6_371.0
 

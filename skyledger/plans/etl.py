@@ -19,9 +19,9 @@ from skyledger.plans.extraction import Extraction, extract_complete_runs
 from skyledger.plans.vetting import LoadRules, Vetted, vet_batches
 from skyledger.sources.archive import RETENTION_DAYS, expire_payloads, payload_archive
 from skyledger.sources.datasets import read_table
-from skyledger.sources.scratch import Scratch
-from skyledger.sources.table import daily_table, keep_rows
 from skyledger.sources.warehouse import Warehouse
+from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import daily_table, keep_rows
 
 
 class EtlResult(NamedTuple):

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import extract
-from skyledger.sources.scratch import Scratch
-from skyledger.sources.table import Table, keep_rows
-
-_REQUEST = ("run_id", "city_id")
+from skyledger.operators.extract import REQUEST_KEY
+from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import Table, keep_rows
 
 
 class Extraction(NamedTuple):
@@ -29,7 +28,7 @@ def extract_complete_runs(
     runs = scratch.hold(extract.summarize_runs(requests))
     payloads = extract.of_complete_runs(extract.fetched_payloads(requests), runs)
     if archive:
-        archive.insert_absent(payloads, _REQUEST)
+        archive.insert_absent(payloads, REQUEST_KEY)
     return Extraction(runs, payloads)
 
 
@@ -41,8 +40,8 @@ def extract_each_city(
     A city that is not in the registry has no location to ask for, and is not listed.
     """
     requests = scratch.hold(extract.decide_requests(responses, registry))
-    archive.insert_absent(extract.fetched_payloads(requests), _REQUEST)
+    archive.insert_absent(extract.fetched_payloads(requests), REQUEST_KEY)
     failed = requests.where(~F.col("outcome").isin("ok", "unknown_city"))
-    listed = failed.select(*_REQUEST, "run_at", "outcome", "http_status")
-    keep_rows(listed, refetch_path, _REQUEST, "run_at")
+    listed = failed.select(*REQUEST_KEY, "run_at", "outcome", "http_status")
+    keep_rows(listed, refetch_path, REQUEST_KEY, "run_at")
     return requests

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.star import Slicers, Star
 from skyledger.operators.views import day_weather
-from skyledger.sources.scratch import Scratch
-from skyledger.sources.table import Table
+from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import Table
 
 _CITY_DAY = ("city_id", "date_key")
 

@@ -9,9 +9,9 @@ from skyledger.functions.keys import origin
 from skyledger.operators import dumps
 from skyledger.operators.extract import parse_archived
 from skyledger.plans.vetting import LoadRules, vet_batches
-from skyledger.sources.scratch import Scratch, materialize
-from skyledger.sources.table import keep_rows
 from skyledger.sources.warehouse import Warehouse
+from skyledger.storage.scratch import Scratch, materialize
+from skyledger.storage.table import keep_rows
 
 
 def read_dumps(files: DataFrame, unreadable_path: str) -> DataFrame:

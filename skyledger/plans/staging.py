@@ -11,9 +11,9 @@ from skyledger.operators.audits import row_counts, totals_by_table
 from skyledger.operators.dimensions import rows_offered
 from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
-from skyledger.sources.scratch import materialize
-from skyledger.sources.table import Table, keep_rows
 from skyledger.sources.warehouse import Warehouse
+from skyledger.storage.scratch import materialize
+from skyledger.storage.table import Table, keep_rows
 
 _OFFERED_TO = {
     "date_rows": "dim_date",

@@ -13,7 +13,7 @@ from skyledger.operators import clean, quality
 from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import CITY_COLUMNS, METRICS, Metric
-from skyledger.sources.scratch import Scratch
+from skyledger.storage.scratch import Scratch
 
 
 @dataclass(frozen=True)

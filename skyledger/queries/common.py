@@ -12,8 +12,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from skyledger.operators.star import Slicers
-from skyledger.sources.scratch import Scratch
 from skyledger.sources.warehouse import Warehouse
+from skyledger.storage.scratch import Scratch
 
 RETENTION_CLOCK = datetime(2025, 11, 4, tzinfo=timezone.utc)
 QUALITY_CLOCK = datetime(2025, 10, 31, tzinfo=timezone.utc)

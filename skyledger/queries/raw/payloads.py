@@ -10,7 +10,7 @@ from skyledger.operators.skew import spread_documents
 from skyledger.queries.common import output_path
 from skyledger.schemas import CITY_COLUMNS, MEASURES
 from skyledger.sources.datasets import read_table
-from skyledger.sources.table import keep_rows
+from skyledger.storage.table import keep_rows
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

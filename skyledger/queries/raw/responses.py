@@ -10,8 +10,8 @@ from skyledger.queries.common import output_path
 from skyledger.session import SERVICE_URL
 from skyledger.sources.archive import payload_archive
 from skyledger.sources.datasets import read_table
-from skyledger.sources.scratch import Scratch
 from skyledger.sources.service import Service, fetch_responses
+from skyledger.storage.scratch import Scratch
 
 
 def fetch_live_forecasts(

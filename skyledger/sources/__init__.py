@@ -1 +1 @@
-"""Where data comes from and where it is kept."""
+"""Where weather data comes from and where it is kept."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import as_utc, date_key
 from skyledger.schemas import ARCHIVED_PAYLOADS, RAW_FILES
-from skyledger.sources.table import Table, daily_table
+from skyledger.storage.table import Table, daily_table
 
 # How long raw data is kept, in days of 86,400 seconds.
 RETENTION_DAYS = 30

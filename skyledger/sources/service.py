@@ -24,15 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import as_utc
+from skyledger.operators.extract import RETRIED_STATUSES, RETRIES
 from skyledger.schemas import METRICS, RESPONSES
-from skyledger.sources.scratch import materialize
+from skyledger.storage.scratch import materialize
 
 # The code below travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Throttling and passing server faults. A request that gets no answer is retried as well.
-RETRIED_STATUSES = (429, 500, 502, 503, 504)
-
 _ATTEMPTS = "city_id string, attempt int, http_status int, elapsed_ms int, body string"
 
 Transport = Callable[[str, float], tuple[int, str]]
@@ -61,7 +59,7 @@ class Service:
     hourly_fields: Sequence[str] = tuple(metric.source for metric in METRICS)
     forecast_days: int = 2
     timeout_seconds: float = 15.0
-    retries: int = 3
+    retries: int = RETRIES
     backoff_seconds: float = 1.0
     requests_per_task: int = 16
     transport: Transport | None = None

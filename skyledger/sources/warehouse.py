@@ -12,8 +12,8 @@ from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Star
 from skyledger.schemas import DIM_CITY, DIM_DATE, DOUBLE, LONG, STORED_FACTS, TEXT, struct
 from skyledger.sources.datasets import table_path
-from skyledger.sources.scratch import Scratch
-from skyledger.sources.table import Table
+from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import Table
 
 
 class Warehouse:

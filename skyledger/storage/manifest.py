@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import types as T
 
-from skyledger.sources.files import Folder
+from skyledger.storage.files import Folder
 
 
 @dataclass

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import runs_in_one_process
-from skyledger.sources.files import OwnFolder
+from skyledger.storage.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:

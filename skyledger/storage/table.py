@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.sources.files import Folder, OwnFolder
-from skyledger.sources.manifest import Manifest
+from skyledger.storage.files import Folder, OwnFolder
+from skyledger.storage.manifest import Manifest
 
 Partition = int | tuple[int, ...]
 

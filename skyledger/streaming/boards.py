@@ -22,8 +22,8 @@ from skyledger.operators.skew import lookup_join, with_presence
 from skyledger.operators.spans import merge_spans
 from skyledger.plans.marts import summarize_days, summary_table
 from skyledger.schemas import DOUBLE, INSTANT, LONG, MEASURES, ORIGIN, TEMPERATURE, TEXT, struct
-from skyledger.sources.scratch import Scratch
-from skyledger.sources.table import Table, daily_table
+from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import Table, daily_table
 
 _MEASURES = dict.fromkeys(MEASURES, DOUBLE)
 

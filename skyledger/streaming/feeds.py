@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.sources.datasets import as_raw_files
-from skyledger.sources.files import Folder
-from skyledger.sources.scratch import Scratch
+from skyledger.storage.files import Folder
+from skyledger.storage.scratch import Scratch
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -24,7 +24,8 @@ _BINARY_FILES = "path string, modificationTime timestamp, length long, content b
 def watch_raw_folder(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
     """The files that land in a folder, as a stream of ``file_name, modified_at, content``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return as_raw_files(reader.option("maxFilesPerTrigger", files_per_batch).load(path))
+    # By default Spark ignores a file that is dated over a week before the newest one it has seen.
+    return as_raw_files(reader.load(path, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"))
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -14,9 +14,9 @@ from skyledger.operators import clean
 from skyledger.operators.skew import spread_documents
 from skyledger.plans.replay import load_dumps
 from skyledger.plans.vetting import LoadRules
-from skyledger.sources.scratch import Scratch
-from skyledger.sources.table import keep_rows
 from skyledger.sources.warehouse import Warehouse
+from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import keep_rows
 
 
 def ingest_dumps(

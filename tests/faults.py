@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from skyledger.sources.files import Folder
+from skyledger.storage.files import Folder
 
 
 class Stopped(Exception):

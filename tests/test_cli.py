@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import partial
 
 import pytest
 
 from skyledger import cli
+from skyledger.operators.revisions import loadable
+from skyledger.schemas import STAGED
+from skyledger.sources.database import SqlWarehouse, embedded_database_url
 from skyledger.sources.service import Service
-from tests.builders import document, dump, hourly, tuples
+from tests.builders import document, dump, frame, hourly, staged, tuples, utc
 
 HOURS = ["2024-06-15T10:00", "2024-06-15T11:00"]
 
@@ -24,10 +28,12 @@ def places(spark, tmp_path) -> list[str]:
     return ["--registry", str(registry), "--warehouse", str(tmp_path / "warehouse")]
 
 
-def land(folder, moment: str, temperature: float) -> list[str]:
+def land(folder, moment: str, temperature: float, dated: float | None = None) -> list[str]:
     file = dump(moment, document("LON", hourly(HOURS, temperature)))
     (folder / "dumps").mkdir(exist_ok=True)
-    (folder / "dumps" / file["file_name"]).write_text(file["content"])
+    path = folder / "dumps" / file["file_name"]
+    path.write_text(file["content"])
+    os.utime(path, (dated, dated) if dated else None)
     return ["--dumps", str(folder / "dumps")]
 
 
@@ -42,7 +48,8 @@ def test_rebuild_from_a_folder_and_ask_in_sql(spark, tmp_path, places, capsys):
 
 def test_ingest_takes_in_what_landed_since_the_last_call(tmp_path, places, warehouse, capsys):
     cli.main(["ingest", *places, *land(tmp_path, "2024-06-15T01:00", 1.0)])
-    cli.main(["ingest", *places, *land(tmp_path, "2024-06-15T02:00", 2.0)])
+    long_ago = utc("2020-01-01").timestamp()
+    cli.main(["ingest", *places, *land(tmp_path, "2024-06-15T02:00", 2.0, dated=long_ago)])
     assert tuples(warehouse.facts.read(), "temperature_c") == [(2.0,), (2.0,)]
     cli.main(["unused", "--table", f"{warehouse.path}/fact_weather_metrics"])
     assert len(capsys.readouterr().out.splitlines()) == 1
@@ -60,6 +67,14 @@ def test_a_run_reports_whether_it_loaded(
     assert warehouse.facts.read().count() == facts
 
 
+def test_publish_sends_the_chosen_dates_to_a_database(spark, places, warehouse):
+    rows = [staged(1, "LON", "2024-06-14", 1.0), staged(2, "LON", "2024-06-15", 2.0)]
+    warehouse.load(loadable(frame(spark, rows, STAGED)))
+    with embedded_database_url(spark) as url:
+        assert cli.main(["publish", *places[2:], "--url", url, "--since", "2024-06-15"]) == 0
+        assert tuples(SqlWarehouse(spark, url).star().joined(), "temperature_c") == [(2.0,)]
+
+
 def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_answer(places):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["verify", *places[2:]])

@@ -6,7 +6,7 @@ import math
 
 from skyledger.plans.replay import load_dumps, read_dumps
 from skyledger.schemas import RAW_FILES
-from skyledger.sources.table import Table
+from skyledger.storage.table import Table
 from tests.builders import document, dump, frame, hourly, registry, tuples, wall_clocks
 
 

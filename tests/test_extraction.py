@@ -18,9 +18,9 @@ from skyledger.schemas import RESPONSES
 from skyledger.sources import service
 from skyledger.sources.archive import payload_archive
 from skyledger.sources.datasets import read_table
-from skyledger.sources.scratch import Scratch
 from skyledger.sources.service import Service, fetch_responses
-from skyledger.sources.table import Table
+from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import Table
 from tests.builders import city, frame, registry, response, tuples, utc
 
 

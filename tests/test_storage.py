@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.schemas import LONG, RAW_FILES, TEXT, struct
-from skyledger.sources import scratch
 from skyledger.sources.archive import expire_files, file_archive
-from skyledger.sources.table import Table
+from skyledger.storage import scratch
+from skyledger.storage.table import Table
 from tests.builders import frame, tuples, utc
 
 SCHEMA = struct(day=LONG, name=TEXT)
@@ -108,6 +109,16 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path, monkey
     assert [path.name for path in tmp_path.iterdir()] == ["other job"]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(settings: dict):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster({}))
+
+
 def aged(name: str, age: timedelta) -> dict:
     return {"file_name": name, "modified_at": NOW - age, "content": name}
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.schemas import FACTS, PAYLOADS, RESPONSES, STAGED
-from skyledger.sources.table import Table
+from skyledger.storage.table import Table
 from skyledger.streaming import boards
 from skyledger.streaming.feeds import catch_up, replay_table
 from skyledger.streaming.ingest import ingest_payloads
