@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import iso_text
+from skyledger.functions.clock import date_key, iso_text
 from skyledger.schemas import ORIGIN
 
 
@@ -23,6 +23,12 @@ def has_key() -> Column:
     return F.col("metric_id").isNotNull() & (F.col("metric_id") != "")
 
 
+def is_misfiled() -> Column:
+    """Whether a fact's key and date are not those that follow from its city and hour."""
+    has_wrong_key = F.col("metric_id") != metric_id("city_id", "timestamp_utc")
+    return has_wrong_key | (F.col("date_key") != date_key("timestamp_utc"))
+
+
 def origin(
     sequence: str | None = None, position: str | None = None, file_name: str | None = None
 ) -> Column:

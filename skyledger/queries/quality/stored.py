@@ -1,10 +1,12 @@
-"""Audits of the stored warehouse."""
+"""Audits of the stored warehouse, and repairs of what they find."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import audits
+from skyledger.plans import repairs
+from skyledger.queries.common import warehouse_copy
 from skyledger.sources.datasets import read_star, read_table
 
 
@@ -32,3 +34,17 @@ def registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the insert-only city dimension no longer agrees with the configured locations."""
     registry = read_table(spark, data_dir, "city_registry")
     return audits.registry_drift(registry, read_table(spark, data_dir, "dim_city"))
+
+
+def repair_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the dates and registered cities that orphan facts lack, and verify the tables again."""
+    warehouse = warehouse_copy(spark, data_dir)
+    repairs.complete_dimensions(warehouse, read_table(spark, data_dir, "city_registry"))
+    return audits.verify_tables(warehouse.star())
+
+
+def repair_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with every hour stored once, under the key and date that follow from it."""
+    warehouse = warehouse_copy(spark, data_dir)
+    repairs.refile_facts(warehouse)
+    return warehouse.star().facts

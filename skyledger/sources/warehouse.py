@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import date_key
-from skyledger.functions.keys import metric_id
+from skyledger.functions.keys import is_misfiled
 from skyledger.operators import dimensions, revisions
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Star
@@ -83,7 +82,7 @@ class Warehouse:
         ]
         with Scratch(self.spark) as scratch:
             offered = scratch.hold(revisions.collapse(observations, measures))
-            own_dates = dict(offered.groupBy("date_key").agg(F.bool_or(_is_misfiled())).collect())
+            own_dates = dict(offered.groupBy("date_key").agg(F.bool_or(is_misfiled())).collect())
             if not own_dates:
                 return []
             # A regular key follows from its hour and so fixes its date. A stored fact with that
@@ -114,11 +113,5 @@ class Warehouse:
         columns = struct(metric_id=TEXT, date_key=LONG)
         listed = Table(self.spark, f"{self.path}/misfiled_facts", columns)
         if not self.facts.notes.get("misfiled_are_listed"):
-            listed.overwrite(self.facts.read().where(_is_misfiled()).select(*columns.names))
+            listed.overwrite(self.facts.read().where(is_misfiled()).select(*columns.names))
         return listed.read()
-
-
-def _is_misfiled() -> Column:
-    """Whether a fact's key and date are not those that follow from its city and hour."""
-    has_wrong_key = F.col("metric_id") != metric_id("city_id", "timestamp_utc")
-    return has_wrong_key | (F.col("date_key") != date_key("timestamp_utc"))
