@@ -56,6 +56,14 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(voided, options)
 
 
+def reload(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the runs of the archive again without fetching, and show those that were voided."""
+    archived = Table.open(spark, options.archive).read()
+    warehouse, registry = _warehouse(spark, options), read_registry(spark, options.registry)
+    voided = replay.load_archived_runs(archived, registry, warehouse, _rules(options))
+    return _deliver(voided, options)
+
+
 def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the JSON dumps that have landed in a folder since the last call."""
     warehouse, registry = _warehouse(spark, options), read_registry(spark, options.registry)
@@ -141,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--service-url", default=Service.url)
     fetching.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
     add(rebuild, "registry", "dumps", "warehouse", has_rows=True)
+    add(reload, "registry", "archive", "warehouse", has_rows=True)
     add(ingest, "registry", "dumps", "warehouse")
     add(verify, "warehouse", has_rows=True)
     asking = add(sql, "warehouse", has_rows=True)

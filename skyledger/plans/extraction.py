@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import extract
 from skyledger.operators.extract import REQUEST_KEY
+from skyledger.sources.archive import archive_payloads
 from skyledger.storage.scratch import Scratch
 from skyledger.storage.table import Table, keep_rows
 
@@ -28,7 +29,7 @@ def extract_complete_runs(
     runs = scratch.hold(extract.summarize_runs(requests))
     payloads = extract.of_complete_runs(extract.fetched_payloads(requests), runs)
     if archive:
-        archive.insert_absent(payloads, REQUEST_KEY)
+        archive_payloads(archive, payloads)
     return Extraction(runs, payloads)
 
 
@@ -40,7 +41,7 @@ def extract_each_city(
     A city that is not in the registry has no location to ask for, and is not listed.
     """
     requests = scratch.hold(extract.decide_requests(responses, registry))
-    archive.insert_absent(extract.fetched_payloads(requests), REQUEST_KEY)
+    archive_payloads(archive, extract.fetched_payloads(requests))
     failed = requests.where(~F.col("outcome").isin("ok", "unknown_city"))
     listed = failed.select(*REQUEST_KEY, "run_at", "outcome", "http_status")
     keep_rows(listed, refetch_path, REQUEST_KEY, "run_at")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import as_utc, date_key
+from skyledger.operators.extract import REQUEST_KEY
 from skyledger.schemas import ARCHIVED_PAYLOADS, RAW_FILES
 from skyledger.storage.table import Table, daily_table
 
@@ -23,6 +24,22 @@ def payload_archive(spark: SparkSession, path: str) -> Table:
     return daily_table(spark, path, ARCHIVED_PAYLOADS, "fetched_at", file_format="json")
 
 
+def archive_payloads(archive: Table, payloads: DataFrame) -> None:
+    """Add the payloads that are not archived yet, one per run and city.
+
+    The archive notes its newest fetch time, so a run that is newer still need not search it.
+    """
+    fetched = F.unix_micros("fetched_at")
+    first, last = payloads.agg(F.min(fetched), F.max(fetched)).first()
+    if first is None:
+        archive.create()
+        return
+    newest = archive.notes.get("newest_fetch") or archive.read().agg(F.max(fetched)).first()[0]
+    if newest is not None and first <= newest:
+        payloads, last = archive.absent(payloads, REQUEST_KEY), max(last, newest)
+    archive.append(payloads, newest_fetch=last)
+
+
 def file_archive(spark: SparkSession, path: str) -> Table:
     """An archive of whole raw files, one row each."""
     return daily_table(spark, path, RAW_FILES, "modified_at")
@@ -47,7 +64,7 @@ def _expire(archive: Table, instant: str, cutoff: datetime, can_expire: Column)
         archive.read(old_days).where(is_expired).groupBy(date_key(instant)).count().collect()
     )
     if expired:
-        archive.replace(archive.read(expired).where(~is_expired), expired)
+        archive.replace(archive.read(expired).where(~is_expired), expired, **archive.notes)
         archive.discard_own_unused()
     removed = sum(expired.values())
     _log.info("removed %d archive entries from before %s", removed, cutoff)

@@ -76,7 +76,7 @@ class Table:
 
     @property
     def notes(self) -> dict[str, Any]:
-        """What the writers recorded together with their data."""
+        """What the last ``append`` or ``replace`` recorded together with its data."""
         return self._manifest().notes
 
     def create(self) -> None:
@@ -166,12 +166,12 @@ class Table:
         manifest.notes = notes
         manifest.commit(self._folder)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add ``rows``, and return them as read back."""
         manifest = self._manifest()
         folders = self._write(rows, manifest)
         if folders or not manifest.version:
-            manifest.notes = {}
+            manifest.notes = notes
             manifest.commit(self._folder)
         return self._scan(folders, manifest.schema)
 

@@ -13,6 +13,7 @@ from skyledger.operators.revisions import loadable
 from skyledger.schemas import STAGED
 from skyledger.sources.database import SqlWarehouse, embedded_database_url
 from skyledger.sources.service import Service
+from skyledger.sources.warehouse import Warehouse
 from tests.builders import document, dump, frame, hourly, staged, tuples, utc
 
 HOURS = ["2024-06-15T10:00", "2024-06-15T11:00"]
@@ -56,16 +57,21 @@ def test_ingest_takes_in_what_landed_since_the_last_call(tmp_path, places, wareh
 
 
 @pytest.mark.parametrize(("status", "exit_status", "facts"), [(200, 0, 2), (404, 1, 0)])
-def test_a_run_reports_whether_it_loaded(
+def test_a_run_reports_whether_it_loaded_and_can_be_reloaded(
     tmp_path, places, warehouse, monkeypatch, status, exit_status, facts
 ):
     body = json.dumps({"hourly": hourly(HOURS)})
     made_up_service = partial(Service, transport=lambda url, timeout: (status, body))
     made_up_service.url = "https://forecast.invalid"
     monkeypatch.setattr(cli, "Service", made_up_service)
-    assert cli.main(["run", *places, "--archive", str(tmp_path / "archive")]) == exit_status
+    archive = ["--archive", str(tmp_path / "archive")]
+    assert cli.main(["run", *places, *archive]) == exit_status
     assert warehouse.facts.read().count() == facts
 
+    again = Warehouse(warehouse.spark, str(tmp_path / "again"))
+    assert cli.main(["reload", *places[:2], *archive, "--warehouse", again.path]) == 0
+    assert tuples(again.facts.read()) == tuples(warehouse.facts.read())
+
 
 def test_publish_sends_the_chosen_dates_to_a_database(spark, places, warehouse):
     rows = [staged(1, "LON", "2024-06-14", 1.0), staged(2, "LON", "2024-06-15", 2.0)]

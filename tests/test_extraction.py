@@ -14,9 +14,9 @@ import pandas as pd
 from skyledger.operators import extract
 from skyledger.plans.extraction import extract_complete_runs, extract_each_city
 from skyledger.queries.raw.responses import fetch_live_forecasts
-from skyledger.schemas import RESPONSES
+from skyledger.schemas import ARCHIVED_PAYLOADS, RESPONSES
 from skyledger.sources import service
-from skyledger.sources.archive import payload_archive
+from skyledger.sources.archive import archive_payloads, payload_archive
 from skyledger.sources.datasets import read_table
 from skyledger.sources.service import Service, fetch_responses
 from skyledger.storage.scratch import Scratch
@@ -117,6 +117,15 @@ def test_only_complete_runs_are_archived_and_only_once(spark, tmp_path):
     assert json.loads(file.read_text())["city_name"] == "London"
 
 
+def test_runs_may_be_archived_in_any_order(spark, tmp_path):
+    archive = payload_archive(spark, str(tmp_path))
+    for run_ids in ([2], [3], [1, 2], [3, 4], []):
+        rows = (response(run_id, run_id, "LON") for run_id in run_ids)
+        payloads = (row | {"fetched_at": row["run_at"]} for row in rows)
+        archive_payloads(archive, frame(spark, payloads, ARCHIVED_PAYLOADS))
+    assert tuples(archive.read(), "run_id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_with_isolation_a_failed_city_is_listed_and_the_rest_is_archived(spark, tmp_path):
     _, responses = responses_with_one_failure(spark)
     archive, refetch = payload_archive(spark, str(tmp_path / "archive")), str(tmp_path / "refetch")
