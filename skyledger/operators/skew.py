@@ -63,13 +63,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise the join shuffles, with the rows
     of hot keys salted over many tasks and the lookup rows of those keys copied to each of them.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
+    compute, name the table they were ``drawn_from``, and the hot keys are looked for there.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
@@ -77,7 +82,8 @@ def lookup_join(
     if rows.isStreaming:
         is_hot, salts = F.lit(True), _STREAM_SALTS
     else:
-        is_hot, salts = find_hot_keys(rows, keys), 4 * _sql_settings(rows).numShufflePartitions()
+        is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
+        salts = 4 * _sql_settings(rows).numShufflePartitions()
     if is_hot is None:
         return rows.join(lookup, keys, how)
 

@@ -83,8 +83,9 @@ def latest_city_snapshot(star: Star) -> DataFrame:
         .agg(F.max("timestamp_utc").alias("timestamp_utc"))
         .join(star.dim_city, "city_id")
     )
+    hour = ["city_id", "timestamp_utc"]
     if fits_broadcast(star.dim_city):
-        candidates, latest_hours = star.facts, F.broadcast(latest_hours)
+        latest = star.facts.join(F.broadcast(latest_hours), hour)
     else:
         # Each scan task passes on only the newest of its own rows of a city.
         newest_first = Window.partitionBy("city_id", "task").orderBy(F.desc("timestamp_utc"))
@@ -93,10 +94,9 @@ def latest_city_snapshot(star: Star) -> DataFrame:
             .withColumn("place", F.rank().over(newest_first))
             .where(F.col("place") == 1)
         )
+        latest = lookup_join(candidates, latest_hours, hour, drawn_from=star.facts)
     shown = ("temperature_c", "relative_humidity", "precipitation_mm", "wind_speed_kmh")
-    return candidates.join(latest_hours, ["city_id", "timestamp_utc"]).select(
-        *CITY_ATTRIBUTES, "timestamp_utc", "timestamp_local", *shown
-    )
+    return latest.select(*CITY_ATTRIBUTES, "timestamp_utc", "timestamp_local", *shown)
 
 
 def latest_records(star: Star, rows: int = 10) -> DataFrame:
