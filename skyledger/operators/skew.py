@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import HOT_KEY_ROWS
+from skyledger.session import hot_key_rows
 
-_DEFAULT_HOT_KEY_ROWS = 100_000
 # Any further key holds under a thousandth of the rows, and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -46,7 +45,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The keys are found from a sample. That only steers how work is divided, never a result.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
     fingerprint = F.xxhash64(F.lit(0), *typed_keys)

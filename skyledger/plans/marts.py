@@ -21,7 +21,7 @@ def write_by_date(facts: DataFrame, path: str) -> Table:
     """Write ``facts`` split by ``date_key``, and sorted by city and time within each file."""
     by_date = {"date_key": "date_key"}
     table = Table(facts.sparkSession, path, facts.schema, by_date, ("city_id", "timestamp_utc"))
-    table.overwrite(facts)
+    table.overwrite(facts, sized_like=facts)
     return table
 
 
@@ -36,10 +36,11 @@ def publish_report_model(star: Star, path: str, month: tuple[int, int] | None =
     rows = star.joined()
     by_month = {"year": "year", "month": "month"}
     table = Table(rows.sparkSession, path, rows.schema, by_month, ("date_key", "city_id"))
+    months = star.with_dates("year", "month")
     if month:
-        table.replace(rows, [month])
+        table.replace(rows, [month], sized_like=months)
     else:
-        table.overwrite(rows)
+        table.overwrite(rows, sized_like=months)
     return table
 
 

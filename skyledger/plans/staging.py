@@ -76,6 +76,6 @@ def split_good_from_bad(
     good = marked.where(F.col("reasons").isNull()).drop("reasons")
     bad = marked.where(F.col("reasons").isNotNull())
     return (
-        keep_rows(good.distinct(), accepted_path, ["row_id"]),
+        keep_rows(good.distinct(), accepted_path, ["row_id"], sized_like=staged),
         keep_rows(bad.distinct(), quarantine_path, ["row_id"]),
     )

@@ -38,6 +38,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which one key or partition is too much for one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share the session's JVM, and so its disk and embedded databases."""
     master = spark.sparkContext.master

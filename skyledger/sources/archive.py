@@ -35,9 +35,10 @@ def archive_payloads(archive: Table, payloads: DataFrame) -> None:
         archive.create()
         return
     newest = archive.notes.get("newest_fetch") or archive.read().agg(F.max(fetched)).first()[0]
+    new = payloads
     if newest is not None and first <= newest:
-        payloads, last = archive.absent(payloads, REQUEST_KEY), max(last, newest)
-    archive.append(payloads, newest_fetch=last)
+        new, last = archive.absent(payloads, REQUEST_KEY), max(last, newest)
+    archive.append(new, sized_like=payloads, newest_fetch=last)
 
 
 def file_archive(spark: SparkSession, path: str) -> Table:

@@ -90,8 +90,10 @@ class Warehouse:
             is_regular = not any(own_dates.values())
             elsewhere = self._misfiled_facts() if is_regular else self.facts.read()
             dates = sorted({*own_dates, *self._dates_with_keys(elsewhere, offered)})
-            merged = revisions.merge(self.facts.read(dates), offered)
-            self.facts.replace(merged, dates, misfiled_are_listed=is_regular)
+            stored = self.facts.read(dates)
+            both = stored.select("date_key").union(offered.select("date_key"))
+            merged = revisions.merge(stored, offered)
+            self.facts.replace(merged, dates, sized_like=both, misfiled_are_listed=is_regular)
         return dates
 
     def backfill(self, column: str, observations: DataFrame) -> None:
@@ -102,8 +104,9 @@ class Warehouse:
             values = scratch.hold(latest.select("metric_id", F.struct(column).alias("new")))
             dates = self._dates_with_keys(self.facts.read(), values)
             value = F.when(F.col("new").isNull(), F.col(column)).otherwise(F.col("new")[column])
-            filled = self.facts.read(dates).join(values, "metric_id", "left")
-            self.facts.replace(filled.withColumn(column, value), dates, **self.facts.notes)
+            stored = self.facts.read(dates)
+            filled = stored.join(values, "metric_id", "left").withColumn(column, value)
+            self.facts.replace(filled, dates, sized_like=stored, **self.facts.notes)
 
     def _dates_with_keys(self, facts: DataFrame, keyed: DataFrame) -> list[int]:
         return self.facts.partitions_of(facts.join(keyed, "metric_id", "left_semi"))

@@ -14,18 +14,22 @@ lists those that the owner of the storage may remove.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.session import hot_key_rows
 from skyledger.storage.files import Folder, OwnFolder
 from skyledger.storage.manifest import Manifest
 
 Partition = int | tuple[int, ...]
 
+# Shares reach their tasks by hash. Many small ones spread evenly where a few might all collide.
+_SHARES_PER_CORE = 4
 _OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
 
@@ -34,6 +38,9 @@ class Table:
 
     ``partition_by`` maps folder names to non-null whole-number SQL expressions over the table's
     columns. They are calendar values, so the list of a table's partitions is always small.
+
+    A large write should name a table that it is ``sized_like``: one that is cheap to count and has
+    about as many rows in each partition. Heavy partitions are then shared among several writers.
     """
 
     def __init__(
@@ -143,20 +150,26 @@ class Table:
         adopted = self.spark.read.schema(schema).parquet(manifest.adopted)
         return rows.unionByName(adopted.where(is_current).select(*schema.names))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Make ``rows``, with their columns, the whole content of the table."""
         previous = self._manifest()
         manifest = Manifest(rows.schema.jsonValue(), previous.layout, previous.version)
-        self._write(rows, manifest)
+        self._write(rows, manifest, sized_like)
         manifest.commit(self._folder)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition], **notes: Any) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        sized_like: DataFrame | None = None,
+        **notes: Any,
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others alone."""
         manifest = self._manifest()
         partitions = set(partitions)
         names = set(map(self._folder_name, partitions))
         manifest.writes = {name: ids for name, ids in manifest.writes.items() if name not in names}
-        written = {folder.partition("/")[2] for folder in self._write(rows, manifest)}
+        written = {folder.partition("/")[2] for folder in self._write(rows, manifest, sized_like)}
         if strays := sorted(written - names):
             raise ValueError(f"rows lie outside the partitions to replace: {strays}")
         if manifest.adopted:
@@ -166,10 +179,12 @@ class Table:
         manifest.notes = notes
         manifest.commit(self._folder)
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def append(
+        self, rows: DataFrame, sized_like: DataFrame | None = None, **notes: Any
+    ) -> DataFrame:
         """Add ``rows``, and return them as read back."""
         manifest = self._manifest()
-        folders = self._write(rows, manifest)
+        folders = self._write(rows, manifest, sized_like)
         if folders or not manifest.version:
             manifest.notes = notes
             manifest.commit(self._folder)
@@ -215,15 +230,22 @@ class Table:
                     write.remove(name)
         self._own_writes = [write for write in self._own_writes if write.name in in_use]
 
-    def _write(self, rows: DataFrame, manifest: Manifest) -> list[str]:
+    def _write(
+        self, rows: DataFrame, manifest: Manifest, sized_like: DataFrame | None
+    ) -> list[str]:
         """Write ``rows`` to a new folder, enter it in ``manifest`` and list its subfolders."""
         write = OwnFolder(self.spark, f"{self._folder.path}/data", "write=w")
         levels = list(self._levels)
         rows = rows.select(*manifest.schema.names)
         rows = rows.withColumns(self._levels)
         if self._is_partitioned:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self._sort_by)
+            # Rebalancing gives a small partition one file, and cuts a large one into several.
+            rows = (
+                rows.withColumn("_share", self._share(rows, sized_like))
+                .hint("rebalance", *levels, "_share")
+                .drop("_share")
+                .sortWithinPartitions(*levels, *self._sort_by)
+            )
         rows.write.save(write.path, self._format, partitionBy=levels, **_OPTIONS[self._format])
         names = self._partition_folders(write.name)
         if not names:
@@ -234,6 +256,21 @@ class Table:
             manifest.writes.setdefault(name, []).append(write.name)
         return [f"{write.name}/{name}" for name in names]
 
+    def _share(self, rows: DataFrame, sized_like: DataFrame | None) -> Column:
+        """A salt that cuts up each partition with more rows than one core's fair load."""
+        if sized_like is None:
+            return F.lit(0)
+        partition = F.xxhash64(*self._levels.values())
+        sizes = dict(sized_like.groupBy(partition).count().collect())
+        cores = self.spark.sparkContext.defaultParallelism
+        fair_load = max(sum(sizes.values()) / cores, hot_key_rows(self.spark))
+        cuts = [
+            F.when(partition == key, math.ceil(_SHARES_PER_CORE * size / fair_load))
+            for key, size in sizes.items()
+            if size > fair_load
+        ]
+        return F.pmod(F.hash(*rows.columns), F.coalesce(*cuts, F.lit(1))) if cuts else F.lit(0)
+
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
             no_row = F.lit(None).cast(schema).alias("row")
@@ -277,11 +314,15 @@ def daily_table(
 
 
 def keep_rows(
-    rows: DataFrame, path: str, keys: Sequence[str], instant: str = "fetched_at"
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    instant: str = "fetched_at",
+    sized_like: DataFrame | None = None,
 ) -> Table:
     """Add ``rows``, once per ``keys``, to the daily table at ``path``."""
     table = daily_table(rows.sparkSession, path, rows.schema, instant)
-    table.insert_absent(rows, keys)
+    table.append(table.absent(rows, keys), sized_like)
     return table
 
 

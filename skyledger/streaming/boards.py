@@ -48,7 +48,8 @@ class DailySummaryBoard:
             return
         stored = self._hours.read(dates)
         offered = stored.unionByName(batch.select(*stored.columns))
-        self._hours.replace(revisions.latest(offered, self._KEYS, MEASURES), dates)
+        latest = revisions.latest(offered, self._KEYS, MEASURES)
+        self._hours.replace(latest, dates, sized_like=offered)
         self._hours.discard_own_unused()
         with Scratch(self.table.spark) as scratch:
             days = scratch.hold(summarize_days(self._hours.read(dates)))

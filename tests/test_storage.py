@@ -49,6 +49,14 @@ def test_replacing_touches_only_the_named_partitions(spark, table):
     assert earlier_state.count() == 3
 
 
+def test_a_heavy_partition_is_shared_among_writers(spark, table, as_if_huge):
+    skewed = rows(spark, *((1, f"row {n}") for n in range(100)), (2, "a"), (2, "b"))
+    table.overwrite(skewed, sized_like=skewed)
+    assert len(table.read([1]).inputFiles()) > 1
+    assert len(table.read([2]).inputFiles()) == 1
+    assert tuples(table.read()) == tuples(skewed)
+
+
 def test_a_write_that_fails_or_strays_changes_nothing(spark, table):
     table.overwrite(rows(spark, (1, "a")))
     failing = table.read().withColumn("name", F.raise_error("task failed").cast("string"))
