@@ -5,7 +5,8 @@ No result depends on the session's settings, its time zone included, so any sess
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's SQL settings another value for the length of a ``with`` block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which one key or partition is too much for one task."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import runs_in_one_process
+from skyledger.session import changed_setting, runs_in_one_process
 from skyledger.storage.files import OwnFolder
 
+# Without it, the shuffle files behind a table stay on the executors until a garbage collection.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without."""
@@ -22,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not runs_in_one_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return spark.sparkContext.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 class Scratch:
@@ -38,16 +41,21 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        """Remove everything held so far."""
         self._folder.remove()
 
     def path(self, name: str) -> str:
         """A location inside the folder."""
         return f"{self._folder.path}/{name}"
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Compute ``rows`` once, now, and return them as read from the folder."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        with changed_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+            rows.write.options(**parquet_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
