@@ -9,7 +9,7 @@ three predictions: how often each id has occurred (order 0), what last followed
 (order 1), and what last followed the previous two (order 2). The weights follow their success.
 
 Coding is sequential within a block, so many blocks advance side by side, one per array element.
-All arithmetic is on whole numbers, and every machine reads what any other wrote.
+All values are whole numbers below 2**53, exact even as floats, so every machine decodes alike.
 """
 
 from __future__ import annotations
@@ -24,13 +24,12 @@ import zstandard
 from skyledger.llm.arrays import ColumnCodec, starts_of
 
 BLOCK_IDS = 2048
-BLOCKS_AT_ONCE = 1536
+BLOCKS_AT_ONCE = 2048
 
 _HEADER = "<HHI"
-_DIGIT_BITS = 24
-_DIGIT = 1 << _DIGIT_BITS
-_PAIR_SLOTS = 2048
-_PAIR_FACTOR = 1237
+_DIGIT = 1 << 24
+_PAIR_SLOTS = 1024
+_PAIR_FACTOR = 633
 # Orders 1 and 2 each weigh at most so many times order 0, which keeps every total below a digit.
 _HEAVIEST = 127
 # Weights are learnt apart by whether orders 1 and 2 agree, and whether order 2 was just right.
@@ -57,6 +56,14 @@ def _groups(blocks: Sequence) -> list[Sequence]:
     return [blocks[at : at + BLOCKS_AT_ONCE] for at in range(0, len(blocks), BLOCKS_AT_ONCE)]
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for at in range(0, len(matrix), 32):
+        result[:, at : at + 32] = matrix[at : at + 32].T
+    return result
+
+
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
@@ -74,10 +81,10 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
         heads.append(struct.pack(_HEADER, len(ids), len(packed), _checksum(ids)) + packed)
         alphabet_sizes.append(len(alphabet))
 
-    model, encoder = _Model(np.array(alphabet_sizes)), _Encoder(*symbols.shape)
-    for column in np.ascontiguousarray(symbols.T):
+    model, encoder = _Model(np.array(alphabet_sizes)), _Encoder(len(blocks))
+    for column in _transposed(symbols):
         total = model.predict()
-        encoder.narrow(*model.learn(column + model.first_symbol), total)
+        encoder.narrow(*model.learn(column), total)
     return [head + code for head, code in zip(heads, encoder.finish())]
 
 
@@ -87,11 +94,11 @@ def _decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
     model, decoder = _Model(np.array([len(alphabet) for alphabet in alphabets])), _Decoder(codes)
     symbols = np.empty((max(lengths), len(blocks)), np.int16)
     for row in symbols:
-        symbol = model.symbol_at(decoder.point(model.predict()))
-        decoder.narrow(*model.learn(symbol))
-        row[:] = symbol - model.first_symbol
+        row[:] = model.symbol_at(decoder.point(model.predict()))
+        decoder.narrow(*model.learn(row))
 
-    decoded = [a.take(row[:n]).astype("<u4") for a, row, n in zip(alphabets, symbols.T, lengths)]
+    rows = zip(alphabets, _transposed(symbols), lengths)
+    decoded = [alphabet.take(row[:length]).astype("<u4") for alphabet, row, length in rows]
     if tuple(map(_checksum, decoded)) != checksums:
         raise DamagedBlock("the ids of a block do not match its checksum")
     return decoded
@@ -110,7 +117,7 @@ def _parse(block: bytes, codec: ColumnCodec) -> tuple[int, int, np.ndarray, byte
 
 
 class _Model:
-    """The adaptive models of many blocks. Their symbols are numbered through, block by block.
+    """The adaptive models of many blocks. A symbol is the rank of an id in its block's alphabet.
 
     A symbol's share of the total is its count, plus the weight of each order that predicts it.
     Predictions follow every symbol. Counts and weights catch up at growing intervals.
@@ -118,81 +125,92 @@ class _Model:
 
     def __init__(self, alphabet_sizes: np.ndarray):
         blocks = np.arange(len(alphabet_sizes))
-        self.first_symbol = starts_of(alphabet_sizes).astype(np.int32)
         self._alphabet_sizes = alphabet_sizes
-        self._counts = np.ones(alphabet_sizes.sum(), np.int32)
-        self._after_one = np.repeat(self.first_symbol, alphabet_sizes)
-        self._after_two = np.repeat(self.first_symbol, _PAIR_SLOTS)
+        self._first_symbol = starts_of(alphabet_sizes)
+        # What is known of a symbol lies side by side, so that one memory access fetches it all.
+        fields = np.zeros((alphabet_sizes.sum(), 4), np.int16)
+        self._records = fields.view(np.int64).ravel()
+        self._counts_below, self._counts, self._after_one, _ = fields.T
+        self._counts[:] = 1
+        self._after_two = np.zeros(len(blocks) * _PAIR_SLOTS, np.int16)
         self._first_pair_slot = blocks * _PAIR_SLOTS
         self._first_situation = blocks * _SITUATIONS
         self._outcome_counts = np.zeros((len(blocks) * _SITUATIONS, 4), np.int64)
-        self._last = self._before_last = self.first_symbol
-        self._last_index = self.first_symbol.astype(np.intp)
+        self._one = self._last = self._before_last = np.zeros(len(blocks), np.int16)
+        self._last_index = self._first_symbol
         self._two_was_right = np.zeros(len(blocks), np.uint8)
-        self._recent: list[tuple[np.ndarray, np.ndarray]] = []
+        self._recent: list[tuple[np.ndarray, ...]] = []
         self._steps = 0
         self._reweigh()
 
     def predict(self) -> np.ndarray:
         """Get ready for each block's next symbol, and return the total of all shares."""
-        if len(self._recent) >= 32 + self._steps // 2:
+        if len(self._recent) >= 40 + self._steps:
             self._count_recent()
             self._reweigh()
         pair = (self._before_last * _PAIR_FACTOR + self._last) & (_PAIR_SLOTS - 1)
         self._pair_slot = self._first_pair_slot + pair
-        self._one = self._after_one[self._last_index]
-        self._two = self._after_two[self._pair_slot]
-        self._situation = (self._one == self._two).view(np.uint8) + 2 * self._two_was_right
+        self._two = self._after_two.take(self._pair_slot)
+        self._situation = self._two_was_right + self._two_was_right
+        self._situation += (self._one == self._two).view(np.uint8)
         situation = self._first_situation + self._situation
-        self._weight_one = self._weights_one[situation]
-        self._weight_two = self._weights_two[situation]
+        self._weight_one = self._weights_one.take(situation)
+        self._weight_two = self._weights_two.take(situation)
         return self._count_total + self._weight_one + self._weight_two
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose share covers ``point``."""
         if self._symbol_by_count is None:
-            symbols = np.arange(len(self._counts), dtype=np.int32)
-            self._symbol_by_count = np.repeat(symbols, self._counts)
-        point = point + self._first_count
-        one_is_first = self._one <= self._two
-        into_one = point - self._counts_below.take(self._one) - self._weight_two * ~one_is_first
-        into_two = point - self._counts_below.take(self._two) - self._weight_one * one_is_first
-        point -= np.minimum(np.maximum(into_one, 0), self._weight_one)
+            is_step = np.zeros(self._count_total.sum(), np.int16)
+            is_step[self._all_counts_below] = 1
+            is_step[self._first_count] = np.append(0, 1 - self._alphabet_sizes[:-1])
+            self._symbol_by_count = is_step.cumsum(dtype=np.int16)
+        into_one = point - self._counts_below[self._first_symbol + self._one]
+        into_two = point - self._counts_below[self._first_symbol + self._two]
+        into_one -= self._weight_two * (self._two < self._one)
+        into_two -= self._weight_one * (self._one <= self._two)
+        point = point - np.minimum(np.maximum(into_one, 0), self._weight_one)
         point -= np.minimum(np.maximum(into_two, 0), self._weight_two)
-        return self._symbol_by_count.take(point)
+        return self._symbol_by_count.take(self._first_count + point)
 
     def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in each block's symbol, and return the start and size of the share that it had."""
-        index = symbol.astype(np.intp)
+        self._after_one[self._last_index] = symbol
+        self._after_two[self._pair_slot] = symbol
+        index = self._first_symbol + symbol
+        fields = self._records.take(index).view(np.int16)
+
         one_is_right = (self._one == symbol).view(np.uint8)
         two_is_right = (self._two == symbol).view(np.uint8)
-        start = self._counts_below[index] - self._first_count
-        start += self._weight_one * (self._one < symbol)
+        start = self._weight_one * (self._one < symbol)
         start += self._weight_two * (self._two < symbol)
-        size = self._counts[index]
-        size += self._weight_one * one_is_right
+        start += fields[0::4]
+        size = self._weight_one * one_is_right
         size += self._weight_two * two_is_right
+        size += fields[1::4]
 
-        self._after_one[self._last_index] = symbol
-        self._after_two[self._pair_slot] = symbol
-        self._recent.append((symbol, 4 * self._situation + one_is_right + 2 * two_is_right))
+        self._recent.append((symbol, self._situation, one_is_right, two_is_right))
         self._before_last, self._last, self._last_index = self._last, symbol, index
-        self._two_was_right = two_is_right
+        self._one, self._two_was_right = fields[2::4].copy(), two_is_right
         return start, size
 
     def _count_recent(self) -> None:
-        symbols, outcomes = (np.array(column).T for column in zip(*self._recent))
-        self._counts += np.bincount(symbols.ravel(), minlength=len(self._counts))
-        cells = (4 * self._first_situation[:, None] + outcomes).ravel("K")
+        symbols, situations, one_was_right, two_was_right = map(np.array, zip(*self._recent))
+        indexes = self._first_symbol[:, None] + _transposed(symbols)
+        self._counts += np.bincount(indexes.ravel(), minlength=len(self._counts))
+        outcomes = 4 * situations + one_was_right + 2 * two_was_right
+        cells = (4 * self._first_situation + outcomes).ravel()
         self._outcome_counts //= 2
         self._outcome_counts += np.bincount(cells, None, self._outcome_counts.size).reshape(-1, 4)
         self._steps += len(self._recent)
         self._recent.clear()
 
     def _reweigh(self) -> None:
-        self._counts_below = self._counts.cumsum(dtype=np.int32) - self._counts
-        self._first_count = self._counts_below[self.first_symbol]
         self._count_total = (self._alphabet_sizes + self._steps).astype(np.int32)
+        self._first_count = starts_of(self._count_total)
+        self._all_counts_below = starts_of(self._counts)
+        in_earlier_blocks = np.repeat(self._first_count, self._alphabet_sizes)
+        self._counts_below[:] = self._all_counts_below - in_earlier_blocks
         self._symbol_by_count = None
         order_zero = np.repeat(self._count_total, _SITUATIONS)
         neither, only_one, only_two, both = self._outcome_counts.T
@@ -208,68 +226,70 @@ class _Model:
 class _Encoder:
     """Range encoders that keep two digits of 24 bits, and put one out when the range is smaller."""
 
-    def __init__(self, blocks: int, steps: int):
-        self._low = np.zeros(blocks, np.int64)
-        self._range = np.full(blocks, _DIGIT * _DIGIT, np.int64)
-        self._digits = np.zeros(blocks * (steps + 2), np.uint32)
-        self._first = np.arange(blocks) * (steps + 2)
-        self._next = self._first.copy()
+    def __init__(self, blocks: int):
+        self._low = np.zeros(blocks)
+        self._range = np.full(blocks, float(_DIGIT * _DIGIT))
+        self._output: list[tuple[np.ndarray, np.ndarray]] = []
 
     def narrow(self, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
         """Shrink each range to a symbol's share."""
-        unit = self._range // total
+        unit = np.floor(self._range / total)
         self._low += unit * start
         self._range = unit * size
         due = (self._range < _DIGIT).nonzero()[0]
-        self._range[due] <<= _DIGIT_BITS
+        self._range[due] *= _DIGIT
         self._put_digit(due)
 
     def finish(self) -> list[bytes]:
         """The code of each block."""
         for _ in range(2):
             self._put_digit(np.arange(len(self._low)))
-        digits = np.concatenate([self._digits[a:b] for a, b in zip(self._first, self._next)])
-        while len(carrying := np.flatnonzero(digits >= _DIGIT)):
+        blocks, digits = map(np.concatenate, zip(*self._output))
+        digits = digits.astype("<u4")[np.argsort(blocks.astype(np.uint16), kind="stable")]
+        carrying = np.flatnonzero(digits >= _DIGIT)
+        while len(carrying):
             digits[carrying] -= _DIGIT
             digits[carrying - 1] += 1
-        code = digits.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
-        ends = 3 * np.cumsum(self._next - self._first)
+            carrying = carrying[digits[carrying - 1] >= _DIGIT] - 1
+        code = digits.view([("digit", "V3"), ("zero", "V1")])["digit"].tobytes()
+        ends = (3 * np.cumsum(np.bincount(blocks))).tolist()
         return [code[start:end] for start, end in zip([0, *ends], ends)]
 
     def _put_digit(self, blocks: np.ndarray) -> None:
-        low, place = self._low[blocks], self._next[blocks]
-        self._digits[place] = low >> _DIGIT_BITS
-        self._low[blocks] = (low & (_DIGIT - 1)) << _DIGIT_BITS
-        self._next[blocks] = place + 1
+        low = self._low[blocks] / _DIGIT
+        digits = np.floor(low)
+        self._low[blocks] = (low - digits) * (_DIGIT * _DIGIT)
+        self._output.append((blocks, digits))
 
 
 class _Decoder:
     """The counterpart of ``_Encoder``. Damaged code gives wrong symbols, but in its own block."""
 
     def __init__(self, codes: Sequence[bytes]):
-        triples = np.frombuffer(b"".join(codes), np.uint8).reshape(-1, 3)
-        self._digits = np.pad(triples, [(0, 0), (0, 1)]).view("<u4").ravel()
-        self._next = starts_of(np.array([len(code) // 3 for code in codes]))
-        self._range = np.full(len(codes), _DIGIT * _DIGIT, np.int64)
-        self._above_low = np.zeros(len(codes), np.int64)
+        code = b"".join([*codes, b"\0"])
+        self._digits = np.ndarray(len(code) // 3, "<u4", code, strides=(3,)) & (_DIGIT - 1)
+        self._next = starts_of(np.array([len(own) // 3 for own in codes]))
+        self._range = np.ones(len(codes))
+        self._above_low = np.zeros(len(codes))
         for _ in range(2):
             self._take_digit(np.arange(len(codes)))
 
     def point(self, total: np.ndarray) -> np.ndarray:
         """Where each code lies when its range is divided into ``total`` parts."""
-        self._unit = self._range // total
-        return np.minimum(self._above_low // self._unit, total - 1).astype(np.int32)
+        total = total.astype(float)
+        self._unit = np.floor(self._range / total)
+        np.minimum(self._above_low, self._unit * total - 1, out=self._above_low)
+        return (self._above_low / self._unit).astype(np.int32)
 
     def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         """Shrink each range to the share of the symbol found at its point."""
         self._above_low -= self._unit * start
         self._range = self._unit * size
-        due = (self._range < _DIGIT).nonzero()[0]
-        self._range[due] <<= _DIGIT_BITS
-        self._take_digit(due)
+        self._take_digit((self._range < _DIGIT).nonzero()[0])
 
     def _take_digit(self, blocks: np.ndarray) -> None:
         place = self._next[blocks]
-        kept = (self._above_low[blocks] & (_DIGIT - 1)) << _DIGIT_BITS
-        self._above_low[blocks] = kept | self._digits.take(place, mode="clip")
+        digits = self._digits.take(place, mode="clip")
+        self._above_low[blocks] = self._above_low[blocks] * _DIGIT + digits
+        self._range[blocks] *= _DIGIT
         self._next[blocks] = place + 1

@@ -2,52 +2,47 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
+import string
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.arrays import ranges, starts_of
 from skyledger.llm.words import hash_spans
 
 _CACHE_SLOTS = 1 << 22
-_CACHED_IDS = 6 << 20
-_PIECES_PER_CALL = 256
+_CACHED_IDS = 8 << 20
+_PIECES_AT_ONCE = 4096
+# A word of ASCII and Latin-1 letters, which the pre-tokenizer never splits.
+_SIMPLE_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """Marks the bytes before which the byte-level pre-tokenizer splits, whatever else is there.
-
-    They are a space that leads a word, and a full stop, comma or line feed after a small letter.
-    """
-    # UTF-8 white space beyond ASCII starts with C2, E1, E2 or E3.
-    may_be_space = (data <= 0x20) | (data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))
-    is_small_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_mark = (data == ord(".")) | (data == ord(",")) | (data == ord("\n"))
-    cuts = np.zeros(len(data), bool)
-    cuts[:-1] = (data[:-1] == 0x20) & ~may_be_space[1:]
-    cuts[1:] |= is_small_letter[:-1] & is_mark[1:]
-    return cuts
-
-
-def _splits_at_cuts(definition: dict) -> bool:
-    """Whether a tokenizer gives the same ids for a text as for its pieces between ``_cuts``."""
+def _is_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer splits texts by the byte-level pattern and its added tokens alone."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"] or model.get("dropout"))
         and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or not set(token["content"]).isdisjoint(" .,\n")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
             for token in definition["added_tokens"]
         )
     )
 
 
+def _byte_characters() -> str:
+    """The character for each byte: itself if it is visible, or else the next spare one."""
+    alphabet = set(ByteLevel.alphabet())
+    spare = iter(sorted(character for character in alphabet if ord(character) > 0xFF))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer of a JSON ``definition``, adding no special tokens.
 
@@ -56,62 +51,78 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        parsed = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _splits_at_cuts(json.loads(definition))
-        self._ids = np.empty(0, np.uint32)
+        self._can_cut = _is_byte_level(parsed)
+        added = [token["content"] for token in parsed["added_tokens"]]
+        marks = set(string.punctuation + "\n").difference(*added)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        self._has_added_words = any(token.isalpha() for token in added)
+        self._model, self._characters = self._tokenizer.model, _byte_characters()
+        self._ids = np.empty(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._ids_used = 0
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` end to end, and how many belong to each."""
         joined = b"".join(texts)
         if not (self._can_cut and joined):
-            return self._encode_whole(texts)
-        data = np.frombuffer(joined, np.uint8)
+            ids = [self._tokenize(text) for text in texts]
+            return np.fromiter(chain(*ids), self._ids.dtype), np.array([len(own) for own in ids])
         text_bounds = np.cumsum([0, *map(len, texts)])
-        is_bound = np.append(_cuts(data), True)
+        is_bound = self._cuts(joined)
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
-        starts, sizes = bounds[:-1], np.diff(bounds)
-        hashes = hash_spans(data, starts, sizes)
-
-        self._make_room(len(joined))
-        slots = (hashes % _CACHE_SLOTS).view(np.int64)
-        places = self._places.take(slots, axis=0)
-        missed = np.flatnonzero(self._hashes[slots] != hashes)
-        _, first, as_which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        starts, counts = self._look_up(joined, bounds).T
+        ids_before = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(bounds, text_bounds)]
+        return self._ids.take(ranges(starts, counts)), np.diff(ids_before)
+
+    def _cuts(self, text: bytes) -> np.ndarray:
+        """Marks bytes before which the pre-tokenizer splits, whatever else the text holds.
+
+        They are a space that leads a word, and a punctuation mark or line feed after a letter.
+        """
+        data = np.frombuffer(text, np.uint8)
+        # UTF-8 white space beyond ASCII starts with C2, E1, E2 or E3.
+        may_be_space = (data <= 0x20) | (data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = (data[:-1] == 0x20) & ~may_be_space[1:]
+        cuts[1:-1] |= is_letter[:-1] & np.frombuffer(text.translate(self._is_mark), bool)[1:]
+        return cuts
+
+    def _look_up(self, text: bytes, bounds: np.ndarray) -> np.ndarray:
+        """For each piece between ``bounds``, where its ids start in the cache and how many they are."""
+        if self._ids_used + len(text) > len(self._ids):
+            self._ids, self._ids_used = np.empty(_CACHED_IDS + len(text), self._ids.dtype), 0
+            self._slots = np.zeros((_CACHE_SLOTS, 2), np.uint64)
+
+        hashes = hash_spans(np.frombuffer(text, np.uint8), bounds[:-1], np.diff(bounds))
+        slots = (hashes & (_CACHE_SLOTS - 1)).view(np.int64)
+        cached = self._slots.take(slots, axis=0)
+        missed = np.flatnonzero(cached[:, 0] != hashes)
+        new_hashes, first, as_which = np.unique(hashes[missed], True, True)
         new = missed[first]
-        spans = zip(starts[new].tolist(), bounds[new + 1].tolist())
-        new_places = self._store([joined[a:b].decode(errors="replace") for a, b in spans])
-        places[missed] = new_places[as_which]
+        pieces = [text[a:b] for a, b in zip(bounds[new].tolist(), bounds[new + 1].tolist())]
+        entries = np.column_stack([new_hashes, self._store(pieces).view(np.uint64)])
+        cached[missed] = entries[as_which]
         taken, taker = np.unique(slots[new], return_index=True)
-        self._hashes[taken], self._places[taken] = hashes[new[taker]], new_places[taker]
-
-        ids_before = np.concatenate([[0], np.cumsum(places[:, 1])])
-        counts = np.diff(ids_before[np.searchsorted(bounds, text_bounds)])
-        return self._ids[ranges(places[:, 0], places[:, 1])], counts
-
-    def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
-        return np.fromiter(chain(*ids), np.uint32), np.array([len(own) for own in ids])
-
-    def _make_room(self, most_new_ids: int) -> None:
-        """Start with an empty cache if the present one might overflow."""
-        if self._ids_used + most_new_ids > len(self._ids):
-            id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
-            self._ids, self._ids_used = np.empty(_CACHED_IDS + 2 * most_new_ids, id_type), 0
-            self._hashes = np.zeros(_CACHE_SLOTS, np.uint64)
-            self._places = np.zeros((_CACHE_SLOTS, 2), np.int32)
-
-    def _store(self, pieces: list[str]) -> np.ndarray:
-        """Tokenize ``pieces``, and return where the ids of each start and how many they are."""
-        counts, first = np.zeros(len(pieces), np.int64), self._ids_used
-        for at in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[at : at + _PIECES_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts[at : at + len(some)] = np.bincount(encoding.word_ids, minlength=len(some))
-            self._ids[self._ids_used : self._ids_used + len(encoding)] = encoding.ids
-            self._ids_used += len(encoding)
-        return np.stack([first + starts_of(counts), counts], axis=1)
+        self._slots[taken] = entries[taker]
+        return cached.view(np.int32)[:, 2:]
+
+    def _store(self, pieces: list[bytes]) -> np.ndarray:
+        places = np.empty((len(pieces), 2), np.int32)
+        for at in range(0, len(pieces), _PIECES_AT_ONCE):
+            ids = [self._tokenize(piece) for piece in pieces[at : at + _PIECES_AT_ONCE]]
+            counts = np.fromiter(map(len, ids), np.int32)
+            start, self._ids_used = self._ids_used, self._ids_used + counts.sum()
+            self._ids[start : self._ids_used] = np.fromiter(chain(*ids), self._ids.dtype)
+            places[at : at + len(ids)] = np.column_stack([start + starts_of(counts), counts])
+        return places
+
+    def _tokenize(self, piece: bytes) -> list[int]:
+        if self._can_cut and not self._has_added_words and _SIMPLE_WORD.fullmatch(piece):
+            word, _ = codecs.charmap_decode(piece, "strict", self._characters)
+            return [token.id for token in self._model.tokenize(word)]
+        return self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
