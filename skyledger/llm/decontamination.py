@@ -121,7 +121,7 @@ def _occurrences(
     # Many windows may share a fingerprint, but they extend it in only a few different ways.
     extensions = windows.select("fingerprint", "words_before", "length").distinct()
     (size,) = windows.agg(F.sum(F.octet_length("window") + _INDEX_ROW_BYTES)).first()
-    windows = windows.select("window", "item_id")
+    windows = windows.select("window", "length", "item_id")
     if (size or 0) <= winnowing.broadcast_bytes:
         extensions, windows = F.broadcast(extensions), F.broadcast(windows)
 
@@ -135,7 +135,7 @@ def _occurrences(
         .withColumn("start", position - F.col("words_before"))
         .where(F.col("start") >= 0)
         .select("key", "start", "length", _window("context", F.col("start") - context_start))
-        .join(windows, "window")
+        .join(windows, ["window", "length"])
         .drop("window")
     )
 
