@@ -22,7 +22,10 @@ _SPACE_BYTES = list(string.whitespace.encode())
 _CONTINUATION_BYTES = list(range(0x80, 0xC0))
 _REPEAT_WINDOW = 3
 
-STATS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_CHARACTERS)
+STATS = (
+    *("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_echo_words"),
+    *_CHARACTERS,
+)
 
 
 def text_stats(text: Column) -> Column:
@@ -31,6 +34,7 @@ def text_stats(text: Column) -> Column:
     - ``word_chars``: code points in words.
     - ``n_lines``: lines with a word; ``n_dup_lines``: those equal to an earlier line.
     - ``n_repeat_words``: words in any three-word window that the text holds twice or more.
+    - ``n_echo_words``: words equal to the word before.
     """
 
     def as_struct(texts: pa.Array) -> pa.Array:
@@ -52,10 +56,17 @@ def count_stats(texts: list[bytes], words: Words) -> dict[str, np.ndarray]:
         "n_lines": np.array([len(own) for own in lines]),
         "n_dup_lines": np.array([len(own) - len(set(own)) for own in lines]),
         "n_repeat_words": _repeat_words(words),
+        "n_echo_words": _echo_words(words),
         **{name: bytes_seen[:, list(c.encode())].sum(axis=1) for name, c in _CHARACTERS.items()},
     }
 
 
+def _echo_words(words: Words) -> np.ndarray:
+    texts = words.texts()
+    starts, _ = runs(words.hashes, texts)
+    return words.counts - np.bincount(texts[starts], minlength=len(words.counts))
+
+
 def _repeat_words(words: Words) -> np.ndarray:
     windows = words.windows(_REPEAT_WINDOW)
     in_text = windows.hashes + scramble(np.arange(len(words.counts)))[windows.texts]

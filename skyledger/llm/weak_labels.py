@@ -25,13 +25,14 @@ from skyledger.storage.scratch import Scratch
 _FEATURE_BITS = 16
 _MOST_LABELLERS = 12
 _SHARD_BYTES = 4 << 20
-# Before any evidence, a labeller is taken to have been right in seven of ten votes.
-_PRIOR_RIGHT, _PRIOR_VOTES = 7, 10
+# Before any evidence, a labeller is taken to have been right in nine of ten votes.
+_PRIOR_RIGHT, _PRIOR_VOTES = 9, 10
 _STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 120, 1.0, 0.9, 1e-4
 
 # The counts whose ratios, in bins of a factor of two, are features besides words and word shapes.
 _RATIOS = (
     ("n_repeat_words", "n_words"),
+    ("n_echo_words", "n_words"),
     ("n_symbols", "n_words"),
     ("n_sentence_marks", "n_words"),
     ("n_lines", "n_words"),
@@ -60,6 +61,7 @@ def default_labellers() -> dict[str, Column]:
         "sentences": vote(good=is_plain & marks.between(0.03, 0.3), bad=marks > 0.6),
         "word_length": vote(good=is_plain & word_length.between(4, 6.5), bad=word_length > 7.5),
         "capitals": vote(good=is_plain & capitals.between(0.005, 0.1), bad=capitals > 0.35),
+        "repeated_words": vote(bad=ratio("n_echo_words", "n_words") > 0.3),
         "repeated_phrases": vote(bad=repeats > 0.5),
         "repeated_lines": vote(bad=repeated_lines > 0.4),
         "symbols": vote(bad=symbols > 0.1),
