@@ -29,12 +29,11 @@ def city_climates(facts: DataFrame) -> DataFrame:
     return facts.groupBy("city_id").agg(*means).dropna()
 
 
-def cluster_cities(
-    facts: DataFrame, clusters: int = 5, unsettled_share: float = 0.02, most_passes: int = 200
-) -> DataFrame:
+def cluster_cities(facts: DataFrame, clusters: int = 5, unsettled_share: float = 0.02) -> DataFrame:
     """``city_climates`` with a ``cluster`` from 0, found on the standardised features.
 
-    The iteration ends once at most ``unsettled_share`` of the cities have a nearer centre.
+    The iteration ends once at most ``unsettled_share`` of the cities have a nearer centre. Every
+    pass lowers the sum of squared distances, so it always does.
     """
     cities = materialize(city_climates(facts))
     count, *spreads = cities.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
@@ -51,7 +50,7 @@ def cluster_cities(
     centres, _ = _recentre(ordered, band, band)
     cluster = _nearest(centres)
     centres, _ = _recentre(scaled, cluster, cluster)
-    for _ in range(most_passes):
+    while True:
         nearest = _nearest(centres)
         centres, moved = _recentre(scaled, nearest, cluster)
         if moved <= unsettled_share * count:

@@ -78,10 +78,10 @@ def _linked_cells(points: DataFrame) -> DataFrame:
     """The pairs of cells ``(a, b)`` that hold two points within reach of each other."""
     pairs = materialize(_measured(_neighbouring_cells(_boxes(points, 0))))
     links = [pairs.where("linked").select("a", "b")]
-    for level in range(1, _DEEPEST_LEVEL + 1):
+    for level in range(1, _DEEPEST_LEVEL + 2):
         undecided = pairs.join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
-            break
+            return reduce(DataFrame.union, links)
         open_boxes = undecided.select(F.explode(F.array("box_a", "box_b")).alias("parent"))
         parents = points.withColumn("parent", _box_index(level - 1))
         inside = lookup_join(parents, open_boxes.distinct(), "parent", "left_semi")
@@ -89,7 +89,7 @@ def _linked_cells(points: DataFrame) -> DataFrame:
         finer = undecided.join(parts.toDF("box_a", "one"), "box_a")
         pairs = materialize(_measured(finer.join(parts.toDF("box_b", "other"), "box_b")))
         links.append(pairs.where("linked").select("a", "b").distinct())
-    return reduce(DataFrame.union, links)
+    raise ArithmeticError("two cities are apart by the linking distance to within rounding error")
 
 
 def _box_index(level: int) -> Column:
