@@ -1,11 +1,14 @@
 """Mergeable sums of one measure.
 
-Facts are reduced once to a few additive columns. Those can be added up again over cities, months
-or window frames, and a mean taken from them still weighs every single reading the same.
+Facts are reduced once to a few columns. Those can be merged again over cities, months or window
+frames, and a mean taken from them still weighs every single reading the same.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, WindowSpec
@@ -13,37 +16,43 @@ from pyspark.sql import functions as F
 
 MILLION = 1_000_000
 
-# Below this size, a trillion readings and their squares add up without overflow. Larger values
-# are sensor sentinels rather than weather; they still count, but in floating point.
-_EXACT_BELOW = 1e7
-# Scaled by this, the square of any such value is still a finite double.
+_SIX_PLACES, _WHOLE_NUMBER = "decimal(38,6)", "decimal(38,0)"
+_HIGH_UNIT = 10**15
+# Scaled by this, the square of any value is still a finite double.
 _SHRINK = 2.0**-520
-_WHOLE_NUMBER = "decimal(38,0)"
+
+_Merge = Callable[..., Column]
 
 
 def six_places(value: Column) -> Column:
     """A value as a decimal of six places, halves rounded away from zero."""
-    return F.coalesce(_millionths(value) / MILLION, value)
+    return F.coalesce(_quick_millionths(value) / MILLION, value.try_cast(_SIX_PLACES), value)
 
 
-def _millionths(value: Column) -> Column:
-    return F.when(F.abs(value) < _EXACT_BELOW, (value * MILLION + F.signum(value) / 2).cast("long"))
+def _quick_millionths(value: Column) -> Column:
+    """What the slow cast to six places gives, in millionths; null where floats cannot be sure."""
+    scaled = value * MILLION
+    is_sure = (F.abs(value) < MILLION) & (F.abs(scaled - F.rint(scaled)) < 0.499)
+    return F.when(is_sure, F.rint(scaled).cast("long"))
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """The whole number nearest to a ratio of whole numbers, halves away from zero."""
-    raised, step = F.abs(numerator) * 2 + denominator, denominator * 2
-    size = (raised - raised % step) / step
+    """The whole number nearest to a ratio, halves away from zero; null if 38 digits are too few."""
+    step = F.try_add(denominator, denominator)
+    raised = F.try_add(F.try_multiply(F.abs(numerator), F.lit(2)), denominator)
+    size = F.try_divide(raised - raised % step, step)
     return F.when(numerator < 0, -size).otherwise(size)
 
 
-def _quotient(numerator: Column, denominator: Column) -> Column:
-    return F.call_function("div", numerator, denominator)
+def _quotient(numerator: Column, denominator: Column | int) -> Column:
+    return F.call_function("div", numerator, F.lit(denominator))
 
 
 class Sums:
     """Count and floating-point sum of ``value``, in columns whose names start with ``name``."""
 
+    _ADDED_PARTS = ("count", "sum")
+
     def __init__(self, name: str, value: Column | None = None):
         self.name = name
         self._value = value
@@ -51,15 +60,18 @@ class Sums:
     def _aggregates(self) -> dict[str, Column]:
         return {"count": F.count(self._value), "sum": F.sum(self._value)}
 
-    def _part_names(self) -> tuple[str, ...]:
-        return ("count", "sum")
+    def _merged(self, source: Sums, merge: _Merge) -> dict[str, Column]:
+        return {part: merge(F.sum, source._part(part)) for part in self._ADDED_PARTS}
 
     def _part(self, part: str) -> Column:
         return F.col(f"{self.name}_{part}")
 
+    def _named(self, parts: dict[str, Column]) -> list[Column]:
+        return [column.alias(f"{self.name}_{part}") for part, column in parts.items()]
+
     def of_readings(self) -> list[Column]:
         """Aggregates that reduce single readings to these sums."""
-        return [total.alias(f"{self.name}_{part}") for part, total in self._aggregates().items()]
+        return self._named(self._aggregates())
 
     def of_sums(
         self,
@@ -67,13 +79,13 @@ class Sums:
         over: WindowSpec | None = None,
         where: Column | None = None,
     ) -> list[Column]:
-        """Aggregates, or window functions, that add up the sums of finer groups."""
-        merged = []
-        for part in self._part_names():
-            addend = (source or self)._part(part)
-            total = F.sum(addend if where is None else F.when(where, addend))
-            merged.append((total.over(over) if over else total).alias(f"{self.name}_{part}"))
-        return merged
+        """Aggregates, or window functions, that merge the sums of finer groups."""
+
+        def merge(aggregate: _Merge, *columns: Column) -> Column:
+            merged = aggregate(*(c if where is None else F.when(where, c) for c in columns))
+            return merged.over(over) if over else merged
+
+        return self._named(self._merged(source or self, merge))
 
     @cached_property
     def count(self) -> Column:
@@ -92,46 +104,53 @@ class Sums:
 
 
 class ExactSums(Sums):
-    """Sums of values taken as decimals of six places.
+    """Sums of values taken as decimals of six places, exact over all of ``decimal(38,6)``.
 
     They do not depend on the order of addition, so equal means stay equal, halves round the same
-    way on every run, and readings that cancel out give exactly zero. With ``weight``, a row
-    stands for that many equal readings.
+    way on every run, and readings that cancel out give exactly zero. The sum is kept as ``low``
+    millionths plus ``high`` quadrillions. Readings of 1e32 or more, which no decimal holds, count
+    in the float ``beyond``.
     """
 
-    def __init__(self, name: str, value: Column | None = None, weight: Column | None = None):
-        super().__init__(name, value)
-        self._weight = weight
+    _ADDED_PARTS = ("count", "low", "high", "beyond")
 
     def _sum(self, addend: Column) -> Column:
-        return F.sum(addend if self._weight is None else addend * self._weight)
-
-    def _outsize_value(self) -> Column:
-        return F.when(F.abs(self._value) >= _EXACT_BELOW, self._value)
+        return F.sum(addend)
 
     def _aggregates(self) -> dict[str, Column]:
-        # Two long sums are several times faster than one decimal sum, and as safe from overflow.
-        exact = _millionths(self._value)
-        units = self._sum(_quotient(exact, F.lit(MILLION))).cast(_WHOLE_NUMBER)
+        # Groups of digits are added up as longs, several times faster than as one decimal.
+        quick = _quick_millionths(self._value)
+        rest = F.when(quick.isNull(), self._value)
+        exact = rest.try_cast(_SIX_PLACES)
+
+        def digits(lowest: int, beyond: int, quickly: Column | None = None) -> Column:
+            below = exact % F.lit(Decimal(10**beyond)) if beyond < 32 else exact
+            group = _quotient(below, F.lit(Decimal(10) ** lowest))
+            addend = group if quickly is None else F.coalesce(quickly, group)
+            return F.coalesce(self._sum(addend), F.lit(0)).cast(_WHOLE_NUMBER)
+
+        units = digits(0, 6, _quotient(quick, MILLION)) + digits(6, 15) * MILLION
         return {
             "count": self._sum(self._value.isNotNull().cast("long")),
-            "millionths": units * MILLION + self._sum(exact % MILLION),
-            "outsize": self._sum(self._outsize_value()),
+            "low": digits(-6, 0, quick % MILLION) + units * MILLION,
+            "high": digits(15, 24) + digits(24, 32) * 10**9,
+            "beyond": self._sum(F.when(F.abs(rest) >= 1e32, rest * _SHRINK).otherwise(0.0)),
         }
 
-    def _part_names(self) -> tuple[str, ...]:
-        return ("count", "millionths", "outsize")
+    @cached_property
+    def _is_exact(self) -> Column:
+        return (self.count > 0) & (self._part("beyond") == 0)
 
     @cached_property
     def exact_total(self) -> Column:
-        """The sum in millionths; null without readings or with one too large to add exactly."""
-        return F.when(self._part("outsize").isNull(), self._part("millionths"))
+        """The sum in millionths; null without readings, or if it has more than 38 digits."""
+        high = F.try_multiply(self._part("high"), F.lit(Decimal(_HIGH_UNIT * MILLION)))
+        return F.when(self._is_exact, F.try_add(high, self._part("low")))
 
     def _total_over(self, divisor: Column) -> Column:
-        """One division of two whole numbers, so that equal ratios give the very same double."""
-        exact = F.coalesce(self._part("millionths").cast("double"), F.lit(0.0))
-        outsize = F.coalesce(self._part("outsize"), F.lit(0.0))
-        return F.when(self.count > 0, exact / (divisor * float(MILLION)) + outsize / divisor)
+        high = self._part("high").cast("double") * (_HIGH_UNIT * _SHRINK) + self._part("beyond")
+        exact = self.exact_total.cast("double") / (divisor * float(MILLION))
+        return F.when(self.count > 0, F.coalesce(exact, high / divisor / _SHRINK))
 
     @cached_property
     def total(self) -> Column:
@@ -141,57 +160,106 @@ class ExactSums(Sums):
     def mean(self) -> Column:
         return self._total_over(self.count)
 
+    @cached_property
+    def _floored_mean(self) -> tuple[Column, Column]:
+        """By long division, the mean floored at six places and the millionths left over."""
+        divisor = self.count
+        high_rest = F.pmod(self._part("high"), divisor)
+        low = high_rest * F.lit(Decimal(_HIGH_UNIT * MILLION)) + self._part("low")
+        left = F.pmod(low, divisor)
+        high = _quotient(self._part("high") - high_rest, divisor).cast(_SIX_PLACES)
+        floored = high * _HIGH_UNIT + (low - left) / divisor / MILLION
+        return F.when(self._is_exact, floored), F.when(self._is_exact, left.cast("long"))
+
     def rounded_mean(self, places: int) -> Column:
-        """The mean to fewer than six places, with exact halves rounded away from zero."""
-        # Cutting the mean off after six places leaves it on the same side of every half.
-        cut_off = _quotient(self.exact_total, self.count) / MILLION
-        return F.round(F.coalesce(cut_off, self.mean), places)
+        """The mean as a decimal of under six places, halves away from zero; null if not exact."""
+        floored, left = self._floored_mean
+        # A negative mean that was floored onto a half lies just nearer to zero than that.
+        nudge = F.when((self.mean < 0) & (left > 0), Decimal("0.000001")).otherwise(Decimal(0))
+        return F.round(floored + nudge, places)
+
+    def rounded_total(self, places: int) -> Column:
+        """The sum, rounded like ``rounded_mean``."""
+        return F.round(self.exact_total / MILLION, places)
 
     def total_order(self) -> Column:
         """A value that sorts and compares like the exact sum; null without readings."""
-        order = F.struct(self.total.alias("coarse"), self.exact_total.alias("fine"))
-        return F.when(self.count > 0, order)
+        fine = F.coalesce(self.exact_total / MILLION, self.total.try_cast(_SIX_PLACES))
+        return self._order(fine, self.total)
 
     def mean_order(self) -> Column:
         """A value that sorts and compares like the exact mean; null without readings."""
-        remainder = (self.exact_total % self.count).cast("decimal(25,12)")
-        coarse = F.coalesce(_quotient(self.exact_total, self.count), self.mean * MILLION)
-        fine = remainder / self.count.cast("decimal(13,0)")
-        return F.when(self.count > 0, F.struct(coarse.alias("coarse"), fine.alias("fine")))
+        floored, left = self._floored_mean
+        finer = F.zeroifnull(left).cast("decimal(25,12)") / self.count.cast("decimal(13,0)")
+        return self._order(F.coalesce(floored, self.mean.try_cast(_SIX_PLACES)), self.mean, finer)
+
+    def _order(self, fine: Column, rough: Column, *finer: Column) -> Column:
+        oversize = F.when(fine.isNull(), rough).otherwise(0.0)
+        return F.when(self.count > 0, F.struct(oversize, fine, *finer))
 
 
 class Spread(ExactSums):
-    """Exact sums that also give the population standard deviation, free of cancellation."""
+    """Exact sums that also give the population standard deviation, from centred moments.
+
+    With ``weight``, a row stands for that many equal readings.
+    """
+
+    def __init__(self, name: str, value: Column | None = None, weight: Column | None = None):
+        super().__init__(name, value)
+        self._weight = weight
+
+    def _sum(self, addend: Column) -> Column:
+        return F.sum(addend if self._weight is None else addend * self._weight)
 
     def _aggregates(self) -> dict[str, Column]:
-        exact = _millionths(self._value).cast("decimal(14,0)")
-        return {
-            **super()._aggregates(),
-            "squares": self._sum(exact * exact),
-            "outsize_squares": self._sum((self._outsize_value() * _SHRINK) ** 2),
-        }
+        value = six_places(self._value)
+
+        def variance(scale: float) -> Column:
+            if self._weight is None:
+                return F.var_pop(value * scale)
+            return _pooled_variance(lambda f, *c: f(*c), self._weight, value * scale, F.lit(0.0))
+
+        extremes = {"least": F.min(value), "greatest": F.max(value)}
+        return super()._aggregates() | extremes | {"deviation": _deviation(variance)}
 
-    def _part_names(self) -> tuple[str, ...]:
-        return (*super()._part_names(), "squares", "outsize_squares")
+    def _merged(self, source: Spread, merge: _Merge) -> dict[str, Column]:
+        def variance(scale: float) -> Column:
+            return _pooled_variance(merge, source.count, source.mean * scale, source.stddev * scale)
+
+        extremes = {"least": merge(F.min, source.least), "greatest": merge(F.max, source.greatest)}
+        return super()._merged(source, merge) | extremes | {"deviation": _deviation(variance)}
+
+    @cached_property
+    def least(self) -> Column:
+        """The least reading."""
+        return self._part("least")
+
+    @cached_property
+    def greatest(self) -> Column:
+        """The greatest reading."""
+        return self._part("greatest")
 
     @cached_property
     def stddev(self) -> Column:
         """The population standard deviation; exactly 0 for a constant series."""
-        count, total, squares = self.count, self.exact_total, self._part("squares")
-        remainder = total % count
-        centred_squares = squares - _quotient(total, count) * (total + remainder)
-        exact = centred_squares.cast("double") / count - (remainder.cast("double") / count) ** 2
-
-        small_squares = squares.cast("double") / MILLION**2 * _SHRINK * _SHRINK
-        mean_square = (F.zeroifnull(small_squares) + self._part("outsize_squares")) / count
-        rough = mean_square - (self.mean * _SHRINK) ** 2
-        return (
-            F.when(total.isNotNull(), F.sqrt(exact) / MILLION)
-            .when(rough > mean_square * self.noise, F.sqrt(rough) / _SHRINK)
-            .when(count > 0, 0.0)
-        )
+        is_constant = self.least == self.greatest
+        return F.when(is_constant, 0.0).when(~is_constant, self._part("deviation"))
 
-    @cached_property
-    def noise(self) -> Column:
-        """A bound on the relative rounding error of ``mean`` and ``stddev``."""
-        return F.when(self._part("outsize").isNull(), 1e-14).otherwise(1e-11)
+
+def _pooled_variance(merge: _Merge, count: Column, mean: Column, deviation: Column) -> Column:
+    """The variance of the readings of several groups, within them and between them.
+
+    Spark has no weighted variance. But over k groups, the sum of count · (mean − overall mean)² is
+    k · (cov(count · mean, mean) − overall mean · cov(count, mean)), and covariances are centred.
+    """
+    readings, total = merge(F.sum, count), count * mean
+    overall = F.try_divide(merge(F.sum, total), readings)
+    between = merge(F.covar_pop, total, mean) - overall * merge(F.covar_pop, count, mean)
+    squares = merge(F.sum, count * deviation * deviation) + merge(F.count, mean) * between
+    return F.try_divide(squares, readings)
+
+
+def _deviation(variance: Callable[[float], Column]) -> Column:
+    """The root of a variance, which is taken of shrunk values if it overflows."""
+    plain = F.sqrt(F.abs(variance(1.0)))
+    return F.when(plain < math.inf, plain).otherwise(F.sqrt(F.abs(variance(_SHRINK))) / _SHRINK)

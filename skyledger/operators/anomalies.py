@@ -29,6 +29,7 @@ SIGMAS = 2
 BASELINE = Spread("baseline")
 BASELINE_COLUMNS = ("baseline_avg", "baseline_stddev")
 _BAND = ("band_low", "band_high")
+_ROUNDING_NOISE = 1e-14
 
 
 def label(side: Column, texts: Mapping[int, str]) -> Column:
@@ -44,7 +45,7 @@ def with_band(rows: DataFrame, baseline: Spread = BASELINE) -> DataFrame:
     two deviations from their mean, and must not be flagged by chance.
     """
     mean, deviation = F.col("baseline_avg"), F.col("baseline_stddev")
-    reach = SIGMAS * deviation + (F.abs(mean) + deviation) * baseline.noise
+    reach = SIGMAS * deviation + (F.abs(mean) + deviation) * _ROUNDING_NOISE
     return rows.withColumns(
         {"baseline_avg": baseline.mean, "baseline_stddev": baseline.stddev}
     ).withColumns({"band_low": mean - reach, "band_high": mean + reach})
@@ -136,13 +137,13 @@ def clipped_baseline(
     counts = facts.groupBy("city_id", six_places(finite(measure)).alias("value")).count()
     counts = materialize(counts.where(value.isNotNull()))
     sums = Spread(BASELINE.name, value, weight=F.col("count"))
-    aggregates = [*sums.of_readings(), F.min(value).alias("least"), F.max(value).alias("greatest")]
+    aggregates = sums.of_readings()
     findings = [
         sums.count.alias("kept"),
-        F.expr("least < band_low OR greatest > band_high").alias("has_outlier"),
+        ((side_of(sums.least) < 0) | (side_of(sums.greatest) > 0)).alias("has_outlier"),
         # A band may reach further as its mean moves. Values that were removed must not come back.
-        F.greatest("band_low", "least").alias("band_low"),
-        F.least("band_high", "greatest").alias("band_high"),
+        F.greatest("band_low", sums.least).alias("band_low"),
+        F.least("band_high", sums.greatest).alias("band_high"),
     ]
 
     states, kept, is_inside = [], counts, side_of(value) == 0

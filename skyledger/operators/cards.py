@@ -22,6 +22,7 @@ from skyledger.operators.anomalies import (
 )
 from skyledger.operators.ordered import with_dense_rank
 from skyledger.operators.star import Slicers, Star
+from skyledger.schemas import CITY_COLUMNS
 
 
 def measure_cards(star: Star, chosen: Slicers = Slicers()) -> DataFrame:
@@ -29,7 +30,7 @@ def measure_cards(star: Star, chosen: Slicers = Slicers()) -> DataFrame:
 
     Periods to date and moving means end with the range, or else on the last stored date. Changes
     compare the range with the same range one month earlier, flags compare it with all dates, and
-    ranks are among all names.
+    ranks are among all names with all their cities. The other measures see only chosen cities.
     """
     end = chosen.end or star.dim_date.agg(F.max("full_date")).first()[0] or date.today()
     earlier = measures.one_month_earlier(chosen)
@@ -57,21 +58,27 @@ def measure_cards(star: Star, chosen: Slicers = Slicers()) -> DataFrame:
         for name, first in period_starts.items()
     ]
 
-    names = star.aggregate(
-        ["city_name"],
+    sums = (
         *(records, rain, wind, *periods),
         *(temperature, earlier_temperature, usual_temperature),
         *(humidity, earlier_humidity, usual_humidity),
     )
+    ranked_temperature, ranked_rain = ExactSums("ranked_temperature"), ExactSums("ranked_rain")
     return (
-        names.where(records.count > 0)
+        star.aggregate(CITY_COLUMNS, *sums)
+        .groupBy("city_name")
+        .agg(
+            *(part for measure in sums for part in measure.of_sums(where=chosen.has_city())),
+            *ranked_temperature.of_sums(temperature),
+            *ranked_rain.of_sums(rain),
+        )
+        .transform(with_dense_rank, [], ranked_temperature.mean_order(), "temp_rank")
+        .transform(with_dense_rank, [], ranked_rain.total_order(), "rain_rank")
+        .where(records.count > 0)
         .transform(with_band, usual_temperature)
         .withColumn("temp_flag", label(side_of(temperature.mean), TEMPERATURE_FLAGS))
         .transform(with_band, usual_humidity)
         .withColumn("humidity_flag", label(side_of(humidity.mean), HUMIDITY_FLAGS))
-        .transform(with_dense_rank, [], temperature.mean_order(), "temp_rank")
-        .transform(with_dense_rank, [], rain.total_order(), "rain_rank")
-        .transform(measures.of_chosen_names, star, chosen)
         .select(
             "city_name",
             records.count.alias("total_records"),

@@ -9,13 +9,13 @@ Windows run over sums per day or month, so their size is bounded by the calendar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.sums import MILLION, ExactSums, Sums, rounded_ratio
+from skyledger.functions.sums import ExactSums, Sums, rounded_ratio
 from skyledger.functions.values import finite
 from skyledger.operators.ordered import with_dense_rank
 from skyledger.operators.skew import lookup_join
@@ -105,34 +105,55 @@ def _change_values() -> list[Column]:
 
 
 def one_month_earlier(slicers: Slicers) -> Slicers:
-    """The date range moved back by a month. A range up to a month's end stays up to one."""
+    """The date range moved back by a month. A month's last day becomes the earlier month's last."""
 
     def shifted(day: date) -> date:
         month_end = day.replace(day=1) - timedelta(days=1)
-        return month_end.replace(day=min(day.day, month_end.day))
+        is_last = (day + timedelta(days=1)).day == 1
+        return month_end if is_last else month_end.replace(day=min(day.day, month_end.day))
 
     start, end = slicers.start, slicers.end
-    if end and (end + timedelta(days=1)).day == 1:
-        end = end.replace(day=1) - timedelta(days=1)
-    elif end:
-        end = shifted(end)
-    return Slicers(start=start and shifted(start), end=end)
-
-
-def _monthly_sums(star: Star, measure: str, by: Sequence[str], slicers: Slicers) -> DataFrame:
-    """Per group and month in the range: its ``CURRENT`` sums, and the ``PREVIOUS`` month's."""
-    value, is_chosen = finite(measure), slicers.has_date()
-    chosen_facts = Sums("chosen", F.when(is_chosen, 1))
-    current = ExactSums(CURRENT.name, F.when(is_chosen, value))
-    shifted = ExactSums("shifted", F.when(one_month_earlier(slicers).has_date(), value))
+    return Slicers(start=start and shifted(start), end=end and shifted(end))
+
+
+def _monthly_sums(
+    star: Star, compared: Mapping[str, tuple[Sums, Sums]], by: Sequence[str], slicers: Slicers
+) -> DataFrame:
+    """Per group and month in the range, each ``compared`` measure's current and previous sums."""
+    is_chosen, is_shifted = slicers.has_date(), one_month_earlier(slicers).has_date()
+    chosen_facts, sums, windows = Sums("chosen", F.when(is_chosen, 1)), [], []
+    for measure, (current, previous) in compared.items():
+        sums.append(ExactSums(current.name, F.when(is_chosen, finite(measure))))
+        if slicers.start or slicers.end:
+            sums.append(ExactSums(f"shifted_{measure}", F.when(is_shifted, finite(measure))))
+        windows += previous.of_sums(sums[-1], over=months_back(by, 1))
     return (
         star.sliced(slicers.over_all_dates())
-        .aggregate([*by, "year", "month"], chosen_facts, current, shifted)
-        .select("*", *PREVIOUS.of_sums(shifted, over=months_back(by, 1)))
+        .aggregate([*by, "year", "month"], chosen_facts, *sums)
+        .select("*", *windows)
         .where(chosen_facts.count > 0)
     )
 
 
+def weather_changes(star: Star, by: Sequence[str] = (), slicers: Slicers = Slicers()) -> DataFrame:
+    """``month_over_month`` of temperature and of humidity side by side, from one pass."""
+    warmth, warmth_before = ExactSums("temperature"), ExactSums("temperature_before")
+    humidity, humidity_before = ExactSums("humidity"), ExactSums("humidity_before")
+    compared = {
+        "temperature_c": (warmth, warmth_before),
+        "relative_humidity": (humidity, humidity_before),
+    }
+    return _monthly_sums(star, compared, by, slicers).select(
+        *(*by, "year", "month"),
+        warmth.mean.alias("avg_temperature"),
+        warmth_before.mean.alias("previous_temperature"),
+        relative_change(warmth, warmth_before).alias("temp_change"),
+        humidity.mean.alias("avg_humidity"),
+        humidity_before.mean.alias("previous_humidity"),
+        relative_change(humidity, humidity_before).alias("humidity_change"),
+    )
+
+
 def month_over_month(
     star: Star, measure: str, by: Sequence[str] = (), slicers: Slicers = Slicers()
 ) -> DataFrame:
@@ -140,7 +161,8 @@ def month_over_month(
 
     Where the date range cuts a month, it is compared with the same days of the month before.
     """
-    return _monthly_sums(star, measure, by, slicers).select(*by, "year", "month", *_change_values())
+    months = _monthly_sums(star, {measure: (CURRENT, PREVIOUS)}, by, slicers)
+    return months.select(*by, "year", "month", *_change_values())
 
 
 def change_by_month_name(
@@ -149,7 +171,7 @@ def change_by_month_name(
     """Like ``month_over_month`` with the years pooled: all Januaries against their Decembers."""
     names = star.dim_date.select("month", "month_name").distinct()
     pooled = (
-        _monthly_sums(star, measure, by, slicers)
+        _monthly_sums(star, {measure: (CURRENT, PREVIOUS)}, by, slicers)
         .groupBy(*by, "month")
         .agg(*CURRENT.of_sums(), *PREVIOUS.of_sums())
     )
@@ -183,28 +205,28 @@ def month_to_date_change(
 
 def temperature_labels() -> list[Column]:
     """``CURRENT`` as card text such as ``-0.3°C``, and its change as text such as ``▼ 12.5%``."""
-    tenths = rounded_ratio(CURRENT.exact_total, CURRENT.count * (MILLION // 10))
-    gain = CURRENT.exact_total * PREVIOUS.count - PREVIOUS.exact_total * CURRENT.count
-    base = F.nullifzero(F.abs(PREVIOUS.exact_total) * CURRENT.count)
-    change = relative_change()
+    before = F.try_multiply(PREVIOUS.exact_total, CURRENT.count)
+    gain = F.try_subtract(F.try_multiply(CURRENT.exact_total, PREVIOUS.count), before)
+    base, change = F.nullifzero(F.abs(before)), relative_change()
     has_fallen = F.when(base.isNotNull() & gain.isNotNull(), gain < 0).otherwise(change < 0)
     arrow = F.when(has_fallen, "▼ ").otherwise("▲ ")
-    percentage = _one_place(rounded_ratio(F.abs(gain) * 1000, base), F.abs(change) * 100)
+    per_mille = rounded_ratio(F.try_multiply(F.abs(gain), F.lit(1000)), base)
+    percentage = _one_place(F.round(per_mille / 10, 1), F.abs(change) * 100)
+    degrees = _one_place(CURRENT.rounded_mean(1), CURRENT.mean)
     return [
-        F.concat(_one_place(tenths, CURRENT.mean), F.lit("°C")).alias("avg_temp_display"),
+        F.concat(degrees, F.lit("°C")).alias("avg_temp_display"),
         F.concat(arrow, percentage, F.lit("%")).alias("mom_temp_display"),
     ]
 
 
-def _one_place(exact_tenths: Column, approximation: Column) -> Column:
-    exact = (exact_tenths / 10).cast("decimal(33,1)").cast("string")
+def _one_place(exact: Column, approximation: Column) -> Column:
     rough = F.when(approximation.isNotNull(), F.format_string("%.1f", approximation))
-    return F.coalesce(exact, rough)
+    return F.coalesce(exact.cast("string"), rough)
 
 
 def card_labels(star: Star, by: Sequence[str] = (), slicers: Slicers = Slicers()) -> DataFrame:
     """The two ``temperature_labels`` per group and month."""
-    months = _monthly_sums(star, "temperature_c", by, slicers)
+    months = _monthly_sums(star, {"temperature_c": (CURRENT, PREVIOUS)}, by, slicers)
     return months.select(*by, "year", "month", *temperature_labels())
 
 
@@ -229,12 +251,12 @@ def _rank_names(
 ) -> DataFrame:
     names = star.sliced(slicers.over_all_cities()).aggregate([*by, "city_name"], sums)
     ranked = with_dense_rank(names, by, order, "rank")
-    return of_chosen_names(ranked, star, slicers).select(
+    return _of_chosen_names(ranked, star, slicers).select(
         *by, "city_name", value.alias("value"), "rank"
     )
 
 
-def of_chosen_names(rows: DataFrame, star: Star, slicers: Slicers) -> DataFrame:
+def _of_chosen_names(rows: DataFrame, star: Star, slicers: Slicers) -> DataFrame:
     """The rows whose ``city_name`` is that of a city which the slicers select."""
     if slicers == slicers.over_all_cities():
         return rows

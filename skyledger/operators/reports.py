@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock
 from skyledger.functions.sums import ExactSums, Spread, Sums
 from skyledger.functions.values import finite
-from skyledger.operators import anomalies, measures
+from skyledger.operators import anomalies, measures, quality
 from skyledger.operators.anomalies import BASELINE, TEMPERATURE_FLAGS
 from skyledger.operators.measures import CURRENT, PREVIOUS
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Slicers, Star, regrouped
+from skyledger.storage.scratch import materialize
 
 MONTHS = (
     "january february march april may june july august september october november december"
@@ -131,6 +133,41 @@ def freshness(star: Star, now: datetime | None = None, stale_after_hours: float
     )
 
 
+def fetch_freshness(
+    staged: DataFrame, registry: DataFrame, now: datetime | None = None, stale_after_hours: float = 2
+) -> DataFrame:
+    """The age of the last fetch that passed the checks, per registered city and in total.
+
+    ``hidden_by_forecast`` marks the stale rows whose forecast hours would still look fresh.
+    """
+    verdicts = materialize(quality.run_checks(staged, registry, ["run_id"]).select("run_id", "passed"))
+    fetches = staged.groupBy("run_id", "city_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max(quality.instant_of(staged)).alias("furthest")
+    )
+    times = {
+        "last_fetched_at": F.col("fetched_at"),
+        "last_accepted_at": F.when(F.col("passed"), F.col("fetched_at")),
+        "latest_utc": F.when(F.col("passed"), F.col("furthest")),
+    }
+    cities = (
+        lookup_join(fetches, verdicts, "run_id", drawn_from=staged)
+        .groupBy("city_id")
+        .agg(*(F.max(time).alias(name) for name, time in times.items()))
+        .join(registry.select("city_id", F.lit(True).alias("is_listed")), "city_id", "full")
+    )
+
+    def hours_since(instant: str) -> Column:
+        return clock.micros_between(instant, F.lit(clock.as_utc(now))) / clock.HOUR_MICROS
+
+    age = hours_since("last_accepted_at")
+    is_stale = F.coalesce(age > stale_after_hours, F.lit(True))
+    looks_fresh = F.coalesce(hours_since("latest_utc") <= stale_after_hours, F.lit(False))
+    latest = (F.max(name).alias(name) for name in times)
+    return _with_total(cities, "city_id", F.col("is_listed"), *latest).withColumns(
+        {"age_hours": age, "is_stale": is_stale, "hidden_by_forecast": is_stale & looks_fresh}
+    )
+
+
 def calendar_drilldown(star: Star, slicers: Slicers = Slicers()) -> DataFrame:
     """The base measures and the number of cities for all time, and each year down to each day."""
     sums, levels = measures.base_sums(), ("year", "quarter", "month", "full_date")

@@ -13,7 +13,7 @@ from skyledger.functions import clock
 from skyledger.functions.sums import ExactSums, six_places
 from skyledger.functions.values import finite
 from skyledger.operators.columns import with_column_once
-from skyledger.operators.skew import fits_broadcast, lookup_join
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Star
 from skyledger.schemas import CITY_ATTRIBUTES, CITY_COLUMNS, MEASURES
 
@@ -43,6 +43,11 @@ def daily_city_summary(star: Star) -> DataFrame:
         F.min(finite("temperature_c")).alias("coldest"),
         *(part for measure in sums.values() for part in measure.of_readings()),
     )
+
+    def mean(name: str) -> Column:
+        return F.coalesce(sums[name].rounded_mean(2), sums[name].mean)
+
+    rain = sums["precipitation_mm"]
     calendar = ("date_key", "full_date", "year", "month", "month_name", "quarter", "is_weekend")
     return (
         lookup_join(city_days, star.dim_date.select(*calendar), "date_key")
@@ -51,13 +56,13 @@ def daily_city_summary(star: Star) -> DataFrame:
             *calendar,
             *CITY_COLUMNS,
             "hourly_record_count",
-            sums["temperature_c"].rounded_mean(2).alias("avg_temp_c"),
+            mean("temperature_c").alias("avg_temp_c"),
             F.round(six_places(F.col("warmest")), 2).alias("max_temp_c"),
             F.round(six_places(F.col("coldest")), 2).alias("min_temp_c"),
-            sums["relative_humidity"].rounded_mean(2).alias("avg_humidity_pct"),
-            F.round(sums["precipitation_mm"].total, 2).alias("total_precipitation_mm"),
-            sums["wind_speed_kmh"].rounded_mean(2).alias("avg_wind_speed_kmh"),
-            sums["surface_pressure_hpa"].rounded_mean(2).alias("avg_pressure_hpa"),
+            mean("relative_humidity").alias("avg_humidity_pct"),
+            F.coalesce(rain.rounded_total(2), rain.total).alias("total_precipitation_mm"),
+            mean("wind_speed_kmh").alias("avg_wind_speed_kmh"),
+            mean("surface_pressure_hpa").alias("avg_pressure_hpa"),
         )
     )
 
@@ -78,23 +83,7 @@ def recent_trend(star: Star, today: date | None = None, days: int = 7) -> DataFr
 
 def latest_city_snapshot(star: Star) -> DataFrame:
     """Each city's readings at its latest stored hour. Ties are all kept."""
-    latest_hours = (
-        star.facts.groupBy("city_id")
-        .agg(F.max("timestamp_utc").alias("timestamp_utc"))
-        .join(star.dim_city, "city_id")
-    )
-    hour = ["city_id", "timestamp_utc"]
-    if fits_broadcast(star.dim_city):
-        latest = star.facts.join(F.broadcast(latest_hours), hour)
-    else:
-        # Each scan task passes on only the newest of its own rows of a city.
-        newest_first = Window.partitionBy("city_id", "task").orderBy(F.desc("timestamp_utc"))
-        candidates = (
-            star.facts.withColumn("task", F.spark_partition_id())
-            .withColumn("place", F.rank().over(newest_first))
-            .where(F.col("place") == 1)
-        )
-        latest = lookup_join(candidates, latest_hours, hour, drawn_from=star.facts)
+    latest = _first_of_each_city(star, 1, F.desc("timestamp_utc"))
     shown = ("temperature_c", "relative_humidity", "precipitation_mm", "wind_speed_kmh")
     return latest.select(*CITY_ATTRIBUTES, "timestamp_utc", "timestamp_local", *shown)
 
@@ -103,7 +92,7 @@ def latest_records(star: Star, rows: int = 10) -> DataFrame:
     """The newest facts, numbered from 1. City and key decide among facts of the same hour."""
     order = (F.desc("timestamp_utc"), "city_id", "metric_id")
     return (
-        star.with_cities("city_name")
+        _first_of_each_city(star, rows, *order)
         .select("metric_id", "city_id", "city_name", "timestamp_utc", *MEASURES)
         .orderBy(*order)
         .limit(rows)
@@ -111,6 +100,13 @@ def latest_records(star: Star, rows: int = 10) -> DataFrame:
     )
 
 
+def _first_of_each_city(star: Star, places: int, *order: Column | str) -> DataFrame:
+    """Each city's leading facts with its attributes. Scan tasks pass on only their own leaders."""
+    place = F.rank().over(Window.partitionBy("city_id").orderBy(*order))
+    leaders = star.facts.withColumn("place", place).where(F.col("place") <= places)
+    return leaders.join(star.dim_city, "city_id")
+
+
 def day_weather() -> list[Column]:
     """Aggregates for the unrounded summary of a day's facts."""
     temperature = finite("temperature_c")
