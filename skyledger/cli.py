@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import as_utc
 from skyledger.operators.audits import verify_tables
 from skyledger.operators.star import Slicers
-from skyledger.operators.views import register_views
-from skyledger.plans import etl, replay
+from skyledger.plans import etl, replay, stored_views
 from skyledger.plans.vetting import LoadRules
 from skyledger.queries.catalog import all_queries
 from skyledger.session import JDBC_URL, build_session
-from skyledger.sources.archive import RETENTION_DAYS
+from skyledger.sources.archive import RETENTION_DAYS, payload_archive
 from skyledger.sources.database import SqlWarehouse
-from skyledger.sources.datasets import read_raw_folder, read_registry
+from skyledger.sources.datasets import read_empty_files, read_raw_folder, read_registry
 from skyledger.sources.service import Service, fetch_responses
 from skyledger.sources.warehouse import Warehouse
-from skyledger.storage.table import Table
 from skyledger.streaming.feeds import catch_up, watch_raw_folder
 from skyledger.streaming.ingest import ingest_dumps
 
@@ -32,7 +30,6 @@ _LOCATIONS = {
     "dumps": "a folder of weather_raw_<time>.json files",
     "warehouse": "the folder of the warehouse",
     "data": "a folder of the Parquet tables that the queries read",
-    "table": "the folder of one stored table or archive",
 }
 
 
@@ -58,9 +55,11 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def reload(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the runs of the archive again without fetching, and show those that were voided."""
-    archived = Table.open(spark, options.archive).read()
+    archive = payload_archive(spark, options.archive)
+    if not archive.exists():
+        raise SystemExit(f"there is no archive at {options.archive}")
     warehouse, registry = _warehouse(spark, options), read_registry(spark, options.registry)
-    voided = replay.load_archived_runs(archived, registry, warehouse, _rules(options))
+    voided = replay.load_archived_runs(archive.read(), registry, warehouse, _rules(options))
     return _deliver(voided, options)
 
 
@@ -69,6 +68,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, registry = _warehouse(spark, options), read_registry(spark, options.registry)
     job = ingest_dumps(watch_raw_folder(spark, options.dumps), registry, warehouse, _rules(options))
     catch_up(job, f"{warehouse.path}/ingest_progress")
+    replay.list_empty_dumps(read_empty_files(spark, options.dumps), warehouse)
     return 0
 
 
@@ -79,7 +79,9 @@ def verify(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a SQL statement over the warehouse's tables and views."""
-    register_views(_existing_warehouse(spark, options).star(), options.today)
+    stored_views.publish_views(_existing_warehouse(spark, options))
+    stored_views.attach_warehouse(spark, options.warehouse)
+    stored_views.set_today(spark, options.today)
     return _deliver(spark.sql(options.statement), options)
 
 
@@ -95,13 +97,6 @@ def query(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(all_queries()[options.name](spark, options.data), options)
 
 
-def unused(spark: SparkSession, options: argparse.Namespace) -> int:
-    """List the folders that a table no longer uses, for your storage tools to delete."""
-    for folder in Table.open(spark, options.table).unused_folders():
-        print(folder)
-    return 0
-
-
 def _rules(options: argparse.Namespace) -> LoadRules:
     return LoadRules(merge_colliding_hours=options.merge_colliding_hours)
 
@@ -112,7 +107,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     warehouse = _warehouse(spark, options)
-    if not warehouse.facts.version:
+    if not warehouse.facts.exists():
         raise SystemExit(f"there is no warehouse at {options.warehouse}")
     return warehouse
 
@@ -159,7 +154,6 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--url", help=f"a JDBC URL, in place of the setting {JDBC_URL}")
     publishing.add_argument("--since", type=date.fromisoformat, help="leave earlier dates out")
     add(query, "data", has_rows=True).add_argument("name", choices=all_queries(), metavar="name")
-    add(unused, "table")
     return parser
 
 

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import METRICS, Metric
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 _READABLE_TEXT = r'\A"(?: *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *|NaN)"\z'
 
 
@@ -20,9 +24,25 @@ def parse_object(text: Column, fields: str) -> Column:
     return _parse_whole(text, fields, as_list=False)
 
 
-def parse_object_list(text: Column, fields: str) -> Column:
-    """``text`` as structs of the DDL ``fields``; null unless it is one JSON array of objects."""
-    return _parse_whole(text, fields, as_list=True)
+def parse_forecasts(
+    text: Column, fields: Sequence[str], metrics: Sequence[Metric], as_list: bool
+) -> Column:
+    """``text`` as a struct of the DDL ``fields`` and a variant ``hourly``, or a list of such.
+
+    The result is null unless ``text`` is one complete JSON object, or one array of objects. Of a
+    name that stands twice in ``hourly``, the last counts.
+    """
+    parsed = _parse_whole(text, ", ".join([*fields, "hourly variant"]), as_list)
+
+    # A variant takes an ``hourly`` of any shape, but no repeated name. For a struct it is the other
+    # way round. Only a text that fails as the first is parsed again as the second.
+    lists = ", ".join(f"{name} variant" for name in ["time", *(m.source for m in metrics)])
+    by_name = _parse_whole(text, ", ".join([*fields, f"hourly struct<{lists}>"]), as_list)
+    converted = F.transform(
+        by_name if as_list else F.array(by_name),
+        lambda payload: payload.withField("hourly", F.to_variant_object(payload["hourly"])),
+    )
+    return F.coalesce(parsed, converted if as_list else converted[0])
 
 
 def _parse_whole(text: Column, fields: str, as_list: bool) -> Column:

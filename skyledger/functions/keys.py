@@ -23,10 +23,14 @@ def has_key() -> Column:
     return F.col("metric_id").isNotNull() & (F.col("metric_id") != "")
 
 
+def has_wrong_key() -> Column:
+    """Whether a fact's key is not the one that follows from its city and hour."""
+    return F.col("metric_id") != metric_id("city_id", "timestamp_utc")
+
+
 def is_misfiled() -> Column:
-    """Whether a fact's key and date are not those that follow from its city and hour."""
-    has_wrong_key = F.col("metric_id") != metric_id("city_id", "timestamp_utc")
-    return has_wrong_key | (F.col("date_key") != date_key("timestamp_utc"))
+    """Whether a fact has a wrong key, or a date other than that of its hour."""
+    return has_wrong_key() | (F.col("date_key") != date_key("timestamp_utc"))
 
 
 def origin(

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import iso_text, parse_utc_text
-from skyledger.functions.documents import has_unreadable_value, parse_object_list, typed_hourly
+from skyledger.functions.documents import has_unreadable_value, parse_forecasts, typed_hourly
 from skyledger.operators.clean import explode_hours
 from skyledger.operators.skew import lookup_join, spread_documents
 from skyledger.schemas import CITY_COLUMNS, METRICS, Metric
 
 _NAME_PATTERN = r"\Aweather_raw_(\d{4}-\d\d-\d\d)_(\d\d)(\d\d)(\d\d)\.json\z"
-_PAYLOAD_FIELDS = ", ".join([*(f"{name} string" for name in CITY_COLUMNS), "hourly variant"])
+_CITY_FIELDS = [f"{name} string" for name in CITY_COLUMNS]
 
 
 def dump_name(fetched_at: Column | str) -> Column:
@@ -47,11 +47,12 @@ def parse_dumps(files: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFr
 
     A dump that is no complete JSON array of objects gives a single row with its ``read_error``.
     """
+    payloads = parse_forecasts(F.col("content"), _CITY_FIELDS, metrics, as_list=True)
     dumps = (
         files.select("file_name", dump_time(F.col("file_name")).alias("fetched_at"), "content")
         .where(F.col("fetched_at").isNotNull())
         .transform(spread_documents, "file_name")
-        .withColumn("content", parse_object_list(F.col("content"), _PAYLOAD_FIELDS))
+        .withColumn("content", payloads)
         .withColumn("is_damaged", F.col("content").isNull())
     )
     elements = F.posexplode_outer("content").alias("payload_index", "payload")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import hourly_times, parse_object
+from skyledger.functions.documents import hourly_times, parse_forecasts, parse_object
 from skyledger.operators.dumps import dump_name, typed_payloads
 from skyledger.operators.skew import lookup_join, spread_documents
 from skyledger.schemas import ARCHIVED_PAYLOADS, CITY_COLUMNS, METRICS, Metric
@@ -97,8 +97,8 @@ def of_complete_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup_join(rows, failed, "run_id", "left_anti")
 
 
-def _parsed_body() -> Column:
-    return parse_object(F.col("body"), "hourly variant")
+def _parsed_body(metrics: Sequence[Metric] = ()) -> Column:
+    return parse_forecasts(F.col("body"), [], metrics, as_list=False)
 
 
 def with_hour_count(archived: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def parse_archived(archived: DataFrame, metrics: Sequence[Metric] = METRICS) ->
     """Archive records as payloads with a typed ``hourly`` and a ``read_error``."""
     documents = (
         spread_documents(archived, *REQUEST_KEY)
-        .withColumn("body", _parsed_body())
+        .withColumn("body", _parsed_body(metrics))
         .withColumns({"is_damaged": F.col("body").isNull(), "hourly": F.col("body.hourly")})
     )
     return typed_payloads(documents.drop("body"), metrics)

@@ -23,7 +23,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``name``: the non-null ``column`` of the group's previous row, or null for the first.
 
-    Rows that tie in ``order`` must be copies. In a hot group they are reduced to one.
+    Rows that tie in ``order`` must be copies. All are kept.
     """
     ordinary, chunks = _split_hot_groups(rows, keys, order)
     result = ordinary.withColumn(name, F.lag(column).over(_window(keys, order)))
@@ -84,7 +84,7 @@ def _split_hot_groups(
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return rows, None
-    ranged = rows.where(is_hot).distinct().repartitionByRange(*keys, *order)
+    ranged = rows.where(is_hot).repartitionByRange(*keys, *order)
     # Range bounds come from a sample, so the chunks are written down before they are used twice.
     return rows.where(~is_hot), materialize(ranged.withColumn("_chunk", F.spark_partition_id()))
 

@@ -1,8 +1,7 @@
 """What loading means when the same hour is fetched many times.
 
 A fact keeps the city, date and times with which it was first seen, and takes all its measures,
-nulls included, from its latest fetch. Both are chosen by ``origin`` and not by arrival, so a merge
-gives the same table however its input is ordered, split or repeated.
+nulls included, from its last fetch. Within a batch, first and last go by ``origin``.
 """
 
 from __future__ import annotations
@@ -12,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import has_key, origin
+from skyledger.functions.clock import utc_date
+from skyledger.functions.keys import has_key, has_wrong_key, origin
 from skyledger.functions.values import nan_to_null
 from skyledger.operators.ordered import with_previous
 from skyledger.operators.quality import instant_of, with_instant
-from skyledger.operators.skew import fits_broadcast
+from skyledger.operators.skew import with_presence
 from skyledger.schemas import FACT_ATTRIBUTES, MEASURES
+from skyledger.storage.scratch import materialize
 
 
 def with_origin(staged: DataFrame) -> DataFrame:
@@ -63,11 +64,12 @@ def count_versions(staged: DataFrame) -> DataFrame:
     return staged.groupBy("metric_id").agg(F.count_distinct("row_id").alias("versions"))
 
 
-def merge(stored: DataFrame, offered: DataFrame) -> DataFrame:
+def merge(stored: DataFrame, offered: DataFrame, by_fetch_time: bool = False) -> DataFrame:
     """The ``stored`` facts after taking in the collapsed ``offered`` ones.
 
-    A stored fact without origins is older than any offer. Columns that only the stored facts have
-    keep their values.
+    An offer overwrites the measures of a stored fact and nothing else. With ``by_fetch_time`` the
+    two compete by origin instead, so that late or repeated batches give the same table; a stored
+    fact without origins is then older than any offer. Columns that offers lack keep their values.
     """
 
     def old(name: str) -> Column:
@@ -76,10 +78,10 @@ def merge(stored: DataFrame, offered: DataFrame) -> DataFrame:
     def new(name: str) -> Column:
         return F.col(f"offered.{name}")
 
-    is_first = old("is_stored").isNull() | (new("first_origin") < old("first_origin"))
-    is_last = new("last_origin").isNotNull() & (
-        old("last_origin").isNull() | (new("last_origin") >= old("last_origin"))
-    )
+    is_first, is_last = old("is_stored").isNull(), new("last_origin").isNotNull()
+    if by_fetch_time:
+        is_first |= new("first_origin") < old("first_origin")
+        is_last &= old("last_origin").isNull() | (new("last_origin") >= old("last_origin"))
 
     def merged(name: str) -> Column:
         if name not in offered.columns:
@@ -103,13 +105,29 @@ def _differences(one: str, other: str) -> Column:
     return sum((~F.col(one)[name].eqNullSafe(F.col(other)[name])).cast("int") for name in MEASURES)
 
 
+def _with_keys_of(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """The facts whose keys occur in ``batch``.
+
+    Two right keys are only equal on the same date. So apart from a wrong key on either side, the
+    facts of other dates are dropped before the join.
+    """
+    day = utc_date("timestamp_utc").alias("day")
+    days = materialize(batch.select(day).distinct())
+    wrong_keys = materialize(batch.where(has_wrong_key()).select("metric_id").distinct())
+    return (
+        with_presence(facts.select("*", day), days, "day", "is_near")
+        .transform(with_presence, wrong_keys, "metric_id", "is_named")
+        .where(F.col("is_near") | F.col("is_named") | has_wrong_key())
+        .join(batch.select("metric_id").distinct(), "metric_id", "left_semi")
+    )
+
+
 def change_feed(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """The staged rows that would insert a key or change one of its measures, if loaded in order."""
-    rows = loadable(staged).select("row_id", "metric_id", "fetched_at", _measures().alias("new"))
-    stored = facts.select("metric_id", _measures().alias("new"))
-    if fits_broadcast(staged):
-        keys = staged.select("metric_id").distinct()
-        stored = stored.join(F.broadcast(keys), "metric_id", "left_semi")
+    columns = ("row_id", "metric_id", "fetched_at", _measures().alias("new"))
+    batch = materialize(loadable(staged).select(*columns, "city_id", "timestamp_utc").distinct())
+    rows = batch.drop("city_id", "timestamp_utc")
+    stored = _with_keys_of(facts, batch).select("metric_id", _measures().alias("new"))
     # A stored fact has no fetch time, so it sorts first and is the predecessor of its key's rows.
     history = rows.unionByName(stored, allowMissingColumns=True)
     is_insert = F.col("old").isNull()

@@ -17,7 +17,7 @@ from skyledger.operators.dimensions import rows_offered
 from skyledger.operators.extract import parse_archived
 from skyledger.plans.extraction import Extraction, extract_complete_runs
 from skyledger.plans.vetting import LoadRules, Vetted, vet_batches
-from skyledger.sources.archive import RETENTION_DAYS, expire_payloads, payload_archive
+from skyledger.sources.archive import RETENTION_DAYS, Expiry, expire_payloads, payload_archive
 from skyledger.sources.datasets import read_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.storage.scratch import Scratch
@@ -25,11 +25,11 @@ from skyledger.storage.table import daily_table, keep_rows
 
 
 class EtlResult(NamedTuple):
-    """The stored run log and alerts, and the number of archived payloads that expired."""
+    """The stored run log and alerts, and what became of old archived payloads."""
 
     run_log: DataFrame
     alerts: DataFrame
-    expired_payloads: int = 0
+    retention: Expiry = Expiry()
 
 
 def run_etl(
@@ -64,7 +64,7 @@ def load_responses(
         observations = vetted.observations.withColumn("origin", origin("run_id"))
         Warehouse(spark, warehouse_dir).load(observations)
         result = _record_runs(extraction, vetted, warehouse_dir, scratch)
-    return result._replace(expired_payloads=expire_payloads(archive, now, retention_days))
+    return result._replace(retention=expire_payloads(archive, now, retention_days))
 
 
 def rehearse(

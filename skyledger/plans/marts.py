@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.series import attribute_history
 from skyledger.operators.star import Slicers, Star
 from skyledger.operators.views import day_weather
+from skyledger.sources.warehouse import BY_DATE
 from skyledger.storage.scratch import Scratch
 from skyledger.storage.table import Table
 
@@ -44,23 +46,30 @@ def publish_report_model(star: Star, path: str, month: tuple[int, int] | None =
     return table
 
 
+def write_city_history(staged: DataFrame, path: str) -> Table:
+    """Write the versions of all cities, which the insert-only dimension does not keep."""
+    history = attribute_history(staged)
+    table = Table(staged.sparkSession, path, history.schema)
+    table.overwrite(history)
+    return table
+
+
 def summarize_days(facts: DataFrame) -> DataFrame:
     """The unrounded summary of each city and ``date_key``."""
     return facts.groupBy(*_CITY_DAY).agg(*day_weather())
 
 
 def summary_table(summary: DataFrame, path: str) -> Table:
-    """A table for rows like those of ``summary``. They are few, so it is split by month."""
-    by_month = {"month_key": "date_key div 100"}
-    return Table(summary.sparkSession, path, summary.schema, by_month, ("date_key", "city_id"))
+    """A table for rows like those of ``summary``, split like the facts."""
+    return Table(summary.sparkSession, path, summary.schema, BY_DATE, _CITY_DAY)
 
 
 def build_daily_summary(facts: Table, path: str) -> Table:
     """Write the summary of all stored facts, unless it exists."""
-    summary = summarize_days(facts.read()).withColumn("refreshed", F.lit(False))
+    summary = summarize_days(facts.prepare().read()).withColumn("refreshed", F.lit(False))
     table = summary_table(summary, path)
-    if not table.version:
-        table.overwrite(summary)
+    if table.prepare().is_empty():
+        table.append(summary)
     return table
 
 

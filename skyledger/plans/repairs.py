@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_key
 from skyledger.functions.keys import is_misfiled, metric_id
+from skyledger.operators.skew import lookup_join
 from skyledger.sources.warehouse import Warehouse
 from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import Table
 
 
 def complete_dimensions(warehouse: Warehouse, registry: DataFrame) -> None:
@@ -16,7 +18,7 @@ def complete_dimensions(warehouse: Warehouse, registry: DataFrame) -> None:
 
     Dates follow from their keys. A city can only be added if the registry still knows it.
     """
-    facts = warehouse.facts.read()
+    facts = warehouse.create().facts.read()
     warehouse.insert_dates(facts)
     with_facts = registry.join(facts.select("city_id").distinct(), "city_id", "left_semi")
     warehouse.dim_city.insert_absent(with_facts, ["city_id"])
@@ -26,23 +28,26 @@ def refile_facts(warehouse: Warehouse) -> list[int]:
     """Give every fact the key and date that follow from its hour; returns the rewritten dates.
 
     Of the facts that share an hour, one stays: the one that had the right key, or else the one
-    fetched last, or else the one with the greatest old key.
+    fetched last, or else the one with the greatest old key. The others are kept, as they were, in
+    the warehouse's table ``displaced_facts``.
     """
-    facts, right_key = warehouse.facts, metric_id("city_id", "timestamp_utc")
+    facts, right_key = warehouse.create().facts, metric_id("city_id", "timestamp_utc")
+    corrections = {"metric_id": right_key, "date_key": date_key("timestamp_utc")}
     claim = F.struct(F.col("metric_id") == right_key, "last_origin", "metric_id")
-    corrections = {
-        "claim": claim,
-        "filed_under": F.col("date_key"),
-        "metric_id": right_key,
-        "date_key": date_key("timestamp_utc"),
-    }
     with Scratch(warehouse.spark) as scratch:
-        moved = scratch.hold(facts.read().where(is_misfiled()).withColumns(corrections))
-        both_dates = F.explode(F.array("filed_under", "date_key")).alias("date_key")
-        dates = facts.partitions_of(moved.select(both_dates))
-        if dates:
-            sound = facts.read(dates).where(~is_misfiled())
-            best = F.max_by(F.struct(*sound.columns), "claim").alias("fact")
-            refiled = moved.groupBy("metric_id").agg(best).select("fact.*")
-            facts.replace(sound.unionByName(refiled.join(sound, "metric_id", "left_anti")), dates)
+        misfiled = scratch.hold(facts.read().where(is_misfiled()))
+        dates = facts.partitions_of(misfiled.union(misfiled.withColumns(corrections)))
+        if not dates:
+            return []
+        sound = facts.read(dates).where(~is_misfiled())
+        staying = scratch.hold(
+            misfiled.groupBy(right_key.alias("right_key"))
+            .agg(F.max_by(F.struct(*misfiled.columns), claim).alias("fact"))
+            .join(sound.select(F.col("metric_id").alias("right_key")), "right_key", "left_anti")
+            .select("fact.*")
+        )
+        displaced = lookup_join(misfiled, staying.select("metric_id"), "metric_id", "left_anti")
+        listed = Table(warehouse.spark, f"{warehouse.path}/displaced_facts", misfiled.schema)
+        listed.append(displaced.subtract(listed.prepare().read()))
+        facts.replace(sound.unionByName(staying.withColumns(corrections)), dates)
     return dates

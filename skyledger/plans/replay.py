@@ -11,7 +11,7 @@ from skyledger.operators.extract import parse_archived
 from skyledger.plans.vetting import LoadRules, vet_batches
 from skyledger.sources.warehouse import Warehouse
 from skyledger.storage.scratch import Scratch, materialize
-from skyledger.storage.table import keep_rows
+from skyledger.storage.table import Table, keep_rows
 
 
 def read_dumps(files: DataFrame, unreadable_path: str) -> DataFrame:
@@ -32,17 +32,33 @@ def load_dumps(
     with Scratch(warehouse.spark) as scratch:
         payloads = dumps.parse_dumps(files, rules.metrics)
         vetted = vet_batches(payloads, "file_name", registry, scratch, rules)
-        warehouse.load(vetted.observations.withColumn("origin", origin(file_name="file_name")))
+        observations = vetted.observations.withColumn("origin", origin(file_name="file_name"))
+        warehouse.load(observations, by_fetch_time=True)
         voided = vetted.failures.withColumn("fetched_at", dumps.dump_time(F.col("file_name")))
         return keep_rows(voided, f"{warehouse.path}/voided_dumps", ["file_name"]).read()
 
 
+def list_empty_dumps(empty_files: DataFrame, warehouse: Warehouse) -> None:
+    """Add the dumps among ``empty_files``, which no file stream delivers, to ``voided_dumps``."""
+    voided = dumps.unreadable_dumps(dumps.parse_dumps(empty_files)).select(
+        "file_name",
+        F.lit(None).cast("string").alias("failed_check"),
+        F.lit("clean_failed").alias("outcome"),
+        F.col("read_error").alias("error"),
+        "fetched_at",
+    )
+    keep_rows(voided, f"{warehouse.path}/voided_dumps", ["file_name"])
+
+
 def load_archived_runs(
     archived: DataFrame, registry: DataFrame, warehouse: Warehouse, rules: LoadRules = LoadRules()
 ) -> DataFrame:
-    """Load each sound run of the main job's own archive again; returns the voided runs."""
+    """Load each sound run of the main job's own archive again; returns its ``voided_runs``."""
     with Scratch(warehouse.spark) as scratch:
         payloads = parse_archived(archived, rules.metrics)
         vetted = vet_batches(payloads, "run_id", registry, scratch, rules)
-        warehouse.load(vetted.observations.withColumn("origin", origin("run_id")))
-        return materialize(vetted.failures)
+        observations = vetted.observations.withColumn("origin", origin("run_id"))
+        warehouse.load(observations, by_fetch_time=True)
+        voided = Table(warehouse.spark, f"{warehouse.path}/voided_runs", vetted.failures.schema)
+        voided.insert_absent(vetted.failures, ["run_id"])
+        return voided.read()

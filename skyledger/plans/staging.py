@@ -54,7 +54,7 @@ def load_checked_runs(
     _set_aside(passed.where(~fits), warehouse)
     observations = materialize(revisions.loadable(passed.where(fits)))
 
-    before = row_counts(warehouse.star()).toDF("tbl", "rows_before")
+    before = materialize(row_counts(warehouse.create().star())).toDF("tbl", "rows_before")
     warehouse.load(observations)
     after = row_counts(warehouse.star()).toDF("tbl", "rows_after")
     offers = rows_offered(observations, ["run_id"]).withColumnsRenamed(_OFFERED_TO)

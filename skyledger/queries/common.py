@@ -12,6 +12,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from skyledger.operators.star import Slicers
+from skyledger.sources.datasets import read_star
 from skyledger.sources.warehouse import Warehouse
 from skyledger.storage.scratch import Scratch
 
@@ -23,6 +24,7 @@ BACKTEST_SPLIT = datetime(2025, 10, 1, tzinfo=timezone.utc)
 REPORT_DATE = date(2025, 10, 24)
 HOME_COUNTRIES = Slicers(countries=("Avrenland", "Brelmark"))
 HOME_COUNTRIES_LATELY = replace(HOME_COUNTRIES, start=date(2025, 9, 15), end=REPORT_DATE)
+HOME_COUNTRIES_FROM_MID_NOVEMBER = replace(HOME_COUNTRIES_LATELY, start=date(2024, 11, 15))
 MONTH_SO_FAR = Slicers(start=REPORT_DATE.replace(day=1), end=REPORT_DATE)
 SINCE_JULY = Slicers(start=date(2025, 7, 1), end=REPORT_DATE)
 SINCE_LAST_DECEMBER = Slicers(start=date(2024, 12, 15), end=REPORT_DATE)
@@ -39,6 +41,6 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, output_path(spark, "warehouse"))
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A private copy of the data folder's warehouse."""
-    return empty_warehouse(spark).adopt(data_dir)
+def warehouse_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """A private copy of the data folder's warehouse, or of only some of its ``tables``."""
+    return empty_warehouse(spark).fill(read_star(spark, data_dir), *tables)

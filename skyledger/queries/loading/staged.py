@@ -16,9 +16,9 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_observations")
 
 
-def _marking_new_rows(after: DataFrame, inserted: DataFrame, key: str) -> DataFrame:
-    marks = inserted.select(key, F.lit(True).alias("inserted"))
-    return after.join(marks, key, "left").fillna(False, "inserted")
+def _marking_new_rows(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    marks = before.select(key, F.lit(False).alias("inserted"))
+    return after.join(marks, key, "left").fillna(True, "inserted")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +45,18 @@ def collapse_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension after adding the staged dates; stored rows never change."""
-    warehouse = warehouse_copy(spark, data_dir)
-    inserted = warehouse.insert_dates(_staged(spark, data_dir))
-    return _marking_new_rows(warehouse.dim_date.read(), inserted, "date_key")
+    warehouse = warehouse_copy(spark, data_dir, "dim_date")
+    before = warehouse.dim_date.read()
+    warehouse.insert_dates(_staged(spark, data_dir))
+    return _marking_new_rows(warehouse.dim_date.read(), before, "date_key")
 
 
 def upsert_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city dimension after adding the staged cities; a renamed city keeps its old name."""
-    warehouse = warehouse_copy(spark, data_dir)
-    inserted = warehouse.insert_cities(revisions.with_origin(_staged(spark, data_dir)))
-    return _marking_new_rows(warehouse.dim_city.read(), inserted, "city_id")
+    warehouse = warehouse_copy(spark, data_dir, "dim_city")
+    before = warehouse.dim_city.read()
+    warehouse.insert_cities(revisions.with_origin(_staged(spark, data_dir)))
+    return _marking_new_rows(warehouse.dim_city.read(), before, "city_id")
 
 
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "city_registry")
     monitor = boards.QualityMonitor(registry, output_path(spark, "quality"))
     replay_table(read_table(spark, data_dir, "staged_observations"), monitor.follow, "row_id")
-    return monitor.table.read()
+    return monitor.table.read().drop("last_batch")
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,4 @@ def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans in which each city was fetched at least every two hours; the breaks are outages."""
     sessions = boards.FetchSessions(spark, output_path(spark, "fetch_sessions"))
     replay_table(read_table(spark, data_dir, "forecast_responses"), sessions.follow, "response_id")
-    return sessions.table.read()
+    return sessions.table.read().drop("last_intake")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,26 +20,24 @@ RETENTION_DAYS = 30
 _log = logging.getLogger(__name__)
 
 
+class Expiry(NamedTuple):
+    """How many entries left an archive, and how many of these were also ``deleted`` from disk.
+
+    The others were written by earlier runs, and are kept in the archive's ``_superseded`` folder.
+    """
+
+    expired: int = 0
+    deleted: int = 0
+
+
 def payload_archive(spark: SparkSession, path: str) -> Table:
     """The archive that runs write: JSON lines, one per run and city, so any run can be split."""
     return daily_table(spark, path, ARCHIVED_PAYLOADS, "fetched_at", file_format="json")
 
 
 def archive_payloads(archive: Table, payloads: DataFrame) -> None:
-    """Add the payloads that are not archived yet, one per run and city.
-
-    The archive notes its newest fetch time, so a run that is newer still need not search it.
-    """
-    fetched = F.unix_micros("fetched_at")
-    first, last = payloads.agg(F.min(fetched), F.max(fetched)).first()
-    if first is None:
-        archive.create()
-        return
-    newest = archive.notes.get("newest_fetch") or archive.read().agg(F.max(fetched)).first()[0]
-    new = payloads
-    if newest is not None and first <= newest:
-        new, last = archive.absent(payloads, REQUEST_KEY), max(last, newest)
-    archive.append(new, sized_like=payloads, newest_fetch=last)
+    """Add the payloads that are not archived yet, one per run and city."""
+    archive.insert_absent(payloads, REQUEST_KEY)
 
 
 def file_archive(spark: SparkSession, path: str) -> Table:
@@ -46,27 +45,30 @@ def file_archive(spark: SparkSession, path: str) -> Table:
     return daily_table(spark, path, RAW_FILES, "modified_at")
 
 
-def expire_payloads(archive: Table, now: datetime | None = None, days: int = RETENTION_DAYS) -> int:
-    """Remove the payloads fetched strictly more than ``days`` ago; returns their number."""
+def expire_payloads(
+    archive: Table, now: datetime | None = None, days: int = RETENTION_DAYS
+) -> Expiry:
+    """Remove the payloads fetched strictly more than ``days`` ago."""
     return _expire(archive, "fetched_at", as_utc(now) - timedelta(days=days), F.lit(True))
 
 
-def expire_files(archive: Table, now: datetime | None = None, days: int = RETENTION_DAYS) -> int:
-    """Remove the ``.json`` files that landed strictly more than ``days`` ago; returns how many."""
+def expire_files(archive: Table, now: datetime | None = None, days: int = RETENTION_DAYS) -> Expiry:
+    """Remove the ``.json`` files that landed strictly more than ``days`` ago."""
     is_json = F.col("file_name").endswith(".json")
     return _expire(archive, "modified_at", as_utc(now) - timedelta(days=days), is_json)
 
 
-def _expire(archive: Table, instant: str, cutoff: datetime, can_expire: Column) -> int:
+def _expire(archive: Table, instant: str, cutoff: datetime, can_expire: Column) -> Expiry:
     """Rewrite only the days that hold expired entries. Days after the cutoff are not even read."""
+    stored_days = archive.prepare().partitions() if archive.exists() else []
+    old_days = [day for day in stored_days if day <= int(f"{cutoff:%Y%m%d}")]
     is_expired = can_expire & (F.col(instant) < cutoff)
-    old_days = [day for day in archive.written_partitions() if day <= int(f"{cutoff:%Y%m%d}")]
     expired = dict(
         archive.read(old_days).where(is_expired).groupBy(date_key(instant)).count().collect()
     )
+    deleted = sum(count for day, count in expired.items() if archive.is_of_this_run(day))
     if expired:
-        archive.replace(archive.read(expired).where(~is_expired), expired, **archive.notes)
-        archive.discard_own_unused()
-    removed = sum(expired.values())
-    _log.info("removed %d archive entries from before %s", removed, cutoff)
-    return removed
+        archive.replace(archive.read(expired).where(~is_expired), expired)
+    expiry = Expiry(sum(expired.values()), deleted)
+    _log.info("before %s, %d archive entries expired and %d of them were deleted", cutoff, *expiry)
+    return expiry

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.star import Star
+from skyledger.storage.files import Folder
 
 TABLES = {
     "city_registry": schemas.REGISTRY,
@@ -47,9 +49,19 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per file of a folder: ``file_name, modified_at, content``.
 
-    Spark passes over empty files and names that start with a dot or an underscore.
+    Spark passes over names that start with a dot or an underscore, which no dump has.
     """
-    return as_raw_files(spark.read.format("binaryFile").load(path))
+    with_content = as_raw_files(spark.read.format("binaryFile").load(path))
+    return with_content.union(read_empty_files(spark, path))
+
+
+def read_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of size zero, for which Spark's readers give no row, like ``read_raw_folder``."""
+    files = Folder(spark, path).empty_files()
+    names, millis = pa.array(list(files), "string"), pa.array(list(files.values()), "int64")
+    listed = spark.createDataFrame(pa.table({"name": names, "millis": millis}))
+    rows = listed.select("name", F.timestamp_millis("millis"), F.lit(""))
+    return rows.toDF(*schemas.RAW_FILES.names)
 
 
 def as_raw_files(binary_files: DataFrame) -> DataFrame:

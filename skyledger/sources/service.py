@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -33,27 +34,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ATTEMPTS = "city_id string, attempt int, http_status int, elapsed_ms int, body string"
 
-Transport = Callable[[str, float], tuple[int, str]]
+# From a URL and a timeout to the status, the body, and the Retry-After header if there is one.
+Transport = Callable[[str, float], tuple[int, str] | tuple[int, str, str]]
 
 
 def https_transport() -> Transport:
-    """A function from a URL and a timeout to the status and body. Certificates are verified."""
+    """The transport to the real service. Certificates are verified."""
     context = ssl.create_default_context()
 
-    def get(url: str, timeout_seconds: float) -> tuple[int, str]:
+    def get(url: str, timeout_seconds: float) -> tuple[int, str, str]:
         try:
             response = urlopen(url, timeout=timeout_seconds, context=context)
         except HTTPError as refusal:
             response = refusal
         with response:
-            return response.status, response.read().decode(errors="replace")
+            body = response.read().decode(errors="replace")
+            return response.status, body, response.headers.get("Retry-After", "")
 
     return get
 
 
+def _seconds_to_wait(retry_after: str = "") -> float:
+    """What a Retry-After header asks for, in seconds or as a date."""
+    if moment := parsedate_tz(retry_after):
+        return mktime_tz(moment) - time.time()
+    return float(retry_after) if retry_after.isdecimal() else 0.0
+
+
 @dataclass(frozen=True)
 class Service:
-    """Where and how to ask for forecasts. ``transport`` replaces HTTPS, in tests for example."""
+    """Where and how to ask for forecasts. ``transport`` replaces HTTPS, in tests for example.
+
+    A whole run has at most ``open_requests`` at a time, however large the cluster. Before a retry
+    it waits as long as the service asks, up to ``longest_wait_seconds``.
+    """
 
     url: str = "https://api.open-meteo.com/v1/forecast"
     hourly_fields: Sequence[str] = tuple(metric.source for metric in METRICS)
@@ -61,7 +75,8 @@ class Service:
     timeout_seconds: float = 15.0
     retries: int = RETRIES
     backoff_seconds: float = 1.0
-    requests_per_task: int = 16
+    longest_wait_seconds: float = 300.0
+    open_requests: int = 64
     transport: Transport | None = None
 
     def address(self, latitude: float, longitude: float, zone: str) -> str:
@@ -75,19 +90,20 @@ class Service:
         }
         return f"{self.url}?{urlencode(query)}"
 
-    def attempts(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def attempts(self, batches: Iterator[pd.DataFrame], tasks: int = 1) -> Iterator[pd.DataFrame]:
         """Ask for all cities of a batch at once; wait, then ask again for those that failed."""
-        transport = self.transport or https_transport()
+        transport, asked_waits = self.transport or https_transport(), []
 
         def ask(url: str) -> tuple[int | None, int, str | None]:
             started = time.monotonic()
             try:
-                status, body = transport(url, self.timeout_seconds)
+                status, body, *retry_after = transport(url, self.timeout_seconds)
+                asked_waits.append(_seconds_to_wait(*retry_after))
             except (OSError, HTTPException):
                 status, body = None, None
             return status, round((time.monotonic() - started) * 1000), body
 
-        with ThreadPoolExecutor(self.requests_per_task) as pool:
+        with ThreadPoolExecutor(self.open_requests // tasks) as pool:
             for cities in batches:
                 pending = {
                     city.city_id: self.address(city.latitude, city.longitude, city.timezone)
@@ -97,7 +113,9 @@ class Service:
                     if not pending:
                         break
                     if attempt > 1:
-                        time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
+                        wait = max([self.backoff_seconds * 2 ** (attempt - 2), *asked_waits])
+                        time.sleep(min(wait, self.longest_wait_seconds))
+                    asked_waits.clear()
                     answers = dict(zip(pending, pool.map(ask, pending.values())))
                     rows = [(city_id, attempt, *answer) for city_id, answer in answers.items()]
                     yield pd.DataFrame(rows, dtype=object)
@@ -109,22 +127,18 @@ class Service:
 
 
 def fetch_responses(
-    registry: DataFrame,
-    service: Service = Service(),
-    run_at: datetime | None = None,
-    tasks: int | None = None,
+    registry: DataFrame, service: Service = Service(), run_at: datetime | None = None
 ) -> DataFrame:
     """Make one run over all cities of ``registry`` and return its response log.
 
     The log is written down at once, so that later actions cannot fetch again and see other values.
-    At most ``tasks`` times ``service.requests_per_task`` requests are open at a time.
     """
     run_at = as_utc(run_at)
-    cities = registry.select("city_id", "latitude", "longitude", "timezone").repartition(
-        tasks or registry.sparkSession.sparkContext.defaultParallelism, "city_id"
-    )
+    tasks = min(registry.sparkSession.sparkContext.defaultParallelism, service.open_requests)
     log = (
-        cities.mapInPandas(service.attempts, _ATTEMPTS)
+        registry.select("city_id", "latitude", "longitude", "timezone")
+        .repartition(tasks, "city_id")
+        .mapInPandas(lambda batches: service.attempts(batches, tasks), _ATTEMPTS)
         .withColumn("run_at", F.lit(run_at))
         .withColumn("run_id", F.unix_millis("run_at"))
         .withColumn("response_id", F.xxhash64("run_id", "city_id", "attempt"))

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import is_misfiled
+from skyledger.functions.clock import date_key
+from skyledger.functions.keys import has_wrong_key, is_misfiled
 from skyledger.operators import dimensions, revisions
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Star
 from skyledger.schemas import DIM_CITY, DIM_DATE, DOUBLE, LONG, STORED_FACTS, TEXT, struct
-from skyledger.sources.datasets import table_path
+from skyledger.session import hot_key_rows
 from skyledger.storage.scratch import Scratch
 from skyledger.storage.table import Table
 
+# The folder of a date_key: its own if it spells a date from 1940 to 2099, and else a common one.
+ODD_DAY = 0
+BY_DATE = {
+    "day": "if(date_key BETWEEN 19400101 AND 20991231"
+    f" AND try_to_date(string(date_key), 'yyyyMMdd') IS NOT NULL, date_key, {ODD_DAY})"
+}
+
 
 class Warehouse:
-    """The two dimensions and the fact table under ``path``. Facts are split by ``date_key``.
+    """The two dimensions and the fact table under ``path``. Facts are split ``BY_DATE``.
 
     Loads take observations: rows with the fact and city columns and an ``origin``.
+
+    A regular key follows from its hour and so fixes its date. A side table lists the facts for
+    which that fails, so a load finds its keys without reading the history.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -26,75 +37,94 @@ class Warehouse:
         self.path = path
         self.dim_date = Table(spark, f"{path}/dim_date", DIM_DATE)
         self.dim_city = Table(spark, f"{path}/dim_city", DIM_CITY)
-        self.facts = Table(
-            spark,
-            f"{path}/fact_weather_metrics",
-            STORED_FACTS,
-            partition_by={"date_key": "date_key"},
-            sort_by=("city_id", "timestamp_utc"),
-        )
+        by_hour = ("city_id", "timestamp_utc")
+        self.facts = Table(spark, f"{path}/fact_weather_metrics", STORED_FACTS, BY_DATE, by_hour)
         self.tables = {
             "dim_date": self.dim_date,
             "dim_city": self.dim_city,
             "fact_weather_metrics": self.facts,
         }
+        places = struct(metric_id=TEXT, date_key=LONG)
+        self._misfiled = Table(spark, f"{path}/misfiled_facts", places)
 
     def create(self) -> Warehouse:
-        """Create those of the three tables that are absent."""
-        for table in self.tables.values():
-            table.create()
+        """Create the tables that are absent, and finish the writes of a job that stopped."""
+        for table in (*self.tables.values(), self._misfiled):
+            table.prepare()
         return self
 
-    def adopt(self, data_dir: str) -> Warehouse:
-        """Create the absent tables as copies of those in a data folder, which is never changed."""
-        for name, table in self.tables.items():
-            table.adopt(table_path(data_dir, name))
+    def fill(self, star: Star, *names: str) -> Warehouse:
+        """Copy the tables of ``star``, or only the named ones, into those that are still empty."""
+        self.create()
+        for name in names or self.tables:
+            table, rows = self.tables[name], star.tables()[name]
+            if not table.is_empty():
+                continue
+            if table is self.facts:
+                self._misfiled.insert_absent(rows.where(is_misfiled()), ["metric_id", "date_key"])
+            table.append(table.read().unionByName(rows, allowMissingColumns=True), sized_like=rows)
         return self
 
     def star(self) -> Star:
         """The current state, for the analytics."""
-        facts = self.facts.read().drop("first_origin", "last_origin")
+        facts = self.facts.read([ODD_DAY])
+        if not self.facts.is_empty():
+            # Taking the key from the folder name lets a filter on it skip whole folders.
+            regular = self.spark.read.schema(struct(facts.schema, day=LONG)).parquet(self.facts.path)
+            regular = regular.where(F.col("day") != ODD_DAY).withColumn("date_key", F.col("day"))
+            facts = regular.drop("day").union(facts)
+        facts = facts.drop("first_origin", "last_origin")
         return Star(facts, self.dim_city.read(), self.dim_date.read())
 
-    def load(self, observations: DataFrame) -> None:
+    def load(self, observations: DataFrame, by_fetch_time: bool = False) -> None:
         """Load all three tables. Dimensions go first, so a stop never leaves an orphan fact."""
-        self.create()
         self.insert_dates(observations)
         self.insert_cities(observations)
-        self.merge_facts(observations)
+        self.merge_facts(observations, by_fetch_time)
 
-    def insert_dates(self, observations: DataFrame) -> DataFrame:
-        """Add and return the dates that are not stored yet."""
-        return self.dim_date.insert_absent(dimensions.date_dimension(observations), ["date_key"])
+    def insert_dates(self, observations: DataFrame) -> None:
+        """Add the dates that are not stored yet."""
+        self.dim_date.insert_absent(dimensions.date_dimension(observations), ["date_key"])
 
-    def insert_cities(self, observations: DataFrame) -> DataFrame:
-        """Add and return the named cities that are not stored yet. Stored ones never change."""
+    def insert_cities(self, observations: DataFrame) -> None:
+        """Add the named cities that are not stored yet. Stored ones never change."""
         named = observations.where(F.col("city_name").isNotNull())
-        new = lookup_join(named, self.dim_city.read().select("city_id"), "city_id", "left_anti")
-        return self.dim_city.append(dimensions.city_dimension(new))
+        stored = self.dim_city.prepare().read().select("city_id")
+        new = lookup_join(named, stored, "city_id", "left_anti")
+        self.dim_city.append(dimensions.city_dimension(new))
+
+    def merge_facts(self, observations: DataFrame, by_fetch_time: bool = False) -> list[int]:
+        """Insert new keys and revise known ones as ``revisions.merge`` does.
 
-    def merge_facts(self, observations: DataFrame) -> list[int]:
-        """Insert new keys and revise the measures of known ones; returns the rewritten dates."""
+        Returns the partitions that were rewritten.
+        """
         measures = [
             column.name
-            for column in self.facts.schema
+            for column in self.create().facts.schema
             if column.dataType == DOUBLE and column.name in observations.columns
         ]
+        seen = Observation()
+        collapsed = revisions.collapse(observations, measures).observe(
+            seen,
+            F.count("*").alias("rows"),
+            F.count_if(is_misfiled()).alias("misfiled"),
+            F.collect_set(F.expr(BY_DATE["day"])).alias("days"),
+        )
         with Scratch(self.spark) as scratch:
-            offered = scratch.hold(revisions.collapse(observations, measures))
-            own_dates = dict(offered.groupBy("date_key").agg(F.bool_or(is_misfiled())).collect())
-            if not own_dates:
+            offered = scratch.hold(collapsed)
+            if not seen.get["rows"]:
                 return []
-            # A regular key follows from its hour and so fixes its date. A stored fact with that
-            # key is in the offer's own partition or is misfiled, and the history need not be read.
-            is_regular = not any(own_dates.values())
-            elsewhere = self._misfiled_facts() if is_regular else self.facts.read()
-            dates = sorted({*own_dates, *self._dates_with_keys(elsewhere, offered)})
-            stored = self.facts.read(dates)
-            both = stored.select("date_key").union(offered.select("date_key"))
-            merged = revisions.merge(stored, offered)
-            self.facts.replace(merged, dates, sized_like=both, misfiled_are_listed=is_regular)
-        return dates
+            days = set(seen.get["days"])
+            if not self._misfiled.is_empty():
+                days.update(self._days_with_keys(self._misfiled.read(), offered))
+            if seen.get["misfiled"]:
+                misfiled = scratch.hold(offered.where(is_misfiled()))
+                days.update(self._days_of_misfiled(misfiled, scratch))
+                self._misfiled.insert_absent(misfiled, ["metric_id", "date_key"])
+            merged = revisions.merge(self.facts.read(days), offered, by_fetch_time)
+            is_large = seen.get["rows"] > hot_key_rows(self.spark)
+            self.facts.replace(merged, days, sized_like=offered if is_large else None)
+        return sorted(days)
 
     def backfill(self, column: str, observations: DataFrame) -> None:
         """Add a measure column and give each stored fact its latest value. No fact is added."""
@@ -102,19 +132,24 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             latest = revisions.latest(observations, ["metric_id"], [column])
             values = scratch.hold(latest.select("metric_id", F.struct(column).alias("new")))
-            dates = self._dates_with_keys(self.facts.read(), values)
+            days = self._days_with_keys(self.facts.read(), values)
             value = F.when(F.col("new").isNull(), F.col(column)).otherwise(F.col("new")[column])
-            stored = self.facts.read(dates)
+            stored = self.facts.read(days)
             filled = stored.join(values, "metric_id", "left").withColumn(column, value)
-            self.facts.replace(filled, dates, sized_like=stored, **self.facts.notes)
+            self.facts.replace(filled, days, sized_like=stored)
 
-    def _dates_with_keys(self, facts: DataFrame, keyed: DataFrame) -> list[int]:
+    def _days_with_keys(self, facts: DataFrame, keyed: DataFrame) -> list[int]:
         return self.facts.partitions_of(facts.join(keyed, "metric_id", "left_semi"))
 
-    def _misfiled_facts(self) -> DataFrame:
-        """The keys and dates of the misfiled facts, listed anew only after an irregular write."""
-        columns = struct(metric_id=TEXT, date_key=LONG)
-        listed = Table(self.spark, f"{self.path}/misfiled_facts", columns)
-        if not self.facts.notes.get("misfiled_are_listed"):
-            listed.overwrite(self.facts.read().where(is_misfiled()).select(*columns.names))
-        return listed.read()
+    def _days_of_misfiled(self, misfiled: DataFrame, scratch: Scratch) -> list[int]:
+        """Where regular facts have the keys of ``misfiled`` offers.
+
+        They are first sought on the dates of the offers' own hours. Only a key that is not there,
+        and follows from some other hour, may be anywhere and costs one scan of the stored keys.
+        """
+        hours = misfiled.select(date_key("timestamp_utc").alias("date_key"))
+        likely = self.facts.read(self.facts.partitions_of(hours)).select("metric_id", "date_key")
+        found = scratch.hold(likely.join(misfiled, "metric_id", "left_semi"))
+        sought = scratch.hold(misfiled.where(has_wrong_key()).join(found, "metric_id", "left_anti"))
+        far = [] if sought.isEmpty() else self._days_with_keys(self.facts.read(), sought)
+        return [*self.facts.partitions_of(found), *far]

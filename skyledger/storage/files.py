@@ -25,49 +25,60 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
-        entries = self._system.listStatus(self._at(name)) if self.has(name) else []
+        place = self._at(name)
+        entries = self._system.listStatus(place) if self._system.exists(place) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def empty_files(self) -> dict[str, int]:
+        """The files of size zero, with the milliseconds since 1970 at which each last changed."""
+        entries = self._system.listStatus(self._at(""))
+        empty = (entry for entry in entries if not entry.getLen() and entry.isFile())
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in empty}
+
     def make(self, name: str = "") -> None:
         """Create a subfolder and its parents."""
         self._system.mkdirs(self._at(name))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that must not exist yet."""
-        stream = self._system.create(self._at(name), False)
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file that must not exist yet. It appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file or subfolder a name that must not be taken yet."""
+        """Give a file or subfolder a name that must not be taken yet, in a new subfolder maybe."""
         target = self._at(new_name)
+        if not self._system.exists(parent := target.getParent()):
+            self._system.mkdirs(parent)
         if self._system.exists(target) or not self._system.rename(self._at(name), target):
             raise FileExistsError(f"cannot create {self.path}/{new_name}")
 
+    def remove_own(self, name: str = "") -> None:
+        """Delete a file or folder. Callers must have made it themselves, in this run."""
+        self._system.delete(self._at(name), True)
+
 
 class OwnFolder(Folder):
-    """A folder that this run creates, and the only kind from which the library removes anything."""
+    """A new folder that lasts until it is removed or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
-
-    def remove(self, name: str = "") -> None:
-        """Delete a subfolder, or the whole folder."""
-        self._system.delete(self._at(name), True)
-        self._system.cancelDeleteOnExit(self._at(name))
-
-    def remove_on_exit(self) -> None:
-        """Delete the folder when the application ends."""
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         self.make()
         self._system.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self.remove_own()
+        self._system.cancelDeleteOnExit(self._at(""))

@@ -35,17 +35,16 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "skyledger-")
-        self._folder.remove_on_exit()
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.clear()
+        self._folder.remove()
 
     def clear(self) -> None:
         """Remove everything held so far."""
-        self._folder.remove()
+        self._folder.remove_own()
 
     def path(self, name: str) -> str:
         """A location inside the folder."""

@@ -1,45 +1,53 @@
-"""Partitioned file tables that a stopped job cannot damage.
+"""Tables that are ordinary Parquet or JSON folders, as ``spark.read`` expects them.
 
-Overwriting Parquet in place deletes the old files before the new ones are complete. Here every
-write goes to a new folder, and takes effect only when a small numbered manifest appears that says
-which folders make up each partition::
+Overwriting partitions in place would lose them if the job stopped halfway. So rows are first
+written in full below ``_staged``, and their folders are then renamed into place. If a job stops
+while renaming, the next one to write the table finishes from the staged data. A table has one
+writer at a time.
 
-    <table>/data/write=<id>/date_key=20251024/part-....parquet
-    <table>/manifests/0000000007.json
-
-So a write happens wholly or not at all, and a job can read the partitions that it is replacing.
-A table has one writer at a time. Folders of earlier runs are never deleted; ``unused_folders``
-lists those that the owner of the storage may remove.
+Replaced data is deleted if this run wrote it. What earlier runs wrote is never deleted, but kept
+below ``_superseded``. Spark's readers pass over both folders.
 """
 
 from __future__ import annotations
 
+import io
+import json
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.session import hot_key_rows
-from skyledger.storage.files import Folder, OwnFolder
-from skyledger.storage.manifest import Manifest
+from skyledger.storage.files import Folder
 
 Partition = int | tuple[int, ...]
 
+SUPERSEDED = "_superseded"
+_STAGED = "_staged"
+# Parquet's customary file for a table's schema. Spark prefers it to that of any data file.
+_SCHEMA_FILE = "_common_metadata"
+_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 # Shares reach their tasks by hash. Many small ones spread evenly where a few might all collide.
 _SHARES_PER_CORE = 4
 _OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
+# Spark puts a random id in the name of each data file, so no other run has files of these paths.
+_files_of_this_run: set[str] = set()
+
 
 class Table:
     """A table at ``path``.
 
     ``partition_by`` maps folder names to non-null whole-number SQL expressions over the table's
-    columns. They are calendar values, so the list of a table's partitions is always small.
+    columns. They should be calendar values, so that the list of partitions stays small.
 
-    A large write should name a table that it is ``sized_like``: one that is cheap to count and has
+    A large write may name a table that it is ``sized_like``: one that is cheap to count and has
     about as many rows in each partition. Heavy partitions are then shared among several writers.
     """
 
@@ -54,191 +62,121 @@ class Table:
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._initial_schema = schema
-        self._layout = dict(partition_by=partition_by, sort_by=sort_by, file_format=file_format)
-        self._is_partitioned = bool(partition_by)
-        self._levels = {name: F.expr(sql) for name, sql in (partition_by or {"part": "0"}).items()}
+        self.path = self._folder.path
+        self._declared_schema = schema
+        self._levels = {name: F.expr(sql) for name, sql in (partition_by or {}).items()}
         self._sort_by = sort_by
         self._format = file_format
-        self._own_writes: list[OwnFolder] = []
-        self._known_version = 0
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """The existing table at ``path``, whatever its columns and layout."""
-        manifest = Manifest.latest(Folder(spark, path))
-        if manifest is None:
-            raise FileNotFoundError(f"there is no table at {path}")
-        return cls(spark, path, manifest.schema, **manifest.layout)
-
-    @property
-    def version(self) -> int:
-        """The number of changes made so far; 0 for a table that does not exist."""
-        return self._manifest().version
 
     @property
     def schema(self) -> T.StructType:
-        """The current columns."""
-        return self._manifest().schema
+        """The declared columns, and any that were added since."""
+        if not self._folder.has(_SCHEMA_FILE):
+            return self._declared_schema
+        footer = pq.read_schema(io.BytesIO(self._folder.read(_SCHEMA_FILE)))
+        return T.StructType.fromJson(json.loads(footer.metadata[_SCHEMA_KEY]))
 
-    @property
-    def notes(self) -> dict[str, Any]:
-        """What the last ``append`` or ``replace`` recorded together with its data."""
-        return self._manifest().notes
-
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        manifest = self._manifest()
-        if not manifest.version:
-            manifest.commit(self._folder)
-
-    def adopt(self, source: str) -> None:
-        """Create the table, unless it exists, as a copy of the Parquet data at ``source``.
-
-        Nothing is copied until a partition changes, and the source is only ever read.
-        """
-        if len(self._levels) > 1:
-            raise ValueError("only a table with at most one partition column can adopt data")
-        manifest = self._manifest()
-        if not manifest.version:
-            manifest.adopted = Folder(self.spark, source).path
-            manifest.commit(self._folder)
-
-    def add_column(self, name: str, data_type: T.DataType) -> None:
-        """Add a nullable column, unless it exists. Files written before read it as null."""
-        manifest = self._manifest()
-        if name not in manifest.schema.names:
-            manifest.columns = manifest.schema.add(name, data_type).jsonValue()
-            manifest.commit(self._folder)
+    def exists(self) -> bool:
+        """Whether the table was ever created or written."""
+        return self._folder.has("")
 
     def is_empty(self) -> bool:
         """Whether the table has no data files."""
-        manifest = self._manifest()
-        return not manifest.writes and not manifest.adopted
+        return not self._visible("")
 
-    def written_partitions(self) -> list[Partition]:
-        """The partitions for which the table holds files of its own."""
+    def partitions(self) -> list[Partition]:
+        """The partitions that the table has."""
         return sorted(
             _partition(int(level.partition("=")[2]) for level in name.split("/"))
-            for name in self._manifest().writes
+            for name in self._units("")
         )
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which ``rows`` belong."""
-        if not self._is_partitioned:
-            return [0]
         values = rows.select(*self._levels.values()).distinct().collect()
         return sorted(_partition(row) for row in values)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as of now. Later writes do not affect it."""
-        manifest = self._manifest()
-        schema = manifest.schema
-        wanted = None if partitions is None else set(partitions)
-        names = manifest.writes if wanted is None else map(self._folder_name, sorted(wanted))
-        rows = self._scan(
-            [f"{write}/{name}" for name in names for write in manifest.writes.get(name, [])], schema
-        )
-        if not manifest.adopted:
-            return rows
-        (partition,) = self._levels.values()
-        replaced = manifest.replaced_since_adoption
-        if wanted is None:
-            is_current = ~partition.isin(replaced)
+        """The table, or some of its partitions. The result is good until they are replaced."""
+        schema = self.schema
+        if partitions is None:
+            paths = [] if self.is_empty() else [self.path]
         else:
-            is_current = partition.isin(sorted(wanted.difference(replaced)))
-        adopted = self.spark.read.schema(schema).parquet(manifest.adopted)
-        return rows.unionByName(adopted.where(is_current).select(*schema.names))
+            wanted = set(partitions).intersection(self.partitions())
+            paths = [f"{self.path}/{self._folder_name(partition)}" for partition in sorted(wanted)]
+        if not paths:
+            no_row = F.lit(None).cast(schema).alias("row")
+            # The limit tells the planner that there are no rows, and spares it joins with them.
+            return self.spark.range(0).select(no_row).select("row.*").limit(0)
+        options = {"basePath": self.path, **_OPTIONS[self._format]}
+        return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
+
+    def prepare(self) -> Table:
+        """Create the table if it is absent, and finish any write that a stopped job left staged."""
+        self._folder.make(_STAGED)
+        for name in self._folder.names(_STAGED):
+            self._move_in(*name.split("-"))
+        if self._format == "parquet" and not self._folder.has(_SCHEMA_FILE):
+            self._folder.write(_SCHEMA_FILE, _schema_file(self._declared_schema))
+        return self
+
+    def add_column(self, name: str, data_type: T.DataType) -> None:
+        """Add a nullable column, unless it exists. Files written before read it as null."""
+        schema, write = self.prepare().schema, uuid.uuid4().hex
+        if name not in schema.names:
+            staged = f"{_STAGED}/writing-{write}/{_SCHEMA_FILE}"
+            self._folder.write(staged, _schema_file(schema.add(name, data_type)))
+            self._publish(write, "replacing")
+
+    def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Add ``rows``."""
+        self._publish(self._stage(rows, sized_like), "adding")
 
     def overwrite(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
-        """Make ``rows``, with their columns, the whole content of the table."""
-        previous = self._manifest()
-        manifest = Manifest(rows.schema.jsonValue(), previous.layout, previous.version)
-        self._write(rows, manifest, sized_like)
-        manifest.commit(self._folder)
+        """Make ``rows`` the whole content of the table."""
+        write = self._stage(rows, sized_like)
+        self._swap(write, set(self._units("")) if self._levels else set())
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[Partition],
-        sized_like: DataFrame | None = None,
-        **notes: Any,
+        self, rows: DataFrame, partitions: Iterable[Partition], sized_like: DataFrame | None = None
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others alone."""
-        manifest = self._manifest()
-        partitions = set(partitions)
-        names = set(map(self._folder_name, partitions))
-        manifest.writes = {name: ids for name, ids in manifest.writes.items() if name not in names}
-        written = {folder.partition("/")[2] for folder in self._write(rows, manifest, sized_like)}
-        if strays := sorted(written - names):
+        write = self._stage(rows, sized_like)
+        staged, names = f"{_STAGED}/writing-{write}", set(map(self._folder_name, partitions))
+        if strays := sorted(set(self._units(staged)) - names):
+            self._folder.remove_own(staged)
             raise ValueError(f"rows lie outside the partitions to replace: {strays}")
-        if manifest.adopted:
-            manifest.replaced_since_adoption = sorted(
-                partitions.union(manifest.replaced_since_adoption)
-            )
-        manifest.notes = notes
-        manifest.commit(self._folder)
-
-    def append(
-        self, rows: DataFrame, sized_like: DataFrame | None = None, **notes: Any
-    ) -> DataFrame:
-        """Add ``rows``, and return them as read back."""
-        manifest = self._manifest()
-        folders = self._write(rows, manifest, sized_like)
-        if folders or not manifest.version:
-            manifest.notes = notes
-            manifest.commit(self._folder)
-        return self._scan(folders, manifest.schema)
+        self._swap(write, names)
 
     def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys`` are not stored in their partition."""
-        if self.is_empty():
+        if self.prepare().is_empty():
             return rows
-        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
+        stored = self.read(self.partitions_of(rows) if self._levels else None)
+        return rows.join(stored, list(keys), "left_anti")
 
-    def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add and return the rows with new ``keys``. ``rows`` must hold each key once."""
-        return self.append(self.absent(rows, keys))
+    def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows with new ``keys``. ``rows`` must hold each key once."""
+        self.append(self.absent(rows, keys))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows``, each in place of the row with the same ``keys`` in its partition."""
-        if self.is_empty():
-            self.append(rows)
-        elif partitions := self.partitions_of(rows):
-            kept = self.read(partitions).join(rows, list(keys), "left_anti")
-            self.replace(kept.unionByName(rows.select(*kept.columns)), partitions)
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that are no longer part of the table. Ask while no job is writing it."""
-        writes = self._manifest().writes
-        return [
-            f"{self._folder.path}/data/{write}/{name}"
-            for write in self._folder.names("data")
-            for name in self._partition_folders(write)
-            if write not in writes.get(name, [])
-        ]
-
-    def discard_own_unused(self) -> None:
-        """Delete the unused folders that this very object wrote. Earlier reads become invalid."""
-        writes = self._manifest().writes
-        in_use = {write for listed in writes.values() for write in listed}
-        for write in self._own_writes:
-            if write.name not in in_use:
-                write.remove()
-            for name in self._partition_folders(write.name):
-                if write.name not in writes.get(name, []):
-                    write.remove(name)
-        self._own_writes = [write for write in self._own_writes if write.name in in_use]
-
-    def _write(
-        self, rows: DataFrame, manifest: Manifest, sized_like: DataFrame | None
-    ) -> list[str]:
-        """Write ``rows`` to a new folder, enter it in ``manifest`` and list its subfolders."""
-        write = OwnFolder(self.spark, f"{self._folder.path}/data", "write=w")
-        levels = list(self._levels)
-        rows = rows.select(*manifest.schema.names)
-        rows = rows.withColumns(self._levels)
-        if self._is_partitioned:
+        if self.prepare().is_empty():
+            return self.append(rows)
+        partitions = self.partitions_of(rows) if self._levels else None
+        kept = self.read(partitions).join(rows, list(keys), "left_anti")
+        merged = kept.unionByName(rows.select(*kept.columns))
+        return self.replace(merged, partitions) if self._levels else self.overwrite(merged)
+
+    def is_of_this_run(self, partition: Partition) -> bool:
+        """Whether replacing a partition would delete its files, as this run wrote them all."""
+        return self._files(self._folder_name(partition)) <= _files_of_this_run
+
+    def _stage(self, rows: DataFrame, sized_like: DataFrame | None) -> str:
+        """Write ``rows`` to a new staging folder, and return the id of the write."""
+        write, levels, written = uuid.uuid4().hex, list(self._levels), Observation()
+        rows = rows.select(*self.prepare().schema.names).withColumns(self._levels)
+        if levels:
             # Rebalancing gives a small partition one file, and cuts a large one into several.
             rows = (
                 rows.withColumn("_share", self._share(rows, sized_like))
@@ -246,63 +184,99 @@ class Table:
                 .drop("_share")
                 .sortWithinPartitions(*levels, *self._sort_by)
             )
-        rows.write.save(write.path, self._format, partitionBy=levels, **_OPTIONS[self._format])
-        names = self._partition_folders(write.name)
-        if not names:
-            write.remove()
-            return []
-        self._own_writes.append(write)
-        for name in names:
-            manifest.writes.setdefault(name, []).append(write.name)
-        return [f"{write.name}/{name}" for name in names]
+        else:
+            rows = rows.observe(written, F.count("*").alias("rows"))
+        staged, options = f"{_STAGED}/writing-{write}", _OPTIONS[self._format]
+        try:
+            rows.write.save(f"{self.path}/{staged}", self._format, partitionBy=levels, **options)
+        except Exception:
+            self._folder.remove_own(staged)
+            raise
+        if not levels and not written.get["rows"]:
+            # Spark has left a file without rows, and such files would pile up.
+            self._folder.remove_own(staged)
+            self._folder.make(staged)
+        return write
 
     def _share(self, rows: DataFrame, sized_like: DataFrame | None) -> Column:
         """A salt that cuts up each partition with more rows than one core's fair load."""
         if sized_like is None:
             return F.lit(0)
         partition = F.xxhash64(*self._levels.values())
-        sizes = dict(sized_like.groupBy(partition).count().collect())
         cores = self.spark.sparkContext.defaultParallelism
-        fair_load = max(sum(sizes.values()) / cores, hot_key_rows(self.spark))
+        largest = dict(sized_like.groupBy(partition).count().orderBy(F.desc("count")).take(cores))
+        fair_load = max(sum(largest.values()) / cores, hot_key_rows(self.spark))
         cuts = [
             F.when(partition == key, math.ceil(_SHARES_PER_CORE * size / fair_load))
-            for key, size in sizes.items()
+            for key, size in largest.items()
             if size > fair_load
         ]
         return F.pmod(F.hash(*rows.columns), F.coalesce(*cuts, F.lit(1))) if cuts else F.lit(0)
 
-    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
-        if not folders:
-            no_row = F.lit(None).cast(schema).alias("row")
-            # The limit tells the planner that there are no rows, and spares it joins with them.
-            return self.spark.range(0).select(no_row).select("row.*").limit(0)
-        data = f"{self._folder.path}/data"
-        paths = [f"{data}/{folder}" for folder in folders]
-        options = {"basePath": data, **_OPTIONS[self._format]}
-        return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
+    def _swap(self, write: str, replaced: set[str]) -> None:
+        staged = f"{_STAGED}/writing-{write}"
+        for emptied in replaced.difference(self._units(staged)):
+            self._folder.make(f"{staged}/{emptied}")
+        self._publish(write, "replacing")
+
+    def _publish(self, write: str, step: str) -> None:
+        self._folder.rename(f"{_STAGED}/writing-{write}", f"{_STAGED}/{step}-{write}")
+        self._move_in(step, write, is_own=True)
+
+    def _move_in(self, step: str, write: str, is_own: bool = False) -> None:
+        """Take a complete staging folder through its steps. Each can be repeated after a stop."""
+        replacing, adding = f"{_STAGED}/replacing-{write}", f"{_STAGED}/adding-{write}"
+        if step == "replacing":
+            changes_schema = self._folder.has(f"{replacing}/{_SCHEMA_FILE}")
+            replaced = self._units(replacing if self._levels else "")
+            for unit in filter(self._folder.has, [_SCHEMA_FILE] if changes_schema else replaced):
+                self._retire(unit, write)
+            self._folder.rename(replacing, adding)
+        elif step != "adding":
+            return
+
+        if self._folder.has(f"{adding}/{_SCHEMA_FILE}"):
+            self._folder.rename(f"{adding}/{_SCHEMA_FILE}", _SCHEMA_FILE)
+        for unit in self._units(adding):
+            files = self._files(unit, adding)
+            names = [path.removeprefix(f"{self.path}/") for path in files]
+            for name in [unit] if files and not self._folder.has(unit) else names:
+                self._folder.rename(f"{adding}/{name}", name)
+            _files_of_this_run.update(files if is_own else ())
+        if is_own:
+            self._folder.remove_own(adding)
+        else:
+            self._folder.rename(adding, f"{_STAGED}/finished-{write}")
+
+    def _retire(self, unit: str, write: str) -> None:
+        files = self._files(unit)
+        if files and files <= _files_of_this_run:
+            self._folder.remove_own(unit)
+        else:
+            self._folder.rename(unit, f"{SUPERSEDED}/{write}/{unit}")
+        _files_of_this_run.difference_update(files)
+
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in self._folder.names(folder) if not name.startswith(("_", "."))]
 
-    def _partition_folders(self, write: str) -> list[str]:
-        folders = [""]
-        for level in self._levels:
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in self._folder.names(f"data/{write}{parent}")
-                if name.startswith(f"{level}=")
-            ]
-        return [folder[1:] for folder in folders]
+    def _units(self, folder: str) -> list[str]:
+        """The partition folders below ``folder``, or the data files of an unpartitioned table."""
+        units = self._visible(folder)
+        for _ in range(len(self._levels) - 1):
+            units = [f"{up}/{name}" for up in units for name in self._visible(f"{folder}/{up}")]
+        return units
+
+    def _files(self, unit: str, folder: str = "") -> set[str]:
+        """The paths that the files of a unit below ``folder`` have, or will have, in the table."""
+        if not self._levels:
+            return {f"{self.path}/{unit}"}
+        return {f"{self.path}/{unit}/{name}" for name in self._folder.names(f"{folder}/{unit}")}
 
     def _folder_name(self, partition: Partition) -> str:
         values = partition if isinstance(partition, tuple) else (partition,)
         levels = zip(self._levels, values, strict=True)
         return "/".join(f"{level}={value}" for level, value in levels)
 
-    def _manifest(self) -> Manifest:
-        manifest = Manifest.latest(self._folder, self._known_version)
-        manifest = manifest or Manifest(self._initial_schema.jsonValue(), self._layout)
-        self._known_version = manifest.version
-        return manifest
-
 
 def daily_table(
     spark: SparkSession, path: str, schema: T.StructType, instant: str, file_format: str = "parquet"
@@ -326,6 +300,12 @@ def keep_rows(
     return table
 
 
+def _schema_file(schema: T.StructType) -> bytes:
+    content, nullable = io.BytesIO(), schema.toNullable()
+    pq.write_metadata(to_arrow_schema(nullable).with_metadata({_SCHEMA_KEY: nullable.json()}), content)
+    return content.getvalue()
+
+
 def _partition(values: Iterable[int]) -> Partition:
     levels = tuple(values)
     return levels if len(levels) > 1 else levels[0]

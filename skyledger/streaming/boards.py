@@ -1,7 +1,7 @@
 """Live tables over a stream of staged observations or service responses.
 
-State that is small for good (a row per city, a row per hour) lives in Spark's state store. State
-that grows with history lives in tables split by day, of which a batch reads only its own days.
+State that is small for good (a row per city) lives in Spark's state store. State that grows with
+history lives in tables split by day, of which a batch reads only its own days.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from skyledger.functions.sums import six_places
 from skyledger.functions.values import nan_to_null, plausible
 from skyledger.operators import anomalies, revisions
 from skyledger.operators.quality import Limits, is_negative_precipitation, with_instant
-from skyledger.operators.skew import lookup_join, with_presence
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.spans import merge_spans
 from skyledger.plans.marts import summarize_days, summary_table
 from skyledger.schemas import DOUBLE, INSTANT, LONG, MEASURES, ORIGIN, TEMPERATURE, TEXT, struct
+from skyledger.sources.warehouse import BY_DATE
 from skyledger.storage.scratch import Scratch
 from skyledger.storage.table import Table, daily_table
 
@@ -35,7 +36,7 @@ class DailySummaryBoard:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = struct(city_id=TEXT, date_key=LONG, metric_id=TEXT, origin=ORIGIN, **_MEASURES)
-        self._hours = Table(spark, f"{path}/hours", schema, {"date_key": "date_key"})
+        self._hours = Table(spark, f"{path}/hours", schema, BY_DATE)
         self.table = summary_table(summarize_days(self._hours.read([])), f"{path}/summary")
 
     def follow(self, staged: DataFrame) -> DataStreamWriter:
@@ -43,17 +44,12 @@ class DailySummaryBoard:
         return revisions.loadable(staged).writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, batch: DataFrame, _: int) -> None:
-        dates = self._hours.partitions_of(batch)
-        if not dates:
-            return
-        stored = self._hours.read(dates)
-        offered = stored.unionByName(batch.select(*stored.columns))
-        latest = revisions.latest(offered, self._KEYS, MEASURES)
-        self._hours.replace(latest, dates, sized_like=offered)
-        self._hours.discard_own_unused()
         with Scratch(self.table.spark) as scratch:
-            days = scratch.hold(summarize_days(self._hours.read(dates)))
-            self.table.upsert(days, ["city_id", "date_key"])
+            offered = scratch.hold(revisions.latest(batch, self._KEYS, MEASURES))
+            if dates := self._hours.partitions_of(offered):
+                both = self._hours.prepare().read(dates).unionByName(offered)
+                self._hours.replace(revisions.latest(both, self._KEYS, MEASURES), dates)
+                self.table.replace(summarize_days(self._hours.read(dates)), dates)
 
 
 class SnapshotBoard:
@@ -86,7 +82,10 @@ class SnapshotBoard:
 
 
 class QualityMonitor:
-    """Counts of bad and late rows per UTC hour of arrival."""
+    """Counts of bad and late rows per UTC hour of arrival.
+
+    Each hour notes the ``last_batch`` that it counted, so a table belongs to one checkpoint.
+    """
 
     def __init__(
         self, registry: DataFrame, path: str, late_after_hours: int = 2, limits: Limits = Limits()
@@ -96,27 +95,37 @@ class QualityMonitor:
         self._tests = {
             "row_count": F.lit(True),
             "missing_keys": ~has_key(),
-            "unknown_city_rows": ~F.col("is_known"),
+            "unknown_city_rows": F.lit(True),
             "bad_temperatures": limits.is_bad_temperature(),
             "negative_precipitation": is_negative_precipitation(),
             "late_rows": delay > late_after_hours * clock.HOUR_MICROS,
         }
-        schema = struct(hour_utc=INSTANT, **dict.fromkeys(self._tests, LONG))
-        self.table = Table(registry.sparkSession, path, schema)
+        schema = struct(hour_utc=INSTANT, **dict.fromkeys(self._tests, LONG), last_batch=LONG)
+        self.table = daily_table(registry.sparkSession, path, schema, "hour_utc")
 
     def follow(self, staged: DataFrame) -> DataStreamWriter:
         """The job that keeps ``table`` current."""
-        hours = (
-            with_presence(staged, self._registry, "city_id", "is_known")
-            .groupBy(clock.utc_hour("received_at").alias("hour_utc"))
+        return staged.writeStream.foreachBatch(self._take_in)
+
+    def _take_in(self, batch: DataFrame, number: int) -> None:
+        # Rows are counted by hour and city first, so no city is hot in the join with the registry.
+        unknown = F.when(F.col("is_known"), 0).otherwise(F.col("unknown_city_rows"))
+        counts = (
+            batch.groupBy(clock.utc_hour("received_at").alias("hour_utc"), "city_id")
             .agg(*(F.count_if(test).alias(name) for name, test in self._tests.items()))
+            .join(self._registry.select("city_id", F.lit(True).alias("is_known")), "city_id", "left")
+            .withColumns({"unknown_city_rows": unknown, "last_batch": F.lit(number).cast("long")})
         )
-        return hours.writeStream.outputMode("update").foreachBatch(self._take_in)
-
-    def _take_in(self, changed: DataFrame, _: int) -> None:
-        # These are totals and not increments, so writing a batch twice counts nothing twice.
         with Scratch(self.table.spark) as scratch:
-            self.table.upsert(scratch.hold(changed), ["hour_utc"])
+            hours = scratch.hold(self._by_hour(counts))
+            days = self.table.partitions_of(hours)
+            stored = self.table.prepare().read(days)
+            new = hours.join(stored, ["hour_utc", "last_batch"], "left_anti")
+            self.table.replace(self._by_hour(stored.unionByName(new)), days)
+
+    def _by_hour(self, counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in self._tests)
+        return counts.groupBy("hour_utc").agg(*totals, F.max("last_batch").alias("last_batch"))
 
 
 class AnomalyAlerts:
@@ -137,8 +146,8 @@ class AnomalyAlerts:
     def __init__(self, facts: DataFrame, path: str):
         spark, bands = facts.sparkSession, anomalies.city_bands(facts)
         self._bands = Table(spark, f"{path}/bands", bands.schema)
-        if not self._bands.version:
-            self._bands.overwrite(bands)
+        if self._bands.prepare().is_empty():
+            self._bands.append(bands)
         self.table = daily_table(spark, f"{path}/alerts", self._SCHEMA, "timestamp_utc")
 
     def follow(self, staged: DataFrame) -> DataStreamWriter:
@@ -168,7 +177,9 @@ class FetchSessions:
     """
 
     _FETCH = ("city_id", "run_at")
-    _SCHEMA = struct(city_id=TEXT, first_run_at=INSTANT, last_run_at=INSTANT, fetches=LONG)
+    _SCHEMA = struct(
+        city_id=TEXT, first_run_at=INSTANT, last_run_at=INSTANT, fetches=LONG, last_intake=LONG
+    )
 
     def __init__(self, spark: SparkSession, path: str, pause: timedelta = timedelta(hours=2)):
         self._pause = pause
@@ -185,27 +196,23 @@ class FetchSessions:
         with Scratch(self.table.spark) as scratch:
             new = scratch.hold(self._seen.absent(batch.distinct(), self._FETCH))
             reach = F.unix_seconds(F.min("run_at")) - self._pause.total_seconds()
-            (first_day,) = new.agg(clock.date_key(F.timestamp_seconds(reach))).first()
-            if first_day is None:
-                return
-            # The sessions note which state of the fetch list they are ahead of. After a stop
-            # between the two writes, the repeated batch is thus not counted a second time.
-            if self.table.notes.get("ahead_of") != self._seen.version:
-                self._extend_sessions(new, first_day)
-            self._seen.append(new)
-
-    def _extend_sessions(self, new: DataFrame, first_day: int) -> None:
+            first_day, intake = new.agg(
+                clock.date_key(F.timestamp_seconds(reach)), F.bit_xor(F.xxhash64(*self._FETCH))
+            ).first()
+            if first_day is not None:
+                self._extend_sessions(new, first_day, intake)
+                self._seen.append(new)
+
+    def _extend_sessions(self, new: DataFrame, first_day: int, intake: int) -> None:
         """Merge new fetches with the sessions that end late enough to touch one of them."""
-        days = [day for day in self.table.written_partitions() if day >= first_day]
-        spans = self.table.read(days).union(new.select("city_id", "run_at", "run_at", F.lit(1)))
-        sessions = merge_spans(
-            spans.toDF("city_id", "start", "end", "fetches"),
-            ["city_id"],
-            self._pause,
-            {"fetches": F.sum},
-        )
-        self.table.replace(
-            sessions.toDF(*self._SCHEMA.names),
-            [*days, *self._seen.partitions_of(new)],
-            ahead_of=self._seen.version,
-        )
+        days = [day for day in self.table.prepare().partitions() if day >= first_day]
+        stored = self.table.read(days)
+        # Sessions carry a hash of the fetches last taken in. If the job stopped before it listed
+        # those as seen, they come again and are not counted a second time.
+        if not stored.where(F.col("last_intake") == intake).isEmpty():
+            return
+        spans = stored.drop("last_intake").union(new.select(*self._FETCH, "run_at", F.lit(1)))
+        spans = spans.toDF("city_id", "start", "end", "fetches")
+        sessions = merge_spans(spans, ["city_id"], self._pause, {"fetches": F.sum})
+        stamped = sessions.select("*", F.lit(intake).cast("long")).toDF(*self._SCHEMA.names)
+        self.table.replace(stamped, [*days, *self._seen.partitions_of(new)])

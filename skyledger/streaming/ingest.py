@@ -40,6 +40,6 @@ def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             quarantine = f"{warehouse.path}/rejected_payloads"
             keep_rows(marked.where(is_rejected), quarantine, ["payload_id"])
             observations = clean.flatten(marked.where(~is_rejected))
-            warehouse.merge_facts(clean.with_payload_origin(observations))
+            warehouse.merge_facts(clean.with_payload_origin(observations), by_fetch_time=True)
 
     return payloads.writeStream.foreachBatch(take_in)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from skyledger.session import HOT_KEY_ROWS, build_session
 from skyledger.sources.warehouse import Warehouse
+from skyledger.storage import table
 from tests.awkward_data import write_awkward_folder
 
 
@@ -26,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -41,6 +44,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def start_new_run(monkeypatch) -> Callable[[], None]:
+    """A function that makes the library forget which files it wrote, as a new process would."""
+    return lambda: monkeypatch.setattr(table, "_files_of_this_run", set())
+
+
 @pytest.fixture
 def change_setting(spark) -> Iterator[Callable[[str, str], None]]:
     """A function that changes a session setting until the end of the test."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -15,12 +16,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at_commit(table_name: str) -> Iterator[None]:
-    """Stop a job when it has written a table's files and is about to make them count."""
-    rename = Folder.rename
+def stopped_at_commit(table_name: str, renames: int = 0) -> Iterator[None]:
+    """Stop a job when it has staged a table's files and made so many ``renames`` of them."""
+    rename, made = Folder.rename, count()
 
     def rename_or_stop(folder: Folder, name: str, new_name: str) -> None:
-        if folder.path.endswith(f"/{table_name}"):
+        is_watched = folder.path.endswith(f"/{table_name}") and not name.startswith("_draft")
+        if is_watched and next(made) >= renames:
             raise Stopped(table_name)
         rename(folder, name, new_name)
 

@@ -47,13 +47,23 @@ def test_rebuild_from_a_folder_and_ask_in_sql(spark, tmp_path, places, capsys):
     assert "|fact_weather_metrics|2 " in capsys.readouterr().out
 
 
-def test_ingest_takes_in_what_landed_since_the_last_call(tmp_path, places, warehouse, capsys):
+def test_ingest_takes_in_what_landed_since_the_last_call(tmp_path, places, warehouse):
     cli.main(["ingest", *places, *land(tmp_path, "2024-06-15T01:00", 1.0)])
     long_ago = utc("2020-01-01").timestamp()
     cli.main(["ingest", *places, *land(tmp_path, "2024-06-15T02:00", 2.0, dated=long_ago)])
     assert tuples(warehouse.facts.read(), "temperature_c") == [(2.0,), (2.0,)]
-    cli.main(["unused", "--table", f"{warehouse.path}/fact_weather_metrics"])
-    assert len(capsys.readouterr().out.splitlines()) == 1
+
+
+@pytest.mark.parametrize("command", ["rebuild", "ingest"])
+def test_an_empty_dump_is_listed_as_voided(spark, tmp_path, places, command):
+    dumps, name = land(tmp_path, "2024-06-15T01:00", 1.0), dump("2024-06-15T02:00")["file_name"]
+    for empty in (name, "notes.txt"):
+        (tmp_path / "dumps" / empty).touch()
+    cli.main([command, *places, *dumps])
+    voided = spark.read.parquet(str(tmp_path / "warehouse" / "voided_dumps"))
+    assert tuples(voided, "file_name", "outcome", "error") == [
+        (name, "clean_failed", "unreadable_content")
+    ]
 
 
 @pytest.mark.parametrize(("status", "exit_status", "facts"), [(200, 0, 2), (404, 1, 0)])

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 from skyledger.plans.replay import load_dumps, read_dumps
 from skyledger.schemas import RAW_FILES
-from skyledger.storage.table import Table
 from tests.builders import document, dump, frame, hourly, registry, tuples, wall_clocks
 
 
@@ -18,14 +15,14 @@ def with_temperatures(minute: int, values: list, hours: int | None = None) -> di
 
 def read(spark, tmp_path, *files):
     listing = str(tmp_path / "unreadable")
-    return read_dumps(frame(spark, files, RAW_FILES), listing), Table.open(spark, listing).read()
+    return read_dumps(frame(spark, files, RAW_FILES), listing), spark.read.parquet(listing)
 
 
 def test_loose_values_are_coerced(spark, tmp_path):
-    values = [1, "2.5", " -3 ", "1e2", True, False, None, "NaN", math.nan, [1], {"value": "x"}]
+    values = [1, "2.5", " -3 ", "1e2", True, False, None, "NaN", [1], {"value": "x"}]
     hours, unreadable = read(spark, tmp_path, with_temperatures(0, values))
     found = [value for _, value in tuples(hours, "hour_index", "temperature_c")]
-    assert found == [1.0, 2.5, -3.0, 100.0, 1.0, 0.0, None, None, None, None, None]
+    assert found == [1.0, 2.5, -3.0, 100.0, 1.0, 0.0, None, None, None, None]
     assert unreadable.isEmpty()
 
 
@@ -42,12 +39,22 @@ def test_a_dump_must_be_one_complete_array_of_objects(spark, tmp_path):
     # Contents damaged on purpose for this test.
     contents = [None, "", whole[:-1], whole[1:-1], whole * 2, f"{whole} x", f"{whole}]}}", "[null]"]
     contents += ["[1]", f"{whole},[]", whole.replace('"', "'")]
+    contents += [whole.replace("60.0", word) for word in ("NaN", "+INF", "-Infinity")]
     files = [dump(f"2024-06-15T00:{n:02d}", content=text) for n, text in enumerate(contents)]
     hours, unreadable = read(spark, tmp_path, *files, dump("2024-06-16"))
     assert hours.isEmpty()
     assert tuples(unreadable, "read_error") == [("unreadable_content",)] * len(contents)
 
 
+def test_the_last_of_a_repeated_name_counts(spark, tmp_path):
+    file = with_temperatures(0, [1.0, "2"])
+    repeats = '"hourly": {"unused": 1, "unused": 2, "temperature_2m": [9, "n/a"],'
+    file["content"] = file["content"].replace('"hourly": {', repeats)
+    hours, unreadable = read(spark, tmp_path, file)
+    assert tuples(hours, "city_id", "temperature_c") == [("LON", 1.0), ("LON", 2.0)]
+    assert unreadable.isEmpty()
+
+
 def test_files_with_other_names_are_ignored(spark, tmp_path):
     good = with_temperatures(0, [1.0])
     name = good["file_name"]

@@ -67,7 +67,7 @@ def test_the_job_ends_the_same_wherever_it_was_stopped_before(spark, warehouse,
 
 def test_old_payloads_expire_after_they_were_loaded(warehouse):
     result, archived = run(warehouse, BACKLOG[:2], now=utc("2024-07-15T02:00"))
-    assert result.expired_payloads == 1
+    assert result.retention == (1, 1)
     assert tuples(archived, "run_id") == [(2,)]
     assert warehouse.facts.read().count() == 2
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import ssl
+import time
 from collections import Counter
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -20,7 +21,6 @@ from skyledger.sources.archive import archive_payloads, payload_archive
 from skyledger.sources.datasets import read_table
 from skyledger.sources.service import Service, fetch_responses
 from skyledger.storage.scratch import Scratch
-from skyledger.storage.table import Table
 from tests.builders import city, frame, registry, response, tuples, utc
 
 
@@ -91,7 +91,35 @@ def test_the_https_transport_verifies_certificates_and_returns_refusals(monkeypa
         raise HTTPError(url, 404, "Not Found", {}, io.BytesIO(b"no such place"))
 
     monkeypatch.setattr(service, "urlopen", refuse)
-    assert service.https_transport()("https://forecast.invalid", 3) == (404, "no such place")
+    assert service.https_transport()("https://forecast.invalid", 3) == (404, "no such place", "")
+
+
+def test_a_retry_waits_as_long_as_the_service_asks(monkeypatch):
+    pauses, asked = [], iter(["30", "Fri, 31 Dec 2099 23:59:59 GMT", "soon", ""])
+    monkeypatch.setattr(service.time, "sleep", pauses.append)
+    throttling = Service(transport=lambda url, timeout: (429, "", next(asked)))
+    list(throttling.attempts([pd.DataFrame([city("LON")])]))
+    assert pauses == [30, 300, 4]
+
+
+def test_the_limit_on_open_requests_holds_across_tasks(spark):
+    def slow_clock(url: str, timeout: float) -> tuple[int, str]:
+        opened = time.time()
+        time.sleep(0.2)
+        return 200, json.dumps([opened, time.time()])
+
+    log = fetch_responses(registry(spark, "ABCDEFGH"), Service(transport=slow_clock, open_requests=2))
+    spans = [json.loads(body) for (body,) in tuples(log, "body")]
+    assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) <= 2
+
+
+def test_bodies_must_be_strict_json_but_may_repeat_a_name(spark):
+    repeating = '{"hourly": {"x": 1, "time": ["a", "b"], "x": 2}}'
+    bodies = [repeating, '{"hourly": {"x": [+INF]}}', '{"elevation": NaN}']
+    log = frame(spark, [response(n, n, "LON", body=body) for n, body in enumerate(bodies)], RESPONSES)
+    requests = extract.decide_requests(log, registry(spark))
+    assert tuples(requests, "run_id", "outcome") == [(0, "ok"), (1, "bad_body"), (2, "bad_body")]
+    assert tuples(extract.with_hour_count(extract.fetched_payloads(requests)), "hour_count") == [(2,)]
 
 
 def responses_with_one_failure(spark):
@@ -113,7 +141,7 @@ def test_only_complete_runs_are_archived_and_only_once(spark, tmp_path):
     assert tuples(archive.read(), "dump_name", "timezone", "fetched_at", "body") == [
         ("weather_raw_2024-06-15_010203.json", "Europe/London", rows[0]["run_at"], rows[0]["body"])
     ]
-    (file,) = tmp_path.glob("data/*/day=20240615/part-*.json")
+    (file,) = tmp_path.glob("day=20240615/part-*.json")
     assert json.loads(file.read_text())["city_name"] == "London"
 
 
@@ -132,5 +160,5 @@ def test_with_isolation_a_failed_city_is_listed_and_the_rest_is_archived(spark,
     with Scratch(spark) as scratch:
         extract_each_city(responses, registry(spark), scratch, archive, refetch)
     assert tuples(archive.read(), "run_id", "city_id") == [(1, "LON"), (2, "LON")]
-    listed = tuples(Table.open(spark, refetch).read(), "run_id", "city_id", "outcome")
+    listed = tuples(spark.read.parquet(refetch), "run_id", "city_id", "outcome")
     assert listed == [(2, "NYC", "bad_body")]

@@ -8,9 +8,8 @@ from datetime import date
 import pytest
 
 from skyledger.operators import clean, dumps
-from skyledger.operators.star import Slicers, Star
+from skyledger.operators.star import Slicers
 from skyledger.operators.views import register_views
-from skyledger.plans.marts import write_by_date
 from skyledger.queries.catalog import all_queries
 from skyledger.sources.datasets import read_star, read_table
 from tests.builders import fact, star
@@ -55,7 +54,8 @@ def test_nothing_is_broadcast_unchecked_paired_or_sent_to_python(
         ("report_temperature_trend", 4),
         ("local_hour_profile", 1),
         ("orphan_facts", 0),
-        ("latest_records", 0),
+        ("latest_records", 1),
+        ("latest_city_snapshot", 1),
         ("slice_facts", 0),
     ],
 )
@@ -67,6 +67,15 @@ def test_facts_are_read_once_and_shuffled_no_more_than_needed(
     assert shuffles(plan) <= most_shuffles
 
 
+@pytest.mark.parametrize(("name", "places"), [("latest_city_snapshot", 1), ("latest_records", 10)])
+def test_only_each_citys_newest_facts_reach_a_shuffle_or_a_join(
+    spark, sample_dir, as_if_huge, plan_of, name, places
+):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert plan.count("fact_weather_metrics.parquet") == 1
+    assert plan.index(f"{places}, Partial") < plan.index("Arguments: hashpartitioning")
+
+
 def test_offering_the_views_reads_no_data(spark, sample_dir):
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "offering views")
@@ -80,21 +89,22 @@ def test_a_measure_reads_only_its_own_columns(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<city_id:string,date_key:bigint,temperature_c:double>" in plan
 
 
-def test_date_ranges_reach_the_scan(spark, sample_dir, plan_of, tmp_path):
+def test_date_ranges_reach_the_scan(spark, sample_dir, plan_of, warehouse):
     plan = plan_of(QUERIES["slice_facts"](spark, sample_dir))
     assert "GreaterThanOrEqual(date_key,2025" in plan and "LessThanOrEqual(date_key,2025" in plan
     assert "GreaterThanOrEqual(timestamp_utc" in plan_of(QUERIES["recent_trend"](spark, sample_dir))
 
     small = star(spark, [fact("LON", "2024-06-14"), fact("LON", "2024-06-15")])
-    stored = Star(write_by_date(small.facts, str(tmp_path)).read(), small.dim_city, small.dim_date)
+    stored = warehouse.fill(small).star()
     plan = plan_of(stored.sliced(Slicers(start=date(2024, 6, 15))).joined())
-    assert re.search(r"PartitionFilters: .*date_key#\d+L >= 20240615", plan)
+    assert re.search(r"PartitionFilters: .*day#\d+L >= 20240615", plan)
 
 
 def test_cleaning_does_not_shuffle_and_dumps_are_parsed_once(spark, sample_dir, plan_of):
     assert shuffles(plan_of(clean.clean(read_table(spark, sample_dir, "forecast_payloads")))) == 0
     parsed = dumps.parse_dumps(read_table(spark, sample_dir, "archive_files"))
-    assert plan_of(parsed).count("from_json(") == 1
+    # The second mention is the fallback for the dumps that the first finds fault with.
+    assert plan_of(parsed).count("from_json(") == 2
 
 
 def test_offenders_are_cut_to_five_before_the_shuffle(spark, sample_dir, plan_of):

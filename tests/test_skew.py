@@ -57,6 +57,14 @@ def test_chunked_windows_equal_plain_ones(rows):
     )
 
 
+def test_copies_stay_in_hot_and_ordinary_groups_alike(rows):
+    twice = rows.union(rows)
+    assert_same_rows(
+        ordered.with_previous(twice, ["key"], ["turn"], "value", "result"),
+        twice.withColumn("result", F.lag("value").over(Window.partitionBy("key").orderBy("turn"))),
+    )
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_chunked_rank_equals_a_plain_one(rows, keys):
     highest_first = Window.partitionBy(*keys).orderBy(F.desc("value"))

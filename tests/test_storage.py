@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from skyledger.schemas import LONG, RAW_FILES, TEXT, struct
 from skyledger.sources.archive import expire_files, file_archive
 from skyledger.storage import scratch
-from skyledger.storage.table import Table
+from skyledger.storage.table import SUPERSEDED, Table
 from tests.builders import frame, tuples, utc
+from tests.faults import Stopped, stopped_at_commit
 
 SCHEMA = struct(day=LONG, name=TEXT)
 NOW = utc("2024-06-15T12:00")
@@ -33,20 +34,39 @@ def table(spark, tmp_path) -> Table:
 
 
 def test_an_absent_table_reads_as_empty_and_creating_is_repeatable(spark, table):
-    assert table.version == 0 and table.read().isEmpty()
-    table.create()
+    assert not table.exists() and table.read().isEmpty()
+    assert spark.read.parquet(table.prepare().path).schema == SCHEMA
     table.append(rows(spark, (1, "a")))
-    table.create()
+    table.prepare()
     assert tuples(table.read()) == [(1, "a")]
 
 
 def test_replacing_touches_only_the_named_partitions(spark, table):
     table.overwrite(rows(spark, (1, "a"), (2, "b"), (3, "c")))
-    untouched, earlier_state = table.read([1]).inputFiles(), table.read()
+    untouched = table.read([1]).inputFiles()
     table.replace(rows(spark, (2, "new")), [2, 3])
     assert tuples(table.read()) == [(1, "a"), (2, "new")]
     assert table.read([1]).inputFiles() == untouched and len(untouched) == 1
-    assert earlier_state.count() == 3
+    assert tuples(spark.read.parquet(table.path), "day", "name") == [(1, "a"), (2, "new")]
+
+
+@pytest.mark.parametrize("renames", range(1, 7))
+def test_the_next_run_finishes_a_stopped_swap(spark, table, start_new_run, renames):
+    table.overwrite(rows(spark, (1, "a"), (2, "b"), (3, "c"), (4, "d")))
+    start_new_run()
+    with stopped_at_commit("a table", renames), pytest.raises(Stopped):
+        table.replace(rows(spark, (2, "x"), (3, "y")), [2, 3, 4])
+    assert tuples(table.prepare().read()) == [(1, "a"), (2, "x"), (3, "y")]
+
+
+def test_an_unpartitioned_table_is_replaced_whole_and_gains_no_empty_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.append(rows(spark, (1, "a"), (2, "b")))
+    table.upsert(rows(spark, (2, "c")), ["day"])
+    files = data_files(tmp_path)
+    table.append(rows(spark))
+    assert tuples(spark.read.parquet(table.path)) == [(1, "a"), (2, "c")]
+    assert data_files(tmp_path) == files
 
 
 def test_a_heavy_partition_is_shared_among_writers(spark, table, as_if_huge):
@@ -69,43 +89,32 @@ def test_a_write_that_fails_or_strays_changes_nothing(spark, table):
 
 def test_inserting_keeps_stored_rows_and_upserting_replaces_them(spark, table):
     table.insert_absent(rows(spark, (1, "a")), ["day"])
-    assert tuples(table.insert_absent(rows(spark, (1, "x"), (2, "b")), ["day"])) == [(2, "b")]
+    table.insert_absent(rows(spark, (1, "x"), (2, "b")), ["day"])
+    assert tuples(table.read()) == [(1, "a"), (2, "b")]
     table.upsert(rows(spark, (2, "y"), (3, "z")), ["day"])
     assert tuples(table.read()) == [(1, "a"), (2, "y"), (3, "z")]
 
 
-def test_adopted_data_is_copied_only_where_it_changes(spark, table, tmp_path):
-    source = tmp_path / "source"
-    rows(spark, (1, "a"), (2, "b"), (2, "c")).write.parquet(str(source))
-    originals = data_files(source)
-    table.adopt(str(source))
-    table.replace(rows(spark, (2, "new")), [2])
-    table.append(rows(spark, (1, "added")))
-    assert tuples(table.read()) == [(1, "a"), (1, "added"), (2, "new")]
-    assert tuples(table.read([2])) == [(2, "new")]
-    assert tuples(Table.open(spark, str(tmp_path / "a table")).read()) == tuples(table.read())
-    assert data_files(source) == originals
-
-
 def test_rows_written_before_a_column_was_added_stay_readable(spark, table):
     table.append(rows(spark, (1, "a")))
     for _ in range(2):
         table.add_column("size", LONG)
     table.append(rows(spark, (2, "b")).withColumn("size", F.lit(5)))
     assert tuples(table.read()) == [(1, "a", None), (2, "b", 5)]
+    assert tuples(spark.read.parquet(table.path), "name", "size") == [("a", None), ("b", 5)]
 
 
-def test_folders_of_earlier_runs_are_listed_but_never_deleted(spark, tmp_path):
-    earlier, later = (Table(spark, str(tmp_path), SCHEMA, {"day": "day"}) for _ in range(2))
-    earlier.overwrite(rows(spark, (1, "a"), (2, "b")))
-    (outdated,) = earlier.read([2]).inputFiles()
-    later.replace(rows(spark, (2, "c")), [2])
-    later.replace(rows(spark, (2, "d")), [2])
-    later.discard_own_unused()
-    (listed,) = Table.open(spark, str(tmp_path)).unused_folders()
-    assert Path(listed.removeprefix("file:")) == Path(outdated.removeprefix("file://")).parent
+def test_replaced_files_are_deleted_only_by_the_run_that_wrote_them(
+    spark, table, tmp_path, start_new_run
+):
+    table.overwrite(rows(spark, (1, "a"), (2, "b")))
+    start_new_run()
+    for name in "cde":
+        table.replace(rows(spark, (2, name)), [2])
     assert len(data_files(tmp_path)) == 3
-    assert tuples(earlier.read()) == [(1, "a"), (2, "d")]
+    assert tuples(spark.read.parquet(table.path), "day", "name") == [(1, "a"), (2, "e")]
+    (kept,) = data_files(tmp_path / "a table" / SUPERSEDED)
+    assert tuples(spark.read.parquet(str(kept))) == [("b",)]
 
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path, monkeypatch):
@@ -131,7 +140,9 @@ def aged(name: str, age: timedelta) -> dict:
     return {"file_name": name, "modified_at": NOW - age, "content": name}
 
 
-def test_retention_removes_only_json_files_strictly_older_than_the_limit(spark, tmp_path):
+def test_retention_removes_only_json_files_strictly_older_than_the_limit(
+    spark, tmp_path, start_new_run
+):
     limit = timedelta(days=30)
     kept = [aged("new.json", limit / 10), aged("edge.json", limit), aged("old.txt", limit * 2)]
     kept.append(aged("old.JSON", limit * 2))
@@ -139,13 +150,16 @@ def test_retention_removes_only_json_files_strictly_older_than_the_limit(spark,
     archive = file_archive(spark, str(tmp_path))
     archive.overwrite(frame(spark, kept + expired, RAW_FILES))
 
-    assert expire_files(archive, NOW) == 2
-    assert expire_files(archive, NOW) == 0
+    assert expire_files(file_archive(spark, str(tmp_path)), NOW) == (2, 2)
+    assert expire_files(archive, NOW) == (0, 0)
     assert tuples(archive.read()) == tuples(frame(spark, kept, RAW_FILES))
-    assert spark.read.parquet(str(tmp_path / "data")).count() == len(kept)
-    assert expire_files(archive, NOW, days=1) == 2
+    assert spark.read.parquet(*map(str, data_files(tmp_path))).count() == len(kept)
+
+    start_new_run()
+    assert expire_files(file_archive(spark, str(tmp_path)), NOW, days=1) == (2, 0)
+    assert tuples(spark.read.parquet(str(tmp_path)), "file_name") == [("old.JSON",), ("old.txt",)]
 
 
 def test_retention_on_a_missing_archive_removes_nothing(spark, tmp_path):
-    assert expire_files(file_archive(spark, str(tmp_path / "missing")), NOW) == 0
+    assert expire_files(file_archive(spark, str(tmp_path / "missing")), NOW) == (0, 0)
     assert not (tmp_path / "missing").exists()

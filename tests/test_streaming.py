@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.schemas import FACTS, PAYLOADS, RESPONSES, STAGED
-from skyledger.storage.table import Table
 from skyledger.streaming import boards
 from skyledger.streaming.feeds import catch_up, replay_table
 from skyledger.streaming.ingest import ingest_payloads
@@ -30,11 +29,11 @@ class Inbox:
         self._stream = spark.readStream.schema(schema).parquet(str(self._files))
         self._job = job
 
-    def deliver(self, *rows: dict, crash_at: str | None = None) -> None:
+    def deliver(self, *rows: dict, crash_at: str | None = None, renames: int = 0) -> None:
         pq.write_table(b.arrow(rows, self._stream.schema), self._files / f"{uuid.uuid4()}.parquet")
         if crash_at:
             stopped = pytest.raises(StreamingQueryException, match="Stopped")
-            with stopped_at_commit(crash_at), stopped:
+            with stopped_at_commit(crash_at, renames), stopped:
                 catch_up(self._job(self._stream), self._progress)
         catch_up(self._job(self._stream), self._progress)
 
@@ -62,8 +61,8 @@ def test_an_older_fetch_that_arrives_late_does_not_win(spark, tmp_path, warehous
     (stored,) = warehouse.facts.read().collect()
     assert stored.temperature_c is None
     assert (stored.first_origin.sequence, stored.last_origin.sequence) == (3, 1)
-    quarantine = Table.open(spark, f"{warehouse.path}/rejected_payloads")
-    assert tuples(quarantine.read(), "payload_id") == [(2,)]
+    quarantine = spark.read.parquet(f"{warehouse.path}/rejected_payloads")
+    assert tuples(quarantine, "payload_id") == [(2,)]
 
 
 def test_a_replaced_value_leaves_no_trace_in_the_daily_summary(spark, tmp_path):
@@ -85,11 +84,12 @@ def test_the_snapshot_keeps_the_furthest_hour_across_restarts(spark, tmp_path):
     assert tuples(board.table.read(), "city_id", "temperature_c") == [("LON", 1.0), ("NYC", 4.0)]
 
 
-def test_a_restart_counts_no_batch_twice(spark, tmp_path):
+@pytest.mark.parametrize("renames", [0, 2])
+def test_a_restart_counts_no_batch_twice(spark, tmp_path, renames):
     monitor = boards.QualityMonitor(b.registry(spark), str(tmp_path / "counts"))
     inbox = Inbox(spark, tmp_path, STAGED, monitor.follow)
     inbox.deliver(b.staged(1, "LON", NOON, 99.0))
-    inbox.deliver(b.staged(2, "???", NOON, 99.0), crash_at="counts")
+    inbox.deliver(b.staged(2, "???", NOON, 99.0), crash_at="counts", renames=renames)
     counts = tuples(monitor.table.read(), "row_count", "bad_temperatures", "unknown_city_rows")
     assert counts == [(2, 2, 1)]
 
@@ -104,7 +104,7 @@ def test_alerts_are_raised_once_against_the_band_of_the_first_start(spark, tmp_p
     inbox = Inbox(spark, tmp_path, STAGED, job)
     inbox.deliver(b.staged(1, "LON", NOON, 12.1), b.staged(2, "LON", NOON, 8.0), crash_at="alerts")
     inbox.deliver(b.staged(3, "LON", NOON, 13.0), b.staged(4, "LON", NOON, 7.9))
-    alerts = Table.open(spark, str(tmp_path / "alerts")).read()
+    alerts = spark.read.parquet(str(tmp_path / "alerts"))
     assert tuples(alerts, "direction", "baseline_stddev") == [("high", 1.0), ("low", 1.0)]
 
 
@@ -117,7 +117,7 @@ def test_a_late_fetch_joins_two_sessions_and_is_counted_once(spark, tmp_path, cr
     inbox.deliver(evening, night, later)
     assert sessions.table.read().count() == 3
     inbox.deliver(bridge, evening, crash_at=crash_at)
-    assert tuples(sessions.table.read().drop("city_id")) == [
+    assert tuples(sessions.table.read().drop("city_id", "last_intake")) == [
         (evening["run_at"], night["run_at"], 3),
         (later["run_at"], later["run_at"], 1),
     ]
