@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import anomalies, measures
 from skyledger.operators.star import Slicers
-from skyledger.queries.common import HOME_COUNTRIES, MONTH_SO_FAR, SINCE_JULY
+from skyledger.queries.common import (
+    HOME_COUNTRIES,
+    HOME_COUNTRIES_FROM_MID_NOVEMBER,
+    MONTH_SO_FAR,
+    SINCE_JULY,
+)
 from skyledger.sources.datasets import read_star
 
 
@@ -22,45 +27,67 @@ def base_measures(
     return measures.base_measures(read_star(spark, data_dir), by, slicers)
 
 
-def avg_temp_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_temp_ytd(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """The year-to-date mean temperature of every city and date."""
-    means = measures.mean_to_date(read_star(spark, data_dir), "temperature_c", "year", ["city_id"])
+    star = read_star(spark, data_dir)
+    means = measures.mean_to_date(star, "temperature_c", "year", ["city_id"], slicers)
     return means.withColumnRenamed("mean", "avg_temp_ytd")
 
 
-def avg_temp_mtd(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_temp_mtd(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """The month-to-date mean temperature of every country and date."""
-    means = measures.mean_to_date(read_star(spark, data_dir), "temperature_c", "month", ["country"])
+    star = read_star(spark, data_dir)
+    means = measures.mean_to_date(star, "temperature_c", "month", ["country"], slicers)
     return means.withColumnRenamed("mean", "avg_temp_mtd")
 
 
-def moving_avg_temp_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_avg_temp_7d(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
     """The seven-day moving mean temperature of every city and date."""
-    means = measures.moving_mean(read_star(spark, data_dir), "temperature_c", 7, ["city_id"])
+    star = read_star(spark, data_dir)
+    means = measures.moving_mean(star, "temperature_c", 7, ["city_id"], slicers)
     return means.withColumnRenamed("mean", "moving_avg_7d")
 
 
-def moving_avg_temp_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_avg_temp_30d(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
     """The thirty-day moving mean temperature of every country and date."""
-    means = measures.moving_mean(read_star(spark, data_dir), "temperature_c", 30, ["country"])
+    star = read_star(spark, data_dir)
+    means = measures.moving_mean(star, "temperature_c", 30, ["country"], slicers)
     return means.withColumnRenamed("mean", "moving_avg_30d")
 
 
-def mom_temp_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def mom_temp_change(spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()) -> DataFrame:
     """Each city's mean temperature per month, against the calendar month before."""
-    months = measures.month_over_month(read_star(spark, data_dir), "temperature_c", ["city_id"])
+    star = read_star(spark, data_dir)
+    months = measures.month_over_month(star, "temperature_c", ["city_id"], slicers)
     return months.withColumnRenamed("current_avg", "avg_temperature")
 
 
-def mom_humidity_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def mom_humidity_change(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
     """Each country's mean humidity per month, against the calendar month before."""
-    months = measures.month_over_month(read_star(spark, data_dir), "relative_humidity", ["country"])
+    star = read_star(spark, data_dir)
+    months = measures.month_over_month(star, "relative_humidity", ["country"], slicers)
     return months.withColumnRenamed("current_avg", "avg_humidity")
 
 
-def mom_partial_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def mom_partial_month(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
     """Each city's month up to every date, against the same days one month earlier."""
-    return measures.month_to_date_change(read_star(spark, data_dir), "temperature_c", ["city_id"])
+    star = read_star(spark, data_dir)
+    return measures.month_to_date_change(star, "temperature_c", ["city_id"], slicers)
+
+
+def mom_under_date_slicer(
+    spark: SparkSession, data_dir: str, slicers: Slicers = HOME_COUNTRIES_FROM_MID_NOVEMBER
+) -> DataFrame:
+    """Each chosen name's monthly changes. A cut month is set against the same days before it."""
+    return measures.weather_changes(read_star(spark, data_dir), ["city_name"], slicers)
 
 
 def temp_anomaly_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +133,9 @@ def city_rain_rank(
     return ranks.withColumnsRenamed({"value": "total_precipitation", "rank": "rain_rank"})
 
 
-def temperature_card_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_card_labels(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
     """Mean temperature and its monthly change as card text, per city and month."""
-    return measures.card_labels(read_star(spark, data_dir), ["city_id"])
+    star = read_star(spark, data_dir)
+    return measures.card_labels(star, ["city_id"], slicers)

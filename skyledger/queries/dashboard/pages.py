@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import anomalies, cards, measures, reports
 from skyledger.operators.star import Slicers
 from skyledger.queries import common
-from skyledger.sources.datasets import read_star
+from skyledger.sources.datasets import read_star, read_table
 
 
 def report_overview(
@@ -64,6 +64,14 @@ def report_freshness(
     return reports.freshness(read_star(spark, data_dir), now)
 
 
+def fetch_freshness(
+    spark: SparkSession, data_dir: str, now: datetime = common.RETENTION_CLOCK
+) -> DataFrame:
+    """The last accepted fetch and a two-hour stale flag, which forecast hours cannot hide."""
+    staged = read_table(spark, data_dir, "staged_observations")
+    return reports.fetch_freshness(staged, read_table(spark, data_dir, "city_registry"), now)
+
+
 def calendar_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base measures at every level of the date hierarchy, from all time down to the day."""
     return reports.calendar_drilldown(read_star(spark, data_dir))

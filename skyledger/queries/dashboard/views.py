@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import views
+from skyledger.operators import series, views
 from skyledger.operators.dimensions import fact_columns
 from skyledger.operators.star import Slicers
 from skyledger.queries.common import HOME_COUNTRIES_LATELY, REPORT_DATE
@@ -61,3 +61,8 @@ def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical day of each country: mean weather and the share of rain by local hour."""
     return views.local_hour_profile(read_star(spark, data_dir))
+
+
+def align_utc_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's temperatures on the same full UTC hours, across odd zones and short gaps."""
+    return series.on_full_hours(read_table(spark, data_dir, "fact_weather_metrics"))

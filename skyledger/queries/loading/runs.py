@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import fact_columns
 from skyledger.plans import etl
-from skyledger.plans.replay import load_dumps
+from skyledger.plans.extraction import extract_complete_runs
+from skyledger.plans.replay import load_archived_runs, load_dumps
 from skyledger.queries.common import RETENTION_CLOCK, empty_warehouse, output_path, warehouse_copy
+from skyledger.sources.archive import payload_archive
 from skyledger.sources.datasets import read_table
+from skyledger.storage.scratch import Scratch
 
 
 def hourly_etl_run(
@@ -40,3 +43,15 @@ def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first_origin.file_name").alias("first_file"),
         F.col("last_origin.file_name").alias("source_file"),
     )
+
+
+def replay_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a lost warehouse from the main job's own archive; each fact names its latest run."""
+    responses = read_table(spark, data_dir, "forecast_responses")
+    registry = read_table(spark, data_dir, "city_registry")
+    location, warehouse = output_path(spark, "archive"), empty_warehouse(spark)
+    with Scratch(spark) as scratch:
+        extract_complete_runs(responses, registry, scratch, payload_archive(spark, location))
+    load_archived_runs(payload_archive(spark, location).read(), registry, warehouse)
+    run_id = F.col("last_origin.sequence").alias("run_id")
+    return fact_columns(warehouse.facts.read(), run_id, "last_origin.fetched_at")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import anomalies, proximity, sketches
+from skyledger.operators import anomalies, profile, proximity, sketches
 from skyledger.sources.datasets import read_star, read_table
 
 
@@ -26,3 +26,8 @@ def clipped_temperature_baseline(spark: SparkSession, data_dir: str) -> DataFram
 def colocated_city_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry cities grouped by chains of at most 2 km; a group could share one fetch."""
     return proximity.colocated_groups(read_table(spark, data_dir, "city_registry"))
+
+
+def explore_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness, range, mean, spread and correlations of the measures, per country and in all."""
+    return profile.profile_measures(read_star(spark, data_dir))
