@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import hot_key_rows
+from skyledger.session import changed_settings, hot_key_rows
 
 # Any further key holds under a thousandth of the rows, and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# A stream cannot be sampled ahead, so all its keys are spread, and so less widely.
-_STREAM_SALTS = 32
+_TINY_BYTES = 64 << 10
+_ONE_JOB_PER_ACTION = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,6 +31,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def lightly_planned(*inputs: DataFrame) -> AbstractContextManager:
+    """A block for work on ``inputs``. If they are only kilobytes, it gets the simplest plans.
+
+    Broadcasts and adaptive stages each cost a Spark job, which then takes longer than its work.
+    """
+    is_tiny = all(fits_broadcast(rows) and estimated_bytes(rows) <= _TINY_BYTES for rows in inputs)
+    return changed_settings(inputs[0].sparkSession, _ONE_JOB_PER_ACTION if is_tiny else {})
+
+
 def spread_documents(documents: DataFrame, *ids: str) -> DataFrame:
     """Deal a small file of documents out to all cores by their ``ids``, as each is slow to unpack.
 
@@ -45,6 +59,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The keys are found from a sample. That only steers how work is divided, never a result.
     """
+    if _sql_settings(rows).numShufflePartitions() == 1:
+        return None
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
@@ -78,15 +94,12 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        is_hot, salts = F.lit(True), _STREAM_SALTS
-    else:
-        is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
-        salts = 4 * _sql_settings(rows).numShufflePartitions()
+    is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)
 
     # The input partition is a salt that a retried task repeats and that also splits equal rows.
+    salts = 4 * _sql_settings(rows).numShufflePartitions()
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(every_salt))

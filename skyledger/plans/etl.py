@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import origin
 from skyledger.operators.dimensions import rows_offered
 from skyledger.operators.extract import parse_archived
+from skyledger.operators.skew import lightly_planned
 from skyledger.plans.extraction import Extraction, extract_complete_runs
 from skyledger.plans.vetting import LoadRules, Vetted, vet_batches
 from skyledger.sources.archive import RETENTION_DAYS, Expiry, expire_payloads, payload_archive
@@ -57,12 +58,12 @@ def load_responses(
 ) -> EtlResult:
     """Run the job on a response log. ``run_log`` and ``alerts`` are kept in ``warehouse_dir``."""
     spark = responses.sparkSession
-    archive = payload_archive(spark, archive_dir)
-    with Scratch(spark) as scratch:
+    archive, warehouse = payload_archive(spark, archive_dir), Warehouse(spark, warehouse_dir)
+    with Scratch(spark) as scratch, lightly_planned(responses, registry, warehouse.dim_city.read()):
         extraction = extract_complete_runs(responses, registry, scratch, archive)
         vetted = _vet_runs(extraction, registry, scratch, rules)
         observations = vetted.observations.withColumn("origin", origin("run_id"))
-        Warehouse(spark, warehouse_dir).load(observations)
+        warehouse.load(observations)
         result = _record_runs(extraction, vetted, warehouse_dir, scratch)
     return result._replace(retention=expire_payloads(archive, now, retention_days))
 

@@ -40,14 +40,16 @@ def build_session(
 
 
 @contextmanager
-def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give one of Spark's SQL settings another value for the length of a ``with`` block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give some of Spark's SQL settings other values for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -12,11 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import changed_setting, runs_in_one_process
+from skyledger.session import changed_settings, runs_in_one_process
 from skyledger.storage.files import OwnFolder
 
 # Without it, the shuffle files behind a table stay on the executors until a garbage collection.
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +53,7 @@ class Scratch:
     def hold(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Compute ``rows`` once, now, and return them as read from the folder."""
         path = self.path(uuid.uuid4().hex)
-        with changed_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+        with changed_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
             rows.write.options(**parquet_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -11,7 +11,17 @@ from skyledger.plans.vetting import LoadRules
 from skyledger.schemas import METRICS, PAYLOADS, RESPONSES, UV_INDEX
 from skyledger.sources.archive import payload_archive
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import frame, hourly, payload, registry, response, tuples, utc, wall_clocks
+from tests.builders import (
+    CITIES,
+    frame,
+    hourly,
+    payload,
+    registry,
+    response,
+    tuples,
+    utc,
+    wall_clocks,
+)
 from tests.faults import Stopped, stopped_at_commit
 
 HOURS = wall_clocks("2024-06-15T10:00", 2)
@@ -65,6 +75,15 @@ def test_the_job_ends_the_same_wherever_it_was_stopped_before(spark, warehouse,
     assert tuples(voided, "run_id") == [(4,), (5,)]
 
 
+def test_a_run_of_a_few_cities_takes_few_spark_jobs(spark, warehouse):
+    run(warehouse, BACKLOG[:1])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small run")
+    run(warehouse, [response(n, 2, city_id) for n, city_id in enumerate(CITIES)])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small run")) <= 16
+    assert warehouse.facts.read().count() == 8 and spark.conf.get("spark.sql.shuffle.partitions") != "1"
+
+
 def test_old_payloads_expire_after_they_were_loaded(warehouse):
     result, archived = run(warehouse, BACKLOG[:2], now=utc("2024-07-15T02:00"))
     assert result.retention == (1, 1)
