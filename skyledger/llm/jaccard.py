@@ -8,23 +8,23 @@ With A the incidence matrix of texts by shingles, A·Aᵀ holds the overlap of e
 4. Two similar rows must share one of their rarest shingles, and their sizes say how many of those
    to look at. That shows which pairs of blocks (tiles of the product) can hold a link at all.
 5. One task multiplies each such tile. It returns link counts and connections, and never the pairs.
+
+In a large crowd of near copies, sizes alone show that all pairs link, and its tiles are skipped.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import runs, scramble, sort_order
+from skyledger.llm.blocked_product import Similarity, link_rows
 from skyledger.llm.buckets import LARGE_ROWS, Buckets, Entries, bucket_count, select
 from skyledger.llm.corpus import text_digest, text_or_empty, whole_row
-from skyledger.llm.tiles import LINKED_ROWS, multiply_tile
 from skyledger.llm.words import Words, as_bytes, over_texts, small_batches
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import lookup_join
@@ -39,19 +39,6 @@ _MOST_HOT_SHINGLES = 1_000_000
 _SAMPLED_TEXTS_PER_HOT_SHINGLE = 100
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts link if their sets of ``shingle_words`` words agree to ``percent`` or more.
-
-    A block of the matrix holds about ``block_rows`` rows or ``block_entries`` entries at most.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    block_rows: int = 1000
-    block_entries: int = 300_000
-
-
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id, n_links``.
 
@@ -84,7 +71,7 @@ def _classify_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = scratch.hold(_distinct_texts(docs, similarity), compression="zstd")
         nodes = materialize(texts.drop("text"))
         rows = _matrix_rows(texts, nodes, similarity, scratch)
-    linked = materialize(_multiply(_in_blocks(rows, similarity), similarity.percent))
+    linked = materialize(link_rows(rows, similarity))
 
     # Most components lie within one tile. The rest meet in rows that have several roots.
     per_row = materialize(
@@ -193,62 +180,3 @@ def _assemble_rows(entries: Entries) -> pa.Table:
     bounds = np.append(starts, len(shingles)).astype(np.int32)
     columns = [entries["node"][starts], shingles[anchors], pa.ListArray.from_arrays(bounds, shingles)]
     return pa.table(columns, ["node", "anchor", "shingles"])
-
-
-def _in_blocks(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``block``. Rows with one anchor share a block, or as many as they need."""
-    load = F.greatest(F.col("size"), F.lit(similarity.block_entries // similarity.block_rows))
-    total = rows.agg(F.sum(load)).first()[0] or 1
-    needed = F.ceil(F.sum(load) / similarity.block_entries).alias("needed")
-    heavy = materialize(rows.groupBy("anchor").agg(needed).where("needed > 1"))
-    share = F.pmod(F.xxhash64("node"), F.coalesce("needed", F.lit(1)))
-    block = F.pmod(F.hash("anchor") + share, math.ceil(total / similarity.block_entries))
-    return lookup_join(rows, heavy, "anchor", "left").withColumn("block", block)
-
-
-def _prefix_length(numerator: int, denominator: int) -> Column:
-    """A partner that shares this fraction of a row's shingles shares one of its first so many."""
-    overlap = F.call_function("div", F.col("size") * numerator + denominator - 1, F.lit(denominator))
-    return (F.size("shingles") - overlap + 1).cast("int")
-
-
-def _multiply(rows: DataFrame, percent: int) -> DataFrame:
-    """Send each row to the tiles in which it may have a link, and multiply those."""
-    # The smaller row of a pair must share more of its shingles, so its prefix is shorter.
-    prefix = F.slice("shingles", 1, _prefix_length(percent, 100))
-    short_prefix = _prefix_length(2 * percent, 100 + percent).alias("short")
-    columns = materialize(
-        rows.select("block", "node", "size", short_prefix, prefix.alias("prefix"))
-        .select("*", F.posexplode("prefix").alias("nth", "shingle"))
-        .groupBy("shingle", "block")
-        .agg(
-            F.collect_list("node").alias("nodes"),
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            F.bool_or(F.col("nth") < F.col("short")).alias("leads"),
-        )
-    )
-    can_meet = (
-        (F.col("own.leads") | F.col("other.leads"))
-        & (100 * F.col("own.largest") >= percent * F.col("other.smallest"))
-        & (100 * F.col("other.largest") >= percent * F.col("own.smallest"))
-        & ((F.col("own.block") != F.col("other.block")) | (F.size("own.nodes") > 1))
-    )
-    members = F.array_distinct(F.flatten(F.collect_set("own.nodes")))
-    visits = (
-        columns.alias("own")
-        .join(columns.alias("other"), "shingle")
-        .where(can_meet)
-        .groupBy("own.block", F.col("other.block").alias("partner"))
-        .agg(members.alias("nodes"))
-        .select("partner", F.explode("nodes").alias("node"))
-    )
-    tiled = rows.join(visits, "node").select(
-        F.least("block", "partner").alias("upper"),
-        F.greatest("block", "partner").alias("lower"),
-        (F.col("block") >= F.col("partner")).alias("is_right"),
-        *("node", "size", "copies", "shingles"),
-    )
-    return tiled.groupBy("upper", "lower").applyInArrow(
-        lambda tile: multiply_tile(tile, percent), LINKED_ROWS
-    )

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from skyledger.llm import buckets
+from skyledger.llm import blocked_product, buckets
 from skyledger.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from tests.llm.corpora import bag, documents, lower_ascii, odd_rows, prose, spaced_words
 
@@ -68,6 +68,16 @@ def test_the_bounds_lose_no_link_among_random_sets(spark):
     assert results(spark, rows, similarity) == brute_force(rows, similarity)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_multiplying_it(spark, monkeypatch):
+    def refuse(tile, percent):
+        raise AssertionError("no tile should be needed")
+
+    monkeypatch.setattr(blocked_product, "multiply_tile", refuse)
+    words = prose(150, 1).split()
+    rows = [(n, " ".join([*words[: n % 150], f"x{n}", *words[n % 150 + 1 :]])) for n in range(3000)]
+    assert results(spark, rows, Similarity()) == Counter((n, 146, 0, 2999) for n in range(3000))
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose(100, 1)
     copies = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (4, text.upper()), (None, text)]
