@@ -21,6 +21,7 @@ from skyledger.operators.skew import lookup_join
 from skyledger.storage.scratch import materialize
 
 _INDEX_ROW_BYTES = 100
+_WORD_IN_EITHER_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ def find_contamination(
     words (from 0, end exclusive), and ``item_ids`` the sorted ids, as strings, of the items found.
     Items without words match nothing, repeated ones count once, and a null id is an empty string.
     """
-    sizes = docs.select(document_key().alias("key"), F.size(_words()).cast("long").alias("n_words"))
+    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD_IN_EITHER_CASE)).cast("long")
+    sizes = docs.select(document_key().alias("key"), n_words.alias("n_words"))
     hit_words = F.coalesce("hit_words", F.array())
     return lookup_join(sizes, _hits(docs, benchmark, winnowing), "key", "left").select(
         "key.doc_id",
