@@ -45,11 +45,12 @@ def profile_measures(star: Star, by: str = "country") -> DataFrame:
             *(correlations[name, other].alias(f"corr_{other}") for other in MEASURES),
         )
 
+    summaries = F.array(*map(summary, MEASURES))
     return (
         star.with_cities(by)
         .withColumns({name: finite(name) / scale for name, scale in scales.items()})
         .rollup(by)
-        .agg((F.grouping(by) == 1).alias("is_total"), F.array(*map(summary, MEASURES)).alias("rows"))
+        .agg((F.grouping(by) == 1).alias("is_total"), summaries.alias("rows"))
         .select("is_total", by, F.inline("rows"))
     )
 

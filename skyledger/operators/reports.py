@@ -134,13 +134,17 @@ def freshness(star: Star, now: datetime | None = None, stale_after_hours: float
 
 
 def fetch_freshness(
-    staged: DataFrame, registry: DataFrame, now: datetime | None = None, stale_after_hours: float = 2
+    staged: DataFrame,
+    registry: DataFrame,
+    now: datetime | None = None,
+    stale_after_hours: float = 2,
 ) -> DataFrame:
     """The age of the last fetch that passed the checks, per registered city and in total.
 
     ``hidden_by_forecast`` marks the stale rows whose forecast hours would still look fresh.
     """
-    verdicts = materialize(quality.run_checks(staged, registry, ["run_id"]).select("run_id", "passed"))
+    checks = quality.run_checks(staged, registry, ["run_id"])
+    verdicts = materialize(checks.select("run_id", "passed"))
     fetches = staged.groupBy("run_id", "city_id").agg(
         F.max("fetched_at").alias("fetched_at"), F.max(quality.instant_of(staged)).alias("furthest")
     )

@@ -24,12 +24,12 @@ def on_full_hours(
     it is a point, or lies on the straight line between two at most ``longest_gap`` apart.
     """
     sums = ExactSums("point", finite(measure))
-    parts = {"total": sums.exact_total, "count": sums.count, "mean": sums.mean}
+    parts = (sums.exact_total.alias("total"), sums.count.alias("count"), sums.mean.alias("mean"))
     points = materialize(
         facts.where(finite(measure).isNotNull())
         .groupBy("city_id", F.unix_micros("timestamp_utc").alias("at"))
         .agg(*sums.of_readings())
-        .select("city_id", "at", F.struct("at", *(c.alias(n) for n, c in parts.items())).alias("to"))
+        .select("city_id", "at", F.struct("at", *parts).alias("to"))
     )
     start, end, hour = F.col("from"), F.col("to"), F.col("hour")
     is_bridged = end["at"] - start["at"] <= longest_gap // timedelta(microseconds=1)

@@ -29,5 +29,5 @@ def colocated_city_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, range, mean, spread and correlations of the measures, per country and in all."""
+    """Completeness, range, mean, spread and correlations of each measure, by country and in all."""
     return profile.profile_measures(read_star(spark, data_dir))

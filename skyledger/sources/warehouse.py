@@ -70,8 +70,8 @@ class Warehouse:
         facts = self.facts.read([ODD_DAY])
         if not self.facts.is_empty():
             # Taking the key from the folder name lets a filter on it skip whole folders.
-            regular = self.spark.read.schema(struct(facts.schema, day=LONG)).parquet(self.facts.path)
-            regular = regular.where(F.col("day") != ODD_DAY).withColumn("date_key", F.col("day"))
+            stored = self.spark.read.schema(struct(facts.schema, day=LONG)).parquet(self.facts.path)
+            regular = stored.where(F.col("day") != ODD_DAY).withColumn("date_key", F.col("day"))
             facts = regular.drop("day").union(facts)
         facts = facts.drop("first_origin", "last_origin")
         return Star(facts, self.dim_city.read(), self.dim_date.read())

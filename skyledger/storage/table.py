@@ -302,7 +302,8 @@ def keep_rows(
 
 def _schema_file(schema: T.StructType) -> bytes:
     content, nullable = io.BytesIO(), schema.toNullable()
-    pq.write_metadata(to_arrow_schema(nullable).with_metadata({_SCHEMA_KEY: nullable.json()}), content)
+    footer = to_arrow_schema(nullable).with_metadata({_SCHEMA_KEY: nullable.json()})
+    pq.write_metadata(footer, content)
     return content.getvalue()
 
 

@@ -90,7 +90,7 @@ class QualityMonitor:
     def __init__(
         self, registry: DataFrame, path: str, late_after_hours: int = 2, limits: Limits = Limits()
     ):
-        self._registry = registry
+        self._known = registry.select("city_id", F.lit(True).alias("is_known"))
         delay = clock.micros_between("fetched_at", "received_at")
         self._tests = {
             "row_count": F.lit(True),
@@ -113,7 +113,7 @@ class QualityMonitor:
         counts = (
             batch.groupBy(clock.utc_hour("received_at").alias("hour_utc"), "city_id")
             .agg(*(F.count_if(test).alias(name) for name, test in self._tests.items()))
-            .join(self._registry.select("city_id", F.lit(True).alias("is_known")), "city_id", "left")
+            .join(self._known, "city_id", "left")
             .withColumns({"unknown_city_rows": unknown, "last_batch": F.lit(number).cast("long")})
         )
         with Scratch(self.table.spark) as scratch:

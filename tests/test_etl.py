@@ -81,7 +81,8 @@ def test_a_run_of_a_few_cities_takes_few_spark_jobs(spark, warehouse):
     run(warehouse, [response(n, 2, city_id) for n, city_id in enumerate(CITIES)])
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small run")) <= 16
-    assert warehouse.facts.read().count() == 8 and spark.conf.get("spark.sql.shuffle.partitions") != "1"
+    assert warehouse.facts.read().count() == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "1"
 
 
 def test_old_payloads_expire_after_they_were_loaded(warehouse):

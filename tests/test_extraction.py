@@ -108,7 +108,8 @@ def test_the_limit_on_open_requests_holds_across_tasks(spark):
         time.sleep(0.2)
         return 200, json.dumps([opened, time.time()])
 
-    log = fetch_responses(registry(spark, "ABCDEFGH"), Service(transport=slow_clock, open_requests=2))
+    made_up_service = Service(transport=slow_clock, open_requests=2)
+    log = fetch_responses(registry(spark, "ABCDEFGH"), made_up_service)
     spans = [json.loads(body) for (body,) in tuples(log, "body")]
     assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) <= 2
 
@@ -116,10 +117,10 @@ def test_the_limit_on_open_requests_holds_across_tasks(spark):
 def test_bodies_must_be_strict_json_but_may_repeat_a_name(spark):
     repeating = '{"hourly": {"x": 1, "time": ["a", "b"], "x": 2}}'
     bodies = [repeating, '{"hourly": {"x": [+INF]}}', '{"elevation": NaN}']
-    log = frame(spark, [response(n, n, "LON", body=body) for n, body in enumerate(bodies)], RESPONSES)
-    requests = extract.decide_requests(log, registry(spark))
+    log = [response(n, n, "LON", body=body) for n, body in enumerate(bodies)]
+    requests = extract.decide_requests(frame(spark, log, RESPONSES), registry(spark))
     assert tuples(requests, "run_id", "outcome") == [(0, "ok"), (1, "bad_body"), (2, "bad_body")]
-    assert tuples(extract.with_hour_count(extract.fetched_payloads(requests)), "hour_count") == [(2,)]
+    assert extract.with_hour_count(extract.fetched_payloads(requests)).first().hour_count == 2
 
 
 def responses_with_one_failure(spark):

@@ -126,7 +126,8 @@ def test_ranks_are_dense_exact_and_unmoved_by_the_choice_of_cities(spark):
 def test_cards_show_only_the_chosen_namesake_but_rank_whole_names(spark):
     facts = [*hours("A", "2024-06-01", 1.0, 3.0), fact("B", "2024-06-01", 5.0)]
     data = star(spark, [*facts, fact("TYO", "2024-06-01", 50.0)], [city("TYO", city_name="A town")])
-    at_home, shown = Slicers(countries=["Avrenland"]), ("city_name", "total_records", "avg_temperature")
+    at_home = Slicers(countries=["Avrenland"])
+    shown = ("city_name", "total_records", "avg_temperature")
     chosen = cards.measure_cards(data, at_home)
     assert tuples(chosen, *shown, "temp_rank") == [("A town", 2, 2.0, 1), ("B town", 1, 5.0, 2)]
     assert tuples(chosen, *shown) == tuples(reports.overview(data, at_home), *shown)[1:]

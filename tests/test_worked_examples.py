@@ -15,6 +15,7 @@ from tests import builders as b
 from tests.builders import city, fact, key_of, payload, response, staged, tuples, utc
 
 NOON, ONE, TWO = "2024-06-15T12:00", "2024-06-15T13:00", "2024-06-15T14:00"
+NEXT_DAY = "2024-06-16"
 
 
 @pytest.fixture
@@ -56,8 +57,8 @@ def test_payload_shape_audit(answer):
 
 
 def test_fetch_reliability(answer):
-    attempts = zip([None, 429, 503, 200], [None, 10, 20, 90])
-    log = [response(n, 1, "LON", http_status=s, elapsed_ms=ms) for n, (s, ms) in enumerate(attempts)]
+    attempts = zip(range(4), [None, 429, 503, 200], [None, 10, 20, 90])
+    log = [response(n, 1, "LON", http_status=s, elapsed_ms=ms) for n, s, ms in attempts]
     log += [log[1], response(9, 1, "NYC", http_status=404, elapsed_ms=40)]
     assert answer("fetch_reliability", forecast_responses=log) == [
         (utc("2024-06-15T01:00"), 2, 5, 1, 1, 1, 1, 1, 40.0, 90)
@@ -147,7 +148,7 @@ def test_batch_quality_report(answer):
 
 
 WITH_ORPHANS = {
-    "facts": [fact("LON", NOON), fact("LON", "2024-06-16"), fact("NYC", NOON), fact("A", "2024-06-16")],
+    "facts": [fact("LON", NOON), fact("LON", NEXT_DAY), fact("NYC", NOON), fact("A", NEXT_DAY)],
     "dim_city": [city("LON"), city("TYO"), city("DXB")],
     "dim_date": [b.calendar_row(date(2024, 6, day)) for day in (14, 15)],
 }
@@ -309,7 +310,8 @@ def test_report_freshness(answer):
 
 
 def test_calendar_drilldown(answer):
-    facts = [fact("A", "2024-03-31", 1.0), fact("B", "2024-03-31", 2.0), fact("A", "2024-04-01", 6.0)]
+    facts = [fact("A", "2024-03-31", 1.0), fact("B", "2024-03-31", 2.0)]
+    facts.append(fact("A", "2024-04-01", 6.0))
     assert [row[:5] for row in answer("calendar_drilldown", facts=facts)] == [
         ("all", "all", 2, 3, 3.0),
         ("day", "2024-03-31", 2, 2, 1.5),
@@ -335,8 +337,9 @@ def test_forecast_revision_error(answer):
 
 
 def test_mom_under_date_slicer(answer):
-    readings = {"2024-10-14": 99, "2024-10-31": 10, "2024-11-14": 2, "2024-11-30": 14, "2024-12-01": 4}
-    readings |= {"2025-09-24": -8, "2025-09-25": 20, "2025-10-24": -4, "2025-10-25": 99}
+    readings = {"2024-10-14": 99, "2024-10-31": 10, "2024-11-14": 2, "2024-11-30": 14}
+    readings |= {"2024-12-01": 4, "2025-09-24": -8, "2025-09-25": 20}
+    readings |= {"2025-10-24": -4, "2025-10-25": 99}
     facts = [fact(name, day, value) for day, value in readings.items() for name in ("A", "TYO")]
     assert [row[:6] for row in answer("mom_under_date_slicer", facts=facts)] == [
         ("A town", 2024, 11, 14.0, 10.0, 0.4),
@@ -362,7 +365,7 @@ def test_fetch_freshness(answer):
 
 
 def test_replay_payload_archive(answer):
-    log = [response(run, run, "LON", b.hourly([ONE], value)) for run, value in enumerate([1, 2, 99])]
+    log = [response(n, n, "LON", b.hourly([ONE], value)) for n, value in enumerate([1, 2, 99])]
     columns = ("timestamp_utc", "temperature_c", "run_id", "fetched_at")
     assert answer("replay_payload_archive", *columns, forecast_responses=log * 2) == [
         (utc(NOON), 2.0, 1, utc("2024-06-15T01:00"))
