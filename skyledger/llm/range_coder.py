@@ -16,22 +16,23 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import zstandard
 
-from skyledger.llm.arrays import ColumnCodec, starts_of
+from skyledger.llm.arrays import ColumnCodec, ranges, starts_of
 
 BLOCK_IDS = 2048
-BLOCKS_AT_ONCE = 2048
+BLOCKS_AT_ONCE = 4096
 
 _HEADER = "<HHI"
 _DIGIT = 1 << 24
 _PAIR_SLOTS = 1024
 _PAIR_FACTOR = 633
-# Orders 1 and 2 each weigh at most so many times order 0, which keeps every total below a digit.
-_HEAVIEST = 127
+# Two such weights and the counts of a block add up to less than 2**16.
+_HEAVIEST = 30_000
 # Weights are learnt apart by whether orders 1 and 2 agree, and whether order 2 was just right.
 _SITUATIONS = 4
 
@@ -48,8 +49,11 @@ def encode_ids(ids: np.ndarray) -> list[bytes]:
 
 def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     """The ids of any ``blocks``, end to end, as little-endian 32-bit numbers."""
-    decoded = [ids for group in _groups(blocks) for ids in _decode(group)]
-    return np.concatenate([np.empty(0, "<u4"), *decoded])
+    ids, filled = np.empty(len(blocks) * BLOCK_IDS, "<u4"), 0
+    for decoded in chain.from_iterable(map(_decode, _groups(blocks))):
+        ids[filled : filled + len(decoded)] = decoded
+        filled += len(decoded)
+    return ids[:filled]
 
 
 def _groups(blocks: Sequence) -> list[Sequence]:
@@ -70,8 +74,8 @@ def _checksum(ids: np.ndarray) -> int:
 
 def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     codec, heads, alphabet_sizes = ColumnCodec(), [], []
-    symbols = np.zeros((len(blocks), max(map(len, blocks))), np.int16)
-    symbol_of = np.empty(max(int(ids.max()) for ids in blocks) + 1, np.int16)
+    symbols = np.zeros((len(blocks), max(map(len, blocks))), np.uint16)
+    symbol_of = np.empty(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
     for row, ids in zip(symbols, blocks):
         ascending = np.sort(ids.astype(np.int32))
         alphabet = np.append(ascending[:-1][ascending[:-1] != ascending[1:]], ascending[-1])
@@ -81,27 +85,28 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
         heads.append(struct.pack(_HEADER, len(ids), len(packed), _checksum(ids)) + packed)
         alphabet_sizes.append(len(alphabet))
 
-    model, encoder = _Model(np.array(alphabet_sizes)), _Encoder(len(blocks))
-    for column in _transposed(symbols):
+    symbols, encoder = _transposed(symbols), _Encoder(len(blocks))
+    model = _Model(np.array(alphabet_sizes))
+    for row in symbols:
         total = model.predict()
-        encoder.narrow(*model.learn(column), total)
+        encoder.narrow(*model.learn(row), total)
     return [head + code for head, code in zip(heads, encoder.finish())]
 
 
-def _decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
+def _decode(blocks: Sequence[bytes]) -> Iterator[np.ndarray]:
     codec = ColumnCodec()
     lengths, checksums, alphabets, codes = zip(*(_parse(block, codec) for block in blocks))
     model, decoder = _Model(np.array([len(alphabet) for alphabet in alphabets])), _Decoder(codes)
-    symbols = np.empty((max(lengths), len(blocks)), np.int16)
+    symbols = np.empty((max(lengths), len(blocks)), np.uint16)
     for row in symbols:
         row[:] = model.symbol_at(decoder.point(model.predict()))
         decoder.narrow(*model.learn(row))
 
-    rows = zip(alphabets, _transposed(symbols), lengths)
-    decoded = [alphabet.take(row[:length]).astype("<u4") for alphabet, row, length in rows]
-    if tuple(map(_checksum, decoded)) != checksums:
-        raise DamagedBlock("the ids of a block do not match its checksum")
-    return decoded
+    for alphabet, row, length, checksum in zip(alphabets, _transposed(symbols), lengths, checksums):
+        ids = alphabet.take(row[:length])
+        if _checksum(ids) != checksum:
+            raise DamagedBlock("the ids of a block do not match its checksum")
+        yield ids
 
 
 def _parse(block: bytes, codec: ColumnCodec) -> tuple[int, int, np.ndarray, bytes]:
@@ -111,8 +116,8 @@ def _parse(block: bytes, codec: ColumnCodec) -> tuple[int, int, np.ndarray, byte
         alphabet = codec.unpack(block[struct.calcsize(_HEADER) : code_start], np.int32)
     except (struct.error, zstandard.ZstdError, ValueError) as error:
         raise DamagedBlock("the head of a block is unreadable") from error
-    if len(block) <= code_start or (len(block) - code_start) % 3:
-        raise DamagedBlock("a block is cut off")
+    if length > BLOCK_IDS or len(block) <= code_start or (len(block) - code_start) % 3:
+        raise DamagedBlock("a block has an impossible length")
     return length, checksum, alphabet, block[code_start:]
 
 
@@ -128,18 +133,20 @@ class _Model:
         self._alphabet_sizes = alphabet_sizes
         self._first_symbol = starts_of(alphabet_sizes)
         # What is known of a symbol lies side by side, so that one memory access fetches it all.
-        fields = np.zeros((alphabet_sizes.sum(), 4), np.int16)
-        self._records = fields.view(np.int64).ravel()
-        self._counts_below, self._counts, self._after_one, _ = fields.T
+        fields = np.zeros((alphabet_sizes.sum(), 4), np.uint16)
+        self._records = fields.view(np.uint64).ravel()
+        self._counts_below, self._counts, self._after_one, pair_hashes = fields.T
         self._counts[:] = 1
-        self._after_two = np.zeros(len(blocks) * _PAIR_SLOTS, np.int16)
-        self._first_pair_slot = blocks * _PAIR_SLOTS
-        self._first_situation = blocks * _SITUATIONS
+        pair_hashes[:] = ranges(0, alphabet_sizes) * _PAIR_FACTOR
+        self._after_two = np.zeros(len(blocks) * _PAIR_SLOTS, np.uint16)
+        self._first_pair_slot = self._pair_slot = blocks * _PAIR_SLOTS
+        self._first_situation = (blocks * _SITUATIONS).astype(np.uint16)
         self._outcome_counts = np.zeros((len(blocks) * _SITUATIONS, 4), np.int64)
-        self._one = self._last = self._before_last = np.zeros(len(blocks), np.int16)
         self._last_index = self._first_symbol
-        self._two_was_right = np.zeros(len(blocks), np.uint8)
-        self._recent: list[tuple[np.ndarray, ...]] = []
+        # The first row is for order 1, the second for order 2.
+        self._predicted, self._was_right = np.zeros((2, 2, len(blocks)), np.uint16)
+        self._last_hash = np.zeros(len(blocks), np.uint16)
+        self._recent: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
         self._reweigh()
 
@@ -148,79 +155,77 @@ class _Model:
         if len(self._recent) >= 40 + self._steps:
             self._count_recent()
             self._reweigh()
-        pair = (self._before_last * _PAIR_FACTOR + self._last) & (_PAIR_SLOTS - 1)
-        self._pair_slot = self._first_pair_slot + pair
-        self._two = self._after_two.take(self._pair_slot)
-        self._situation = self._two_was_right + self._two_was_right
-        self._situation += (self._one == self._two).view(np.uint8)
-        situation = self._first_situation + self._situation
-        self._weight_one = self._weights_one.take(situation)
-        self._weight_two = self._weights_two.take(situation)
-        return self._count_total + self._weight_one + self._weight_two
+        (one, two), two_was_right = self._predicted, self._was_right[1]
+        self._situation = self._first_situation + two_was_right + two_was_right + (one == two)
+        self._weights = self._all_weights.take(self._situation, axis=1)
+        return self._count_total + self._weights[0] + self._weights[1]
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """The symbol whose share covers ``point``."""
+        """The symbol whose share covers ``point``.
+
+        The point lies past none, the first or both of the predicted symbols' weights. Each case
+        names a symbol by the counts alone, and comparing these with the predictions settles it.
+        """
         if self._symbol_by_count is None:
-            is_step = np.zeros(self._count_total.sum(), np.int16)
-            is_step[self._all_counts_below] = 1
-            is_step[self._first_count] = np.append(0, 1 - self._alphabet_sizes[:-1])
-            self._symbol_by_count = is_step.cumsum(dtype=np.int16)
-        into_one = point - self._counts_below[self._first_symbol + self._one]
-        into_two = point - self._counts_below[self._first_symbol + self._two]
-        into_one -= self._weight_two * (self._two < self._one)
-        into_two -= self._weight_one * (self._one <= self._two)
-        point = point - np.minimum(np.maximum(into_one, 0), self._weight_one)
-        point -= np.minimum(np.maximum(into_two, 0), self._weight_two)
-        return self._symbol_by_count.take(self._first_count + point)
+            steps = np.zeros(self._count_total.sum(), np.int16)
+            steps[self._all_counts_below] = 1
+            steps[self._first_count] = np.append(0, 1 - self._alphabet_sizes[:-1])
+            self._symbol_by_count = steps.cumsum(dtype=np.int16).view(np.uint16)
+
+        def by_counts(weight: np.ndarray | None = None) -> np.ndarray:
+            counted = point if weight is None else np.maximum(point, weight) - weight
+            in_block = np.minimum(counted, self._last_count)
+            return self._symbol_by_count.take(self._first_count + in_block)
+
+        (one, two), (weight_one, weight_two) = self._predicted, self._weights
+        first_weight = weight_two + (weight_one - weight_two) * (one < two)
+        symbol = np.maximum(np.maximum(one, two), by_counts(weight_one + weight_two))
+        symbol = np.maximum(np.minimum(one, two), np.minimum(symbol, by_counts(first_weight)))
+        return np.minimum(symbol, by_counts())
 
     def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in each block's symbol, and return the start and size of the share that it had."""
         self._after_one[self._last_index] = symbol
         self._after_two[self._pair_slot] = symbol
-        index = self._first_symbol + symbol
-        fields = self._records.take(index).view(np.int16)
-
-        one_is_right = (self._one == symbol).view(np.uint8)
-        two_is_right = (self._two == symbol).view(np.uint8)
-        start = self._weight_one * (self._one < symbol)
-        start += self._weight_two * (self._two < symbol)
-        start += fields[0::4]
-        size = self._weight_one * one_is_right
-        size += self._weight_two * two_is_right
-        size += fields[1::4]
-
-        self._recent.append((symbol, self._situation, one_is_right, two_is_right))
-        self._before_last, self._last, self._last_index = self._last, symbol, index
-        self._one, self._two_was_right = fields[2::4].copy(), two_is_right
-        return start, size
+        self._last_index = self._first_symbol + symbol
+        fields = self._records.take(self._last_index).view(np.uint16)
+
+        self._was_right = (self._predicted == symbol).astype(np.uint16)
+        below, within = self._weights * (self._predicted < symbol), self._weights * self._was_right
+        outcome = 4 * self._situation + self._was_right[0] + self._was_right[1] + self._was_right[1]
+        self._recent.append((symbol, outcome))
+
+        self._pair_slot = self._first_pair_slot + ((self._last_hash + symbol) & (_PAIR_SLOTS - 1))
+        self._predicted[0], self._last_hash = fields[2::4], fields[3::4]
+        self._predicted[1] = self._after_two.take(self._pair_slot)
+        return below[0] + below[1] + fields[0::4], within[0] + within[1] + fields[1::4]
 
     def _count_recent(self) -> None:
-        symbols, situations, one_was_right, two_was_right = map(np.array, zip(*self._recent))
-        indexes = self._first_symbol[:, None] + _transposed(symbols)
-        self._counts += np.bincount(indexes.ravel(), minlength=len(self._counts))
-        outcomes = 4 * situations + one_was_right + 2 * two_was_right
-        cells = (4 * self._first_situation + outcomes).ravel()
+        symbols, outcomes = map(np.array, zip(*self._recent))
+        for at in range(0, symbols.shape[1], 128):
+            first = self._first_symbol[at : at + 128]
+            counts = np.bincount((symbols[:, at : at + 128] + (first - first[0])).ravel())
+            self._counts[first[0] : first[0] + len(counts)] += counts.astype(np.uint16)
         self._outcome_counts //= 2
-        self._outcome_counts += np.bincount(cells, None, self._outcome_counts.size).reshape(-1, 4)
+        tallies = np.bincount(outcomes.ravel(), minlength=self._outcome_counts.size)
+        self._outcome_counts += tallies.reshape(-1, 4)
         self._steps += len(self._recent)
         self._recent.clear()
 
     def _reweigh(self) -> None:
-        self._count_total = (self._alphabet_sizes + self._steps).astype(np.int32)
-        self._first_count = starts_of(self._count_total)
-        self._all_counts_below = starts_of(self._counts)
+        totals = self._alphabet_sizes + self._steps
+        self._first_count, self._count_total = starts_of(totals), totals.astype(np.uint16)
+        self._last_count = self._count_total - 1
+        self._all_counts_below = starts_of(self._counts.astype(np.intp))
         in_earlier_blocks = np.repeat(self._first_count, self._alphabet_sizes)
         self._counts_below[:] = self._all_counts_below - in_earlier_blocks
         self._symbol_by_count = None
-        order_zero = np.repeat(self._count_total, _SITUATIONS)
-        neither, only_one, only_two, both = self._outcome_counts.T
-
-        def weights(alone: np.ndarray) -> np.ndarray:
-            # Hits against misses, starting from a quarter of a hit and four misses.
-            weight = order_zero * (4 * alone + 2 * both + 1) // (4 * neither + 16)
-            return np.minimum(weight, _HEAVIEST * order_zero).astype(np.int32)
 
-        self._weights_one, self._weights_two = weights(only_one), weights(only_two)
+        # An order weighs against the counts as its hits do against the misses of both, starting
+        # from a quarter of a hit and four misses.
+        neither, *alone, both = self._outcome_counts.T
+        odds = np.repeat(totals, _SITUATIONS) * (4 * np.array(alone) + 2 * both + 1)
+        self._all_weights = np.minimum(odds // (4 * neither + 16), _HEAVIEST).astype(np.uint16)
 
 
 class _Encoder:
@@ -245,7 +250,8 @@ class _Encoder:
         for _ in range(2):
             self._put_digit(np.arange(len(self._low)))
         blocks, digits = map(np.concatenate, zip(*self._output))
-        digits = digits.astype("<u4")[np.argsort(blocks.astype(np.uint16), kind="stable")]
+        self._output.clear()
+        digits = digits[np.argsort(blocks, kind="stable")]
         carrying = np.flatnonzero(digits >= _DIGIT)
         while len(carrying):
             digits[carrying] -= _DIGIT
@@ -259,7 +265,7 @@ class _Encoder:
         low = self._low[blocks] / _DIGIT
         digits = np.floor(low)
         self._low[blocks] = (low - digits) * (_DIGIT * _DIGIT)
-        self._output.append((blocks, digits))
+        self._output.append((blocks.astype(np.uint16), digits.astype("<u4")))
 
 
 class _Decoder:
@@ -276,10 +282,9 @@ class _Decoder:
 
     def point(self, total: np.ndarray) -> np.ndarray:
         """Where each code lies when its range is divided into ``total`` parts."""
-        total = total.astype(float)
         self._unit = np.floor(self._range / total)
-        np.minimum(self._above_low, self._unit * total - 1, out=self._above_low)
-        return (self._above_low / self._unit).astype(np.int32)
+        self._above_low = np.minimum(self._above_low, self._range)
+        return (self._above_low / self._unit).astype(np.uint16)
 
     def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         """Shrink each range to the share of the symbol found at its point."""

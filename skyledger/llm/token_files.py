@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.llm.arrays import starts_of
 from skyledger.llm.buckets import LARGE_ROWS
 from skyledger.llm.corpus import text_or_empty
 from skyledger.llm.offsets import in_ranges, range_offsets
 from skyledger.llm.range_coder import BLOCK_IDS, BLOCKS_AT_ONCE, decode_blocks, encode_ids
 from skyledger.llm.tokenizing import TextEncoder
-from skyledger.llm.words import as_bytes, small_batches
+from skyledger.llm.words import SMALL_BATCHES, as_bytes, small_batches
+from skyledger.session import changed_settings
 
 _FRAMES = pa.schema(
     {
@@ -57,14 +57,15 @@ def write_token_files(
     # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    end_type = np.min_scalar_type(end_id)
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[_Document]:
         for batch in small_batches(batches):
             if "ready" not in encoder.value:
                 encoder.value["ready"] = TextEncoder(encoder.value["definition"])
             ids, counts = encoder.value["ready"].encode(as_bytes(batch["text"]))
-            ids = np.insert(ids.astype(np.uint32), np.cumsum(counts), end_id)
-            each = np.split(ids, np.cumsum(counts + 1)[:-1])
+            ids = ids.astype(np.promote_types(ids.dtype, end_type), copy=False)
+            each = np.split(np.insert(ids, np.cumsum(counts), end_id), np.cumsum(counts + 1)[:-1])
             yield from zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), each)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,8 @@ def write_token_files(
     sharded = in_ranges(texts, [F.asc_nulls_last("doc_id"), "text_hash"], "shard")
     frames = sharded.mapInArrow(write_shard, from_arrow_schema(_FRAMES))
     try:
-        frames.write.options(**LARGE_ROWS).parquet(path)
+        with changed_settings(docs.sparkSession, SMALL_BATCHES):
+            frames.write.options(**LARGE_ROWS).parquet(path)
     finally:
         encoder.destroy()
 
@@ -115,12 +117,13 @@ def _read_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for index in range(batch.num_rows):
             (frame,) = batch.slice(index, 1).to_pylist()
             ids, lengths = decode_blocks(frame["blocks"]), np.array(frame["lengths"])
-            starts = starts_of(lengths)
+            bounds = np.append(0, np.cumsum(lengths))
+            buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(frame["doc_ids"], pa.int64()),
-                    "start": frame["shard_start"] + frame["first_id"] + starts,
+                    "start": frame["shard_start"] + frame["first_id"] + bounds[:-1],
                     "n_tokens": lengths,
-                    "ids": pa.array((own.tobytes() for own in np.split(ids, starts[1:])), "binary"),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
                 }
             )

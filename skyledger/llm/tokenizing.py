@@ -30,7 +30,10 @@ def _is_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"] or model.get("dropout"))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            token["lstrip"]
+            or token["rstrip"]
+            or token["single_word"]
+            or not re.fullmatch("[!-~]+", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -57,8 +60,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._can_cut = _is_byte_level(parsed)
         added = [token["content"] for token in parsed["added_tokens"]]
-        marks = set(string.punctuation + "\n").difference(*added)
+        marks = set(string.punctuation).difference(*added)
         self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        # UTF-8 white space beyond ASCII starts with C2, E1, E2 or E3.
+        doubtful = {0xC2, 0xE1, 0xE2, 0xE3, *(token.encode()[0] for token in added)}
+        self._starts_word = bytes(byte > 0x20 and byte not in doubtful for byte in range(256))
         self._has_added_words = any(token.isalpha() for token in added)
         self._model, self._characters = self._tokenizer.model, _byte_characters()
         self._ids = np.empty(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
@@ -71,29 +77,32 @@ class TextEncoder:
             ids = [self._tokenize(text) for text in texts]
             return np.fromiter(chain(*ids), self._ids.dtype), np.array([len(own) for own in ids])
         text_bounds = np.cumsum([0, *map(len, texts)])
-        is_bound = self._cuts(joined)
-        is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
+        bounds = self._cuts(joined, text_bounds)
         starts, counts = self._look_up(joined, bounds).T
         ids_before = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(bounds, text_bounds)]
         return self._ids.take(ranges(starts, counts)), np.diff(ids_before)
 
-    def _cuts(self, text: bytes) -> np.ndarray:
-        """Marks bytes before which the pre-tokenizer splits, whatever else the text holds.
+    def _cuts(self, text: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        """The ``text_bounds``, and places where the pre-tokenizer splits whatever else is there.
 
-        They are a space that leads a word, and a punctuation mark or line feed after a letter.
+        Those lie before a space that leads a word, around a line feed that does, and between a
+        Latin-1 letter and a punctuation mark.
         """
         data = np.frombuffer(text, np.uint8)
-        # UTF-8 white space beyond ASCII starts with C2, E1, E2 or E3.
-        may_be_space = (data <= 0x20) | (data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))
         is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+        starts_word = np.frombuffer(text.translate(self._starts_word), bool).copy()
+        starts_word[text_bounds[text_bounds < len(data)]] = False
+        ends_line = (data[:-1] == 0x0A) & starts_word[1:]
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == 0x20) & ~may_be_space[1:]
-        cuts[1:-1] |= is_letter[:-1] & np.frombuffer(text.translate(self._is_mark), bool)[1:]
-        return cuts
+        cuts[:-2] = ends_line | ((data[:-1] == 0x20) & starts_word[1:])
+        is_mark = np.frombuffer(text.translate(self._is_mark), bool)
+        cuts[1:-1] |= ends_line | (is_letter[:-1] & is_mark[1:])
+        cuts[text_bounds] = True
+        return np.flatnonzero(cuts)
 
     def _look_up(self, text: bytes, bounds: np.ndarray) -> np.ndarray:
-        """For each piece between ``bounds``, where its ids start in the cache and how many they are."""
+        """For each piece between ``bounds``, the start and number of its ids in the cache."""
         if self._ids_used + len(text) > len(self._ids):
             self._ids, self._ids_used = np.empty(_CACHED_IDS + len(text), self._ids.dtype), 0
             self._slots = np.zeros((_CACHE_SLOTS, 2), np.uint64)

@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from skyledger.llm.arrays import GOLDEN, ranges, runs, scramble, starts_of
 
 _SLICE_BYTES = 3 << 20
+# With this setting, neither the JVM nor Python holds much more text than is being worked on.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SLICE_BYTES)}
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -32,7 +34,7 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def over_texts(
     work: Callable[..., pa.Array | list], returns: pa.DataType, text: Column, *others: Column
 ) -> Column:
-    """The column that ``work`` makes from small Arrow arrays of non-null ``text`` and ``others``."""
+    """What ``work`` makes of small Arrow arrays of a non-null ``text`` and any ``others``."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         results = (work(*(c.slice(*place) for c in columns)) for place in _slices(columns[0]))

@@ -70,10 +70,10 @@ def test_the_cache_never_changes_an_id(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 64)
     monkeypatch.setattr(tokenizing, "_CACHED_IDS", 20_000)
     pieces = [*" " * 4, *"\n\t.,'#|<a7Zéß×😀  　\u0085\x1c\x00", "'s", "'ll", "the"]
-    pieces += ["<|endoftext|>", "é"]
+    pieces += ["<|endoftext|>", "\n\n", "÷", "\xa0\xa0", "é"]
     tokenizer, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
     encoder = tokenizing.TextEncoder(tokenizer.to_str())
-    for _ in range(12):
+    for _ in range(60):
         texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(300)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode([text.encode() for text in texts])
