@@ -47,11 +47,14 @@ def link_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = materialize(_with_cliques(rows, crowds, similarity.percent))
     loose, members = rows.where("clique IS NULL"), rows.where("clique IS NOT NULL")
-    totals = (F.min("node").alias("root"), F.sum("copies").alias("total"), similarity.blocks_needed())
-    members = lookup_join(members, materialize(members.groupBy("clique").agg(*totals)), "clique")
+    cliques = members.groupBy("clique").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("total"), similarity.blocks_needed()
+    )
+    members = lookup_join(members, materialize(cliques), "clique")
     inner_links = members.select("node", "root", (F.col("total") - F.col("copies")).alias("links"))
-    own_blocks = members.withColumn("block", F.xxhash64("clique", _share()))
-    blocked = _in_blocks(loose, crowds, similarity).unionByName(own_blocks, allowMissingColumns=True)
+    blocked = _in_blocks(loose, crowds, similarity).unionByName(
+        members.withColumn("block", F.xxhash64("clique", _share())), allowMissingColumns=True
+    )
     return _multiply(blocked, similarity.percent).union(inner_links)
 
 
@@ -76,7 +79,8 @@ def _with_cliques(rows: DataFrame, crowds: DataFrame, percent: int) -> DataFrame
     homes = materialize(homes.agg(F.max(F.struct("crowd", "clique"))["clique"].alias("clique")))
     placed = lookup_join(lookup_join(rows, homes, "anchor", "left"), cores, "clique", "left")
 
-    core, in_core = (F.array_size(c).cast("long") for c in ("core", F.array_intersect("core", "shingles")))
+    core = F.array_size("core").cast("long")
+    in_core = F.array_size(F.array_intersect("core", "shingles"))
     used = 100 * (core - in_core) + percent * (F.col("size") - in_core)
     clique = F.when(2 * used <= (100 - percent) * core, F.col("clique"))
     return placed.select(*rows.columns, clique.alias("clique"))
@@ -97,7 +101,8 @@ def _in_blocks(rows: DataFrame, crowds: DataFrame, similarity: Similarity) -> Da
 def _prefix_length(numerator: int, denominator: int) -> Column:
     """A partner that shares this fraction of a row's shingles shares one of its first so many."""
     rounded_up = F.col("size") * numerator + denominator - 1
-    return (F.size("shingles") + 1 - F.call_function("div", rounded_up, F.lit(denominator))).cast("int")
+    least_overlap = F.call_function("div", rounded_up, F.lit(denominator))
+    return (F.size("shingles") - least_overlap + 1).cast("int")
 
 
 def _multiply(rows: DataFrame, percent: int) -> DataFrame:

@@ -9,6 +9,7 @@ fingerprints are extended to whole windows and compared word for word, so the re
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -148,12 +149,12 @@ def _winnow(rows: DataFrame, k: int, w: int) -> DataFrame:
     The hash is the upper half of a long and the position the lower, so a tie goes to the left.
     """
 
-    def over_runs(column: str, size: int, combine) -> Column:
-        starts = F.slice(column, 1, F.greatest(F.size(column) - (size - 1), F.lit(0)))
-        return F.transform(
-            starts,
-            lambda first, at: combine([first, *(F.get(column, at + n) for n in range(1, size))], at),
-        )
+    def over_runs(column: str, size: int, combine: Callable[..., Column]) -> Column:
+        def of_run(first: Column, at: Column) -> Column:
+            return combine([first, *(F.get(column, at + step) for step in range(1, size))], at)
+
+        count = F.greatest(F.size(column) - (size - 1), F.lit(0))
+        return F.transform(F.slice(column, 1, count), of_run)
 
     grams = over_runs("words", k, lambda run, at: F.shiftleft(F.xxhash64(*run), 32).bitwiseOR(at))
     minima = over_runs("grams", w, lambda run, _: F.least(*run) if w > 1 else run[0])

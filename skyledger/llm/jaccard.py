@@ -77,7 +77,7 @@ def _classify_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     per_row = materialize(
         linked.groupBy("node").agg(F.min("root").alias("home"), F.sum("links").alias("links"))
     )
-    bridges = linked.join(per_row, "node").select(F.col("home").alias("a"), F.col("root").alias("b"))
+    bridges = linked.join(per_row, "node").select("home", "root").toDF("a", "b")
     merged = connected_components(bridges).toDF("home", "merged")
     own_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
     labelled = materialize(
@@ -169,8 +169,10 @@ def _matrix_rows(
 
 
 def _assemble_rows(entries: Entries) -> pa.Table:
-    """Gather each row. Its ``anchor``, the least shingle of median commonness, is like a min-hash
-    that ignores boilerplate and chance matches, so near copies tend to have the same."""
+    """Gather each row, and give it an ``anchor``: its least shingle of median commonness.
+
+    That is a min-hash which ignores boilerplate and chance matches, so near copies mostly agree.
+    """
     entries = select(entries, sort_order(entries["shingle"]))
     entries = select(entries, sort_order(entries["node"] * (_HOT + 1) + entries["commonness"]))
     starts, sizes = runs(entries["node"])
@@ -178,5 +180,5 @@ def _assemble_rows(entries: Entries) -> pa.Table:
     anchors = classes[np.searchsorted(classes, starts + sizes // 2, "right") - 1]
     shingles = entries["shingle"].view(np.int64)
     bounds = np.append(starts, len(shingles)).astype(np.int32)
-    columns = [entries["node"][starts], shingles[anchors], pa.ListArray.from_arrays(bounds, shingles)]
-    return pa.table(columns, ["node", "anchor", "shingles"])
+    rows = pa.table({"node": entries["node"][starts], "anchor": shingles[anchors]})
+    return rows.append_column("shingles", pa.ListArray.from_arrays(bounds, shingles))

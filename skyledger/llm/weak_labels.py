@@ -140,7 +140,8 @@ def train_quality_model(
     draw = F.pmod(F.xxhash64("text"), F.lit(max(texts.count(), 1)))
     sample = _with_stats(texts.where(draw < train_rows).distinct())
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.hold(sample.select("text", label_model.posterior(labellers).alias("label")))
+        label = label_model.posterior(labellers).alias("label")
+        sample = scratch.hold(sample.select("text", label))
         rows, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         shard = F.pmod(F.hash("text"), F.lit(math.ceil((size or 1) / _SHARD_BYTES)))
         sums = (
@@ -196,7 +197,7 @@ class _Features:
 
 
 def _fit_shard(shard: pa.Table) -> pa.Table:
-    """Logistic regression on soft labels by gradient descent; the weights times the shard's rows."""
+    """Logistic regression on soft labels. Returns the weights times the shard's rows."""
     shard = shard.sort_by("text")
     features, labels = _Features.of(shard["text"]), shard["label"].to_numpy()
     weights, velocity = np.zeros((2, 1 << _FEATURE_BITS))

@@ -59,7 +59,8 @@ def test_entries_reach_their_bucket_through_several_shuffles(spark):
     def count(entries):
         return pa.table(np.unique(entries["value"], return_counts=True), ["value", "n"])
 
-    counts = buckets.apply(spark.createDataFrame(pa.concat_tables(rows)), count, "value long, n long")
+    packed = spark.createDataFrame(pa.concat_tables(rows))
+    counts = buckets.apply(packed, count, "value long, n long")
     assert bag(counts, "value", "n") == {(v, min(v // 100 + 1, 3)): 1 for v in range(500)}
 
 

@@ -30,7 +30,8 @@ def test_typed_parts_become_ordered_placeholders_and_attachments(spark):
     ]
     answer = [{"type": "image"}, {"text": "A cat.", "tokens": 9}, {"type": "video"}]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
-    turns = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<{chat.PART}>")
+    schema = f"conv_id int, turn int, role string, parts array<{chat.PART}>"
+    turns = spark.createDataFrame(rows, schema)
     (row,) = chat.format_conversations(turns).collect()
 
     assert row.formatted == (
@@ -52,7 +53,8 @@ def test_typed_parts_become_ordered_placeholders_and_attachments(spark):
 def test_no_text_or_role_can_forge_a_marker_and_all_read_back(spark):
     pieces = ["<", "|", "\\", "/s>", "turn|>", "[", "INST]", "<|body|>", "</s>", "😀\n", ""]
     texts = sorted(set(map("".join, itertools.product(pieces, repeat=3))))
-    rows = [(n, turn, role, t) for n, t in enumerate(texts) for turn, role in enumerate([t, "assistant"])]
+    rows = [(number, 0, text, text) for number, text in enumerate(texts)]
+    rows += [(number, 1, "assistant", text) for number, text in enumerate(texts)]
     formatted = chat.format_conversations(plain_turns(spark, rows)).select(
         "conv_id",
         "formatted",

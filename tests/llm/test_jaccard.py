@@ -62,8 +62,8 @@ def test_chains_crowds_boilerplate_and_odd_rows(spark, request, monkeypatch, blo
 
 
 def test_the_bounds_lose_no_link_among_random_sets(spark):
-    draw = random.Random(0)
-    rows = [(n, " ".join(draw.sample("abcdefghijklmnopqrst", draw.randint(1, 9)))) for n in range(200)]
+    draw, letters = random.Random(0), "abcdefghijklmnopqrst"
+    rows = [(n, " ".join(draw.sample(letters, draw.randint(1, 9)))) for n in range(200)]
     similarity = Similarity(shingle_words=1, percent=60, **TINY_BLOCKS)
     assert results(spark, rows, similarity) == brute_force(rows, similarity)
 

@@ -47,7 +47,8 @@ def test_the_seeds_miss_nothing_within_the_allowed_edits(spark):
         closest = min(edit_distance(" ".join(stretch), phrase) for stretch in stretches)
         assert {hit.edits for hit in found} == ({closest} if closest <= 2 else set()), text
         for hit in found:
-            assert edit_distance(" ".join(plain_words(text[hit.start : hit.end])), phrase) == closest
+            matched = " ".join(plain_words(text[hit.start : hit.end]))
+            assert edit_distance(matched, phrase) == closest
 
 
 def test_a_notice_is_not_mistaken_for_a_similar_one(spark):

@@ -68,7 +68,8 @@ def test_resampling_repeats_whole_odd_rows(spark):
     docs = documents(spark, odd_rows())
     mixed = resample_documents(docs, Recipe(volume=5))
     assert mixed.columns == docs.columns
-    assert bag(mixed, "doc_id", "text") == Counter(2 * [r for r in odd_rows() if spaced_words(r[1])])
+    with_words = [row for row in odd_rows() if spaced_words(row[1])]
+    assert bag(mixed, "doc_id", "text") == Counter(2 * with_words)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", None)]])

@@ -23,10 +23,8 @@ def model(halves):
 def test_accuracies_are_recovered_without_any_true_label(spark):
     draw, accuracies = np.random.default_rng(0), {"a": 0.95, "b": 0.8, "c": 0.7, "d": 0.5}
     truth = np.where(draw.random(20_000) < 0.7, 1, -1)
-    votes = [
-        np.where(draw.random(len(truth)) < accuracy, truth, -truth) * (draw.random(len(truth)) < 0.7)
-        for accuracy in accuracies.values()
-    ]
+    is_right = draw.random((4, len(truth))) < np.array([*accuracies.values()])[:, None]
+    votes = np.where(is_right, truth, -truth) * (draw.random(is_right.shape) < 0.7)
     rows = table(spark, zip(*votes), **dict.fromkeys(accuracies, "int64"))
     fitted = fit_label_model(rows, {name: F.col(name) for name in accuracies})
     assert fitted.accuracies == pytest.approx(accuracies, abs=0.02)
