@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import ColumnCodec, runs, sort_order
 
@@ -31,6 +32,8 @@ LARGE_ROWS = {
 
 _MOST_ENTRIES = 800_000
 _FEWEST_ENTRIES = 50_000
+# Each bucket has a task of its own, or beyond this number an equal part of one.
+_MOST_TASKS = 200_000
 
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
@@ -104,5 +107,6 @@ class Buckets:
                 entries[name] = np.concatenate(pieces)
             return work(entries)
 
-        grouped = rows.select("bucket", *self.columns).groupBy("bucket")
-        return grouped.applyInArrow(unpack_and_work, schema)
+        dealt = rows.select(F.col("bucket").cast("int"), *self.columns)
+        dealt = dealt.repartitionById(min(self.count, _MOST_TASKS), "bucket")
+        return dealt.groupBy("bucket").applyInArrow(unpack_and_work, schema)
