@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import runs, scramble, sort_order
 from skyledger.llm.buckets import LARGE_ROWS, Buckets, Entries, bucket_count, select
 from skyledger.llm.corpus import text_or_empty
-from skyledger.llm.words import Words, as_bytes, over_texts, small_batches
+from skyledger.llm.words import SMALL_BATCHES, Words, as_bytes, over_texts, small_batches
 from skyledger.operators.skew import lookup_join, with_presence
+from skyledger.session import changed_settings
 from skyledger.storage.scratch import Scratch, materialize
 
 # A window is at position ``at`` of the document ``(doc, variant)``, and has a hash for its name.
@@ -51,7 +52,8 @@ def remove_repeats(
     Windows are compared by 64-bit hashes, and must agree at every level on the way.
     """
     texts = _identified(docs)
-    reports = list(_double(texts, window_words, max(longest_window, window_words)))
+    with changed_settings(docs.sparkSession, SMALL_BATCHES):
+        reports = list(_double(texts, window_words, max(longest_window, window_words)))
     found = materialize(
         reduce(DataFrame.union, reports)
         .groupBy("doc", "variant")
@@ -126,7 +128,8 @@ def _double(texts: DataFrame, window_words: int, longest: float) -> Iterator[Dat
 def _first_windows(
     by_name: Buckets, length: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for rows in small_batches(batches):
+        batch = rows.take(runs(rows["doc"].to_numpy(), rows["variant"].to_numpy())[0])
         found = Words(as_bytes(batch["text"])).windows(length)
         windows = {name: batch[name].to_numpy()[found.texts] for name in ("doc", "variant")}
         windows |= {"at": found.positions, "name": found.hashes}
