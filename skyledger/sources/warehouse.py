@@ -149,7 +149,14 @@ class Warehouse:
         """
         hours = misfiled.select(date_key("timestamp_utc").alias("date_key"))
         likely = self.facts.read(self.facts.partitions_of(hours)).select("metric_id", "date_key")
-        found = scratch.hold(likely.join(misfiled, "metric_id", "left_semi"))
-        sought = scratch.hold(misfiled.where(has_wrong_key()).join(found, "metric_id", "left_anti"))
-        far = [] if sought.isEmpty() else self._days_with_keys(self.facts.read(), sought)
-        return [*self.facts.partitions_of(found), *far]
+        is_sought, seen = F.col("is_wrong") & F.col("date_key").isNull(), Observation()
+        day = F.when(F.col("date_key").isNotNull(), F.expr(BY_DATE["day"]))
+        looked_up = scratch.hold(
+            misfiled.select("metric_id", has_wrong_key().alias("is_wrong"))
+            .join(likely.join(misfiled, "metric_id", "left_semi"), "metric_id", "left")
+            .observe(seen, F.collect_set(day).alias("days"), F.count_if(is_sought).alias("sought"))
+        )
+        if not seen.get["sought"]:
+            return seen.get["days"]
+        elsewhere = self._days_with_keys(self.facts.read(), looked_up.where(is_sought))
+        return [*seen.get["days"], *elsewhere]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,11 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._system.exists(self._at(name))
 
-    def names(self, name: str = "") -> list[str]:
-        """The sorted names inside a subfolder; none if it does not exist."""
+    def names(self, name: str = "") -> Iterator[str]:
+        """The names inside a subfolder as of now, in no order; none if it does not exist."""
         place = self._at(name)
         entries = self._system.listStatus(place) if self._system.exists(place) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return (entry.getPath().getName() for entry in entries)
 
     def empty_files(self) -> dict[str, int]:
         """The files of size zero, with the milliseconds since 1970 at which each last changed."""
@@ -60,7 +61,7 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that must not be taken yet, in a new subfolder maybe."""
         target = self._at(new_name)
-        if not self._system.exists(parent := target.getParent()):
+        if "/" in new_name and not self._system.exists(parent := target.getParent()):
             self._system.mkdirs(parent)
         if self._system.exists(target) or not self._system.rename(self._at(name), target):
             raise FileExistsError(f"cannot create {self.path}/{new_name}")

@@ -14,8 +14,9 @@ from __future__ import annotations
 import io
 import json
 import math
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +31,8 @@ Partition = int | tuple[int, ...]
 
 SUPERSEDED = "_superseded"
 _STAGED = "_staged"
+# Inside a staging folder, this names the partitions that are to be left without rows.
+_EMPTIED = "_emptied"
 # Parquet's customary file for a table's schema. Spark prefers it to that of any data file.
 _SCHEMA_FILE = "_common_metadata"
 _SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
@@ -37,8 +40,9 @@ _SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 _SHARES_PER_CORE = 4
 _OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
-# Spark puts a random id in the name of each data file, so no other run has files of these paths.
-_files_of_this_run: set[str] = set()
+# Spark puts the random id of a write in the names of all its files.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+_writes_of_this_run: set[str] = set()
 
 
 class Table:
@@ -82,7 +86,7 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether the table has no data files."""
-        return not self._visible("")
+        return not any(self._visible(""))
 
     def partitions(self) -> list[Partition]:
         """The partitions that the table has."""
@@ -102,8 +106,8 @@ class Table:
         if partitions is None:
             paths = [] if self.is_empty() else [self.path]
         else:
-            wanted = set(partitions).intersection(self.partitions())
-            paths = [f"{self.path}/{self._folder_name(partition)}" for partition in sorted(wanted)]
+            names = filter(self._folder.has, map(self._folder_name, sorted(set(partitions))))
+            paths = [f"{self.path}/{name}" for name in names]
         if not paths:
             no_row = F.lit(None).cast(schema).alias("row")
             # The limit tells the planner that there are no rows, and spares it joins with them.
@@ -170,7 +174,7 @@ class Table:
 
     def is_of_this_run(self, partition: Partition) -> bool:
         """Whether replacing a partition would delete its files, as this run wrote them all."""
-        return self._files(self._folder_name(partition)) <= _files_of_this_run
+        return self._is_own(self._folder_name(partition))
 
     def _stage(self, rows: DataFrame, sized_like: DataFrame | None) -> str:
         """Write ``rows`` to a new staging folder, and return the id of the write."""
@@ -216,7 +220,7 @@ class Table:
     def _swap(self, write: str, replaced: set[str]) -> None:
         staged = f"{_STAGED}/writing-{write}"
         for emptied in replaced.difference(self._units(staged)):
-            self._folder.make(f"{staged}/{emptied}")
+            self._folder.make(f"{staged}/{_EMPTIED}/{emptied}")
         self._publish(write, "replacing")
 
     def _publish(self, write: str, step: str) -> None:
@@ -229,6 +233,7 @@ class Table:
         if step == "replacing":
             changes_schema = self._folder.has(f"{replacing}/{_SCHEMA_FILE}")
             replaced = self._units(replacing if self._levels else "")
+            replaced += self._units(f"{replacing}/{_EMPTIED}")
             for unit in filter(self._folder.has, [_SCHEMA_FILE] if changes_schema else replaced):
                 self._retire(unit, write)
             self._folder.rename(replacing, adding)
@@ -237,40 +242,42 @@ class Table:
 
         if self._folder.has(f"{adding}/{_SCHEMA_FILE}"):
             self._folder.rename(f"{adding}/{_SCHEMA_FILE}", _SCHEMA_FILE)
-        for unit in self._units(adding):
-            files = self._files(unit, adding)
-            names = [path.removeprefix(f"{self.path}/") for path in files]
-            for name in [unit] if files and not self._folder.has(unit) else names:
+        units, live = self._units(adding), set(self._units(""))
+        if is_own and units:
+            _writes_of_this_run.update(_WRITE_ID.findall(self._files(units[0], adding)[0]))
+        for unit in units:
+            for name in self._files(unit, adding) if unit in live else [unit]:
                 self._folder.rename(f"{adding}/{name}", name)
-            _files_of_this_run.update(files if is_own else ())
         if is_own:
             self._folder.remove_own(adding)
         else:
             self._folder.rename(adding, f"{_STAGED}/finished-{write}")
 
     def _retire(self, unit: str, write: str) -> None:
-        files = self._files(unit)
-        if files and files <= _files_of_this_run:
+        if self._is_own(unit):
             self._folder.remove_own(unit)
         else:
             self._folder.rename(unit, f"{SUPERSEDED}/{write}/{unit}")
-        _files_of_this_run.difference_update(files)
 
-    def _visible(self, folder: str) -> list[str]:
-        return [name for name in self._folder.names(folder) if not name.startswith(("_", "."))]
+    def _is_own(self, unit: str) -> bool:
+        ids = [_WRITE_ID.search(name) for name in self._files(unit)]
+        return bool(ids) and all(found and found[0] in _writes_of_this_run for found in ids)
+
+    def _visible(self, folder: str) -> Iterator[str]:
+        return (name for name in self._folder.names(folder) if not name.startswith(("_", ".")))
 
     def _units(self, folder: str) -> list[str]:
         """The partition folders below ``folder``, or the data files of an unpartitioned table."""
-        units = self._visible(folder)
+        units = sorted(self._visible(folder))
         for _ in range(len(self._levels) - 1):
             units = [f"{up}/{name}" for up in units for name in self._visible(f"{folder}/{up}")]
         return units
 
-    def _files(self, unit: str, folder: str = "") -> set[str]:
-        """The paths that the files of a unit below ``folder`` have, or will have, in the table."""
+    def _files(self, unit: str, folder: str = "") -> list[str]:
+        """The files of a unit below ``folder``."""
         if not self._levels:
-            return {f"{self.path}/{unit}"}
-        return {f"{self.path}/{unit}/{name}" for name in self._folder.names(f"{folder}/{unit}")}
+            return [unit]
+        return [f"{unit}/{name}" for name in self._folder.names(f"{folder}/{unit}")]
 
     def _folder_name(self, partition: Partition) -> str:
         values = partition if isinstance(partition, tuple) else (partition,)

@@ -51,7 +51,7 @@ def replay_table(rows: DataFrame, job: StreamJob, id_column: str, deliveries: in
         )
         feed = Folder(spark, scratch.path("feed"))
         feed.make("inbox")
-        waiting = [name for name in feed.names("waiting") if name.startswith("delivery=")]
+        waiting = sorted(name for name in feed.names("waiting") if name.startswith("delivery="))
         for number, name in enumerate(waiting):
             feed.rename(f"waiting/{name}", f"inbox/{number}")
             stream = spark.readStream.schema(rows.schema).parquet(f"{feed.path}/inbox/*")

@@ -47,7 +47,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def start_new_run(monkeypatch) -> Callable[[], None]:
     """A function that makes the library forget which files it wrote, as a new process would."""
-    return lambda: monkeypatch.setattr(table, "_files_of_this_run", set())
+    return lambda: monkeypatch.setattr(table, "_writes_of_this_run", set())
 
 
 @pytest.fixture
