@@ -13,6 +13,11 @@ from skyledger.session import changed_settings, hot_key_rows
 # Any further key holds under a thousandth of the rows, and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_ADAPTIVE_SKEW_JOINS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 _TINY_BYTES = 64 << 10
 _ONE_JOB_PER_ACTION = {
     "spark.sql.shuffle.partitions": "1",
@@ -86,14 +91,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
 
-    A lookup that passes the size check is broadcast. Otherwise the join shuffles, with the rows
-    of hot keys salted over many tasks and the lookup rows of those keys copied to each of them.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
-    compute, name the table they were ``drawn_from``, and the hot keys are looked for there.
+    A lookup that passes the size check is broadcast. Otherwise the join shuffles. If the session
+    does not make Spark split every skewed join, the rows of hot keys are salted over many tasks and
+    the lookup rows of those keys copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``. If ``rows`` are costly to compute, name the table they were ``drawn_from``, and
+    the hot keys are looked for there.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if all(rows.sparkSession.conf.get(name) == "true" for name in _ADAPTIVE_SKEW_JOINS):
+        return rows.join(lookup, keys, how)
     is_hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)

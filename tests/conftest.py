@@ -72,6 +72,7 @@ def as_if_huge(change_setting) -> None:
     """Send small inputs down the paths meant for huge ones: no broadcasts, and many hot keys."""
     change_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     change_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    change_setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     change_setting(HOT_KEY_ROWS, "5")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skyledger.operators import ordered, spans
+from skyledger.operators import ordered, skew, spans
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import INSTANT, LONG, TEXT, struct
 from tests.builders import frame, tuples, utc
@@ -45,6 +45,17 @@ def test_a_salted_join_spreads_even_identical_rows(spark, rows):
     assert hot_share_of_largest_task(lookup_join(rows.select("key"), lookup, "key")) < 0.6
 
 
+def test_an_adaptive_skew_join_needs_no_sample(spark, rows, change_setting, monkeypatch):
+    change_setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    change_setting("spark.sql.shuffle.partitions", "32")
+    change_setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1")
+    change_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    change_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    monkeypatch.setattr(skew, "find_hot_keys", None)
+    lookup = frame(spark, [{"key": "hot"}], struct(key=TEXT))
+    assert hot_share_of_largest_task(lookup_join(rows, lookup, "key")) < 0.6
+
+
 def test_chunked_windows_equal_plain_ones(rows):
     in_turn = Window.partitionBy("key").orderBy("turn")
     assert_same_rows(
