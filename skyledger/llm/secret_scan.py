@@ -122,7 +122,7 @@ def scan(text: bytes, spare_bytes: int) -> list[tuple[str, int, int, str]]:
                     span, via = origin.trace(*match.span())
                     found.setdefault((kind, span), via)
 
-        for decoding, inner, to_parent in _unwrap(layer, allowance + 1):
+        for decoding, inner, to_parent in _unwrap(layer, lambda: allowance + 1):
             inner_origin = _Origin(decoding, to_parent, origin)
             span, via = inner_origin.trace(0, len(inner))
             # The same content from the same place is a cycle, or a second way to a known layer.
@@ -146,7 +146,7 @@ def _in_code_points(text: bytes, found: dict[tuple[str, Span], str]) -> list[tup
     return sorted(secrets, key=lambda s: (s[1], [*KINDS, UNOPENED].index(s[0]), s[2]))
 
 
-def _unwrap(layer: bytes, most_bytes: int) -> Iterator[tuple[str, bytes, Callable[..., Span]]]:
+def _unwrap(layer: bytes, most_bytes: Callable[[], int]) -> Iterator[tuple[str, bytes, Callable]]:
     """Every non-empty layer directly inside ``layer``: its decoding, content and way back."""
     if escapes := list(_ESCAPE.finditer(layer)):
         plain, to_parent = _unescape(layer, escapes)
@@ -161,8 +161,9 @@ def _unwrap(layer: bytes, most_bytes: int) -> Iterator[tuple[str, bytes, Callabl
             yield "base64", decoded[: len(digits) * 3 // 4], partial(_base64_span, start)
 
     for header in _STREAM_START.finditer(layer):
+        stream = memoryview(layer)[header.start() :]
         try:
-            content = _INFLATERS[header.lastgroup](memoryview(layer)[header.start() :], most_bytes)
+            content = _INFLATERS[header.lastgroup](stream, most_bytes())
         except (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
             continue
         if content:
