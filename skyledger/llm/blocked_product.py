@@ -41,7 +41,7 @@ def link_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
     A node's ``links`` add up to the copies of all its partners. Two nodes are within reach of links
     exactly if a chain of shared roots joins them.
     """
-    crowds = materialize(rows.groupBy("anchor").agg(similarity.blocks_needed()).where("needed > 1"))
+    crowds = _crowds(rows, similarity)
     if crowds.isEmpty():
         return _multiply(_in_blocks(rows, crowds, similarity), similarity.percent)
 
@@ -52,12 +52,17 @@ def link_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
     members = lookup_join(members, materialize(cliques), "clique")
     inner_links = members.select("node", "root", (F.col("total") - F.col("copies")).alias("links"))
-    blocked = _in_blocks(loose, crowds, similarity).unionByName(
+    blocked = _in_blocks(loose, _crowds(loose, similarity), similarity).unionByName(
         members.withColumn("block", F.xxhash64("clique", _share())), allowMissingColumns=True
     )
     return _multiply(blocked, similarity.percent).union(inner_links)
 
 
+def _crowds(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The anchors whose rows fill more than one block, with the number ``needed``."""
+    return materialize(rows.groupBy("anchor").agg(similarity.blocks_needed()).where("needed > 1"))
+
+
 def _with_cliques(rows: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
     """Add ``clique``, which is equal only for rows that are sure to link with one another.
 
