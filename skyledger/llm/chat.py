@@ -100,6 +100,8 @@ def format_conversations(
 
     Null roles, texts and lists of parts are empty. Null turn numbers come last, rows with the same
     number are all kept and ordered by role and parts, and null ids form one conversation.
+
+    Long texts are kept whole, other columns are ignored, and an empty table gives no rows.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(F.lit(None)))

@@ -48,6 +48,10 @@ def find_contamination(
     A word is hit if it lies in an occurrence of a window. ``hit_spans`` are the stretches of such
     words (from 0, end exclusive), and ``item_ids`` the sorted ids, as strings, of the items found.
     Items without words match nothing, repeated ones count once, and a null id is an empty string.
+
+    A null or empty text is clean, as is any text if the benchmark is empty. Repeated rows and null
+    ids are answered like any others. Long texts are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD_IN_EITHER_CASE)).cast("long")
     sizes = docs.select(document_key().alias("key"), n_words.alias("n_words"))

@@ -65,6 +65,9 @@ def judge_documents(
     A document is kept if it breaks no rule and its ``host`` is not rejected. An empty text is too
     short. A document with a null host is judged by the rules alone, and has a null ``host_rate``.
     Every row counts towards its host, repeated or not.
+
+    A null text is empty, and a null id is kept. Long texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     judged = _judge(docs, F.col("doc_id"), host, rules)
     verdict = ("failed_rules", "host", "host_rate", "host_rejected", "kept")

@@ -46,6 +46,9 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     shingle, and one without words has none and links with nothing. Shingles are compared by their
     64-bit hashes. ``n_links`` counts the other rows linked to this one, repeated rows included.
     ``component_id`` is the smallest ``doc_id`` within reach of links, or null if all are null.
+
+    A null text is empty, and a pair right at the threshold links. Long texts are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", text_digest().alias("digest"))
     first = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
@@ -55,7 +58,10 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each component of ``jaccard_components``, one row with the smallest ``doc_id``."""
+    """Of each component of ``jaccard_components``, one row with the smallest ``doc_id``.
+
+    Null ids come last, and a digest of the text breaks ties. Each distinct row without words stays.
+    """
     texts = _classify_texts(docs, similarity)
     firsts = texts.where(F.col("digest") == F.col("first.digest"))
     rows = docs.select(whole_row(), F.struct("doc_id", text_digest().alias("digest")).alias("key"))

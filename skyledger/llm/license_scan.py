@@ -73,6 +73,9 @@ def find_licenses(
     A place has ``label``, ``phrase``, ``edits``, ``score`` (1 less the edits per character),
     ``first_word`` and ``last_word`` (from 0), and ``start`` and ``end`` (code points of the text,
     end exclusive). Of overlapping places those with the fewest edits stay, so exact ones always do.
+
+    A null or empty text has no words. Repeated rows and null ids are answered like any others. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     search = _NoticeSearch(notices, characters_per_edit)
     result = pa.struct({"n_words": pa.int64(), "notices": pa.list_(_HIT)})

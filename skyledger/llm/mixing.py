@@ -92,6 +92,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     Sizes count the words between ASCII white space. Null is a source like any other, every row is
     a document whether repeated or not, and nothing is taken of one without words. Equal quotients
     go to the earlier source.
+
+    A null text is empty, and a null id is kept. Long texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     size = F.regexp_count(text_or_empty(), F.lit(SPACED_WORD)).cast("long").alias("size")
     sized = materialize(docs.select(document_key().alias("key"), "source", size))

@@ -81,6 +81,9 @@ def find_secrets(docs: DataFrame, spare_bytes: int = 32 << 20) -> DataFrame:
 
     A text's layers may add up to 64 times its size plus ``spare_bytes``. What a decompression bomb
     holds beyond that is not passed as clean: its span is reported with the kind ``unopened``.
+
+    A null or empty text has no secrets. Repeated rows and null ids are answered like any others.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def scan_all(texts: pa.Array) -> list:

@@ -50,6 +50,9 @@ def remove_repeats(
     boilerplate from copied pages. ``longest_window`` stops the doubling early, and only caps it.
 
     Windows are compared by 64-bit hashes, and must agree at every level on the way.
+
+    A null text is empty, null ids come last, and a repeated row is answered each time. Long texts
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = _identified(docs)
     with changed_settings(docs.sparkSession, SMALL_BATCHES):

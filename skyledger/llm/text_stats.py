@@ -1,4 +1,4 @@
-"""The counts from which rules and labellers judge a text."""
+"""The counts by which rules and labellers rate a text."""
 
 from __future__ import annotations
 

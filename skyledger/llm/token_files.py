@@ -53,6 +53,9 @@ def write_token_files(
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the machine that starts the job. Every row
     is a document, repeated or not, and an empty one is just ``end_id``. Rows with one ``doc_id``
     are ordered by a hash of their texts. A frame holds at most ``frame_ids``, or one document.
+
+    A null text is empty, and null ids come last. Long texts are encoded whole, other columns are
+    ignored, and an empty table gives files without frames.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -90,7 +90,12 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``kept``. No words score 0."""
+        """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``kept``. No words score 0.
+
+        A null text is empty, and a score equal to ``threshold`` is kept. Repeated rows and null ids
+        are answered like any others. Long texts are read whole, other columns are ignored, and an
+        empty table gives no rows.
+        """
         weights = self.weights
 
         def scores(texts: pa.Array) -> np.ndarray:
