@@ -1,7 +1,8 @@
 """From a raw corpus to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return rows of the
-``documents`` table, unchanged.
+``documents`` table unchanged, with any extra columns, whatever their names. Texts of any length are
+processed whole, a null id is no reason to drop a row, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,27 +19,43 @@ from skyledger.storage.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule or come from a rejected source."""
+    """Drop the documents that break a rule or come from a rejected source.
+
+    Null and empty texts go as too short. A null source is never rejected. Repeated rows stay or go
+    together.
+    """
     return drop_rejected(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null ids come last, and a repeated row stays once. Null and empty texts belong to no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them until each source has its weight."""
+    """Leave documents out or repeat them until each source has its weight.
+
+    Null is a source of its own. Null and empty texts go, and repeated rows each count.
+    """
     return resample_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list the documents that they hold."""
+    """Write the token files, and list the documents that they hold.
+
+    A null or empty text is just the end id. Null ids come last, and repeated rows are each written.
+    """
     return token_round_trip(docs)
 
 
