@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000
 
-_SIX_PLACES, _WHOLE_NUMBER = "decimal(38,6)", "decimal(38,0)"
+_SIX_PLACES = "decimal(38,6)"
 _HIGH_UNIT = 10**15
+_IS_EXACT = "$count > 0 AND $beyond = 0"
+_EXACT_TOTAL = f"if({_IS_EXACT}, try_add(try_multiply($high, {_HIGH_UNIT * MILLION}), $low), NULL)"
 # Scaled by this, the square of any value is still a finite double.
 _SHRINK = 2.0**-520
 
@@ -44,8 +45,9 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(numerator < 0, -size).otherwise(size)
 
 
-def _quotient(numerator: Column, denominator: Column | int) -> Column:
-    return F.call_function("div", numerator, F.lit(denominator))
+def with_readings(rows: DataFrame, *sums: Sums) -> DataFrame:
+    """``rows`` with the columns that ``of_readings`` of these ``sums`` aggregates."""
+    return rows.select("*", *(column for s in sums for column in s._named(s._inputs())))
 
 
 class Sums:
@@ -57,8 +59,11 @@ class Sums:
         self.name = name
         self._value = value
 
+    def _inputs(self) -> dict[str, Column]:
+        return {"reading": self._value}
+
     def _aggregates(self) -> dict[str, Column]:
-        return {"count": F.count(self._value), "sum": F.sum(self._value)}
+        return {"count": F.count(self._part("reading")), "sum": F.sum(self._part("reading"))}
 
     def _merged(self, source: Sums, merge: _Merge) -> dict[str, Column]:
         return {part: merge(F.sum, source._part(part)) for part in self._ADDED_PARTS}
@@ -66,11 +71,15 @@ class Sums:
     def _part(self, part: str) -> Column:
         return F.col(f"{self.name}_{part}")
 
+    def _sql(self, text: str) -> Column:
+        """A SQL expression in which ``$part`` stands for the column of that part."""
+        return F.expr(text.replace("$", f"{self.name}_"))
+
     def _named(self, parts: dict[str, Column]) -> list[Column]:
         return [column.alias(f"{self.name}_{part}") for part, column in parts.items()]
 
     def of_readings(self) -> list[Column]:
-        """Aggregates that reduce single readings to these sums."""
+        """Aggregates that reduce the rows of ``with_readings`` to these sums."""
         return self._named(self._aggregates())
 
     def of_sums(
@@ -114,69 +123,55 @@ class ExactSums(Sums):
 
     _ADDED_PARTS = ("count", "low", "high", "beyond")
 
-    def _sum(self, addend: Column) -> Column:
-        return F.sum(addend)
+    def _inputs(self) -> dict[str, Column]:
+        return {"reading": self._value, "quick": _quick_millionths(self._value)}
+
+    def _sum(self, addend: str) -> str:
+        return f"sum({addend})"
 
     def _aggregates(self) -> dict[str, Column]:
         # Groups of digits are added up as longs, several times faster than as one decimal.
-        quick = _quick_millionths(self._value)
-        rest = F.when(quick.isNull(), self._value)
-        exact = rest.try_cast(_SIX_PLACES)
-
-        def digits(lowest: int, beyond: int, quickly: Column | None = None) -> Column:
-            below = exact % F.lit(Decimal(10**beyond)) if beyond < 32 else exact
-            group = _quotient(below, F.lit(Decimal(10) ** lowest))
-            addend = group if quickly is None else F.coalesce(quickly, group)
-            return F.coalesce(self._sum(addend), F.lit(0)).cast(_WHOLE_NUMBER)
-
-        units = digits(0, 6, _quotient(quick, MILLION)) + digits(6, 15) * MILLION
-        return {
-            "count": self._sum(self._value.isNotNull().cast("long")),
-            "low": digits(-6, 0, quick % MILLION) + units * MILLION,
-            "high": digits(15, 24) + digits(24, 32) * 10**9,
-            "beyond": self._sum(F.when(F.abs(rest) >= 1e32, rest * _SHRINK).otherwise(0.0)),
+        exact = f"try_cast($reading AS {_SIX_PLACES})"
+
+        def digits(quickly: str, slowly: str) -> str:
+            addend = f"if($quick IS NOT NULL, {quickly}, {exact} {slowly})"
+            return f"CAST(coalesce({self._sum(addend)}, 0) AS decimal(38,0))"
+
+        fraction = digits(f"$quick % {MILLION}", "% 1 DIV 0.000001")
+        units = digits(f"$quick DIV {MILLION}", f"% {MILLION} DIV 1")
+        millions = digits("0", f"% {_HIGH_UNIT} DIV {MILLION}")
+        high, highest = digits("0", f"% {10**24} DIV {_HIGH_UNIT}"), digits("0", f"DIV {10**24}")
+        parts = {
+            "count": self._sum("bigint($reading IS NOT NULL)"),
+            "low": f"{fraction} + ({units} + {millions} * {MILLION}) * {MILLION}",
+            "high": f"{high} + {highest} * {10**9}",
+            "beyond": self._sum(f"if(abs($reading) >= 1e32, $reading * {_SHRINK}, 0)"),
         }
-
-    @cached_property
-    def _is_exact(self) -> Column:
-        return (self.count > 0) & (self._part("beyond") == 0)
+        return {part: self._sql(text) for part, text in parts.items()}
 
     @cached_property
     def exact_total(self) -> Column:
         """The sum in millionths; null without readings, or if it has more than 38 digits."""
-        high = F.try_multiply(self._part("high"), F.lit(Decimal(_HIGH_UNIT * MILLION)))
-        return F.when(self._is_exact, F.try_add(high, self._part("low")))
+        return self._sql(_EXACT_TOTAL)
 
-    def _total_over(self, divisor: Column) -> Column:
-        high = self._part("high").cast("double") * (_HIGH_UNIT * _SHRINK) + self._part("beyond")
-        exact = self.exact_total.cast("double") / (divisor * float(MILLION))
-        return F.when(self.count > 0, F.coalesce(exact, high / divisor / _SHRINK))
+    def _total_over(self, divisor: str) -> Column:
+        rough = f"(double($high) * {_HIGH_UNIT * _SHRINK} + $beyond) / {divisor} / {_SHRINK}"
+        exact = f"double({_EXACT_TOTAL}) / ({divisor} * 1e6)"
+        return self._sql(f"if($count > 0, coalesce({exact}, {rough}), NULL)")
 
     @cached_property
     def total(self) -> Column:
-        return self._total_over(F.lit(1))
+        return self._total_over("1")
 
     @cached_property
     def mean(self) -> Column:
-        return self._total_over(self.count)
-
-    @cached_property
-    def _floored_mean(self) -> tuple[Column, Column]:
-        """By long division, the mean floored at six places and the millionths left over."""
-        divisor = self.count
-        high_rest = F.pmod(self._part("high"), divisor)
-        low = high_rest * F.lit(Decimal(_HIGH_UNIT * MILLION)) + self._part("low")
-        left = F.pmod(low, divisor)
-        high = _quotient(self._part("high") - high_rest, divisor).cast(_SIX_PLACES)
-        floored = high * _HIGH_UNIT + (low - left) / divisor / MILLION
-        return F.when(self._is_exact, floored), F.when(self._is_exact, left.cast("long"))
+        return self._total_over("$count")
 
     def rounded_mean(self, places: int) -> Column:
         """The mean as a decimal of under six places, halves away from zero; null if not exact."""
-        floored, left = self._floored_mean
-        # A negative mean that was floored onto a half lies just nearer to zero than that.
-        nudge = F.when((self.mean < 0) & (left > 0), Decimal("0.000001")).otherwise(Decimal(0))
-        return F.round(floored + nudge, places)
+        # Cutting the mean off after six places leaves it on the same side of every half.
+        cut_off = f"({_EXACT_TOTAL} - {_EXACT_TOTAL} % $count) / {MILLION} / $count"
+        return self._sql(f"round({cut_off}, {places})")
 
     def rounded_total(self, places: int) -> Column:
         """The sum, rounded like ``rounded_mean``."""
@@ -189,9 +184,14 @@ class ExactSums(Sums):
 
     def mean_order(self) -> Column:
         """A value that sorts and compares like the exact mean; null without readings."""
-        floored, left = self._floored_mean
-        finer = F.zeroifnull(left).cast("decimal(25,12)") / self.count.cast("decimal(13,0)")
-        return self._order(F.coalesce(floored, self.mean.try_cast(_SIX_PLACES)), self.mean, finer)
+        # Long division gives the mean floored at six places, even if the sum is too long to hold.
+        low = f"(pmod($high, $count) * {_HIGH_UNIT * MILLION} + $low)"
+        high = f"CAST(($high - pmod($high, $count)) DIV $count AS {_SIX_PLACES}) * {_HIGH_UNIT}"
+        floored = f"{high} + ({low} - pmod({low}, $count)) / $count / {MILLION}"
+        left = f"CAST(pmod({low}, $count) AS decimal(25,12)) / CAST($count AS decimal(13,0))"
+        fine = self._sql(f"if({_IS_EXACT}, {floored}, NULL)")
+        finer = self._sql(f"if({_IS_EXACT}, {left}, 0)")
+        return self._order(F.coalesce(fine, self.mean.try_cast(_SIX_PLACES)), self.mean, finer)
 
     def _order(self, fine: Column, rough: Column, *finer: Column) -> Column:
         oversize = F.when(fine.isNull(), rough).otherwise(0.0)
@@ -208,11 +208,14 @@ class Spread(ExactSums):
         super().__init__(name, value)
         self._weight = weight
 
-    def _sum(self, addend: Column) -> Column:
-        return F.sum(addend if self._weight is None else addend * self._weight)
+    def _inputs(self) -> dict[str, Column]:
+        return super()._inputs() | ({} if self._weight is None else {"weight": self._weight})
+
+    def _sum(self, addend: str) -> str:
+        return super()._sum(addend if self._weight is None else f"{addend} * $weight")
 
     def _aggregates(self) -> dict[str, Column]:
-        value = six_places(self._value)
+        value = self._sql(f"coalesce($quick / 1e6, try_cast($reading AS {_SIX_PLACES}), $reading)")
 
         def variance(scale: float) -> Column:
             if self._weight is None:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.sums import Spread, six_places
+from skyledger.functions.sums import Spread, six_places, with_readings
 from skyledger.functions.values import finite
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.spans import merge_spans
@@ -83,7 +83,7 @@ def daily_flags(
 def city_bands(facts: DataFrame, measure: str = "temperature_c") -> DataFrame:
     """Each city's baseline and band over all its facts."""
     sums = Spread(BASELINE.name, finite(measure))
-    cities = with_band(facts.groupBy("city_id").agg(*sums.of_readings()))
+    cities = with_band(with_readings(facts, sums).groupBy("city_id").agg(*sums.of_readings()))
     return cities.select("city_id", *BASELINE_COLUMNS, *_BAND)
 
 
@@ -148,7 +148,7 @@ def clipped_baseline(
 
     states, kept, is_inside = [], counts, side_of(value) == 0
     for passes in range(most_passes + 1):
-        cities = with_band(kept.groupBy("city_id").agg(*aggregates), sums)
+        cities = with_band(with_readings(kept, sums).groupBy("city_id").agg(*aggregates), sums)
         state = materialize(cities.select("city_id", *BASELINE_COLUMNS, *findings))
         states.append(state.withColumn("passes", F.lit(passes)))
         bands = state.where("has_outlier").select("city_id", *_BAND)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR_MICROS
-from skyledger.functions.sums import MILLION, ExactSums, rounded_ratio
+from skyledger.functions.sums import MILLION, ExactSums, rounded_ratio, with_readings
 from skyledger.functions.values import finite
 from skyledger.operators.ordered import with_previous, with_running_total
 from skyledger.schemas import CITY_ATTRIBUTES
@@ -26,7 +26,7 @@ def on_full_hours(
     sums = ExactSums("point", finite(measure))
     parts = (sums.exact_total.alias("total"), sums.count.alias("count"), sums.mean.alias("mean"))
     points = materialize(
-        facts.where(finite(measure).isNotNull())
+        with_readings(facts.where(finite(measure).isNotNull()), sums)
         .groupBy("city_id", F.unix_micros("timestamp_utc").alias("at"))
         .agg(*sums.of_readings())
         .select("city_id", "at", F.struct("at", *parts).alias("to"))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.sums import Sums
+from skyledger.functions.sums import Sums, with_readings
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import CITY_ATTRIBUTES, TABLE_KEYS
 
@@ -99,7 +99,7 @@ class Star:
         """
         calendar = [name for name in by if name in self.dim_date.columns]
         per_city = (
-            self.with_dates(*self._calendar_columns())
+            with_readings(self.with_dates(*self._calendar_columns()), *sums)
             .groupBy("city_id", *calendar)
             .agg(
                 F.count("*").alias("total_records"),

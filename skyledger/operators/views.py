@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.sums import ExactSums, six_places
+from skyledger.functions.sums import ExactSums, six_places, with_readings
 from skyledger.functions.values import finite
 from skyledger.operators.columns import with_column_once
 from skyledger.operators.skew import lookup_join
@@ -37,7 +37,8 @@ def register_views(star: Star, today: date | None = None) -> None:
 def daily_city_summary(star: Star) -> DataFrame:
     """One row per city and UTC date, with its weather rounded to two places."""
     sums = {name: ExactSums(name, finite(name)) for name in MEASURES}
-    city_days = star.facts.groupBy("date_key", "city_id").agg(
+    readings = with_readings(star.facts, *sums.values())
+    city_days = readings.groupBy("date_key", "city_id").agg(
         F.count("*").alias("hourly_record_count"),
         F.max(finite("temperature_c")).alias("warmest"),
         F.min(finite("temperature_c")).alias("coldest"),
