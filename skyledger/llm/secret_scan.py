@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import bz2
 import hashlib
+import html
 import lzma
 import re
 import zlib
@@ -38,12 +39,17 @@ KINDS = {
 }
 UNOPENED = "unopened"
 
-# Ways to write or hide one character. The last are full-width forms, NUL (as in UTF-16),
-# zero-width characters, and the line break in wrapped base64.
+# Ways to write or hide one character. A plus sign is a space only beside an escaped ":" or "=",
+# as elsewhere it may be base64. The last are full-width forms, NUL (as in UTF-16), zero-width
+# characters, and the line break in wrapped base64.
 _ESCAPE = re.compile(
     rb"""
-      % (?:25)* (?P<url>[0-9A-Fa-f]{2})
+      \+ (?P<space> (?<=%3[AaDd]\+) \+* | \+{0,7} (?=%3[AaDd]))
+    | % (?P<nested_space> (?<=253[AaDd]%) (?:25)* 2[Bb] | (?:25)* 2[Bb] (?=%(?:25)+3[AaDd]))
+    | % (?:25)* (?P<url>[0-9A-Fa-f]{2})
     | \\ (?P<unicode>u[0-9A-Fa-f]{4} | x[0-9A-Fa-f]{2} | U000[0-9A-Fa-f]{5})
+    | \\ (?P<quoted>["'/\\nr])
+    | & (?:amp;)* (?P<named>quot | apos | colon | equals | plus | sol | percnt | bsol) ;
     | & (?:amp;)* \# (?P<entity>[0-9]{1,6} | [xX][0-9A-Fa-f]{1,5}) ;
     | \xEF (?P<full_width>\xBC[\x81-\xBF] | \xBD[\x80-\x9E])
     | \x00 | \xE2\x80[\x8B-\x8D] | \xE2\x81\xA0 | \xEF\xBB\xBF
@@ -199,9 +205,17 @@ def _unescape(layer: bytes, escapes: list[re.Match]) -> tuple[bytes, Callable[[i
 def _meaning(escape: re.Match) -> bytes:
     if not escape.lastgroup:
         return b""
-    if escape["url"]:
-        return bytes([int(escape["url"], 16)])
-    if escape["full_width"]:
-        return bytes([ord(escape[0].decode()) - 0xFEE0])
-    number = escape[escape.lastgroup]
-    return chr(int(number) if number.isdigit() else int(number[1:], 16)).encode(errors="replace")
+    code = escape[escape.lastgroup]
+    match escape.lastgroup:
+        case "url":
+            return bytes([int(code, 16)])
+        case "space" | "nested_space":
+            return b" "
+        case "quoted":
+            return {b"n": b"\n", b"r": b"\r"}.get(code, code)
+        case "named":
+            return html.unescape(f"&{code.decode()};").encode()
+        case "full_width":
+            return bytes([ord(escape[0].decode()) - 0xFEE0])
+        case _:
+            return chr(int(code) if code.isdigit() else int(code[1:], 16)).encode(errors="replace")

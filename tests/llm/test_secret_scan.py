@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import html
+import json
 import lzma
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -70,6 +72,26 @@ def test_a_partly_escaped_secret_gets_its_exact_span(hidden):
     assert scan(f"é%20 {hidden} %41") == [("assign", 5, 5 + len(hidden), "escapes")]
 
 
+@pytest.mark.parametrize("outer", [str, json.dumps, html.escape, quote_plus])
+@pytest.mark.parametrize("inner", [json.dumps, html.escape, quote_plus])
+def test_a_setting_is_found_inside_json_strings_html_and_form_data(inner, outer):
+    text = outer(inner('{"password": "made-up-value"}'))
+    ((kind, start, end, _),) = scan(text)
+    assert (kind, start, end) == ("assign", text.index("password"), text.index("value") + 5)
+
+
+def test_escapes_and_wrapped_base64_survive_quoting_as_json():
+    escaped = "".join(f"\\u{ord(character):04x}" for character in SECRET)
+    # The secret straddles the end of the first line of base64.
+    wrapped = base64.encodebytes(f"{'? ' * 24}{SECRET}".encode()).decode()
+    for hidden in (escaped, wrapped):
+        assert [kind for kind, *_ in scan(json.dumps(hidden).replace("/", r"\/"))] == ["assign"]
+
+
+def test_long_runs_of_escape_characters_are_clean():
+    assert scan("\\" * 200_000 + " " + "+" * 200_000) == []
+
+
 @pytest.mark.parametrize("prefix", ["", "/", "x/", "/x/"])
 def test_base64_maps_to_the_digits_of_the_secret_at_any_alignment(prefix):
     digits = base64.b64encode(f"hello {ACCESS_KEY}0 and more".encode()).decode()
