@@ -13,6 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.offsets import with_offsets
+from skyledger.operators.skew import lookup_join
+from skyledger.storage.scratch import materialize
+
 PART = (
     "struct<type: string, text: string, uri: string,"
     " width: int, height: int, seconds: double, pages: int, tokens: long>"
@@ -23,6 +27,7 @@ TURN_START, BODY_START, TURN_END = "<|turn|>", "<|body|>", "</s>"
 _CONTROL = r"(\\*(?:\||/?s>|/?INST\]))"
 # A word or a single other character counts as a token where a part does not bring its own count.
 _TOKEN = r"[\p{L}\p{N}]+|\S"
+_SEGMENT_KEY = ("conv_id", "segment", "overflow")
 
 
 def escape(text: Column) -> Column:
@@ -93,27 +98,21 @@ def format_conversations(
     """Format ``conv_id, turn, role, parts`` rows, where ``parts`` is an array of ``PART``.
 
     An endless conversation must not meet in one task, so there is a row for each ``segment`` of
-    ``segment_turns`` turn numbers, and the conversation is its segments in order. A row has
-    ``conv_id, segment, formatted, n_tokens``, the ``loss_spans (start, end)`` of the text parts of
-    ``trained_role``, and ``attachments (start, type, uri, n_tokens)``. Places count code points of
-    ``formatted`` from 0.
+    ``segment_turns`` turn numbers. Where numbers repeat, a row takes twice that many turns at most,
+    and the segment goes on in rows that ``overflow`` counts. A conversation is its rows in order.
+
+    A row has ``conv_id, segment, overflow, formatted, n_tokens``, the ``loss_spans (start, end)``
+    of the text parts of ``trained_role``, and ``attachments (start, type, uri, n_tokens)``. Places
+    count code points of ``formatted`` from 0.
 
     Null roles, texts and lists of parts are empty. Null turn numbers come last, rows with the same
     number are all kept and ordered by role and parts, and null ids form one conversation.
 
     Long texts are kept whole, other columns are ignored, and an empty table gives no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(F.lit(None)))
-    segment = Window.partitionBy("conv_id", "segment")
+    segment = Window.partitionBy(*_SEGMENT_KEY)
     rows = (
-        turns.select(
-            "conv_id",
-            F.floor(turn / segment_turns).alias("segment"),
-            turn.alias("turn"),
-            F.coalesce("role", F.lit("")).alias("role"),
-            parts.alias("parts"),
-        )
+        _with_overflow(_in_segments(turns, segment_turns), 2 * segment_turns)
         .withColumn("turn", F.row_number().over(segment.orderBy("turn", "role", "parts")))
         .select("*", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("nth", "part"))
         .withColumn("visited", visitor.visit(F.col("part")))
@@ -138,7 +137,7 @@ def format_conversations(
     attachment = F.struct("start", "part.type", "part.uri", "visited.n_tokens")
     # A turn's three markers, its role and each line feed between parts are a token each.
     frame_tokens = F.when(is_first, 4).otherwise(1)
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy(*_SEGMENT_KEY).agg(
         F.array_join(in_order(F.struct("start", "piece"))["piece"], "").alias("formatted"),
         F.try_sum(F.try_add("visited.n_tokens", frame_tokens)).alias("n_tokens"),
         in_order(F.struct("start", "end"), is_trained).alias("loss_spans"),
@@ -175,9 +174,8 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     """
     turns = parse_turns("formatted")
     lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    read_back = F.struct(
-        "segment", lines.alias("lines"), trained_text("formatted", "loss_spans").alias("trained")
-    )
+    masked = trained_text("formatted", "loss_spans").alias("trained")
+    read_back = F.struct("segment", "overflow", lines.alias("lines"), masked)
     whole = segments.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(read_back)).alias("read"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
@@ -197,6 +195,34 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     )
 
 
+def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(F.lit(None)))
+    return turns.select(
+        "conv_id",
+        F.floor(turn / segment_turns).alias("segment"),
+        turn.alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        parts.alias("parts"),
+    )
+
+
+def _with_overflow(turns: DataFrame, most: int) -> DataFrame:
+    """Add ``overflow``: 0 for the first ``most`` turns of a segment, 1 for the next, and so on."""
+    # Inside a struct null equals null, so the conversation without an id is cut up too.
+    turns = turns.withColumn("place", F.struct("conv_id", "segment"))
+    swollen = materialize(turns.groupBy("place").count().where(F.col("count") > most))
+    if swollen.isEmpty():
+        return turns.withColumn("overflow", F.lit(0).cast("long"))
+
+    starts = materialize(with_offsets(swollen, ["place"], first=F.col("count")).drop("count"))
+    marked = lookup_join(turns, starts, "place", "left")
+    order = ["place", "turn", "role", "parts"]
+    numbered = with_offsets(marked.where("first IS NOT NULL"), order, number=F.lit(1))
+    every_turn = numbered.unionByName(marked.where("first IS NULL"), allowMissingColumns=True)
+    return every_turn.withColumn("overflow", F.expr(f"coalesce((number - first) div {most}, 0)"))
+
+
 def _is_text(part: Column) -> Column:
     return F.coalesce(part["type"], F.lit("text")) == "text"
 

@@ -84,6 +84,19 @@ def test_odd_turns_and_long_conversations(spark):
     }
 
 
+def test_a_mass_of_turns_with_one_number_is_cut_up_in_order(spark, as_if_huge):
+    texts = sorted([f"reply {n}" for n in range(30)] + ["same"] * 20)
+    rows = [(conv_id, 0, "assistant", text) for conv_id in (None, 5) for text in reversed(texts)]
+    turns = plain_turns(spark, [*rows, (3, 0, "assistant", "alone")])
+    segments = chat.format_conversations(turns, segment_turns=4)
+
+    sizes = segments.select("conv_id", "overflow", F.size(chat.parse_turns("formatted"))).collect()
+    cut_up = {(conv_id, *piece) for conv_id in (None, 5) for piece in enumerate([8] * 6 + [2])}
+    assert set(map(tuple, sizes)) == cut_up | {(3, 0, 1)}
+    digests = dict(chat.conversation_digests(segments).select("conv_id", "loss_sha256").collect())
+    assert digests == dict.fromkeys((None, 5), sha256("".join(texts))) | {3: sha256("alone")}
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert chat.format_conversations(plain_turns(spark, [])).collect() == []
 
