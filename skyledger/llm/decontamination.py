@@ -30,7 +30,7 @@ class Winnowing:
     """Windows of ``window_words`` are found through fingerprints of ``gram_words``.
 
     The benchmark's windows are broadcast if they take at most ``broadcast_bytes``. Otherwise the
-    fingerprints of both sides are shuffled.
+    fingerprints of both sides are shuffled, and those of very many documents are split.
     """
 
     window_words: int = 10
@@ -129,8 +129,11 @@ def _occurrences(
     extensions = windows.select("fingerprint", "words_before", "length").distinct()
     (size,) = windows.agg(F.sum(F.octet_length("window") + _INDEX_ROW_BYTES)).first()
     windows = windows.select("window", "length", "item_id")
-    if (size or 0) <= winnowing.broadcast_bytes:
-        extensions, windows = F.broadcast(extensions), F.broadcast(windows)
+
+    def looked_up(rows: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
+        if (size or 0) <= winnowing.broadcast_bytes:
+            return rows.join(F.broadcast(index), list(keys))
+        return lookup_join(rows, index, keys)
 
     context_start = F.greatest(position - (w - 1), F.lit(0))
     context = F.slice("words", context_start + 1, w - 1 + winnowing.window_words)
@@ -138,11 +141,11 @@ def _occurrences(
         _winnow(texts, k, w)
         .select("key", "words", F.explode(F.array_distinct("minima")).alias("least"))
         .select("key", "least", fingerprint, context.alias("context"))
-        .join(extensions, "fingerprint")
+        .transform(looked_up, extensions, "fingerprint")
         .withColumn("start", position - F.col("words_before"))
         .where(F.col("start") >= 0)
         .select("key", "start", "length", _window("context", F.col("start") - context_start))
-        .join(windows, ["window", "length"])
+        .transform(looked_up, windows, "window", "length")
         .drop("window")
     )
 
