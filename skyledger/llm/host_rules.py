@@ -69,16 +69,26 @@ def judge_documents(
     A null text is empty, and a null id is kept. Long texts are read whole, other columns are
     ignored, and an empty table gives no rows.
     """
-    judged = _judge(docs, F.col("doc_id"), host, rules)
-    verdict = ("failed_rules", "host", "host_rate", "host_rejected", "kept")
-    return judged.select("doc_id", *STATS, *verdict)
+    checked = materialize(_checked(docs, F.col("doc_id"), host, rules))
+    is_rejected = F.coalesce("host_rejected", F.lit(False))
+    return lookup_join(checked, _host_verdicts(checked, rules), "host", "left").select(
+        *("doc_id", *STATS, "failed_rules", "host", "host_rate"),
+        is_rejected.alias("host_rejected"),
+        (~_has_failed() & ~is_rejected).alias("kept"),
+    )
 
 
 def drop_rejected(
     docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps."""
-    return _judge(docs, whole_row(), host, rules).where("kept").select("row.*")
+    """The rows of ``docs`` that ``judge_documents`` keeps.
+
+    Each text is measured once for its host and once for itself, so the corpus is never stored.
+    """
+    checked = _checked(docs, whole_row(), host, rules)
+    rejected = materialize(_host_verdicts(checked, rules).where("host_rejected").select("host"))
+    passed = checked.where(~_has_failed())
+    return lookup_join(passed, rejected, "host", "left_anti", drawn_from=checked).select("row.*")
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
@@ -114,17 +124,21 @@ def judge_hosts(hosts: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return hosts.select("host", rate.alias("host_rate"), is_rejected.alias("host_rejected"))
 
 
-def _judge(docs: DataFrame, carried: Column, host: Column | str, rules: Rules) -> DataFrame:
+def _checked(docs: DataFrame, carried: Column, host: Column | str, rules: Rules) -> DataFrame:
     host = F.col(host) if isinstance(host, str) else host
     measured = docs.select(carried, host.alias("host"), text_stats(text_or_empty()).alias("stats"))
-    measured = materialize(measured.select("*", "stats.*").drop("stats"))
-    checked = measured.withColumn("failed_rules", rules.failures())
-    has_failed = F.size("failed_rules") > 0
+    measured = measured.select("*", "stats.*").drop("stats")
+    return measured.withColumn("failed_rules", rules.failures())
+
+
+def _has_failed() -> Column:
+    return F.size("failed_rules") > 0
+
+
+def _host_verdicts(checked: DataFrame, rules: Rules) -> DataFrame:
     hosts = materialize(
         checked.where(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("n_docs"), F.count_if(has_failed).alias("n_failed"))
+        .agg(F.count("*").alias("n_docs"), F.count_if(_has_failed()).alias("n_failed"))
     )
-    judged = lookup_join(checked, judge_hosts(hosts, rules), "host", "left")
-    judged = judged.withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))
-    return judged.withColumn("kept", ~has_failed & ~F.col("host_rejected"))
+    return judge_hosts(hosts, rules)

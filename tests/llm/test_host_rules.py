@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm.host_rules import domain_of, drop_rejected, fit_prior, judge_documents
+from skyledger.storage.scratch import Scratch
 from tests.llm.corpora import bag, documents, odd_rows, prose, spaced_words, table
 
 
@@ -61,6 +62,20 @@ def test_a_host_falls_only_on_enough_evidence(spark, as_if_huge):
     assert bag(kept, "doc_id", "text", "source") == Counter(expected)
 
 
+def test_filtering_neither_stores_nor_shuffles_the_texts(spark, monkeypatch):
+    stored, hold = set(), Scratch.hold
+
+    def recording_hold(scratch, rows, **options):
+        stored.update(rows.columns)
+        return hold(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "hold", recording_hold)
+    kept = drop_rejected(documents(spark, host("sound", 3, 1)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert stored == {"host", "n_docs", "n_failed"}
+    assert "hashpartitioning" not in plan and plan.count("in_slices(") == 1
+
+
 def test_a_host_that_is_no_worse_than_the_corpus_stays(spark):
     assert drop_rejected(documents(spark, host("only", 3, 40))).count() == 3
 
