@@ -15,7 +15,7 @@ from skyledger.llm.host_rules import drop_rejected
 from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.mixing import resample_documents
 from skyledger.llm.queries import token_round_trip
-from skyledger.storage.scratch import materialize
+from skyledger.storage.scratch import Scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, each written as Parquet and read again."""
+    """Apply the stages to a data folder's documents, each written as Parquet and read again.
+
+    A stage's output is removed once the next stage has written its own.
+    """
     docs = read_documents(spark, sf_dir)
+    for_input, for_output = Scratch(spark), Scratch(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = for_output.hold(stage(spark, docs, sf_dir))
+        for_input.clear()
+        for_input, for_output = for_output, for_input
     return docs
