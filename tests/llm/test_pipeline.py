@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,17 @@ def test_odd_rows_pass_through_all_stages(spark, data_dir):
     assert {row.doc_id for row in tokens.collect()} == {9006, 9007, None}
 
 
+def test_a_run_leaves_no_copy_of_the_corpus_behind(spark, data_dir, tmp_path, monkeypatch):
+    documents(spark, CLEAN + JUNK + COPIES + LEAK).write.parquet(f"{tmp_path}/documents.parquet")
+    shutil.copytree(f"{data_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("skyledger.storage.scratch.shared_folder", lambda _: str(shared))
+
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(CLEAN + CLEAN[::2])
+    left = [set(pq.read_schema(file).names) for file in shared.rglob("part-*.parquet")]
+    assert left and not any(columns & {"text", "row"} for columns in left)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).collect() == []
 
