@@ -18,6 +18,7 @@ from skyledger.operators.extract import parse_archived
 from skyledger.operators.skew import lightly_planned
 from skyledger.plans.extraction import Extraction, extract_complete_runs
 from skyledger.plans.vetting import LoadRules, Vetted, vet_batches
+from skyledger.session import meanwhile
 from skyledger.sources.archive import RETENTION_DAYS, Expiry, expire_payloads, payload_archive
 from skyledger.sources.datasets import read_table
 from skyledger.sources.warehouse import Warehouse
@@ -102,7 +103,7 @@ def _record_runs(
         )
     )
     log = daily_table(runs.sparkSession, f"{folder}/run_log", runs.schema, "run_at")
-    log.upsert(runs, ["run_id"])
     failed = runs.where(F.col("outcome") != "loaded").select("run_id", "run_at", "outcome", "error")
-    alerts = keep_rows(failed, f"{folder}/alerts", ["run_id"], "run_at")
+    with meanwhile(runs.sparkSession, log.upsert, runs, ["run_id"]):
+        alerts = keep_rows(failed, f"{folder}/alerts", ["run_id"], "run_at")
     return EtlResult(log.read(), alerts.read())

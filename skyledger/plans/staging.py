@@ -11,6 +11,7 @@ from skyledger.operators.audits import row_counts, totals_by_table
 from skyledger.operators.dimensions import rows_offered
 from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
+from skyledger.session import meanwhile
 from skyledger.sources.warehouse import Warehouse
 from skyledger.storage.scratch import materialize
 from skyledger.storage.table import Table, keep_rows
@@ -31,8 +32,9 @@ def merge_staged(staged: DataFrame, warehouse: Warehouse) -> list[int]:
 
     The other rows are kept in the warehouse's table ``set_aside``.
     """
-    _set_aside(staged.where(~revisions.is_loadable(staged)), warehouse)
-    return warehouse.merge_facts(revisions.loadable(staged))
+    unloadable = staged.where(~revisions.is_loadable(staged))
+    with meanwhile(warehouse.spark, _set_aside, unloadable, warehouse):
+        return warehouse.merge_facts(revisions.loadable(staged))
 
 
 def load_checked_runs(
@@ -51,10 +53,10 @@ def load_checked_runs(
         & F.col("city_name").isNotNull()
         & date_of_key(F.col("date_key")).isNotNull()
     )
-    _set_aside(passed.where(~fits), warehouse)
-    observations = materialize(revisions.loadable(passed.where(fits)))
+    with meanwhile(warehouse.spark, _set_aside, passed.where(~fits), warehouse):
+        observations = materialize(revisions.loadable(passed.where(fits)))
+        before = materialize(row_counts(warehouse.create().star())).toDF("tbl", "rows_before")
 
-    before = materialize(row_counts(warehouse.create().star())).toDF("tbl", "rows_before")
     warehouse.load(observations)
     after = row_counts(warehouse.star()).toDF("tbl", "rows_after")
     offers = rows_offered(observations, ["run_id"]).withColumnsRenamed(_OFFERED_TO)

@@ -61,7 +61,7 @@ def upsert_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after inserting new staged hours and revising the measures of known ones."""
-    warehouse = warehouse_copy(spark, data_dir)
+    warehouse = warehouse_copy(spark, data_dir, "fact_weather_metrics")
     staging.merge_staged(_staged(spark, data_dir), warehouse)
     return dimensions.fact_columns(warehouse.facts.read())
 

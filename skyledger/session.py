@@ -5,9 +5,11 @@ No result depends on the session's settings, its time zone included, so any sess
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.skyledger.hotKeyRows"
@@ -52,6 +54,18 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[..., object], *inputs: object) -> Iterator[None]:
+    """Run the jobs of an independent ``step`` beside those of a ``with`` block, and wait for both.
+
+    The step must leave the session's settings alone, as the block shares them.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step), *inputs)
+        yield
+    running.result()
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which one key or partition is too much for one task."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))

@@ -11,7 +11,7 @@ from skyledger.operators import dimensions, revisions
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.star import Star
 from skyledger.schemas import DIM_CITY, DIM_DATE, DOUBLE, LONG, STORED_FACTS, TEXT, struct
-from skyledger.session import hot_key_rows
+from skyledger.session import hot_key_rows, meanwhile
 from skyledger.storage.scratch import Scratch
 from skyledger.storage.table import Table
 
@@ -78,8 +78,8 @@ class Warehouse:
 
     def load(self, observations: DataFrame, by_fetch_time: bool = False) -> None:
         """Load all three tables. Dimensions go first, so a stop never leaves an orphan fact."""
-        self.insert_dates(observations)
-        self.insert_cities(observations)
+        with meanwhile(self.spark, self.insert_dates, observations):
+            self.insert_cities(observations)
         self.merge_facts(observations, by_fetch_time)
 
     def insert_dates(self, observations: DataFrame) -> None:
