@@ -5,13 +5,17 @@ windows, keeps those that repeat, and extends only these to twice the length, un
 survives. A longer window is named from the names of its halves, so only the first level reads text.
 
 Each level takes two shuffles of packed entries: by name, to see which windows repeat, and by
-document, to put neighbours together.
+document, to put neighbours together. All windows are over twice the size of the text, so a large
+shuffle is done in parts, and each part leaves the disk before the next one starts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,8 @@ from skyledger.llm.arrays import runs, scramble, sort_order
 from skyledger.llm.buckets import LARGE_ROWS, Buckets, Entries, bucket_count, select
 from skyledger.llm.corpus import text_or_empty
 from skyledger.llm.words import SMALL_BATCHES, Words, as_bytes, over_texts, small_batches
-from skyledger.operators.skew import lookup_join, with_presence
+from skyledger.operators.sieve import sift
+from skyledger.operators.skew import fits_broadcast, lookup_join, with_presence
 from skyledger.session import changed_settings
 from skyledger.storage.scratch import Scratch, materialize
 
@@ -32,7 +37,10 @@ _WINDOW = {"name": np.uint64, "state": np.uint8, **_PLACE}
 _UNDECIDED, _REPEATED, _REPEATS_AN_EARLIER = range(3)
 
 _REPORT = "report struct<doc long, variant long, span_starts array<int>, span_ends array<int>>"
+_REPORTS_PART = -1
 _BYTES_PER_WORD = 6
+# A level with a window for every word has so many parts. At the first, each reads the text again.
+_PARTS = 3
 
 
 def remove_repeats(
@@ -63,8 +71,7 @@ def remove_repeats(
         .agg(*(F.max(name).alias(name) for name in ("longest_repeat", "span_starts", "span_ends")))
     )
     spans = F.arrays_zip("span_starts", "span_ends").cast("array<struct<start: int, end: int>>")
-    marked = lookup_join(texts, found, ["doc", "variant"], "left")
-    marked = marked.withColumn("removed_spans", F.coalesce(spans, F.array()))
+    marked = _with_findings(texts, found).withColumn("removed_spans", F.coalesce(spans, F.array()))
     result = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.binary()})
     cut = over_texts(_cut, result, F.col("text"), F.col("removed_spans"))
     return marked.withColumn("cut", cut).select(
@@ -86,57 +93,107 @@ def _identified(docs: DataFrame) -> DataFrame:
     return with_presence(texts, shared_ids, "doc", "is_shared").withColumn("variant", variant)
 
 
+def _with_findings(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` with what was ``found`` in them. Few of those without repeats are shuffled."""
+    if fits_broadcast(found):
+        return lookup_join(texts, found, ["doc", "variant"], "left")
+    likely, others = sift(texts, found, "doc", Scratch(texts.sparkSession))
+    marked = lookup_join(likely, found, ["doc", "variant"], "left")
+    return marked.unionByName(others, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """A shuffle into ``buckets``, done in ``parts``. Windows of equal ``key`` are in one part."""
+
+    buckets: Buckets
+    parts: int
+    key: Callable[[Entries], np.ndarray]
+
+    @property
+    def schema(self) -> str:
+        """The schema of packed rows."""
+        return f"{self.buckets.schema}, part long"
+
+    def pack(self, windows: Entries, only: int | None = None) -> pa.Table:
+        """``windows`` as packed rows, for all parts or ``only`` one."""
+        parts, tables = (self.key(windows) >> 32) % self.parts, []
+        for part in range(self.parts) if only is None else [only]:
+            rows = self.buckets.pack(select(windows, np.flatnonzero(parts == part)))
+            tables.append(_in_part(rows, part))
+        return pa.concat_tables(tables)
+
+    def drain(self, held: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+        """The parts ``held`` in ``scratch``. Each is removed when the next is asked for."""
+        for part in range(self.parts):
+            yield held.where(F.col("part") == part)
+            scratch.drop_part(part)
+        scratch.clear()
+
+    def apply(
+        self, parts: Iterable[DataFrame], work: Callable[[Entries], pa.Table], schema: str
+    ) -> Iterator[DataFrame]:
+        """What ``work`` makes of the buckets of each part."""
+        return (self.buckets.apply(rows, work, schema) for rows in parts)
+
+
+def _in_part(rows: pa.Table, part: int) -> pa.Table:
+    return rows.append_column("part", pa.array(np.full(len(rows), part, np.int64)))
+
+
 def _double(texts: DataFrame, window_words: int, longest: float) -> Iterator[DataFrame]:
     """Run the levels, and yield the documents with repeats at each from ``window_words`` on."""
     spark = texts.sparkSession
     length = window_words
     while length % 2 == 0 and length >= 8:
         length //= 2
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
-    def buckets(windows: int, route) -> Buckets:
-        return Buckets(bucket_count(spark, windows), _WINDOW, route)
+    def grouping(windows: int, route, key) -> _Grouping:
+        waves = bucket_count(spark, windows) // spark.sparkContext.defaultParallelism
+        parts = max(min(math.ceil(_PARTS * windows / max(words, 1)), waves), 1)
+        return _Grouping(Buckets(bucket_count(spark, windows // parts), _WINDOW, route), parts, key)
 
-    windows = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-    by_name = buckets(windows, _settle_and_route)
+    by_name = grouping(words, _settle_and_route, itemgetter("name"))
     # The routes depend on which windows a task holds together. In sorted rows, a task that is run
     # again holds the same ones.
-    candidates = (
-        texts.select("doc", "variant", "text")
-        .sortWithinPartitions("doc", "variant")
-        .mapInArrow(partial(_first_windows, by_name, length), by_name.schema)
-    )
+    ordered = texts.select("doc", "variant", "text").sortWithinPartitions("doc", "variant")
+    candidates = [
+        ordered.mapInArrow(partial(_first_windows, by_name, part, length), by_name.schema)
+        for part in range(by_name.parts)
+    ]
+    windows = words
     with Scratch(spark) as for_survivors, Scratch(spark) as for_candidates:
         while True:
-            by_document = buckets(windows, _document_hashes)
-            survivors = by_name.apply(candidates, partial(_survivors, by_document), by_name.schema)
-            survivors = for_survivors.hold(survivors, **LARGE_ROWS)
-            for_candidates.clear()
+            by_document = grouping(windows, _document_hashes, _document_hashes)
+            pieces = by_name.apply(candidates, partial(_survivors, by_document), by_name.schema)
+            held = for_survivors.hold_parts(pieces, **LARGE_ROWS)
+            survivors = by_document.drain(held, for_survivors)
 
-            windows = survivors.agg(F.sum("n_entries")).first()[0] or 0
-            by_name = buckets(windows, _settle_and_route)
+            windows = held.agg(F.sum("n_entries")).first()[0] or 0
+            by_name = grouping(windows, _settle_and_route, itemgetter("name"))
             extend = partial(_extend, by_name, length, length == window_words)
-            level = by_document.apply(survivors, extend, f"{by_name.schema}, {_REPORT}")
-            level = for_candidates.hold(level, **LARGE_ROWS)
-            for_survivors.clear()
+            pieces = by_document.apply(survivors, extend, f"{by_name.schema}, {_REPORT}")
+            level = for_candidates.hold_parts(pieces, **LARGE_ROWS)
 
             if length >= window_words or not windows:
-                report = level.where("bucket IS NULL").withColumn("longest_repeat", F.lit(length))
-                yield materialize(report.select("report.*", "longest_repeat"))
+                report = level.where(F.col("part") == _REPORTS_PART).select("report.*")
+                yield materialize(report.withColumn("longest_repeat", F.lit(length)))
             length *= 2
             if not windows or length > longest:
                 return
-            candidates = level.where("bucket IS NOT NULL")
+            candidates = by_name.drain(level, for_candidates)
 
 
 def _first_windows(
-    by_name: Buckets, length: int, batches: Iterable[pa.RecordBatch]
+    by_name: _Grouping, part: int, length: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in small_batches(batches):
         batch = rows.take(runs(rows["doc"].to_numpy(), rows["variant"].to_numpy())[0])
         found = Words(as_bytes(batch["text"])).windows(length)
         windows = {name: batch[name].to_numpy()[found.texts] for name in ("doc", "variant")}
         windows |= {"at": found.positions, "name": found.hashes}
-        yield from by_name.pack(_undecided(windows)).to_batches()
+        yield from by_name.pack(_undecided(windows), part).to_batches()
 
 
 def _undecided(windows: Entries) -> Entries:
@@ -171,12 +228,12 @@ def _document_hashes(windows: Entries) -> np.ndarray:
     return np.repeat(scramble(windows["doc"][starts]) + windows["variant"][starts], sizes)
 
 
-def _survivors(by_document: Buckets, windows: Entries) -> pa.Table:
+def _survivors(by_document: _Grouping, windows: Entries) -> pa.Table:
     _settle(windows)
     return by_document.pack(select(windows, np.flatnonzero(windows["state"] != _UNDECIDED)))
 
 
-def _extend(by_name: Buckets, length: int, with_spans: bool, windows: Entries) -> pa.Table:
+def _extend(by_name: _Grouping, length: int, with_spans: bool, windows: Entries) -> pa.Table:
     """The candidates of twice the ``length``, followed by a report on each document."""
     starts, sizes = runs(windows["doc"], windows["variant"])
     _, numbers = np.unique(_document_hashes(select(windows, starts)), return_inverse=True)
@@ -192,7 +249,7 @@ def _extend(by_name: Buckets, length: int, with_spans: bool, windows: Entries) -
     doubled = {name: windows[name][left] for name in _PLACE}
     doubled["name"] = scramble(windows["name"][left]) + windows["name"][left + length]
     removed = places[(windows["state"] == _REPEATS_AN_EARLIER) & with_spans]
-    report = _report(windows, removed, length, stride)
+    report = _in_part(_report(windows, removed, length, stride), _REPORTS_PART)
     return pa.concat_tables([by_name.pack(_undecided(doubled)), report], promote_options="default")
 
 

@@ -76,6 +76,20 @@ def test_stopping_early_only_caps_the_longest_repeat(spark):
     ]
 
 
+def test_no_shuffle_takes_half_of_the_windows_even_if_all_repeat(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "_MOST_ENTRIES", 300)
+    shuffled, apply = [], buckets.Buckets.apply
+
+    def recording_apply(self, rows, *others):
+        shuffled.append(sum(row.n_entries for row in rows.select("n_entries").collect()))
+        return apply(self, rows, *others)
+
+    monkeypatch.setattr(buckets.Buckets, "apply", recording_apply)
+    rows = [(n, prose(39, n % 60)) for n in range(120)]
+    assert results(spark, rows, longest_window=20) == brute_force(rows, 20)
+    assert max(shuffled) < 120 * 35 / 2
+
+
 def test_a_task_sends_a_common_window_to_its_bucket_only_once():
     zeros = np.zeros(1000)
     windows = {"name": zeros + 42, "doc": np.arange(1000), "variant": zeros, "at": zeros}
