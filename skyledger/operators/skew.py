@@ -36,6 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def split_bytes(rows: DataFrame) -> int:
+    """The most bytes of files that one task scans."""
+    return _sql_settings(rows).filesMaxPartitionBytes()
+
+
 def lightly_planned(*inputs: DataFrame) -> AbstractContextManager:
     """A block for work on ``inputs``. If they are only kilobytes, it gets the simplest plans.
 

@@ -14,6 +14,7 @@ from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import CITY_COLUMNS, METRICS, Metric
 from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import COMPACT
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def vet_batches(
         .withColumn("hourly", F.when(fault.isNull(), F.col("hourly")))
         .select(batch, "fault", "fetched_at", *CITY_COLUMNS, "hourly")
     )
-    rows = scratch.hold(clean.flatten(marked, rules.metrics, outer=True))
+    rows = scratch.hold(clean.flatten(marked, rules.metrics, outer=True), **COMPACT)
     observations = rows.where(F.col("hour_index").isNotNull()).drop("fault")
     if rules.merge_colliding_hours:
         observations = scratch.hold(_last_of_each_key(observations, batch))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import date_key
 from skyledger.functions.keys import has_wrong_key, is_misfiled
 from skyledger.operators import dimensions, revisions
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.sieve import sift
+from skyledger.operators.skew import estimated_bytes, lookup_join, split_bytes
 from skyledger.operators.star import Star
 from skyledger.schemas import DIM_CITY, DIM_DATE, DOUBLE, LONG, STORED_FACTS, TEXT, struct
-from skyledger.session import hot_key_rows, meanwhile
+from skyledger.session import changed_settings, hot_key_rows, meanwhile
 from skyledger.storage.scratch import Scratch
-from skyledger.storage.table import Table
+from skyledger.storage.table import COMPACT, Table
 
 # The folder of a date_key: its own if it spells a date from 1940 to 2099, and else a common one.
 ODD_DAY = 0
@@ -21,6 +22,8 @@ BY_DATE = {
     "day": "if(date_key BETWEEN 19400101 AND 20991231"
     f" AND try_to_date(string(date_key), 'yyyyMMdd') IS NOT NULL, date_key, {ODD_DAY})"
 }
+# A task sorts the facts that it copies, and in memory they are over ten times their size on disk.
+_MOST_COPIED_BYTES = 32 << 20
 
 
 class Warehouse:
@@ -96,7 +99,8 @@ class Warehouse:
     def merge_facts(self, observations: DataFrame, by_fetch_time: bool = False) -> list[int]:
         """Insert new keys and revise known ones as ``revisions.merge`` does.
 
-        Returns the partitions that were rewritten.
+        Returns the partitions that were rewritten. In a large merge, their facts that no offer
+        concerns are copied from file to file, so shuffles grow with the batch, not the history.
         """
         measures = [
             column.name
@@ -111,7 +115,7 @@ class Warehouse:
             F.collect_set(F.expr(BY_DATE["day"])).alias("days"),
         )
         with Scratch(self.spark) as scratch:
-            offered = scratch.hold(collapsed)
+            offered = scratch.hold(collapsed, **COMPACT)
             if not seen.get["rows"]:
                 return []
             days = set(seen.get["days"])
@@ -121,9 +125,14 @@ class Warehouse:
                 misfiled = scratch.hold(offered.where(is_misfiled()))
                 days.update(self._days_of_misfiled(misfiled, scratch))
                 self._misfiled.insert_absent(misfiled, ["metric_id", "date_key"])
-            merged = revisions.merge(self.facts.read(days), offered, by_fetch_time)
+            stored, kept = self.facts.read(days), None
             is_large = seen.get["rows"] > hot_key_rows(self.spark)
-            self.facts.replace(merged, days, sized_like=offered if is_large else None)
+            if is_large or estimated_bytes(stored) > _MOST_COPIED_BYTES:
+                stored, kept = sift(stored, offered, "metric_id", scratch)
+            merged = revisions.merge(stored, offered, by_fetch_time)
+            split = min(split_bytes(stored), _MOST_COPIED_BYTES)
+            with changed_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(split)}):
+                self.facts.replace(merged, days, offered if is_large else None, kept)
         return sorted(days)
 
     def backfill(self, column: str, observations: DataFrame) -> None:

@@ -29,6 +29,9 @@ from skyledger.storage.files import Folder
 
 Partition = int | tuple[int, ...]
 
+# Parquet's default codec cannot shrink hexadecimal keys, which are most of a fact's bytes.
+COMPACT = {"compression": "zstd"}
+
 SUPERSEDED = "_superseded"
 _STAGED = "_staged"
 # Inside a staging folder, this names the partitions that are to be left without rows.
@@ -38,7 +41,7 @@ _SCHEMA_FILE = "_common_metadata"
 _SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 # Shares reach their tasks by hash. Many small ones spread evenly where a few might all collide.
 _SHARES_PER_CORE = 4
-_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+_OPTIONS = {"parquet": COMPACT, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
 # Spark puts the random id of a write in the names of all its files.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
@@ -142,10 +145,17 @@ class Table:
         self._swap(write, set(self._units("")) if self._levels else set())
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition], sized_like: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        sized_like: DataFrame | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` the whole content of ``partitions``, and leave the others alone."""
-        write = self._stage(rows, sized_like)
+        """Make ``rows`` and ``kept`` the whole content of ``partitions``; leave the others alone.
+
+        ``kept`` are rows read from those partitions. As they come grouped, they are not shuffled.
+        """
+        write = self._stage(rows, sized_like, kept)
         staged, names = f"{_STAGED}/writing-{write}", set(map(self._folder_name, partitions))
         if strays := sorted(set(self._units(staged)) - names):
             self._folder.remove_own(staged)
@@ -176,7 +186,9 @@ class Table:
         """Whether replacing a partition would delete its files, as this run wrote them all."""
         return self._is_own(self._folder_name(partition))
 
-    def _stage(self, rows: DataFrame, sized_like: DataFrame | None) -> str:
+    def _stage(
+        self, rows: DataFrame, sized_like: DataFrame | None, kept: DataFrame | None = None
+    ) -> str:
         """Write ``rows`` to a new staging folder, and return the id of the write."""
         write, levels, written = uuid.uuid4().hex, list(self._levels), Observation()
         rows = rows.select(*self.prepare().schema.names).withColumns(self._levels)
@@ -186,8 +198,10 @@ class Table:
                 rows.withColumn("_share", self._share(rows, sized_like))
                 .hint("rebalance", *levels, "_share")
                 .drop("_share")
-                .sortWithinPartitions(*levels, *self._sort_by)
             )
+            if kept is not None:
+                rows = rows.unionByName(kept.withColumns(self._levels))
+            rows = rows.sortWithinPartitions(*levels, *self._sort_by)
         else:
             rows = rows.observe(written, F.count("*").alias("rows"))
         staged, options = f"{_STAGED}/writing-{write}", _OPTIONS[self._format]

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.sources.datasets import as_raw_files
 from skyledger.storage.files import Folder
 from skyledger.storage.scratch import Scratch
+from skyledger.storage.table import COMPACT
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -47,7 +48,7 @@ def replay_table(rows: DataFrame, job: StreamJob, id_column: str, deliveries: in
     with Scratch(spark) as scratch:
         delivery = F.pmod(F.xxhash64(id_column), F.lit(deliveries))
         rows.withColumn("delivery", delivery).write.parquet(
-            scratch.path("feed/waiting"), partitionBy="delivery"
+            scratch.path("feed/waiting"), partitionBy="delivery", **COMPACT
         )
         feed = Folder(spark, scratch.path("feed"))
         feed.make("inbox")
