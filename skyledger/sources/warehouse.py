@@ -148,7 +148,8 @@ class Warehouse:
             self.facts.replace(filled, days, sized_like=stored)
 
     def _days_with_keys(self, facts: DataFrame, keyed: DataFrame) -> list[int]:
-        return self.facts.partitions_of(facts.join(keyed, "metric_id", "left_semi"))
+        # Unlike a semi join, an inner one can broadcast whichever side is small.
+        return self.facts.partitions_of(facts.join(keyed.select("metric_id"), "metric_id"))
 
     def _days_of_misfiled(self, misfiled: DataFrame, scratch: Scratch) -> list[int]:
         """Where regular facts have the keys of ``misfiled`` offers.
