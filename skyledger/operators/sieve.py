@@ -14,15 +14,16 @@ _MOST_BLOCKS = 1 << 20
 
 
 def sift(
-    rows: DataFrame, lookup: DataFrame, key: str, scratch: Scratch
+    rows: DataFrame, lookup: DataFrame, key: str, scratch: Scratch, lookup_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, unshuffled, into those whose ``key`` may be in ``lookup`` and the rest.
 
     ``lookup`` should be cheap to read, and its key must have the same type. Only a Bloom filter of
     at most 32 MB is broadcast. The fuller it is, the more rows are in the first part for nothing,
-    but a row that has a match is never in the second.
+    but a row that has a match is never in the second. Giving ``lookup_rows`` spares counting them.
     """
-    blocks = min(lookup.count() // _KEYS_PER_BLOCK + 1, _MOST_BLOCKS)
+    lookup_rows = lookup.count() if lookup_rows is None else lookup_rows
+    blocks = min(lookup_rows // _KEYS_PER_BLOCK + 1, _MOST_BLOCKS)
     block = F.pmod(F.xxhash64(key), F.lit(blocks))
     bits = {f"_word_{word}": _bit(key, word) for word in range(_WORDS_PER_BLOCK)}
     words = (F.bit_or(bit).alias(name) for name, bit in bits.items())

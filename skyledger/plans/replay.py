@@ -32,8 +32,13 @@ def load_dumps(
     with Scratch(warehouse.spark) as scratch:
         payloads = dumps.parse_dumps(files, rules.metrics)
         vetted = vet_batches(payloads, "file_name", registry, scratch, rules)
-        observations = vetted.observations.withColumn("origin", origin(file_name="file_name"))
-        warehouse.load(observations, by_fetch_time=True)
+        source = origin(file_name="file_name")
+        warehouse.load(
+            vetted.observations.withColumn("origin", source),
+            by_fetch_time=True,
+            city_rows=vetted.city_rows.withColumn("origin", source),
+            one_date_per_key=True,
+        )
         voided = vetted.failures.withColumn("fetched_at", dumps.dump_time(F.col("file_name")))
         return keep_rows(voided, f"{warehouse.path}/voided_dumps", ["file_name"]).read()
 

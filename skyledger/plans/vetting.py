@@ -37,10 +37,13 @@ class Vetted(NamedTuple):
 
     A failure has an ``outcome``, which is ``clean_failed`` or ``check_failed``, the name of its
     ``failed_check`` if any, and an ``error`` text.
+
+    ``city_rows`` are enough of the observations to have the city columns of each of their payloads.
     """
 
     failures: DataFrame
     observations: DataFrame
+    city_rows: DataFrame
 
 
 def vet_batches(
@@ -59,12 +62,18 @@ def vet_batches(
         .withColumn("hourly", F.when(fault.isNull(), F.col("hourly")))
         .select(batch, "fault", "fetched_at", *CITY_COLUMNS, "hourly")
     )
-    rows = scratch.hold(clean.flatten(marked, rules.metrics, outer=True), **COMPACT)
-    observations = rows.where(F.col("hour_index").isNotNull()).drop("fault")
+    # The fault and the city are the same in all rows of a payload, so its first row tells them.
+    hour = F.col("hour_index")
+    rows, first_rows = scratch.hold_with_excerpt(
+        clean.flatten(marked, rules.metrics, outer=True), hour.isNull() | (hour == 0), **COMPACT
+    )
+    observations = rows.where(hour.isNotNull()).drop("fault")
+    city_rows = first_rows.where(hour.isNotNull()).drop("fault")
     if rules.merge_colliding_hours:
-        observations = scratch.hold(_last_of_each_key(observations, batch))
+        # A payload may lose its first hour here, or all of them.
+        observations = city_rows = scratch.hold(_last_of_each_key(observations, batch))
 
-    unclean = rows.where(fault.isNotNull()).select(
+    unclean = first_rows.where(fault.isNotNull()).select(
         batch,
         F.lit("clean_failed").alias("outcome"),
         F.concat_ws(" in the payload of city ", fault, "city_id").alias("error"),
@@ -87,7 +96,12 @@ def vet_batches(
         .agg(earliest)
         .select(batch, "failure.*")
     )
-    return Vetted(failures, lookup_join(observations, failures.select(batch), batch, "left_anti"))
+    voided = failures.select(batch)
+    return Vetted(
+        failures,
+        lookup_join(observations, voided, batch, "left_anti"),
+        lookup_join(city_rows, voided, batch, "left_anti"),
+    )
 
 
 def _last_of_each_key(observations: DataFrame, batch: str) -> DataFrame:

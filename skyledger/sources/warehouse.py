@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,11 +80,25 @@ class Warehouse:
         facts = facts.drop("first_origin", "last_origin")
         return Star(facts, self.dim_city.read(), self.dim_date.read())
 
-    def load(self, observations: DataFrame, by_fetch_time: bool = False) -> None:
-        """Load all three tables. Dimensions go first, so a stop never leaves an orphan fact."""
-        with meanwhile(self.spark, self.insert_dates, observations):
-            self.insert_cities(observations)
-        self.merge_facts(observations, by_fetch_time)
+    def load(
+        self,
+        observations: DataFrame,
+        by_fetch_time: bool = False,
+        city_rows: DataFrame | None = None,
+        one_date_per_key: bool = False,
+    ) -> None:
+        """Load all three tables. Dimensions go first, so a stop never leaves an orphan fact.
+
+        Two things spare a scan each: ``city_rows``, a small part of the observations that has the
+        first row of each city, and knowing that there is ``one_date_per_key``, as after cleaning.
+        """
+        city_rows = observations if city_rows is None else city_rows
+        if one_date_per_key:
+            self.insert_cities(city_rows)
+        else:
+            with meanwhile(self.spark, self.insert_dates, observations):
+                self.insert_cities(city_rows)
+        self.merge_facts(observations, by_fetch_time, with_dates=one_date_per_key)
 
     def insert_dates(self, observations: DataFrame) -> None:
         """Add the dates that are not stored yet."""
@@ -96,9 +111,13 @@ class Warehouse:
         new = lookup_join(named, stored, "city_id", "left_anti")
         self.dim_city.append(dimensions.city_dimension(new))
 
-    def merge_facts(self, observations: DataFrame, by_fetch_time: bool = False) -> list[int]:
+    def merge_facts(
+        self, observations: DataFrame, by_fetch_time: bool = False, with_dates: bool = False
+    ) -> list[int]:
         """Insert new keys and revise known ones as ``revisions.merge`` does.
 
+        ``with_dates`` first adds the dates of the collapsed observations to their dimension.
+
         Returns the partitions that were rewritten. In a large merge, their facts that no offer
         concerns are copied from file to file, so shuffles grow with the batch, not the history.
         """
@@ -119,6 +138,10 @@ class Warehouse:
             if not seen.get["rows"]:
                 return []
             days = set(seen.get["days"])
+            if with_dates:
+                # Every folder but the common one is named after its date key.
+                listed = self.spark.createDataFrame(pa.table({"date_key": sorted(days)}))
+                self.insert_dates(offered if ODD_DAY in days else listed.coalesce(1))
             if not self._misfiled.is_empty():
                 days.update(self._days_with_keys(self._misfiled.read(), offered))
             if seen.get["misfiled"]:
@@ -128,7 +151,7 @@ class Warehouse:
             stored, kept = self.facts.read(days), None
             is_large = seen.get["rows"] > hot_key_rows(self.spark)
             if is_large or estimated_bytes(stored) > _MOST_COPIED_BYTES:
-                stored, kept = sift(stored, offered, "metric_id", scratch)
+                stored, kept = sift(stored, offered, "metric_id", scratch, seen.get["rows"])
             merged = revisions.merge(stored, offered, by_fetch_time)
             split = min(split_bytes(stored), _MOST_COPIED_BYTES)
             with changed_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(split)}):
