publish_warehouse_views: drop repeated passes over facts and staged rows

Symptom: Reading the views before and after a load went over the same facts and staged rows many times.
Evidence: The trend view was sorted only to be summed, and sampling for that sort reread 557,820 facts. The load made separate scans for its unfit rows (215,942 rows), its dates (154,845) and a row count that this query never reads (198,749).
Fix: Sum the trend view without its sort; other readers still get it newest first. One pass over the passed runs gives the fit rows, the unfit rows and the dates, and load_checked_runs(with_report=False) skips the count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1745 -> 1535 s, shuffle 5.02 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.62 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7462 -> 5847 s, shuffle 33.03 -> 30.72 GB, spill 0.00 -> 0.00 GB, read 43.43 -> 27.08 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1948 -> 1690 s, shuffle 6.37 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.18 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of_key
@@ -12,8 +12,8 @@ from skyledger.operators.dimensions import rows_offered
 from skyledger.operators.quality import Limits
 from skyledger.operators.skew import lookup_join
 from skyledger.session import meanwhile
-from skyledger.sources.warehouse import Warehouse
-from skyledger.storage.scratch import materialize
+from skyledger.sources.warehouse import BY_DATE, Warehouse
+from skyledger.storage.scratch import Scratch, materialize
 from skyledger.storage.table import Table, keep_rows
 
 _OFFERED_TO = {
@@ -37,32 +37,54 @@ def merge_staged(staged: DataFrame, warehouse: Warehouse) -> list[int]:
         return warehouse.merge_facts(revisions.loadable(staged))
 
 
+def _sort_out(staged: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+    """In one pass: the rows that fit all tables, the rest as staged, and the days of the former."""
+    parsed = quality.with_instant(staged.withColumn("staged_time", F.col("timestamp_utc")))
+    fits, seen = F.col("fits"), Observation()
+    marked = parsed.withColumn(
+        "fits",
+        revisions.is_loadable(parsed)
+        & F.col("city_name").isNotNull()
+        & date_of_key(F.col("date_key")).isNotNull(),
+    ).observe(seen, F.collect_set(F.when(fits, F.expr(BY_DATE["day"]))).alias("days"))
+    rows, unfit = Scratch(staged.sparkSession).hold_with_excerpt(marked, ~fits)
+    return (
+        rows.where(fits).select(*staged.columns),
+        unfit.withColumn("timestamp_utc", F.col("staged_time")).select(*staged.columns),
+        seen.get["days"],
+    )
+
+
 def load_checked_runs(
-    staged: DataFrame, registry: DataFrame, warehouse: Warehouse, limits: Limits = Limits()
-) -> DataFrame:
+    staged: DataFrame,
+    registry: DataFrame,
+    warehouse: Warehouse,
+    limits: Limits = Limits(),
+    with_report: bool = True,
+) -> DataFrame | None:
     """Load the runs that pass the mandatory checks into all three tables.
 
     Rows of those runs that a table could not hold are kept in ``set_aside``. Returns one row per
-    table: ``tbl, rows_before, rows_offered, rows_inserted, rows_after``.
+    table: ``tbl, rows_before, rows_offered, rows_inserted, rows_after``. That report needs the
+    tables counted before the load, so turn ``with_report`` off if it will not be read.
     """
     verdicts = quality.run_checks(staged, registry, ["run_id"], limits=limits)
     failed = materialize(verdicts.where(~F.col("passed")).select("run_id"))
     passed = lookup_join(staged, failed, "run_id", "left_anti").select(*staged.columns)
-    fits = (
-        revisions.is_loadable(passed)
-        & F.col("city_name").isNotNull()
-        & date_of_key(F.col("date_key")).isNotNull()
-    )
-    with meanwhile(warehouse.spark, _set_aside, passed.where(~fits), warehouse):
-        observations = materialize(revisions.loadable(passed.where(fits)))
-        before = materialize(row_counts(warehouse.create().star())).toDF("tbl", "rows_before")
+    fitting, unfit, days = _sort_out(passed)
+    with meanwhile(warehouse.spark, _set_aside, unfit, warehouse):
+        before = materialize(row_counts(warehouse.create().star())) if with_report else None
 
-    warehouse.load(observations)
+    observations = revisions.loadable(fitting)
+    # The cities need no test of the fact keys, which are most of the bytes.
+    warehouse.load(observations, city_rows=revisions.with_origin(fitting), days=days)
+    if before is None:
+        return None
     after = row_counts(warehouse.star()).toDF("tbl", "rows_after")
     offers = rows_offered(observations, ["run_id"]).withColumnsRenamed(_OFFERED_TO)
     offered = offers.unpivot([], list(_OFFERED_TO.values()), "tbl", "rows_offered")
     inserted = (F.col("rows_after") - F.col("rows_before")).alias("rows_inserted")
-    figures = totals_by_table([before, offered, after])
+    figures = totals_by_table([before.toDF("tbl", "rows_before"), offered, after])
     return figures.select("tbl", "rows_before", "rows_offered", inserted, "rows_after")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,17 +88,20 @@ class Warehouse:
         by_fetch_time: bool = False,
         city_rows: DataFrame | None = None,
         one_date_per_key: bool = False,
+        days: Collection[int] | None = None,
     ) -> None:
         """Load all three tables. Dimensions go first, so a stop never leaves an orphan fact.
 
         Two things spare a scan each: ``city_rows``, a small part of the observations that has the
         first row of each city, and knowing that there is ``one_date_per_key``, as after cleaning.
+        In place of the latter, ``days`` may list the ``BY_DATE`` folders of all observations.
         """
         city_rows = observations if city_rows is None else city_rows
         if one_date_per_key:
             self.insert_cities(city_rows)
         else:
-            with meanwhile(self.spark, self.insert_dates, observations):
+            dated = observations if days is None else self._date_keys(observations, days)
+            with meanwhile(self.spark, self.insert_dates, dated):
                 self.insert_cities(city_rows)
         self.merge_facts(observations, by_fetch_time, with_dates=one_date_per_key)
 
@@ -139,9 +144,7 @@ class Warehouse:
                 return []
             days = set(seen.get["days"])
             if with_dates:
-                # Every folder but the common one is named after its date key.
-                listed = self.spark.createDataFrame(pa.table({"date_key": sorted(days)}))
-                self.insert_dates(offered if ODD_DAY in days else listed.coalesce(1))
+                self.insert_dates(self._date_keys(offered, days))
             if not self._misfiled.is_empty():
                 days.update(self._days_with_keys(self._misfiled.read(), offered))
             if seen.get["misfiled"]:
@@ -170,6 +173,14 @@ class Warehouse:
             filled = stored.join(values, "metric_id", "left").withColumn(column, value)
             self.facts.replace(filled, days, sized_like=stored)
 
+    def _date_keys(self, rows: DataFrame, days: Collection[int]) -> DataFrame:
+        """A frame with the date keys of ``rows``, which belong in the folders ``days``."""
+        if ODD_DAY in days:
+            return rows
+        # Every folder but the common one is named after its date key.
+        listed = pa.table({"date_key": pa.array(sorted(days), "int64")})
+        return self.spark.createDataFrame(listed).coalesce(1)
+
     def _days_with_keys(self, facts: DataFrame, keyed: DataFrame) -> list[int]:
         # Unlike a semi join, an inner one can broadcast whichever side is small.
         return self.facts.partitions_of(facts.join(keyed.select("metric_id"), "metric_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -11,13 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import audits
+from skyledger.plans import staging, stored_views
 from skyledger.plans.replay import load_dumps
 from skyledger.plans.vetting import LoadRules
-from skyledger.schemas import RAW_FILES
+from skyledger.queries.loading import publishing
+from skyledger.schemas import RAW_FILES, STAGED
 from skyledger.storage.scratch import Scratch
-from tests.builders import document, dump, frame, hourly, registry, tuples, wall_clocks
+from tests.builders import (
+    document,
+    dump,
+    fact,
+    frame,
+    hourly,
+    registry,
+    staged,
+    star,
+    tuples,
+    wall_clocks,
+)
 from tests.faults import Stopped, stopped_at_commit
 
+NOON = "2024-06-15T12:00"
 TWO_DAYS = hourly(wall_clocks("2024-06-15T00:00", 48))
 
 
@@ -25,6 +40,18 @@ def rows_in_files(rows: DataFrame) -> int:
     return sum(pq.read_metadata(urlparse(file).path).num_rows for file in rows.inputFiles())
 
 
+@pytest.fixture
+def staged_file(spark, tmp_path) -> Callable[[list[dict]], DataFrame]:
+    """A function that stores staged rows in the test's data folder, and reads them back."""
+
+    def store(rows: list[dict]) -> DataFrame:
+        path = str(tmp_path / "staged_observations.parquet")
+        frame(spark, rows, STAGED).write.parquet(path)
+        return spark.read.parquet(path)
+
+    return store
+
+
 @pytest.fixture
 def rows_handed_to(monkeypatch) -> Callable[[object, str], list[int]]:
     """A function that watches a method: per call, the rows in the files of its first argument."""
@@ -86,3 +113,41 @@ def test_an_excerpt_takes_no_row_away(spark, size, expected):
         rows, excerpt = scratch.hold_with_excerpt(spark.range(size), F.expr("nullif(id, 0) = 2"))
         assert tuples(rows) == list(zip(range(size)))
         assert tuples(excerpt) == expected
+
+
+def test_one_pass_over_checked_runs_finds_their_dates_and_unfit_rows(
+    spark, warehouse, staged_file, rows_handed_to, monkeypatch
+):
+    faults = [{"timestamp_utc": "noon"}, {"city_name": None}, {"date_key": None}, {"date_key": 1}]
+    unfit = [staged(n, "NYC", f"2024-07-01T0{n}:00", **fault) for n, fault in enumerate(faults)]
+    redated = staged(5, "LON", NOON, 2.0, run_id=2, date_key=20240616)
+    keyless = staged(6, "TYO", "2024-08-01T00:00", run_id=3, metric_id=None)
+    batch = staged_file([*unfit, staged(4, "LON", NOON), redated, keyless, keyless])
+    for_dates = rows_handed_to(warehouse, "insert_dates")
+    to_set_aside = rows_handed_to(staging, "_set_aside")
+    monkeypatch.setattr(staging, "row_counts", lambda _: pytest.fail("the tables were counted"))
+    staging.load_checked_runs(batch, registry(spark), warehouse, with_report=False)
+    assert (for_dates, to_set_aside) == ([0], [4])
+    set_aside = spark.read.parquet(f"{warehouse.path}/set_aside").drop("day")
+    assert tuples(set_aside) == tuples(frame(spark, unfit, STAGED))
+    assert tuples(warehouse.dim_date.read(), "date_key") == [(20240615,), (20240616,)]
+    assert tuples(warehouse.dim_city.read(), "city_id") == [("LON",)]
+    assert tuples(warehouse.facts.read(), "date_key", "temperature_c") == [(20240615, 2.0)]
+
+
+@pytest.mark.parametrize("moments", [[], ["1939-01-10T12:00"]])
+def test_checked_runs_may_be_empty_or_have_no_date_folder(spark, warehouse, moments):
+    batch = frame(spark, [staged(1, "LON", moment) for moment in moments], STAGED)
+    report = staging.load_checked_runs(batch, registry(spark), warehouse)
+    assert tuples(report, "rows_before", "rows_after") == [(0, len(moments))] * 3
+
+
+def test_the_trend_view_is_sorted_for_its_readers_but_not_to_be_summed(spark, warehouse, capsys):
+    facts = [fact("LON", NOON, 1.0), fact("LON", "2024-06-15T13:00", 2.0)]
+    stored_views.publish_views(warehouse.fill(star(spark, facts)))
+    reader = spark.newSession()
+    stored_views.attach_warehouse(reader, warehouse.path)
+    publishing._read_views(reader, "before", date(2024, 6, 15)).explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    trend = reader.table("vw_last7days_temp_trend")
+    assert [row.temperature_c for row in trend.collect()] == [2.0, 1.0]
