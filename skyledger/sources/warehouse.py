@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -117,11 +117,17 @@ class Warehouse:
         self.dim_city.append(dimensions.city_dimension(new))
 
     def merge_facts(
-        self, observations: DataFrame, by_fetch_time: bool = False, with_dates: bool = False
+        self,
+        observations: DataFrame,
+        by_fetch_time: bool = False,
+        with_dates: bool = False,
+        on_merged: Callable[[DataFrame, list[int]], None] | None = None,
     ) -> list[int]:
         """Insert new keys and revise known ones as ``revisions.merge`` does.
 
         ``with_dates`` first adds the dates of the collapsed observations to their dimension.
+        ``on_merged`` is called last, with the collapsed observations and the rewritten partitions,
+        so that a derived table can follow without reading the batch again. An empty batch skips it.
 
         Returns the partitions that were rewritten. In a large merge, their facts that no offer
         concerns are copied from file to file, so shuffles grow with the batch, not the history.
@@ -132,14 +138,15 @@ class Warehouse:
             if column.dataType == DOUBLE and column.name in observations.columns
         ]
         seen = Observation()
-        collapsed = revisions.collapse(observations, measures).observe(
+        collapsed = revisions.collapse(observations, measures)
+        marked = collapsed.withColumn("is_misfiled", is_misfiled()).observe(
             seen,
             F.count("*").alias("rows"),
-            F.count_if(is_misfiled()).alias("misfiled"),
+            F.count_if("is_misfiled").alias("misfiled"),
             F.collect_set(F.expr(BY_DATE["day"])).alias("days"),
         )
         with Scratch(self.spark) as scratch:
-            offered = scratch.hold(collapsed, **COMPACT)
+            offered, misfiled = scratch.hold_with_excerpt(marked, F.col("is_misfiled"), **COMPACT)
             if not seen.get["rows"]:
                 return []
             days = set(seen.get["days"])
@@ -148,7 +155,6 @@ class Warehouse:
             if not self._misfiled.is_empty():
                 days.update(self._days_with_keys(self._misfiled.read(), offered))
             if seen.get["misfiled"]:
-                misfiled = scratch.hold(offered.where(is_misfiled()))
                 days.update(self._days_of_misfiled(misfiled, scratch))
                 self._misfiled.insert_absent(misfiled, ["metric_id", "date_key"])
             stored, kept = self.facts.read(days), None
@@ -159,6 +165,8 @@ class Warehouse:
             split = min(split_bytes(stored), _MOST_COPIED_BYTES)
             with changed_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(split)}):
                 self.facts.replace(merged, days, offered if is_large else None, kept)
+            if on_merged:
+                on_merged(offered.drop("is_misfiled"), sorted(days))
         return sorted(days)
 
     def backfill(self, column: str, observations: DataFrame) -> None:
@@ -189,10 +197,11 @@ class Warehouse:
         """Where regular facts have the keys of ``misfiled`` offers.
 
         They are first sought on the dates of the offers' own hours. Only a key that is not there,
-        and follows from some other hour, may be anywhere and costs one scan of the stored keys.
+        and follows from some other hour, may be anywhere and costs one scan of the remaining keys.
         """
         hours = misfiled.select(date_key("timestamp_utc").alias("date_key"))
-        likely = self.facts.read(self.facts.partitions_of(hours)).select("metric_id", "date_key")
+        own_days = self.facts.partitions_of(hours)
+        likely = self.facts.read(own_days).select("metric_id", "date_key")
         is_sought, seen = F.col("is_wrong") & F.col("date_key").isNull(), Observation()
         day = F.when(F.col("date_key").isNotNull(), F.expr(BY_DATE["day"]))
         looked_up = scratch.hold(
@@ -202,5 +211,6 @@ class Warehouse:
         )
         if not seen.get["sought"]:
             return seen.get["days"]
-        elsewhere = self._days_with_keys(self.facts.read(), looked_up.where(is_sought))
+        remaining = self.facts.read(set(self.facts.partitions()).difference(own_days))
+        elsewhere = self._days_with_keys(remaining, looked_up.where(is_sought))
         return [*seen.get["days"], *elsewhere]

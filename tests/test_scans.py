@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits
-from skyledger.plans import staging, stored_views
+from skyledger.operators import audits, revisions
+from skyledger.plans import marts, staging, stored_views
 from skyledger.plans.replay import load_dumps
 from skyledger.plans.vetting import LoadRules
 from skyledger.queries.loading import publishing
@@ -24,6 +24,7 @@ from tests.builders import (
     fact,
     frame,
     hourly,
+    key_of,
     registry,
     staged,
     star,
@@ -151,3 +152,39 @@ def test_the_trend_view_is_sorted_for_its_readers_but_not_to_be_summed(spark, wa
     assert "rangepartitioning" not in capsys.readouterr().out
     trend = reader.table("vw_last7days_temp_trend")
     assert [row.temperature_c for row in trend.collect()] == [2.0, 1.0]
+
+
+@pytest.mark.parametrize("loads", [True, False])
+def test_the_daily_summary_is_renewed_from_the_collapsed_batch(
+    spark, tmp_path, staged_file, monkeypatch, loads
+):
+    facts = [fact("LON", NOON, 1.0, date_key=20240101), fact("NYC", NOON, 5.0)]
+    for name, rows in star(spark, facts).tables().items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    revised = [staged(n, "LON", NOON, float(n)) for n in (2, 3, 3)] if loads else []
+    faults = [{"metric_id": None}, {"city_id": None}, {"timestamp_utc": None}]
+    staged_file([*revised, *(staged(n, "NYC", NOON, **fault) for n, fault in enumerate(faults, 4))])
+    handed, renew = [], marts.renew_daily_summary
+
+    def recording_renew(summary, stored, loaded, dates):
+        handed.append(rows_in_files(loaded))
+        renew(summary, stored, loaded, dates)
+
+    monkeypatch.setattr(marts, "renew_daily_summary", recording_renew)
+    summary = publishing.refresh_daily_summary(spark, str(tmp_path))
+    assert tuples(summary, "city_id", "date_key", "avg_temp_c", "refreshed") == [
+        ("LON", 20240101, 3.0 if loads else 1.0, loads),
+        ("NYC", 20240615, 5.0, False),
+    ]
+    assert handed == ([1] if loads else [])
+
+
+def test_a_stray_key_is_sought_on_each_date_once(spark, warehouse, rows_handed_to):
+    earlier = "2024-06-01T00:00"
+    warehouse.fill(star(spark, [fact("LON", earlier), fact("NYC", NOON), fact("TYO", NOON)]))
+    searched = rows_handed_to(warehouse, "_days_with_keys")
+    stray = frame(spark, [staged(1, "LON", NOON, 2.0, metric_id=key_of("LON", earlier))], STAGED)
+    assert warehouse.merge_facts(revisions.loadable(stray)) == [20240601, 20240615]
+    assert searched == [1]
+    london = warehouse.facts.read().where("city_id = 'LON'")
+    assert tuples(london, "date_key", "temperature_c") == [(20240601, 2.0)]
