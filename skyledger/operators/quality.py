@@ -102,30 +102,47 @@ def with_instant(observations: DataFrame) -> DataFrame:
     return with_column_once(observations, "timestamp_utc", instant_of(observations))
 
 
+def _row_tests(observations: DataFrame, now: datetime | None, limits: Limits) -> dict[str, Column]:
+    uses_own_time = now is None and "fetched_at" in observations.columns
+    start = F.col("fetched_at") if uses_own_time else F.lit(clock.as_utc(now))
+    return {
+        "null_keys": F.col("metric_id").isNull(),
+        "empty_keys": F.col("metric_id") == "",
+        "bad_temperatures": limits.is_bad_temperature(),
+        "beyond_horizon": limits.is_beyond_horizon(instant_of(observations), start),
+        "negative_precipitation": is_negative_precipitation(),
+    }
+
+
+def is_offender(
+    observations: DataFrame, now: datetime | None = None, limits: Limits = Limits()
+) -> Column:
+    """Whether a row fails one of the mandatory checks that need no other row or table."""
+    return reduce(or_, _row_tests(observations, now, limits).values())
+
+
 def run_checks(
     observations: DataFrame,
     registry: DataFrame,
     by: Sequence[str] = (),
     now: datetime | None = None,
     limits: Limits = Limits(),
+    excerpt: DataFrame | None = None,
 ) -> DataFrame:
     """Per batch ``by``: ``row_count``, every count of ``CHECKS``, ``first_failure`` and ``passed``.
 
     The forecast horizon starts at ``now``, or else at each row's own ``fetched_at``.
+
+    An ``excerpt`` spares one of two scans of the observations. It has each row that ``is_offender``
+    and at least one row per batch and city. Its column ``row_count`` adds up to each batch's rows.
     """
-    uses_own_time = now is None and "fetched_at" in observations.columns
-    start = F.col("fetched_at") if uses_own_time else F.lit(clock.as_utc(now))
-    row_tests = {
-        "row_count": F.lit(True),
-        "null_keys": F.col("metric_id").isNull(),
-        "empty_keys": F.col("metric_id") == "",
-        "bad_temperatures": limits.is_bad_temperature(),
-        "beyond_horizon": limits.is_beyond_horizon(instant_of(observations), start),
-        "negative_precipitation": is_negative_precipitation(),
-    }
+    row_tests = _row_tests(observations, now, limits)
+    tested = observations.withColumn("row_count", F.lit(1)) if excerpt is None else excerpt
+    counts = {name: F.count_if(test) for name, test in row_tests.items()}
+    counts["row_count"] = F.sum("row_count")
     per_city = (
-        observations.groupBy(*dict.fromkeys([*by, "city_id"]))
-        .agg(*(F.count_if(test).alias(name) for name, test in row_tests.items()))
+        tested.groupBy(*dict.fromkeys([*by, "city_id"]))
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .transform(with_presence, registry, "city_id", "is_known")
         .withColumn("unknown_cities", (~F.col("is_known")).cast("int"))
     )
@@ -133,7 +150,7 @@ def run_checks(
     per_key = observations.select(*by, "metric_id").distinct().select(*by, F.lit(1).alias("keys"))
 
     totals = {
-        name: F.coalesce(F.sum(name), F.lit(0)) for name in (*row_tests, "unknown_cities", "keys")
+        name: F.coalesce(F.sum(name), F.lit(0)) for name in (*counts, "unknown_cities", "keys")
     }
     totals["duplicate_keys"] = totals["row_count"] - totals["keys"]
     first_failure = _first_failure(CHECKS)

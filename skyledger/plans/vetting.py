@@ -60,26 +60,33 @@ def vet_batches(
         clean.with_rejection(payloads)
         .withColumn("fault", F.coalesce("read_error", "reason"))
         .withColumn("hourly", F.when(fault.isNull(), F.col("hourly")))
-        .select(batch, "fault", "fetched_at", *CITY_COLUMNS, "hourly")
+        .withColumn("hours", F.array_size("hourly.time"))
+        .select(batch, "fault", "hours", "fetched_at", *CITY_COLUMNS, "hourly")
     )
-    # The fault and the city are the same in all rows of a payload, so its first row tells them.
+    # A payload's first row tells its fault, city and number of hours. Given the offending rows too,
+    # the checks need nothing of the others but their keys.
     hour = F.col("hour_index")
-    rows, first_rows = scratch.hold_with_excerpt(
-        clean.flatten(marked, rules.metrics, outer=True), hour.isNull() | (hour == 0), **COMPACT
+    is_first = hour.isNull() | (hour == 0)
+    flat = clean.flatten(marked, rules.metrics, outer=True)
+    rows, notable = scratch.hold_with_excerpt(
+        flat, is_first | quality.is_offender(flat, limits=rules.limits), **COMPACT
     )
-    observations = rows.where(hour.isNotNull()).drop("fault")
-    city_rows = first_rows.where(hour.isNotNull()).drop("fault")
+    observations = rows.where(hour.isNotNull()).drop("fault", "hours")
+    city_rows = notable.where(hour == 0).drop("fault", "hours")
+    row_count = F.when(is_first, F.col("hours")).otherwise(0)
+    excerpt = notable.where(hour.isNotNull()).withColumn("row_count", row_count)
     if rules.merge_colliding_hours:
         # A payload may lose its first hour here, or all of them.
         observations = city_rows = scratch.hold(_last_of_each_key(observations, batch))
+        excerpt = None
 
-    unclean = first_rows.where(fault.isNotNull()).select(
+    unclean = notable.where(fault.isNotNull()).select(
         batch,
         F.lit("clean_failed").alias("outcome"),
         F.concat_ws(" in the payload of city ", fault, "city_id").alias("error"),
     )
     unsound = (
-        quality.run_checks(observations, registry, [batch], limits=rules.limits)
+        quality.run_checks(observations, registry, [batch], limits=rules.limits, excerpt=excerpt)
         .where(~F.col("passed"))
         .select(
             batch,

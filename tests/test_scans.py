@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits, revisions
+from skyledger.operators import audits, dumps, quality, revisions
 from skyledger.plans import marts, staging, stored_views
 from skyledger.plans.replay import load_dumps
-from skyledger.plans.vetting import LoadRules
+from skyledger.plans.vetting import LoadRules, vet_batches
 from skyledger.queries.loading import publishing
 from skyledger.schemas import RAW_FILES, STAGED
 from skyledger.storage.scratch import Scratch
@@ -188,3 +188,42 @@ def test_a_stray_key_is_sought_on_each_date_once(spark, warehouse, rows_handed_t
     assert searched == [1]
     london = warehouse.facts.read().where("city_id = 'LON'")
     assert tuples(london, "date_key", "temperature_c") == [(20240601, 2.0)]
+
+
+def test_dumps_are_checked_in_one_scan_of_their_hours(spark, change_setting, monkeypatch, capsys):
+    times = TWO_DAYS["time"]
+    contents = [
+        [document("LON", TWO_DAYS), document("XXX", hourly([]))],
+        [document("LON", TWO_DAYS), document("LON", TWO_DAYS)],
+        [document("LON", hourly([NOON, NOON]))],
+        [document("XXX", TWO_DAYS), document("YYY", TWO_DAYS)],
+        [document("LON", hourly(times, temperature_2m=[99.0, None, 10.0, -99.0]))],
+        [document("LON", hourly([NOON, "2024-07-01T00:00"]))],
+        [document("LON", hourly(times, precipitation=[0.0, -1.0]))],
+        [document("LON", TWO_DAYS), document("NYC", TWO_DAYS, city_id=None)],
+        [],
+    ]
+    files = [dump(f"2024-06-15T0{n}:00", *content) for n, content in enumerate(contents)]
+    change_setting("spark.sql.maxMetadataStringLength", "1000")
+    run_checks = quality.run_checks
+
+    def compared_checks(*inputs, **options):
+        verdicts = run_checks(*inputs, **options)
+        verdicts.explain()
+        assert tuples(verdicts) == tuples(run_checks(*inputs))
+        return verdicts
+
+    monkeypatch.setattr(quality, "run_checks", compared_checks)
+    with Scratch(spark) as scratch:
+        payloads = dumps.parse_dumps(frame(spark, files, RAW_FILES))
+        vetted = vet_batches(payloads, "file_name", registry(spark), scratch)
+        assert [error for _, error in tuples(vetted.failures, "file_name", "error")] == [
+            "check key_unique failed: duplicate_keys=48",
+            "check key_unique failed: duplicate_keys=1",
+            "check known_cities failed: unknown_cities=2",
+            "check temperature_range failed: bad_temperatures=2",
+            "check forecast_horizon failed: beyond_horizon=1",
+            "check precipitation failed: negative_precipitation=1",
+            "missing_field",
+        ]
+    assert capsys.readouterr().out.count("copy=all") == 1
